@@ -1,66 +1,57 @@
-"""Typed columns from the authorisation service's XML responses."""
+"""Typed columns from the authorisation service's XML responses.
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from riskflow.operators.reshape import evaluated_once
+This is the library's only per-row Python. ``from_xml`` cannot decide whether a body is usable: it
+ignores the root's name and whatever follows the root, matches names in any case, and loses the text
+before a comment. The standard library's parser, fed with Arrow batches, is strict and also faster.
+"""
 
-_TEXTS = "array<struct<_VALUE: string>>"
-RESPONSE_SCHEMA = f"""struct<
-    _transaction_id: string,
-    decision: {_TEXTS},
-    latency_ms: {_TEXTS},
-    message: {_TEXTS},
-    checks: array<struct<check: array<struct<_name: string, _VALUE: string>>>>
->"""
+from __future__ import annotations
 
-_PROLOG = r"^﻿?(?:<\?xml\s[^>]*\?>)?\s*(?:<!DOCTYPE[^>\[]*>)?"
-# Comments and processing instructions, which would split an element's text. CDATA is kept.
-_ASIDES = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--(?:[^-]++|-[^-])*+-->|<\?(?!(?i:xml)\s)\w.*?\?>"
-_ROOT_IS_RESPONSE = r"(?s)^\s*<response(?:[^<]*/|[\s>].*</response\s*)>\s*\z"
+import re
+from xml.etree import ElementTree
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-def _last_text(elements: Column) -> Column:
-    return F.nullif(F.try_element_at(elements, F.lit(-1))["_VALUE"], F.lit(""))
+from riskflow.sources.schemas import GATEWAY_RESPONSE
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``well_formed`` and the typed fields of each ``xml_body``; they are null if it is unusable.
-
-    ``from_xml`` checks neither the root's name nor what follows the root, so each body is parsed
-    inside an envelope, where both become visible.
-    """
-    body = F.regexp_replace(F.regexp_replace("xml_body", _PROLOG, ""), _ASIDES, "$1")
-    envelope = F.from_xml(
-        F.concat(F.lit("<envelope>"), "_body", F.lit("<end>1</end></envelope>")),
-        f"response array<{RESPONSE_SCHEMA}>, `end` string, corrupt string",
-        {"columnNameOfCorruptRecord": "corrupt"},
-    )
-    parsed = evaluated_once(evaluated_once(responses, {"_body": body}), {"_envelope": envelope})
-
-    response = F.get("_envelope.response", 0)
-    latency_text = _last_text(response["latency_ms"])
-    latency = F.when(latency_text.rlike(r"^[+-]?\d+\z"), latency_text.try_cast("int"))
-    usable = (
-        F.col("_envelope.corrupt").isNull()
-        & F.col("_envelope.end").isNotNull()
-        & (F.size("_envelope.response") == 1)
-        & F.col("_body").rlike(_ROOT_IS_RESPONSE)
-        & (latency_text.isNull() | latency.isNotNull())
-    )
-    checks = F.coalesce(F.flatten(F.array_compact(response["checks"]["check"])), F.array())
-    fields = {
-        "transaction_id": F.nullif(response["_transaction_id"], F.lit("")),
-        "decision": _last_text(response["decision"]),
-        "latency_ms": latency,
-        "message": _last_text(response["message"]),
-        "check_count": F.size(checks),
-        "failed_checks": F.filter(checks, lambda check: check["_VALUE"] == "fail")["_name"],
-    }
-    return parsed.withColumn("well_formed", F.coalesce(usable, F.lit(False))).select(
-        *responses.columns,
-        "well_formed",
-        *(F.when(F.col("well_formed"), value).alias(name) for name, value in fields.items()),
-    )
+    """Add ``well_formed`` and the declared fields of each ``xml_body``; they are null if it is unusable."""
+    record_type = to_arrow_type(GATEWAY_RESPONSE)
+
+    # Local functions travel with the task, so the executors do not need this package.
+    def text(elements: list[ElementTree.Element]) -> str | None:
+        return ("".join(elements[-1].itertext()).strip() or None) if elements else None
+
+    def is_int32(digits: str) -> bool:
+        return bool(re.fullmatch(r"[+-]?[0-9]+", digits)) and -(2**31) <= int(digits) < 2**31
+
+    def read(body: str | None) -> dict:
+        try:
+            root = ElementTree.fromstring(body or "")
+            latency = text(root.findall("latency_ms"))
+            usable = root.tag == "response" and (latency is None or is_int32(latency))
+        except (ElementTree.ParseError, ValueError):
+            usable = False
+        if not usable:
+            return {"well_formed": False}
+        checks = [check for group in root.findall("checks") for check in group.findall("check")]
+        failed = (check.get("name") for check in checks if text([check]) == "fail")
+        return {
+            "well_formed": True,
+            "transaction_id": root.get("transaction_id", "").strip() or None,
+            "decision": text(root.findall("decision")),
+            "latency_ms": latency and int(latency),
+            "message": text(root.findall("message")),
+            "check_count": len(checks),
+            "failed_checks": [name and name.strip() for name in failed],
+        }
+
+    @F.arrow_udf(GATEWAY_RESPONSE)
+    def read_batch(bodies: pa.Array) -> pa.Array:
+        return pa.array([read(body) for body in bodies.to_pylist()], record_type)
+
+    return responses.withColumn("_response", read_batch("xml_body")).select(*responses.columns, "_response.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -73,6 +74,16 @@ JSON_FEED = _record(
 
 FEEDS = {"csv": CSV_FEED, "json": JSON_FEED}
 
+GATEWAY_RESPONSE = _record(
+    well_formed=BooleanType(),
+    transaction_id=_TEXT,
+    decision=_TEXT,
+    latency_ms=_INT,
+    message=_TEXT,
+    check_count=_INT,
+    failed_checks=ArrayType(_TEXT),
+)
+
 _FEED_LINES = _record(line_id=_LONG, file_name=_TEXT, received_at=_INSTANT, raw_line=_TEXT)
 
 TABLES = {
