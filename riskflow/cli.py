@@ -36,6 +36,11 @@ def jobs() -> dict[str, Job]:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     kind = (get_args(annotation) or [annotation])[0]
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    else:
+        is_list = get_origin(annotation) is Sequence
+        reading = {"type": date.fromisoformat if kind is date else kind, "nargs": "*" if is_list else None}
     required = default is inspect.Parameter.empty
     parser.add_argument(
         *_SHORT_OPTIONS.get(name, []),
@@ -44,14 +49,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
         required=required,
         default=default,
         help=None if required else "default: %(default)s",
-        **(
-            {"action": argparse.BooleanOptionalAction}
-            if kind is bool
-            else {
-                "type": date.fromisoformat if kind is date else kind,
-                "nargs": "*" if get_origin(annotation) is Sequence else None,
-            }
-        ),
+        **reading,
     )
 
 
@@ -60,7 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         annotations = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

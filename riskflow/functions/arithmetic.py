@@ -44,13 +44,18 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum(map(indicator, conditions), F.lit(0))
 
 
-def round_to_bits(value: Column, bits: int) -> Column:
+def round_to_bits_sql(value: str, bits: int) -> str:
+    """``round_to_bits`` of an SQL expression, the form in which a saved model carries it."""
+    step = f"pow(2D, floor(log2(abs({value}))) - {bits - 1})"
+    return f"CASE WHEN {value} = 0 THEN 0D ELSE ceil({value} / {step} - 0.5D) * {step} END"
+
+
+def round_to_bits(column: str, bits: int) -> Column:
     """The nearest number with ``bits`` significant binary digits; halfway cases go down.
 
     This puts values on a grid that is finer near zero and needs no pass over the data.
     """
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - (bits - 1))
-    return F.when(value == 0, 0.0).otherwise(F.ceil(value / step - 0.5) * step)
+    return F.expr(round_to_bits_sql(f"`{column}`", bits))
 
 
 def correlation(first: str, second: str) -> Column:

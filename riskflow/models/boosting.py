@@ -1,10 +1,4 @@
-"""Training, scoring and saving the boosted-tree fraud classifier.
-
-Boosting passes over its input once per tree level, a hundred times or more in all. Trees only ever
-compare a feature with a few thresholds, though, so rows that agree after rounding are
-interchangeable. The rows are therefore counted once into weighted *cells*, and the trees are grown
-on those. With the standard features there are at most a few million cells for any number of rows.
-"""
+"""Training, scoring and saving the boosted-tree fraud classifier."""
 
 from __future__ import annotations
 
@@ -13,32 +7,40 @@ import math
 import time
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions.arithmetic import round_to_bits
+from riskflow.concurrency import run_concurrently
 from riskflow.functions.draws import DEFAULT_SEED
+from riskflow.models.cells import CELL_BITS, count_cells, random_lot
 from riskflow.models.preprocessing import FEATURES, STANDARD_FEATURES, FeatureSpec, fit_preprocessing, slot_sources
-from riskflow.operators.confusion import is_alert
+from riskflow.operators.confusion import class_size, is_alert
 from riskflow.operators.rebalancing import ClassCounts, class_weight
-from riskflow.sources.schemas import LABEL, SCORE
-from riskflow.workspace import materialize
+from riskflow.operators.reshape import copies_of
+from riskflow.sources.schemas import COPIES, LABEL, SCORE
+from riskflow.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# Five significant bits keep whole numbers up to 32 exact and move other values by 3% at most.
-CELL_BITS = 5
-SLOTS_PER_TASK = 1_000_000
+# A pass over few cells is split into up to SMALL_TASKS small tasks, and a pass over many into large ones.
+SMALL_TASKS = 8
+SMALL_TASK_CELLS = 25_000
+LARGE_TASK_CELLS = 250_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``row_share`` of the input is drawn for each tree, and ``column_share`` of the features for each split."""
+    """How the trees are grown.
+
+    ``row_share`` of the input is drawn for each tree and ``column_share`` of the features for each
+    split. A leaf must hold ``min_leaf_share`` of the total weight. With ``weigh_classes`` the frauds
+    together weigh as much as all other rows.
+    """
 
     tree_count: int = 20
     max_depth: int = 4
@@ -73,11 +75,23 @@ class FraudModel:
 
     def importances(self) -> dict[str, float]:
         """Each input column's share of the total split gain, its one-hot slots taken together."""
-        shares = Counter()
-        for source, share in zip(slot_sources(self.preprocessing), self.trees.featureImportances.toArray()):
+        sources = slot_sources(self.preprocessing)
+        shares = Counter(dict.fromkeys(sources, 0.0))
+        for source, share in zip(sources, self.trees.featureImportances.toArray()):
             shares[source] += float(share)
         return dict(shares)
 
+    def first_trees(self, count: int) -> FraudModel:
+        """The model as it stood after ``count`` rounds: the one that training with that many trees gives."""
+        if count >= self.trees.getNumTrees:
+            return self
+        # Only the JVM side has a constructor that takes trees.
+        construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        whole = self.trees._java_obj
+        shorter = construct(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
+        settings = whole.extractParamMap().put(whole.maxIter(), count)
+        return replace(self, trees=GBTClassificationModel._from_java(shorter.copy(settings)))
+
     def save(self, path: str) -> None:
         PipelineModel([*self.preprocessing.stages, self.trees]).write().overwrite().save(path)
 
@@ -89,41 +103,54 @@ class FraudModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, encoded once so that any number of models can be fitted on them."""
+    """Labelled cells, encoded once so that any number of models can be fitted on them."""
 
     preprocessing: PipelineModel
-    cells: DataFrame
+    vectors: DataFrame
     counts: ClassCounts
 
     @classmethod
-    def prepare(cls, rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, merge_rows: bool = True) -> TrainingSet:
-        """Fit the preprocessing on ``rows`` and count them into cells.
+    def from_rows(
+        cls, rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES
+    ) -> TrainingSet:
+        """Count rows whose label is 0 or 1 into cells, and encode those."""
+        by = [random_lot(rows)] if settings.row_share < 1 else []
+        cells, filled = run_concurrently(
+            rows.sparkSession, lambda: count_cells(rows, spec, by), lambda: spec.with_medians_of(rows)
+        )
+        return cls.from_cells(cells, filled, settings)
 
-        A ``row_share`` below 1 draws whole cells. ``merge_rows=False`` keeps one cell per row, so
-        that it draws single rows instead.
+    @classmethod
+    def from_cells(
+        cls, cells: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES
+    ) -> TrainingSet:
+        """Fit the preprocessing on cells and encode them.
+
+        A category that is far too rare in both classes to fill a leaf can never be split on. It gets
+        no slot, which leaves the trees as they are and bounds the vector however many categories occur.
         """
-        preprocessing = fit_preprocessing(rows, spec)
-        calendar, *encoders = preprocessing.stages
-        rounded = (round_to_bits(F.col(name), CELL_BITS).alias(name) for name in spec.numeric)
-        inputs = calendar.transform(rows).select(*spec.categorical, *rounded, *spec.calendar, LABEL)
-        cells = materialize(inputs.groupBy(*inputs.columns).count() if merge_rows else inputs.withColumn("count", F.lit(1)))
-
-        in_class = (F.coalesce(F.sum(F.when(F.col(LABEL) == label, F.col("count"))), F.lit(0)) for label in (1, 0))
-        size, frauds, others = cells.agg(F.count("*"), *in_class).first()
+        if spec.median_imputed:
+            raise ValueError("medians must come from the rows; use FeatureSpec.with_medians_of")
+        frauds, others = class_size(cells, 1), class_size(cells, 0)
+        size, *classes = cells.agg(F.count("*"), frauds, others).first()
+        counts, rare = ClassCounts(*classes), settings.min_leaf_share / 2
+        deserves_slot = (frauds > rare * counts.frauds) | (others > rare * counts.others)
+        preprocessing = fit_preprocessing(cells, replace(spec, bits=CELL_BITS), deserves_slot)
+
+        cells = cells.withColumn(COPIES, copies_of(cells))
         if not size:
             # With nothing to learn from, one featureless row per class gives a model that says 0.5.
-            undecided = rows.sparkSession.range(2).select(F.col("id").alias(LABEL), F.lit(1).alias("count"))
+            undecided = cells.sparkSession.range(2).select(F.col("id").alias(LABEL), F.lit(1).alias(COPIES))
             cells = cells.unionByName(undecided, allowMissingColumns=True)
-
         # A layout that follows from the cells alone makes the trees independent of how rows were stored.
-        tasks = max(1, math.ceil(size * len(slot_sources(preprocessing)) / SLOTS_PER_TASK))
-        arranged = cells.repartition(tasks, *inputs.columns).sortWithinPartitions(*inputs.columns) if merge_rows else cells
-        encoded = PipelineModel(encoders).transform(arranged).select(FEATURES, LABEL, "count")
-        return cls(preprocessing, encoded, ClassCounts(frauds, others))
+        tasks = max(min(size // SMALL_TASK_CELLS + 1, SMALL_TASKS), math.ceil(size / LARGE_TASK_CELLS))
+        arranged = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+        return cls(preprocessing, checkpoint(preprocessing.transform(arranged).select(FEATURES, LABEL, COPIES)), counts)
 
     def fit(self, settings: TreeSettings = DEFAULT_TREES) -> FraudModel:
+        """Grow the trees, and log how long that took."""
         weighted = settings.weigh_classes and self.counts.others > 0
-        weight = F.col("count") * (class_weight(self.counts) if weighted else 1.0)
+        weight = F.col(COPIES) * (class_weight(self.counts) if weighted else 1.0)
         classifier = GBTClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -138,7 +165,7 @@ class TrainingSet:
             seed=settings.seed,
         )
         started = time.perf_counter()
-        trees = classifier.fit(self.cells.withColumn("weight", weight))
+        trees = classifier.fit(self.vectors.withColumn("weight", weight))
         seconds = time.perf_counter() - started
         logger.info("Trained %d trees on %d rows in %.2f s", settings.tree_count, self.counts.rows, seconds)
         return FraudModel(self.preprocessing, trees)
@@ -154,4 +181,4 @@ class TrainingSet:
 
 def train(rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES) -> FraudModel:
     """Fit preprocessing and trees on rows whose label is 0 or 1."""
-    return TrainingSet.prepare(rows, spec, merge_rows=settings.row_share == 1).fit(settings)
+    return TrainingSet.from_rows(rows, spec, settings).fit(settings)

@@ -1,0 +1,50 @@
+"""Counting labelled rows into *cells*, so that training and tuning read a large table only once.
+
+Boosting passes over its input once per tree level, a hundred times or more in all. Trees only ever
+compare a number with a few thresholds, though, so the models here bin their numbers first, as any
+histogram-based trainer does. Rows that agree after binning cannot be told apart, and one row with a
+count of ``copies`` stands for them all. With the standard features there are a few million cells at
+most, for any number of rows.
+
+A cell looks like a payment, so the same preprocessing and models apply to both, and metrics over
+cells are exactly the metrics over their rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskflow.functions.arithmetic import round_to_bits
+from riskflow.functions.times import calendar_columns
+from riskflow.models.preprocessing import STANDARD_FEATURES, FeatureSpec
+from riskflow.operators.reshape import copies_of
+from riskflow.sources.schemas import COPIES, LABEL, TIME
+from riskflow.workspace import materialize
+
+# Five significant bits keep whole numbers up to 32 exact and move other values by 3% at most.
+CELL_BITS = 5
+LOTS_PER_CELL = 32
+
+
+def count_cells(rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, by: Sequence[str | Column] = ()) -> DataFrame:
+    """The stored cells of the rows. Rows that differ in ``by``, such as their fold, stay apart."""
+    binned = (round_to_bits(name, CELL_BITS).alias(name) for name in spec.numeric)
+    calendar = (calendar_columns(name)[name].alias(f"_{name}") for name in spec.calendar)
+    # Any one of a cell's times has the calendar features of them all.
+    typical_time = [F.min(TIME).alias(TIME)] if spec.calendar else []
+    cells = rows.groupBy(*by, *spec.categorical, *binned, *calendar, LABEL).agg(
+        *typical_time, F.sum(copies_of(rows)).alias(COPIES)
+    )
+    return materialize(cells.drop(*(f"_{name}" for name in spec.calendar)))
+
+
+def random_lot(rows: DataFrame) -> Column:
+    """A ``by`` column that deals each cell's rows into lots.
+
+    A tree that is grown on a share of its input draws whole cells. With lots it draws a share of
+    each cell instead, which for small cells is the same as drawing single rows.
+    """
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(LOTS_PER_CELL)).alias("lot")

@@ -27,23 +27,35 @@ PRIOR_ROWS = 20.0
 
 
 def _slots() -> list[Column]:
+    """The slot of each of a row's feature values. The amount counts by its nearest power of two."""
     values = {
         "location_country": F.col("location_country"),
         "device_type": F.col("device_type"),
-        AMOUNT: round_to_bits(F.col(AMOUNT), 1),
+        AMOUNT: round_to_bits(AMOUNT, 1),
         **calendar_columns("tx_hour", "tx_dayofweek"),
     }
     return [F.pmod(F.xxhash64(F.lit(name), value), F.lit(SLOTS)).cast("int") for name, value in values.items()]
 
 
-@dataclass
+def _arrived_since(day: date) -> Column:
+    return F.col("ingested_at") >= utc_midnight(day)
+
+
+@dataclass(frozen=True)
 class CountModel:
     """``counts[label, slot]`` of the rows learned. The extra last slot counts every row once."""
 
     counts: np.ndarray = field(default_factory=lambda: np.zeros((2, SLOTS + 1), dtype=np.int64))
 
-    def learn(self, labels: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> None:
-        np.add.at(self.counts, (labels, slots), counts)
+    @property
+    def rows_learned(self) -> int:
+        return int(self.counts[:, -1].sum())
+
+    def updated(self, labels: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> CountModel:
+        """The model that has also seen each slot that many times with that label."""
+        totals = self.counts.copy()
+        np.add.at(totals, (labels, slots), counts)
+        return CountModel(totals)
 
     def log_odds(self) -> np.ndarray:
         """What each slot adds to the log-odds of fraud; the last entry is the starting value."""
@@ -56,13 +68,12 @@ class CountModel:
 
     def save(self, file: Location) -> None:
         labels, slots = self.counts.nonzero()
-        file.write_json({"labels": labels.tolist(), "slots": slots.tolist(), "counts": self.counts[labels, slots].tolist()})
+        counts = self.counts[labels, slots]
+        file.write_json({"labels": labels.tolist(), "slots": slots.tolist(), "counts": counts.tolist()})
 
     @classmethod
     def load(cls, file: Location) -> CountModel:
-        model = cls()
-        model.learn(**{name: np.array(values, dtype=np.int64) for name, values in file.read_json().items()})
-        return model
+        return cls().updated(**{name: np.array(values, dtype=np.int64) for name, values in file.read_json().items()})
 
 
 class DailyLearner:
@@ -82,41 +93,42 @@ class DailyLearner:
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Take in the labelled rows of every day of arrival not yet handled, and return all predictions.
 
-        Each load is scored by the model saved before it. However many loads are waiting, up to
-        ``LOADS_PER_PASS`` of them share the same scans.
+        A day is handled once, so its rows must be complete. Each load is scored by the model saved
+        before it. However many loads are waiting, up to ``LOADS_PER_PASS`` of them share the same scans.
         """
-        loads = rows.withColumn("load_date", utc_date("ingested_at"))
-        handled = self._scored_through.names()
-        waiting = loads.where(F.col("ingested_at") >= utc_midnight(date.fromisoformat(handled[-1]) + DAY)) if handled else loads
-        days = sorted(row[0] for row in waiting.select("load_date").distinct().collect())
-        for start in range(0, len(days), LOADS_PER_PASS):
-            chunk = days[start : start + LOADS_PER_PASS]
-            arrival = F.col("ingested_at")
-            arrivals = loads.where((arrival >= utc_midnight(chunk[0])) & (arrival < utc_midnight(chunk[-1] + DAY)))
-            self._learn(arrivals, chunk)
-            save(self._score(arrivals, chunk), self._predictions.path, partition_by=["load_date"], keep_other_partitions=True)
-            (self._scored_through / str(chunk[-1])).touch()
-        no_predictions = self._score(loads, [])
-        return reopen(self.spark, self._predictions.path, no_predictions.schema) if handled or days else no_predictions
-
-    def _learn(self, arrivals: DataFrame, days: list[date]) -> None:
+        waiting = rows.withColumn("load_date", utc_date("ingested_at"))
+        if handled := self._scored_through.names():
+            waiting = waiting.where(_arrived_since(date.fromisoformat(handled[-1]) + DAY))
+        all_days = sorted(row[0] for row in waiting.select("load_date").distinct().collect())
+        for start in range(0, len(all_days), LOADS_PER_PASS):
+            days = all_days[start : start + LOADS_PER_PASS]
+            arrivals = waiting.where(_arrived_since(days[0]) & ~_arrived_since(days[-1] + DAY))
+            predictions = self._score(arrivals, self._learn(arrivals, days))
+            save(predictions, self._predictions.path, partition_by=["load_date"], keep_other_partitions=True)
+            (self._scored_through / str(days[-1])).touch()
+        return reopen(self.spark, self._predictions.path, self._score(waiting, {}).schema)
+
+    def _learn(self, arrivals: DataFrame, days: list[date]) -> dict[date, CountModel]:
+        """Save the model after each day, unless it is there already, and return the one before each."""
         slots = F.explode(F.array(*_slots(), F.lit(SLOTS))).alias("slot")
         # At most days x 2 x (SLOTS + 1) counts come back, however large the loads are.
         evidence = arrivals.select("load_date", LABEL, slots).groupBy("load_date", LABEL, "slot").count().toArrow()
         dates, *columns = (column.to_numpy() for column in evidence.columns)
+        before, model = {}, self.model_before(days[0])
         for day in days:
-            file = self._models / f"{day}.json"
+            before[day], file = model, self._models / f"{day}.json"
             if not file.exists():
-                model = self.model_before(day)
-                model.learn(*(column[dates == np.datetime64(day)] for column in columns))
-                model.save(file)
-
-    def _score(self, arrivals: DataFrame, days: list[date]) -> DataFrame:
-        standing = [
-            {"load_date": day, "rows_learned": int(model.counts[:, -1].sum()), "_weights": model.log_odds()}
-            for day, model in zip(days, map(self.model_before, days))
+                model.updated(*(column[dates == np.datetime64(day)] for column in columns)).save(file)
+            model = CountModel.load(file)
+        return before
+
+    def _score(self, arrivals: DataFrame, models: dict[date, CountModel]) -> DataFrame:
+        records = [
+            {"load_date": day, "rows_learned": model.rows_learned, "_weights": model.log_odds()}
+            for day, model in models.items()
         ]
-        models = report_table(self.spark, standing, "load_date date, rows_learned bigint, _weights array<double>")
+        # At most LOADS_PER_PASS x (SLOTS + 1) numbers, about 4 MB, are broadcast.
+        weights = report_table(self.spark, records, "load_date date, rows_learned bigint, _weights array<double>")
         log_odds = sum((F.get("_weights", slot) for slot in _slots()), F.get("_weights", SLOTS))
         probability = F.when(F.col("rows_learned") > 0, 1 / (1 + F.exp(-log_odds)))
-        return arrivals.join(F.broadcast(models), "load_date").withColumn(SCORE, probability).drop("_weights")
+        return arrivals.join(F.broadcast(weights), "load_date").withColumn(SCORE, probability).drop("_weights")

@@ -1,22 +1,25 @@
 """From payment columns to a feature vector, as one Spark ML pipeline.
 
-The calendar and scaling steps are SQL transformers, and the others are stock stages. A saved
-pipeline therefore loads in any Spark application, with or without this package.
+The calendar, imputation and scaling steps are one SQL transformer, and the others are stock stages.
+A saved pipeline therefore loads in any Spark application, with or without this package.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.arithmetic import round_to_bits_sql
 from riskflow.functions.times import calendar_sql
 from riskflow.operators.cleaning import MISSING_CATEGORY
 from riskflow.operators.quantiles import exact_median
-from riskflow.sources.schemas import AMOUNT, TIME
+from riskflow.operators.reshape import copies_of
+from riskflow.sources.schemas import AMOUNT, COPIES, TIME
 
 FEATURES = "features"
 MAX_ONE_HOT_SLOTS = 100_000
@@ -26,62 +29,134 @@ MAX_ONE_HOT_SLOTS = 100_000
 class FeatureSpec:
     """What goes into the vector: one-hot ``categorical`` blocks, then ``numeric``, then ``calendar``.
 
-    Numbers are divided by their sample standard deviation, after removing the mean if ``centre`` is
-    set. A null number becomes the median if its column is in ``median_imputed``, else the mean. An
-    unseen category is all zeros; so is a null one, unless ``null_is_category`` makes it 'missing'.
+    An unseen category is all zeros; so is a null one, unless ``null_is_category`` makes it 'missing'.
+
+    A null number becomes its entry in ``fill_values``, or the median if its column is in
+    ``median_imputed``, or else the mean. With ``bits``, the numeric columns are then rounded to that
+    many significant binary digits. All numbers are finally divided by their sample standard
+    deviation, after removing the mean if ``centre`` is set.
     """
 
     categorical: tuple[str, ...] = ("location_country", "device_type")
     numeric: tuple[str, ...] = (AMOUNT,)
     calendar: tuple[str, ...] = ("tx_hour", "tx_dayofweek")
     median_imputed: tuple[str, ...] = ()
+    fill_values: Mapping[str, float | None] = field(default_factory=dict)
     null_is_category: bool = False
     centre: bool = False
+    bits: int | None = None
 
     @property
     def numbers(self) -> tuple[str, ...]:
         return self.numeric + self.calendar
 
+    def with_medians_of(self, rows: DataFrame) -> FeatureSpec:
+        """This spec with its medians worked out and turned into ``fill_values``."""
+        medians = {name: exact_median(rows, name) for name in self.median_imputed}
+        return replace(self, median_imputed=(), fill_values={**medians, **self.fill_values})
+
+    def category_sql(self) -> dict[str, str]:
+        """Each category's label. Spark ML refuses empty text as a slot name, so all get a leading '='."""
+        fallback = f"'{MISSING_CATEGORY}'" if self.null_is_category else "NULL"
+        return {name: f"concat('=', coalesce(`{name}`, {fallback}))" for name in self.categorical}
+
+    def number_sql(self) -> dict[str, str]:
+        """Each number as it is before scaling."""
+        numbers = {name: f"double(`{name}`)" for name in self.numeric}
+        for name, value in self.fill_values.items():
+            numbers[name] = f"coalesce({numbers[name]}, {_sql_number(value)})"
+        if self.bits is not None:
+            numbers = {name: round_to_bits_sql(sql, self.bits) for name, sql in numbers.items()}
+        return numbers | {name: f"double({calendar_sql(TIME)[name]})" for name in self.calendar}
+
 
 STANDARD_FEATURES = FeatureSpec()
 
+Vocabularies = dict[str, list[str]]
+Moments = dict[str, tuple[float | None, float | None]]
+
 
-def sql_stage(columns: dict[str, str]) -> SQLTransformer:
+def sql_stage(columns: Mapping[str, str]) -> SQLTransformer:
     """A custom pipeline stage that adds columns given as SQL expressions."""
     added = "".join(f", {expression} AS `{name}`" for name, expression in columns.items())
     return SQLTransformer(statement=f"SELECT *{added} FROM __THIS__")
 
 
+def fit_preprocessing(
+    rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, deserves_slot: Column | None = None
+) -> PipelineModel:
+    """Fit the pipeline that adds the calendar columns, ``<category>_index`` columns and ``features``.
+
+    Categories are numbered by falling frequency, ties by code point. ``deserves_slot`` is an
+    aggregate condition on a category's rows; one that fails it is encoded like an unseen category.
+    """
+    spec = spec.with_medians_of(rows)
+    vocabularies, moments = _fit_statistics(rows, spec, F.lit(True) if deserves_slot is None else deserves_slot)
+
+    added = {name: calendar_sql(TIME)[name] for name in spec.calendar}
+    for name, sql in spec.category_sql().items():
+        added |= {f"{name}_label": sql} if vocabularies[name] else {f"{name}_index": "0D"}
+    for name, sql in spec.number_sql().items():
+        mean, deviation = moments[name]
+        shifted = f"coalesce({sql}, {_sql_number(mean)}) - {_sql_number(mean if spec.centre else 0.0)}"
+        added[f"{name}_scaled"] = f"({shifted}) / {_sql_number(deviation)}" if deviation else "0D"
+    prepare = sql_stage(added)
+
+    encoded = {name: vocabulary for name, vocabulary in vocabularies.items() if vocabulary}
+    blocks = [f"{name}_onehot" for name in encoded] + [f"{name}_scaled" for name in spec.numbers]
+    one_hot = _one_hot_stages(prepare.transform(rows), encoded) if encoded else []
+    return PipelineModel([prepare, *one_hot, VectorAssembler(inputCols=blocks, outputCol=FEATURES)])
+
+
+def slot_sources(preprocessing: PipelineModel) -> list[str]:
+    """For each slot of the feature vector, the name of the column it comes from."""
+    indexers = (stage for stage in preprocessing.stages if isinstance(stage, StringIndexerModel))
+    widths = {indexer.getInputCol().removesuffix("_label"): len(indexer.labels) for indexer in indexers}
+    sources = (block.rpartition("_")[0] for block in preprocessing.stages[-1].getInputCols())
+    return [name for name in sources for _ in range(widths.get(name, 1))]
+
+
 def _sql_number(value: float | None) -> str:
     return f"double('{value or 0.0!r}')"
 
 
-def _fit_statistics(
-    rows: DataFrame, categories: dict[str, str], numbers: dict[str, str]
-) -> tuple[dict[str, list[str]], dict[str, tuple[float | None, float | None]]]:
-    """In one scan: each category's values by falling frequency, and each number's mean and deviation."""
-    values = rows.selectExpr(*(f"{sql} AS `{name}`" for name, sql in (categories | numbers).items()))
-    moments = [F.struct(F.avg(name), F.stddev_samp(name)).alias(name) for name in numbers]
-    if categories:
-        overall = F.grouping_id() == 2 ** len(categories) - 1
-        groups = values.groupingSets([[], *([name] for name in categories)], *categories)
+def _mean_and_deviation(rows: DataFrame, value: Column) -> Column:
+    """Aggregate: the mean and the sample standard deviation, counting each row's ``copies``."""
+    if COPIES not in rows.columns:
+        return F.struct(F.avg(value), F.stddev_samp(value))
+    copies = F.when(value.isNotNull(), F.col(COPIES))
+    count, total = F.sum(copies), F.sum(copies * value)
+    variance = F.try_divide(F.sum(copies * value * value) - total * total / count, count - 1)
+    return F.struct(total / count, F.when((F.min(value) < F.max(value)) & (variance > 0), F.sqrt(variance)))
+
+
+def _fit_statistics(rows: DataFrame, spec: FeatureSpec, deserves_slot: Column) -> tuple[Vocabularies, Moments]:
+    """In one scan: each category's labels by falling frequency, and each number's mean and deviation."""
+    values = rows.withColumns({name: F.expr(sql) for name, sql in (spec.category_sql() | spec.number_sql()).items()})
+    if spec.categorical:
+        is_overall = F.grouping_id() == 2 ** len(spec.categorical) - 1
+        groups = values.groupingSets([[], *([name] for name in spec.categorical)], *spec.categorical)
     else:
-        overall, groups = F.lit(True), values.groupBy()
-    found = groups.agg(F.count("*").alias("_rows"), overall.alias("_overall"), *moments).take(MAX_ONE_HOT_SLOTS + 1)
+        is_overall, groups = F.lit(True), values.groupBy()
+    statistics = groups.agg(
+        F.sum(copies_of(rows)).alias("_rows"),
+        is_overall.alias("_overall"),
+        (is_overall | deserves_slot).alias("_wanted"),
+        *(_mean_and_deviation(rows, F.col(name)).alias(name) for name in spec.numbers),
+    )
+    found = statistics.where("_wanted").take(MAX_ONE_HOT_SLOTS + 1)
     if len(found) > MAX_ONE_HOT_SLOTS:
-        raise ValueError(f"{list(categories)} have too many values to one-hot encode; hash them instead")
+        raise ValueError(f"{list(spec.categorical)} have too many values to one-hot encode; hash them instead")
 
     vocabularies = {
-        name: [value for _, value in sorted((-row["_rows"], row[name]) for row in found if row[name] is not None)]
-        for name in categories
+        name: [label for _, label in sorted((-row["_rows"], row[name]) for row in found if row[name] is not None)]
+        for name in spec.categorical
     }
-    totals = next((row for row in found if row["_overall"]), dict.fromkeys(numbers, (None, None)))
-    return vocabularies, {name: tuple(totals[name]) for name in numbers}
+    overall = next((row for row in found if row["_overall"]), dict.fromkeys(spec.numbers, (None, None)))
+    return vocabularies, {name: tuple(overall[name]) for name in spec.numbers}
 
 
-def _one_hot_stages(prepared: DataFrame, vocabularies: dict[str, list[str]]) -> list[Transformer]:
-    if not vocabularies:
-        return []
+def _one_hot_stages(prepared: DataFrame, vocabularies: Vocabularies) -> list[Transformer]:
     indexers = [
         StringIndexerModel.from_labels(vocabulary, f"{name}_label", f"{name}_index", handleInvalid="keep")
         for name, vocabulary in vocabularies.items()
@@ -91,41 +166,3 @@ def _one_hot_stages(prepared: DataFrame, vocabularies: dict[str, list[str]]) ->
         inputCols=[f"{name}_index" for name in vocabularies], outputCols=[f"{name}_onehot" for name in vocabularies]
     )
     return [*indexers, encoder.fit(PipelineModel(indexers).transform(prepared))]
-
-
-def fit_preprocessing(rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> PipelineModel:
-    """Fit the pipeline that adds the calendar columns, ``<category>_index`` columns and ``features``.
-
-    Categories are numbered by falling frequency, ties by code point. The first stage is always the
-    calendar step.
-    """
-    calendar = sql_stage({name: calendar_sql(TIME)[name] for name in spec.calendar})
-    dated = calendar.transform(rows)
-
-    # Spark ML refuses empty text as a slot name, so every label gets a leading '='.
-    fallback = f"'{MISSING_CATEGORY}'" if spec.null_is_category else "NULL"
-    categories = {name: f"concat('=', coalesce(`{name}`, {fallback}))" for name in spec.categorical}
-    numbers = {name: f"double(`{name}`)" for name in spec.numbers}
-    for name in spec.median_imputed:
-        numbers[name] = f"coalesce({numbers[name]}, {_sql_number(exact_median(dated, name))})"
-    vocabularies, moments = _fit_statistics(dated, categories, numbers)
-
-    inputs = {f"{name}_label": sql for name, sql in categories.items()}
-    inputs |= {f"{name}_index": "0D" for name, vocabulary in vocabularies.items() if not vocabulary}
-    for name, (mean, deviation) in moments.items():
-        shifted = f"coalesce({numbers[name]}, {_sql_number(mean)}) - {_sql_number(mean if spec.centre else 0.0)}"
-        inputs[f"{name}_scaled"] = f"({shifted}) / {_sql_number(deviation)}" if deviation else "0D"
-    prepare = sql_stage(inputs)
-
-    encoded = {name: vocabulary for name, vocabulary in vocabularies.items() if vocabulary}
-    blocks = [f"{name}_onehot" for name in encoded] + [f"{name}_scaled" for name in spec.numbers]
-    assembler = VectorAssembler(inputCols=blocks, outputCol=FEATURES)
-    return PipelineModel([calendar, prepare, *_one_hot_stages(prepare.transform(dated), encoded), assembler])
-
-
-def slot_sources(preprocessing: PipelineModel) -> list[str]:
-    """For each slot of the feature vector, the name of the column it comes from."""
-    indexers = (stage for stage in preprocessing.stages if isinstance(stage, StringIndexerModel))
-    widths = {indexer.getInputCol().removesuffix("_label"): len(indexer.labels) for indexer in indexers}
-    sources = (block.rpartition("_")[0] for block in preprocessing.stages[-1].getInputCols())
-    return [name for name in sources for _ in range(widths.get(name, 1))]

@@ -5,10 +5,8 @@ Candidates share one encoded training set, are fitted side by side, and are all
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, fields, replace
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate, product
 
 from pyspark.sql import DataFrame
@@ -17,46 +15,9 @@ from pyspark.sql import functions as F
 from riskflow.concurrency import map_concurrently
 from riskflow.models.boosting import DEFAULT_TREES, FraudModel, TrainingSet, TreeSettings
 from riskflow.models.preprocessing import FEATURES, STANDARD_FEATURES, FeatureSpec
-from riskflow.operators.curves import evaluate
-from riskflow.sources.schemas import LABEL, SCORE
-
-
-@dataclass(frozen=True)
-class Quality:
-    """How well one set of predictions did. The defaults describe a set without rows."""
-
-    tp: int = 0
-    fp: int = 0
-    fn: int = 0
-    tn: int = 0
-    precision: float = 0.0
-    recall: float = 0.0
-    f1: float = 0.0
-    auprc: float | None = None
-    auroc: float | None = None
-    recall_at_fpr: float | None = None
-
-    @property
-    def frauds(self) -> int:
-        return self.tp + self.fn
-
-    @property
-    def rows(self) -> int:
-        return self.frauds + self.fp + self.tn
-
-    @property
-    def tuning_score(self) -> float:
-        """The precision-recall area, taken as 0 without frauds and as 1 with nothing but frauds."""
-        return float(self.frauds > 0) if self.auprc is None else self.auprc
-
-
-def measure(predictions: Iterable[DataFrame], by: Sequence[str]) -> dict[tuple, Quality]:
-    """The quality of each group of a few sets of predictions, keyed by the values of ``by``."""
-    combined = reduce(DataFrame.unionByName, (rows.select(*by, SCORE, LABEL) for rows in predictions))
-    qualities = defaultdict(Quality)
-    for row in evaluate(combined, by).dropna(subset=["tp"]).collect():
-        qualities[tuple(row[name] for name in by)] = Quality(*(row[field.name] for field in fields(Quality)))
-    return qualities
+from riskflow.models.quality import Quality, measure
+from riskflow.operators.reshape import copies_of
+from riskflow.sources.schemas import COPIES, LABEL, SCORE
 
 
 def settings_grid(base: TreeSettings = DEFAULT_TREES, **choices: Sequence[float]) -> list[TreeSettings]:
@@ -70,36 +31,37 @@ def first_best(scores: Sequence[float]) -> int:
 
 
 def fit_candidates(training: TrainingSet, candidates: Sequence[TreeSettings]) -> list[FraudModel]:
-    return map_concurrently(training.cells.sparkSession, training.fit, candidates)
+    """One model per candidate. Those that differ only in their number of trees share one fit."""
+
+    def longest_like(candidate: TreeSettings) -> TreeSettings:
+        alike = (other for other in candidates if replace(other, tree_count=candidate.tree_count) == candidate)
+        return max(alike, key=lambda other: other.tree_count)
+
+    needed = list(dict.fromkeys(map(longest_like, candidates)))
+    fitted = dict(zip(needed, map_concurrently(training.vectors.sparkSession, training.fit, needed)))
+    return [fitted[longest_like(candidate)].first_trees(candidate.tree_count) for candidate in candidates]
+
+
+def validate_candidates(
+    training: TrainingSet, validation: DataFrame, candidates: Sequence[TreeSettings]
+) -> tuple[list[FraudModel], list[Quality]]:
+    """Each candidate's model, and its quality on the validation rows or cells."""
+    models = fit_candidates(training, candidates)
+    qualities = measure([training.score_candidates(models, validation)], ["candidate"])
+    return models, [qualities[(index,)] for index in range(len(models))]
 
 
 def cross_validate(
-    folded: DataFrame, folds: int, candidates: Sequence[TreeSettings], spec: FeatureSpec = STANDARD_FEATURES
-) -> list[list[Quality]]:
-    """Each candidate's quality on each ``fold``, with preprocessing and trees fitted on the other folds."""
-    spark, numbers = folded.sparkSession, range(1, folds + 1)
-    trainings = map_concurrently(spark, lambda fold: TrainingSet.prepare(folded.where(F.col("fold") != fold), spec), numbers)
-    models = map_concurrently(spark, lambda pair: pair[0].fit(pair[1]), product(trainings, candidates))
-    count = len(candidates)
-    predictions = (
-        training.score_candidates(models[(fold - 1) * count : fold * count], folded.where(F.col("fold") == fold))
-        for fold, training in zip(numbers, trainings)
-    )
-    qualities = measure(predictions, ["candidate", "fold"])
-    return [[qualities[candidate, fold] for fold in numbers] for candidate in range(count)]
+    cells: DataFrame, folds: int, candidates: Sequence[TreeSettings], spec: FeatureSpec = STANDARD_FEATURES
+) -> list[tuple[Quality, ...]]:
+    """Each candidate's quality on each ``fold`` of the cells, with everything fitted on the other folds."""
+    finest = min(candidates, key=lambda candidate: candidate.min_leaf_share)
 
+    def validate_on(fold: int) -> list[Quality]:
+        training = TrainingSet.from_cells(cells.where(F.col("fold") != fold), spec, finest)
+        return validate_candidates(training, cells.where(F.col("fold") == fold), candidates)[1]
 
-def _scores_by_round(model: FraudModel, rows: DataFrame, first_round: int) -> DataFrame:
-    """The probabilities that the model's first trees give, for each ``round_no`` from ``first_round`` on."""
-    scored = model.preprocessing.transform(rows).select(FEATURES, LABEL)
-    steps = []
-    for index, (tree, weight) in enumerate(zip(model.trees.trees, model.trees.treeWeights)):
-        scored = tree.transform(scored).withColumnRenamed("prediction", f"_tree_{index}")
-        steps.append(F.col(f"_tree_{index}") * weight)
-    margins = F.array(*list(accumulate(steps))[first_round - 1 :])
-    return scored.select(LABEL, F.posexplode(margins).alias("_offset", "_margin")).select(
-        LABEL, (F.col("_offset") + first_round).alias("round_no"), (1 / (1 + F.exp(-2 * F.col("_margin")))).alias(SCORE)
-    )
+    return list(zip(*map_concurrently(cells.sparkSession, validate_on, range(1, folds + 1))))
 
 
 def fit_with_early_stopping(
@@ -114,13 +76,27 @@ def fit_with_early_stopping(
     scores: list[float] = []
 
     def stopped() -> bool:
-        return len(scores) == settings.tree_count or bool(scores) and len(scores) > first_best(scores) + patience
+        out_of_patience = bool(scores) and len(scores) > first_best(scores) + patience
+        return out_of_patience or len(scores) == settings.tree_count
 
     while not stopped():
-        size = min(settings.tree_count, max(2 * patience, 3 * len(scores)))
+        size = min(settings.tree_count, max(1, 2 * patience, 3 * len(scores)))
         model = training.fit(replace(settings, tree_count=size))
         qualities = measure([_scores_by_round(model, validation, len(scores) + 1)], ["round_no"])
         while len(scores) < size and not stopped():
             scores.append(qualities[(len(scores) + 1,)].tuning_score)
-    best_size = first_best(scores) + 1
-    return model if best_size == size else training.fit(replace(settings, tree_count=best_size)), scores
+    return model.first_trees(first_best(scores) + 1), scores
+
+
+def _scores_by_round(model: FraudModel, rows: DataFrame, first_round: int) -> DataFrame:
+    """The probabilities that the model's first trees give, for each ``round_no`` from ``first_round`` on."""
+    scored = model.preprocessing.transform(rows).select(FEATURES, LABEL, copies_of(rows).alias(COPIES))
+    steps = []
+    for index, (tree, weight) in enumerate(zip(model.trees.trees, model.trees.treeWeights)):
+        scored = tree.transform(scored).withColumnRenamed("prediction", f"_tree_{index}")
+        steps.append(F.col(f"_tree_{index}") * weight)
+    margins = F.array(*list(accumulate(steps))[first_round - 1 :])
+    probability = 1 / (1 + F.exp(-2 * F.col("_margin")))
+    return scored.select(LABEL, COPIES, F.posexplode(margins).alias("_offset", "_margin")).select(
+        LABEL, COPIES, (F.col("_offset") + first_round).alias("round_no"), probability.alias(SCORE)
+    )

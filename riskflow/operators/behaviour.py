@@ -1,6 +1,8 @@
 """Behavioural features: what a user, merchant or device had done by the time of each payment.
 
 Every operator keeps all input rows and columns. A row whose key or time is null gets null features.
+Where the input already carries costly columns, ``source`` names the same rows without them, so that
+the search for hot keys does not compute those columns again.
 """
 
 from __future__ import annotations
@@ -11,27 +13,27 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from riskflow.functions.arithmetic import indicator, ratio
+from riskflow.concurrency import map_concurrently
+from riskflow.functions.arithmetic import great_circle_km, indicator, ratio
 from riskflow.functions.money import from_cents, mean_amount, to_cents
-from riskflow.functions.times import DAY
+from riskflow.functions.times import DAY, HOUR, micros
+from riskflow.operators.cleaning import is_labelled
 from riskflow.operators.frames import (
     Frame,
+    FrameMax,
     FrameSum,
     all_present,
     distinct_items,
     row_count,
-    time_position,
     visit_edges,
-    with_frame_max,
-    with_frame_sums,
+    with_frames,
 )
 from riskflow.operators.ordered import over_recent_rows
 from riskflow.operators.running import RunningSum, with_running
-from riskflow.operators.skew import apply_by_key_size
-from riskflow.sources.schemas import AMOUNT, TIME
+from riskflow.sources.schemas import AMOUNT, LABEL, TIME
 from riskflow.workspace import materialize
 
-_ALL_EARLIER = Frame(include_now=False)
+USER_HISTORY = ("user_count_24h", "user_sum_24h", "amount_ratio", "merchant_share")
 
 
 def with_velocity(
@@ -42,16 +44,17 @@ def with_velocity(
     prefix: str = "",
     time: str = TIME,
     amount: str = AMOUNT,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<prefix>count_<label>`` and ``<prefix>sum_<label>`` of the key's rows in each span."""
-    sums = {}
+    measures = {}
     for label, span in spans.items():
         frame = Frame(span, include_now)
-        sums[f"{prefix}count_{label}"] = row_count(frame)
-        sums[f"{prefix}sum_{label}"] = FrameSum(to_cents(amount), frame)
-    totals = [f"{prefix}sum_{label}" for label in spans]
-    summed = with_frame_sums(rows, [key], time, sums)
-    return summed.withColumns({name: from_cents(F.col(name)) for name in totals})
+        measures[f"{prefix}count_{label}"] = row_count(frame)
+        measures[f"{prefix}sum_{label}"] = FrameSum(to_cents(amount), frame)
+    sums = [f"{prefix}sum_{label}" for label in spans]
+    measured = with_frames(rows, key, time, measures, source=source)
+    return measured.withColumns({name: from_cents(F.col(name)) for name in sums})
 
 
 def with_prior_activity(
@@ -62,77 +65,63 @@ def with_prior_activity(
     Adds ``prior_count``, ``prior_sum``, ``prior_distinct`` (values of ``item``) and ``prior_max``.
     """
     frame = Frame(span, include_now=False)
-    sums = {
+    measures = {
         "prior_count": row_count(frame),
         "prior_sum": FrameSum(to_cents(amount), frame),
         "prior_distinct": distinct_items(frame),
+        "prior_max": FrameMax(F.col(amount), frame),
     }
-
-    def steps(part: DataFrame, may_be_hot: bool) -> DataFrame:
-        visits = visit_edges(part, [key], item, time, span)
-        visits = materialize(visits) if may_be_hot else visits
-        summed = with_frame_sums(part, [key], time, sums, visits, may_be_hot)
-        return with_frame_max(summed, [key], time, amount, frame, "prior_max", may_be_hot)
-
-    return apply_by_key_size(rows, [key], steps).withColumn("prior_sum", from_cents(F.col("prior_sum")))
+    visits = materialize(visit_edges(rows, key, item, time, span))
+    return with_frames(rows, key, time, measures, visits).withColumn("prior_sum", from_cents(F.col("prior_sum")))
 
 
 def with_prior_uses(rows: DataFrame, key: str, items: Mapping[str, str], time: str = TIME) -> DataFrame:
     """Add, under each name, how many strictly earlier rows of the key share the named column's value."""
-
-    def steps(part: DataFrame, may_be_hot: bool) -> DataFrame:
-        for name, item in items.items():
-            uses = {name: row_count(_ALL_EARLIER)}
-            part = with_frame_sums(part, [key, item], time, uses, may_be_hot=may_be_hot)
-        return part
-
-    return apply_by_key_size(rows, [key], steps)
+    uses = {name: row_count(Frame(include_now=False, same=(item,))) for name, item in items.items()}
+    return with_frames(rows, key, time, uses)
 
 
 def with_amount_ratios(rows: DataFrame, key: str, time: str = TIME, amount: str = AMOUNT) -> DataFrame:
     """Divide the amount by the key's mean over all rows, and by its mean over strictly earlier ones.
 
-    Adds ``ratio_to_overall`` and ``ratio_to_prior``, each null unless its mean is positive.
+    Adds ``ratio_to_overall`` and ``ratio_to_prior``, each null unless its mean is positive. Rows
+    without a time count in the overall mean only.
     """
     cents, counted = to_cents(amount), indicator(F.col(amount).isNotNull())
-    timed = all_present([key, time])
+    timed = F.col(time).isNotNull()
     totals = {
         "_all_cents": RunningSum(cents, lag=None),
         "_all_count": RunningSum(counted, lag=None),
         "_prior_cents": RunningSum(F.when(timed, cents), lag=1),
         "_prior_count": RunningSum(F.when(timed, counted), lag=1),
     }
-    overall = F.when(F.col(key).isNotNull(), mean_amount(F.col("_all_cents"), F.col("_all_count")))
+    position = F.when(F.col(key).isNotNull(), F.coalesce(F.unix_micros(time), F.lit(0)))
+    overall = mean_amount(F.col("_all_cents"), F.col("_all_count"))
     prior = F.when(timed, mean_amount(F.col("_prior_cents"), F.col("_prior_count")))
-    return with_running(rows, [key], time_position(time), totals).select(
+    return with_running(rows, [key], position, totals).select(
         *rows.columns,
         ratio(F.col(amount), overall).alias("ratio_to_overall"),
         ratio(F.col(amount), prior).alias("ratio_to_prior"),
     )
 
 
-def with_user_history(rows: DataFrame) -> DataFrame:
-    """Add the model features that describe a user's strictly earlier payments.
+def with_user_history(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Add ``USER_HISTORY``, the model features that describe a user's strictly earlier payments.
 
     ``user_count_24h`` and ``user_sum_24h`` cover the last day. ``amount_ratio`` compares the amount
     with the user's earlier mean, and ``merchant_share`` is the part of the user's earlier payments
     that went to this merchant.
     """
-    last_day = Frame(DAY, include_now=False)
-    per_user = {
+    last_day, ever = Frame(DAY, include_now=False), Frame(include_now=False)
+    measures = {
         "user_count_24h": row_count(last_day),
         "_day_cents": FrameSum(to_cents(AMOUNT), last_day),
-        "_payments": row_count(_ALL_EARLIER),
-        "_amounts": FrameSum(indicator(F.col(AMOUNT).isNotNull()), _ALL_EARLIER),
-        "_cents": FrameSum(to_cents(AMOUNT), _ALL_EARLIER),
+        "_payments": row_count(ever),
+        "_amounts": FrameSum(indicator(F.col(AMOUNT).isNotNull()), ever),
+        "_cents": FrameSum(to_cents(AMOUNT), ever),
+        "_payments_here": row_count(Frame(include_now=False, same=("merchant_id",))),
     }
-    per_pair = {"_payments_here": row_count(_ALL_EARLIER)}
-
-    def steps(part: DataFrame, may_be_hot: bool) -> DataFrame:
-        part = with_frame_sums(part, ["user_id"], TIME, per_user, may_be_hot=may_be_hot)
-        return with_frame_sums(part, ["user_id", "merchant_id"], TIME, per_pair, may_be_hot=may_be_hot)
-
-    return apply_by_key_size(rows, ["user_id"], steps).select(
+    return with_frames(rows, "user_id", TIME, measures, source=source).select(
         *rows.columns,
         "user_count_24h",
         from_cents(F.col("_day_cents")).alias("user_sum_24h"),
@@ -163,13 +152,17 @@ def with_rolling_average(
     return over_recent_rows(rows, [key], [time, *tie_breakers], preceding, columns)
 
 
+def _micros_since_previous(key: str, time: str, window: WindowSpec) -> Column:
+    return F.when(F.col(key).isNotNull(), F.unix_micros(time) - F.unix_micros(F.lag(time).over(window)))
+
+
 def with_previous_gap(
     rows: DataFrame, key: str, watched: Mapping[str, str], tie_breakers: Sequence[str] = (), time: str = TIME
 ) -> DataFrame:
     """Add ``gap_seconds`` since the key's previous row and, per name, whether a watched column changed."""
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        gap = F.when(F.col(key).isNotNull(), F.unix_micros(time) - F.unix_micros(F.lag(time).over(window)))
+        gap = _micros_since_previous(key, time, window)
         changes = {
             name: F.when(gap.isNotNull(), F.col(column) != F.lag(column).over(window))
             for name, column in watched.items()
@@ -179,11 +172,46 @@ def with_previous_gap(
     return over_recent_rows(rows, [key], [time, *tie_breakers], 1, columns)
 
 
+def with_travel_speed(rows: DataFrame, key: str, tie_breakers: Sequence[str] = (), time: str = TIME) -> DataFrame:
+    """Add ``travel_km`` from the ``latitude`` and ``longitude`` of the key's previous row, and ``travel_kmh``.
+
+    Both are null if either place is unknown. The speed is also null if no time has passed.
+    """
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        origin = {f"_from_{name}": F.lag(name).over(window) for name in ("latitude", "longitude")}
+        return {"_hours": _micros_since_previous(key, time, window) / micros(HOUR), **origin}
+
+    hours = F.col("_hours")
+    distance = F.when(hours.isNotNull(), great_circle_km("_from_latitude", "_from_longitude", "latitude", "longitude"))
+    return over_recent_rows(rows, [key], [time, *tie_breakers], 1, columns).select(
+        *rows.columns, distance.alias("travel_km"), ratio(distance, hours).alias("travel_kmh")
+    )
+
+
+def with_known_fraud_rate(rows: DataFrame, key: str, label_delay: timedelta, time: str = TIME) -> DataFrame:
+    """Add ``known_outcomes``, ``known_frauds`` and ``known_fraud_rate`` of the key's earlier payments.
+
+    Only payments more than ``label_delay`` old count, because the outcome of a younger one would
+    not yet be known when this one is scored. The rate is null without any known outcome.
+    """
+    lag = micros(label_delay) + 1
+    counts = {
+        "known_outcomes": RunningSum(indicator(is_labelled()), lag),
+        "known_frauds": RunningSum(indicator(F.col(LABEL) == 1), lag),
+    }
+    counted = with_running(rows, [key], F.when(F.col(key).isNotNull(), F.unix_micros(time)), counts)
+    return counted.withColumn("known_fraud_rate", ratio(F.col("known_frauds"), F.col("known_outcomes")))
+
+
 def with_distinct_so_far(rows: DataFrame, item: str, keys: Mapping[str, str], time: str = TIME) -> DataFrame:
     """Add, under each name, how many distinct ``item`` values the named key column had seen by then."""
-    result = rows
-    for name, key in keys.items():
+
+    def first_sightings(key: str) -> DataFrame:
         firsts = rows.dropna(subset=[key, item, time]).groupBy(key, item).agg(F.min(time).alias(time))
-        arrivals = materialize(firsts.select(key, time)).withColumn("_arrived", F.lit(1))
-        result = with_frame_sums(result, [key], time, {name: FrameSum(F.col("_arrived"), Frame())}, arrivals)
+        return materialize(firsts.select(key, time)).withColumn("_sighted", F.lit(1))
+
+    result = rows
+    for (name, key), events in zip(keys.items(), map_concurrently(rows.sparkSession, first_sightings, keys.values())):
+        result = with_frames(result, key, time, {name: FrameSum(F.col("_sighted"), Frame())}, events, source=rows)
     return result

@@ -2,6 +2,7 @@
 
 Predictions are reduced to class counts per distinct score, and a sliced running sum turns those into
 the curve. No model's scores are ever sorted in one task, and nothing is binned unless asked for.
+A row counts as often as its ``copies`` column says, if there is one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from riskflow.operators.confusion import DECISION_THRESHOLD, class_quality, coun
 from riskflow.operators.joins import lookup
 from riskflow.operators.reshape import stacked
 from riskflow.operators.running import RunningSum, with_running
-from riskflow.operators.skew import locate_among_cuts
+from riskflow.operators.skew import with_slice
 from riskflow.sources.schemas import LABEL, SCORE
 from riskflow.workspace import materialize
 
@@ -33,7 +34,7 @@ def curve_points(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     keys = list(by) or ["_all"]
     scores = judged(predictions).withColumn("_all", F.lit(0))
-    counts = materialize(scores.groupBy(*keys, F.col(SCORE).alias("threshold")).agg(*count_classes()))
+    counts = materialize(scores.groupBy(*keys, F.col(SCORE).alias("threshold")).agg(*count_classes(scores)))
     frauds, others = F.col("frauds"), F.col("others")
     totals = {
         "caught": RunningSum(frauds),
@@ -128,9 +129,9 @@ def approx_areas(predictions: DataFrame, by: Sequence[str], cuts: int = 2000) ->
     scores = judged(predictions).select(*by, SCORE, LABEL)
     shares = F.expr(f"array({', '.join(f'{index / cuts!r}D' for index in range(cuts + 1))})")
     quantiles = F.array_distinct(F.percentile_approx(SCORE, shares, 10 * cuts))
-    edges = materialize(scores.where(F.col(LABEL) == 1).groupBy(*by).agg(quantiles.alias("_edges")))
-    merged = locate_among_cuts(lookup(scores, edges, by, null_is_key=True), "_edges", cuts + 1, {"_bin": F.col(SCORE)})
-    points = curve_points(merged.withColumn(SCORE, F.col("_bin")), by)
+    edges = materialize(scores.where(F.col(LABEL) == 1).groupBy(*by).agg(quantiles.alias("_cuts")))
+    merged = with_slice(lookup(scores, edges, by, null_is_key=True), F.col(SCORE), cuts + 1)
+    points = curve_points(merged.withColumn(SCORE, F.col("_slice")), by)
     return points.groupBy(*by).agg(
         F.sum(F.col("frauds") + F.col("others")).alias("row_count"), F.sum("frauds").alias("fraud_count"), *_areas()
     )

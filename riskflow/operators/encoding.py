@@ -1,4 +1,4 @@
-"""Turning single columns into numbers: dictionaries, scaling and feature hashing."""
+"""Turning single columns into numbers: dictionaries, scaling, interactions and feature hashing."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.arithmetic import ratio_or_zero
+from riskflow.functions.arithmetic import ratio, ratio_or_zero
 from riskflow.operators.ordered import with_rank
 from riskflow.operators.reshape import report_table, stacked
 from riskflow.workspace import materialize
@@ -26,7 +26,8 @@ def category_counts(rows: DataFrame, columns: Sequence[str], *also: Column) -> D
 def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``category_counts`` with a ``category_index`` from 0: most frequent first, ties by code point."""
     counts = materialize(category_counts(rows, columns))
-    ranked = with_rank(counts.withColumn("_rarity", -F.col("frequency")), ["column_name"], ["_rarity", "category"], "_rank")
+    sortable = counts.withColumn("_rarity", -F.col("frequency"))
+    ranked = with_rank(sortable, ["column_name"], ["_rarity", "category"], "_rank")
     return ranked.select(*counts.columns, (F.col("_rank") - 1).cast("int").alias("category_index"))
 
 
@@ -57,9 +58,21 @@ def min_max_scale(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def hash_features(
-    rows: DataFrame, columns: Sequence[str], name: str, width: int = DEFAULT_HASH_WIDTH
+def with_interactions(
+    rows: DataFrame, column: str, products: Mapping[str, str], ratios: Mapping[str, str]
 ) -> DataFrame:
+    """Add, under each name, the column times or over another one; a flag counts as 0 or 1.
+
+    A result is null if either input is, and a ratio also unless its divisor is positive.
+    """
+    value = F.col(column)
+    return rows.withColumns(
+        {name: value * F.col(factor).cast("double") for name, factor in products.items()}
+        | {name: ratio(value, F.col(divisor)) for name, divisor in ratios.items()}
+    )
+
+
+def hash_features(rows: DataFrame, columns: Sequence[str], name: str, width: int = DEFAULT_HASH_WIDTH) -> DataFrame:
     """Add a sparse vector in which each non-null value counts 1 in the slot its column and text hash to."""
     hasher = FeatureHasher(numFeatures=width, inputCols=list(columns), categoricalCols=list(columns), outputCol=name)
     return hasher.transform(rows)

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.arithmetic import great_circle_km, indicator
 from riskflow.functions.times import micros, utc_date
-from riskflow.operators.frames import Frame, FrameSum, distinct_items, with_frame_sums
+from riskflow.operators.frames import Frame, FrameSum, distinct_items, with_frames
 from riskflow.operators.joins import as_of_join, lookup
-from riskflow.operators.reshape import evaluated_once
+from riskflow.operators.reshape import evaluated_once, spread_out
 from riskflow.sources.schemas import TIME
+from riskflow.workspace import materialize
 
 
 def with_profiles(rows: DataFrame, profiles: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add the columns of each payment's user profile and merchant; nulls where an id is unknown."""
-    return lookup(lookup(rows, profiles, ["user_id"]), merchants, ["merchant_id"])
+    return lookup(lookup(rows, profiles, ["user_id"]), merchants, ["merchant_id"], source=rows)
 
 
 def with_location_features(enriched: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def _page_views(sessions: DataFrame, span: timedelta) -> DataFrame:
             far_from(index + 1).alias("closes"),
         )
 
-    in_order = evaluated_once(sessions.dropna(subset=["user_id"]), {"_views": timed})
+    in_order = evaluated_once(spread_out(sessions.dropna(subset=["user_id"])), {"_views": timed})
     return in_order.select("user_id", F.inline(F.transform("_views", marked)))
 
 
@@ -73,7 +74,7 @@ def with_recent_browsing(rows: DataFrame, sessions: DataFrame, span: timedelta)
         "_dwell_total": FrameSum(F.col("_dwell"), frame),
         "_dwell_count": FrameSum(indicator(F.col("_dwell").isNotNull()), frame),
     }
-    browsed = with_frame_sums(rows, ["user_id"], TIME, sums, _page_views(sessions, span))
+    browsed = with_frames(rows, "user_id", TIME, sums, materialize(_page_views(sessions, span)))
     return browsed.withColumn("avg_dwell_ms", F.try_divide("_dwell_total", "_dwell_count")).drop(
         "_dwell_total", "_dwell_count"
     )

@@ -1,12 +1,13 @@
 """Sums, distinct counts and maxima over a key's recent past, exact to the microsecond.
 
-A sliding sum is the difference of two running sums, so the cost per row does not grow with the
-number of rows in the frame. Rows with a null key or time are in no frame and get nulls.
+Each is put together from running aggregates: a sliding sum, for one, is what has entered the frame
+minus what has left it. The cost per row therefore does not grow with the number of rows in the
+frame. Rows with a null key or time are in no frame and get nulls.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -16,23 +17,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.times import micros, period_number
-from riskflow.operators.running import RunningMax, RunningSum, with_running
+from riskflow.operators.running import RemainingMax, Running, RunningMax, RunningSum, with_running
+
+# Asks for a running aggregate and returns the column that will hold it.
+Request = Callable[[Running], Column]
 
 
 @dataclass(frozen=True)
 class Frame:
     """The rows from ``span`` before a row's time (or all earlier ones, for None) up to that time.
 
-    Without ``include_now`` the row itself and all that tie with it are left out.
+    Without ``include_now`` the row itself and all that tie with it are left out. With ``same``
+    columns, only rows that agree in them count, and a row with a null there gets a null result.
     """
 
     span: timedelta | None = None
     include_now: bool = True
+    same: tuple[str, ...] = ()
 
     @property
     def entry_lag(self) -> int:
+        """The microseconds after which a row is first in other rows' frames."""
         return 0 if self.include_now else 1
 
+    @property
+    def exit_lag(self) -> int:
+        """The microseconds after which it no longer is."""
+        return micros(self.span) + 1
+
 
 @dataclass(frozen=True)
 class FrameSum:
@@ -45,52 +57,89 @@ class FrameSum:
     frame: Frame
     on_leaving: Column | None = None
 
+    def build(self, request: Request, time: str) -> Column:
+        entered = request(RunningSum(self.value, self.frame.entry_lag, self.frame.same))
+        if self.frame.span is None:
+            return entered
+        leaving = self.value if self.on_leaving is None else self.on_leaving
+        return entered - request(RunningSum(leaving, self.frame.exit_lag, self.frame.same))
+
+
+@dataclass(frozen=True)
+class FrameMax:
+    """The greatest ``value`` in a frame of limited span; null without any.
+
+    With time cut into periods as long as the span, a frame is the head of the row's own period plus
+    the tail of the one before. One maximum that runs forwards and one that runs backwards find the
+    two. Values are tagged with their period, so that the nearest period always wins.
+    """
+
+    value: Column
+    frame: Frame
+
+    def build(self, request: Request, time: str) -> Column:
+        period = period_number(time, self.frame.span)
+
+        def tagged(tag: Column) -> Column:
+            return F.when(self.value.isNotNull(), F.struct(tag.alias("tag"), self.value.alias("value")))
+
+        head = request(RunningMax(tagged(period), self.frame.entry_lag, self.frame.same))
+        tail = request(RemainingMax(tagged(-period), self.frame.exit_lag, self.frame.same))
+        return F.greatest(
+            F.when(head["tag"] == period, head["value"]), F.when(-tail["tag"] == period - 1, tail["value"])
+        )
+
 
 def row_count(frame: Frame) -> FrameSum:
     """The number of rows in the frame, not counting events."""
     return FrameSum(F.col("_returned").cast("int"), frame)
 
 
-def all_present(columns: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+def distinct_items(frame: Frame) -> FrameSum:
+    """The number of visits in the frame, from events that say when one ``opens`` or ``closes``."""
+    return FrameSum(F.col("opens").cast("int"), frame, on_leaving=F.col("closes").cast("int"))
 
 
-def time_position(time: str) -> Column:
-    """A time as a position for ``with_running``. Rows without one must not carry values."""
-    return F.coalesce(F.unix_micros(time), F.lit(0))
+def all_present(columns: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
 
 
-def with_frame_sums(
+def with_frames(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     time: str,
-    sums: Mapping[str, FrameSum],
+    measures: Mapping[str, FrameSum | FrameMax],
     events: DataFrame | None = None,
-    may_be_hot: bool = True,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per sum.
+    """Add one column per measure, all in one shuffle.
 
     ``events`` are further rows with the same key and time columns. They count in the frames but are
-    not returned; a column that only one side has is null on the other.
+    not returned; a column that only one side has is null on the other. See ``with_running`` for
+    ``source``.
     """
-    merged = rows.withColumn("_returned", F.lit(True))
-    if events is not None:
-        merged = merged.unionByName(events.withColumn("_returned", F.lit(False)), allowMissingColumns=True)
-    framed = all_present([*keys, time])
-    measures, results = {}, []
-    for name, total in sums.items():
-        measures[f"_entered_{name}"] = RunningSum(F.when(framed, total.value), total.frame.entry_lag)
-        result = F.col(f"_entered_{name}")
-        if total.frame.span is not None:
-            leaving = total.value if total.on_leaving is None else total.on_leaving
-            measures[f"_left_{name}"] = RunningSum(F.when(framed, leaving), micros(total.frame.span) + 1)
-            result -= F.col(f"_left_{name}")
-        results.append(F.when(framed, result).alias(name))
-    summed = with_running(merged, keys, time_position(time), measures, may_be_hot)
-    return summed.where("_returned").select(*rows.columns, *results)
-
-
-def visit_edges(rows: DataFrame, keys: Sequence[str], item: str, time: str, span: timedelta) -> DataFrame:
+    requested: dict[str, tuple[str, Running]] = {}
+
+    def request(running: Running) -> Column:
+        """Frames of different spans share what enters them, so equal requests get the same column."""
+        name, _ = requested.setdefault(repr(running), (f"_running_{len(requested)}", running))
+        return F.col(name)
+
+    def with_events(table: DataFrame) -> DataFrame:
+        own = table.withColumn("_returned", F.lit(True))
+        return own if events is None else own.unionByName(events, allowMissingColumns=True)
+
+    results = [
+        F.when(all_present(measure.frame.same), measure.build(request, time)).alias(name)
+        for name, measure in measures.items()
+    ]
+    position = F.when(F.col(key).isNotNull(), F.unix_micros(time))
+    scanned = None if source is None else with_events(source)
+    measured = with_running(with_events(rows), [key], position, dict(requested.values()), scanned)
+    return measured.where("_returned").select(*rows.columns, *results)
+
+
+def visit_edges(rows: DataFrame, key: str, item: str, time: str, span: timedelta) -> DataFrame:
     """Events for ``distinct_items``: when each visit of a key to an item ``opens`` and ``closes``.
 
     A visit is a run of uses that are at most ``span`` apart, so the item is in the frame exactly
@@ -98,14 +147,14 @@ def visit_edges(rows: DataFrame, keys: Sequence[str], item: str, time: str, span
     reduces even a hot pair to one row per period before anything is sorted.
     """
     periods = (
-        rows.dropna(subset=[*keys, item, time])
-        .groupBy(*keys, item, period_number(time, span).alias("_period"))
+        rows.dropna(subset=[key, item, time])
+        .groupBy(key, item, period_number(time, span).alias("_period"))
         .agg(F.min(F.unix_micros(time)).alias("_first"), F.max(F.unix_micros(time)).alias("_last"))
     )
-    in_order = Window.partitionBy(*keys, item).orderBy("_period")
+    in_order = Window.partitionBy(key, item).orderBy("_period")
     first, last = F.col("_first"), F.col("_last")
     edges = periods.select(
-        *keys,
+        key,
         F.when(first - F.lag(last).over(in_order) <= micros(span), None).otherwise(first).alias("_opened"),
         F.when(F.lead(first).over(in_order) - last <= micros(span), None).otherwise(last).alias("_closed"),
     )
@@ -114,46 +163,9 @@ def visit_edges(rows: DataFrame, keys: Sequence[str], item: str, time: str, span
         edges.withColumn("_instant", instant)
         .dropna(subset=["_instant"])
         .select(
-            *keys,
+            key,
             F.timestamp_micros("_instant").alias(time),
             (F.col("_instant") == F.col("_opened")).alias("opens"),
             (F.col("_instant") == F.col("_closed")).alias("closes"),
         )
     )
-
-
-def distinct_items(frame: Frame) -> FrameSum:
-    """The number of visits in the frame, from events that say when one ``opens`` or ``closes``."""
-    return FrameSum(F.col("opens").cast("int"), frame, on_leaving=F.col("closes").cast("int"))
-
-
-def with_frame_max(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    frame: Frame,
-    name: str,
-    may_be_hot: bool = True,
-) -> DataFrame:
-    """Add the greatest ``value`` in a frame of limited span.
-
-    With time cut into periods as long as the span, a frame is the start of the row's own period
-    plus the end of the one before. One running maximum forwards and one backwards find the two.
-    """
-    framed = all_present([*keys, time])
-    period = period_number(time, frame.span)
-
-    def tagged(direction: int) -> Column:
-        candidate = F.struct((period * direction).alias("period"), F.col(value).alias("value"))
-        return F.when(framed & F.col(value).isNotNull(), candidate)
-
-    forwards = {"_head": RunningMax(tagged(1), frame.entry_lag)}
-    backwards = {"_tail": RunningMax(tagged(-1), -micros(frame.span))}
-    both = with_running(rows, keys, time_position(time), forwards, may_be_hot)
-    both = with_running(both, keys, -time_position(time), backwards, may_be_hot)
-    greatest = F.greatest(
-        F.when(F.col("_head.period") == period, F.col("_head.value")),
-        F.when(-F.col("_tail.period") == period - 1, F.col("_tail.value")),
-    )
-    return both.select(*rows.columns, greatest.alias(name))

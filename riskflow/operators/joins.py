@@ -17,11 +17,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key: bool = False, source: DataFrame | None = None
+) -> DataFrame:
     """Left-join a table that has at most one row per key.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled; the rows of
-    a hot key are dealt over several shards, and its one table row is copied to each of them.
+    a hot key are dealt over several shards, and its one table row is copied to each of them. Where
+    ``rows`` is itself a join, pass its left side as ``source`` to have hot keys looked for there.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -30,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key:
 
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), keys)
-    hot = None if rows.isStreaming else hot_keys(rows, keys)
+    hot = None if rows.isStreaming else hot_keys(rows if source is None else source, keys)
     if hot is None:
         return join(rows, table, keys)
     shards = F.coalesce("_slices", F.lit(1))
@@ -56,9 +59,6 @@ def as_of_join(
     known = versions.select(
         *keys, valid_from.alias("_at"), F.struct(valid_from.alias("_at"), *columns).alias("_version")
     ).dropna(subset=[*keys, "_at"])
-    merged = rows.withColumn("_at", position).unionByName(known, allowMissingColumns=True)
-    latest = with_running(merged, keys, F.coalesce("_at", F.lit(0)), {"_latest": RunningMax(F.col("_version"))})
-    match = F.when(F.col("_at").isNotNull(), F.col("_latest"))
-    return latest.where(F.col("_version").isNull()).select(
-        *rows.columns, *(match[name].alias(name) for name in columns)
-    )
+    merged = rows.withColumns({"_at": position, "_returned": F.lit(True)}).unionByName(known, allowMissingColumns=True)
+    latest = with_running(merged, keys, F.col("_at"), {"_latest": RunningMax(F.col("_version"))})
+    return latest.where("_returned").select(*rows.columns, *(F.col("_latest")[name].alias(name) for name in columns))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.concurrency import run_concurrently
 from riskflow.functions.arithmetic import count_true
 from riskflow.functions.times import HOUR, period_start, utc_date
-from riskflow.operators.confusion import OUTCOMES, class_quality, count_outcomes, is_alert
+from riskflow.operators.confusion import OUTCOMES, class_quality, count_outcomes, is_alert, judged
 from riskflow.operators.quantiles import equal_count_edges
 from riskflow.operators.reshape import report_table, stacked
-from riskflow.sources.schemas import SCORE
+from riskflow.sources.schemas import LABEL, SCORE
 
 STABILITY_BINS = 10
 SMALLEST_SHARE = 0.0001
@@ -25,12 +27,17 @@ def stability_term(current_share: Column, baseline_share: Column) -> Column:
     return (current - baseline) * F.ln(current / baseline)
 
 
+def _score_bin(bins: int) -> Column:
+    """The number, from 0, of the equally wide bin that holds the score; a score of 1 is in the last."""
+    return F.least(F.floor(F.col(SCORE) * bins), F.lit(bins - 1)).cast("int")
+
+
 def daily_quality(log: DataFrame, by: Sequence[str], baseline_days: int = 7) -> DataFrame:
     """Alert rate, detection quality and ``score_psi`` per group and UTC ``score_date``.
 
     A day's scores are compared with those of the group's first ``baseline_days`` calendar days.
     """
-    score_bin = F.least(F.floor(F.col(SCORE) * STABILITY_BINS), F.lit(STABILITY_BINS - 1))
+    score_bin = _score_bin(STABILITY_BINS)
     bins = [f"_bin_{index}" for index in range(STABILITY_BINS)]
     days = (
         log.dropna(subset=[SCORE])
@@ -55,6 +62,17 @@ def daily_quality(log: DataFrame, by: Sequence[str], baseline_days: int = 7) ->
     return aged.withColumns({**class_quality(), "score_psi": psi}).drop("_age", *bins)
 
 
+def calibration(predictions: DataFrame, by: Sequence[str], bins: int = STABILITY_BINS) -> DataFrame:
+    """Per group and occupied ``score_bin``: the mean score, and the ``fraud_rate`` that it should equal."""
+    groups = judged(predictions).groupBy(*by, _score_bin(bins).alias("score_bin"))
+    return groups.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col(LABEL) == 1).alias("fraud_count"),
+        F.avg(SCORE).alias("mean_probability"),
+        F.avg(LABEL).alias("fraud_rate"),
+    )
+
+
 def hourly_counts(log: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``HOURLY_COUNTS`` per group and ``window_start``. Counts of separate loads can be added."""
     return log.groupBy(*by, period_start("scored_at", HOUR).alias("window_start")).agg(
@@ -70,16 +88,17 @@ def drift(baseline: DataFrame, current: DataFrame, continuous: Sequence[str], di
 
     A continuous feature is binned at the baseline's deciles, a discrete one by value. Null is a bin.
     """
+    find_edges = (partial(equal_count_edges, baseline, name, STABILITY_BINS) for name in continuous)
+    spark = baseline.sparkSession
+    baseline_rows, current_rows, *all_edges = run_concurrently(spark, baseline.count, current.count, *find_edges)
     bins = {name: F.col(name) for name in discrete}
-    for name in continuous:
-        edges = equal_count_edges(baseline, name, STABILITY_BINS)
+    for name, edges in zip(continuous, all_edges):
         bins[name] = F.when(F.col(name).isNotNull(), count_true(F.col(name) > edge for edge in edges))
 
     def binned(rows: DataFrame, is_current: bool) -> DataFrame:
         cells = stacked("feature_name", {name: {"bin": value.cast("string")} for name, value in bins.items()})
         return rows.select(cells, F.lit(is_current).alias("is_current"))
 
-    baseline_rows, current_rows = baseline.count(), current.count()
     term = stability_term(
         F.try_divide(F.count_if("is_current"), F.lit(current_rows)),
         F.try_divide(F.count_if(~F.col("is_current")), F.lit(baseline_rows)),
@@ -93,7 +112,7 @@ def drift(baseline: DataFrame, current: DataFrame, continuous: Sequence[str], di
         .agg(F.count("*").alias("bin_count"), F.sum("term").alias("psi"))
     )
     features = report_table(
-        baseline.sparkSession,
+        spark,
         [{"feature_name": name, "baseline_rows": baseline_rows, "current_rows": current_rows} for name in bins],
         "feature_name string, baseline_rows bigint, current_rows bigint",
     )

@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskflow.operators.skew import UNSLICED, find_slicing, join_null_safe, pinned
+from riskflow.operators.skew import find_slicing, join_null_safe, with_slice
 from riskflow.workspace import materialize
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list[str]] | None:
-    """The rows with their ``_slice``, and the order to use within it; None if no key is hot."""
+    """The rows with ``_slice`` and ``_hot``, and the order to use within a slice; None if no key is hot."""
     slicing = find_slicing(rows, keys, [F.struct(*order)])
     if slicing is not None and slicing.has_floods:
         # A flood of equal rows can only be cut by numbering them, and the numbers must be stored
@@ -25,7 +25,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
         slicing = find_slicing(rows, keys, [F.struct(*order)])
     if slicing is None:
         return None
-    return slicing.locate(rows, {"_slice": F.struct(*order)}), list(order)
+    sliced = with_slice(slicing.attach(rows), F.struct(*order), slicing.most_cuts)
+    return sliced.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_hot")), list(order)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -35,11 +36,12 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, place.cast("bigint"))
     sliced, order = cut
-    sizes = sliced.where(F.col("_slice") != UNSLICED).groupBy(*keys, "_slice").agg(F.count("*").alias("_size"))
-    before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
-    offsets = pinned(sizes.select(*keys, "_slice", before.alias("_offset")))
+    sizes = sliced.where("_hot").groupBy(*keys, "_slice").agg(F.count("*").alias("_slice_rows"))
+    before = F.sum("_slice_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_slice_rows")
+    # There is one offset per slice, so their number is bounded.
+    offsets = F.broadcast(sizes.select(*keys, "_slice", before.alias("_offset")))
     numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
-    return join_null_safe(numbered, F.broadcast(offsets), [*keys, "_slice"]).select(
+    return join_null_safe(numbered, offsets, [*keys, "_slice"]).select(
         *rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name)
     )
 
@@ -61,7 +63,7 @@ def over_recent_rows(
     sliced, order = cut
     from_end = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*map(F.desc, order)))
     tails = (
-        sliced.where(F.col("_slice") != UNSLICED)
+        sliced.where("_hot")
         .withColumn("_from_end", from_end)
         .where(F.col("_from_end") <= reach)
         .drop("_from_end")

@@ -38,7 +38,8 @@ def with_rarity(rows: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
     independent = F.exp(sum(F.ln(share) for share in shares.values()))
     # Witten-Bell smoothing: the more distinct cells there are, the more weight independence gets.
     likelihood = (F.col("count") - 1 + occupied * independent) / (total - 1 + occupied)
-    rarest = F.array_min(F.array(*(F.struct(share.alias("share"), F.lit(name).alias("name")) for name, share in shares.items())))
+    named_shares = (F.struct(share.alias("share"), F.lit(name).alias("name")) for name, share in shares.items())
+    rarest = F.array_min(F.array(*named_shares))
     scored = materialize(
         blended.select(
             *cells.columns,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.draws import DEFAULT_SEED, seeded_draw
+from riskflow.operators.confusion import class_size
 from riskflow.operators.neighbours import nearest_neighbours
 from riskflow.operators.reshape import repeat_rows
 from riskflow.operators.splitting import deal
@@ -35,7 +36,7 @@ class ClassCounts:
 
 
 def class_counts(rows: DataFrame, label: str = LABEL) -> ClassCounts:
-    return ClassCounts(*rows.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first())
+    return ClassCounts(*rows.agg(class_size(rows, 1, label), class_size(rows, 0, label)).first())
 
 
 def class_weight(counts: ClassCounts, label: str = LABEL) -> Column:

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskflow.sources.schemas import COPIES
+
 COPIES_PER_CHUNK = 10_000
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies`` if the table has that column, otherwise 1."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
+
+
 def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns in a way that keeps later filters from evaluating them again.
 
@@ -24,6 +31,12 @@ def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal stored rows over all cores before costly per-row work, if they lie in too few pieces for that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def stacked(label: str, records: Mapping[Any, Mapping[str, Column]]) -> Column:
     """Generator of one row per record: the record's key in column ``label``, then its fields."""
     return F.inline(

@@ -1,126 +1,173 @@
 """Exact running sums and maxima per key, however large a key is.
 
-Only frames that start at the beginning of a partition are used. Spark updates those row by row,
-whereas it recomputes a sliding frame from scratch for every row.
+Only frames that start at the beginning of a window partition are used. Spark updates those row by
+row, whereas it recomputes a sliding frame from scratch for every row.
 
-Ordinary keys get a plain window. A hot key is cut into slices that run as separate window
-partitions, and each slice starts from the total of the slices before it. Either way the rows are
-shuffled once.
+An ordinary key is one window partition. A hot key is cut into slices that are partitions of their
+own, and each slice gets an extra *carry* row that stands for all other slices. Either way the rows
+are shuffled once, for any number of measures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskflow.operators.skew import UNSLICED, Slicing, find_slicing, join_null_safe, pinned
+from riskflow.operators.skew import Slicing, at_slice_start, find_slicing, is_on_cut, with_slice
 
 
 @dataclass(frozen=True)
-class RunningSum:
-    """The sum of ``value`` over the key's rows positioned at least ``lag`` before this one.
+class Running:
+    """An aggregate of ``value`` over the key's rows that are *due*: positioned at least ``lag`` before this one.
 
-    A lag of 0 includes the row and all that tie with it, a negative lag looks ahead, and None takes
-    all of the key's rows. The sum of no values is 0.
+    A lag of 0 includes the row and all that tie with it, and None takes all of the key's rows. Only
+    rows that agree with this one in the ``same`` columns count.
     """
 
     value: Column
     lag: int | None = 0
+    same: tuple[str, ...] = ()
 
-    aggregate = staticmethod(F.sum)
+    aggregate: ClassVar[Callable[[str | Column], Column]]
+    without_values: ClassVar[int | None] = None
 
-    @staticmethod
-    def combine(first: Column, second: Column) -> Column:
-        return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
+    def __post_init__(self) -> None:
+        if (self.lag or 0) < 0:
+            raise ValueError("a lag cannot be negative")
 
+    def over_rows(self, column: str, partition: WindowSpec) -> Column:
+        """The measure within one partition. A carry row has no position, which puts it into every frame."""
+        end = Window.unboundedFollowing if self.lag is None else -self.lag
+        return self.aggregate(column).over(_up_to(end, partition.orderBy("_position")))
 
-@dataclass(frozen=True)
-class RunningMax:
-    """Like ``RunningSum`` for the greatest value; null without any."""
+    def over_slices(self, column: str, partition: WindowSpec) -> Column:
+        """What a slice's carry row holds, given what falls due in each slice."""
+        total, in_order = self.aggregate(column), partition.orderBy("_slice")
+        if self.lag is None:
+            return total.over(_up_to(Window.unboundedFollowing, in_order))
+        return F.when(is_on_cut(), total.over(in_order)).otherwise(total.over(_up_to(-1, in_order)))
 
-    value: Column
-    lag: int | None = 0
+
+class RunningSum(Running):
+    """The sum of the values that are due; 0 without any."""
+
+    aggregate = staticmethod(F.sum)
+    without_values = 0
+
+
+class RunningMax(Running):
+    """The greatest value that is due; null without any."""
 
     aggregate = staticmethod(F.max)
-    combine = staticmethod(F.greatest)
 
 
-Measures = Mapping[str, RunningSum | RunningMax]
+class RemainingMax(RunningMax):
+    """The greatest value that is not yet due; null without any."""
+
+    def over_rows(self, column: str, partition: WindowSpec) -> Column:
+        return F.max(column).over(_up_to(self.lag - 1, partition.orderBy(F.desc_nulls_first("_position"))))
+
+    def over_slices(self, column: str, partition: WindowSpec) -> Column:
+        return F.max(column).over(_up_to(-1, partition.orderBy(F.desc("_slice"))))
+
+
+Measures = Mapping[str, Running]
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], position: Column, measures: Measures, may_be_hot: bool = True
+    rows: DataFrame, keys: Sequence[str], position: Column, measures: Measures, source: DataFrame | None = None
 ) -> DataFrame:
     """Add one column per measure, running along ``position`` within each key.
 
-    The position must not be null, and must be an integer if any lag is. Null is a key like any
-    other. ``may_be_hot=False`` skips the search for hot keys.
+    Null is a key like any other. A row without a position counts nowhere and gets nulls. Positions
+    must be integers if there is a lag.
+
+    Finding and summing up hot keys takes extra scans. Where ``rows`` is costly to compute, pass as
+    ``source`` the table that it only adds columns to, and those scans read that table instead.
     """
-    lags = sorted({0, *(measure.lag or 0 for measure in measures.values())})
-    due = {lag: F.col("_position") + lag if lag else F.col("_position") for lag in lags}
     placed = rows.withColumn("_position", position)
-    slicing = find_slicing(placed, keys, list(due.values())) if may_be_hot else None
-    if slicing is not None:
-        return _across_slices(placed, slicing, due, measures).select(*rows.columns, *measures)
-    window = Window.partitionBy(*keys).orderBy("_position")
-    return placed.select(
-        *rows.columns,
-        *(
-            measure.combine(measure.aggregate(measure.value).over(_frame(window, measure.lag)), F.lit(None))
-            .alias(name)
-            for name, measure in measures.items()
-        ),
-    )
+    scanned = placed if source is None else source.withColumn("_position", position)
+    slicing = find_slicing(scanned, keys, [F.col("_position") + lag for lag in _lags(measures)])
+    if slicing is None:
+        partition, arranged = [*keys, "_shard"], _unsliced(placed, measures)
+    else:
+        partition, arranged = [*keys, "_slice", "_shard"], _sliced(placed, slicing, measures)
+        for same in dict.fromkeys(measure.same for measure in measures.values()):
+            alike = {name: measure for name, measure in measures.items() if measure.same == same}
+            arranged = arranged.unionByName(_carries(scanned, slicing, alike, same), allowMissingColumns=True)
+    if any(measure.same for measure in measures.values()):
+        arranged = arranged.repartition(*partition)
+
+    has_position, results = F.col("_position").isNotNull(), {}
+    for name, measure in measures.items():
+        found = measure.over_rows(name, Window.partitionBy(*partition, *measure.same))
+        results[name] = F.when(has_position, F.coalesce(found, F.lit(measure.without_values)))
+    return arranged.withColumns(results).where("_home").select(*rows.columns, *measures)
 
 
-def _frame(window: WindowSpec, lag: int | None) -> WindowSpec:
-    return window.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing if lag is None else -lag)
+def _up_to(end: int, window: WindowSpec) -> WindowSpec:
+    return window.rangeBetween(Window.unboundedPreceding, end)
 
 
-def _across_slices(
-    placed: DataFrame, slicing: Slicing, due: Mapping[int, Column], measures: Measures
-) -> DataFrame:
-    """A row starts to count for a measure at its position plus the lag: there it falls *due*.
+def _lags(measures: Measures) -> list[int]:
+    """The lags in use, ascending. Lag 0, a row's own position, is always among them."""
+    return sorted({0, *(measure.lag or 0 for measure in measures.values())})
+
+
+def _unsliced(placed: DataFrame, measures: Measures) -> DataFrame:
+    """The rows with each measure's value. Those without a position are spread, as they may be many."""
+    has_position = F.col("_position").isNotNull()
+    values = {name: F.when(has_position, measure.value) for name, measure in measures.items()}
+    return placed.withColumns({"_shard": F.when(~has_position, F.spark_partition_id()), "_home": F.lit(True), **values})
+
+
+def _copies(attached: DataFrame, slicing: Slicing, lags: list[int]) -> DataFrame:
+    """A hot key's rows once per ``_lag``, each with the ``_slice`` in which it falls due for that lag."""
+    own_lags = F.when(F.col("_cuts").isNull(), F.lit([0])).otherwise(F.lit(lags))
+    copies = attached.select("*", F.posexplode(own_lags).alias("_lag_no", "_lag"))
+    return with_slice(copies, F.col("_position") + F.col("_lag"), slicing.most_cuts)
 
-    The row is sent to its home slice and to each other slice in which it falls due, and counts only
-    in the slice where it does. Later slices receive it as part of their carried total.
+
+def _sliced(placed: DataFrame, slicing: Slicing, measures: Measures) -> DataFrame:
+    """Each row once in its ``_home`` slice, and once in every later slice during which it falls due.
+
+    A copy holds a measure's value unless the slice's carry row already stands for it. On a cut the
+    carry row is the whole answer, so the rows of a flood can be dealt over shards. Their input
+    partition does that, and stays the same when a task is retried.
     """
-    keys = slicing.keys
-    due_in = {lag: f"_due_{index}" for index, lag in enumerate(due)}
-    home, here = F.col(due_in[0]), F.col("_slice")
-    on_cut = here % 2 == 1
-    targets = F.when(home == UNSLICED, F.array(home)).otherwise(F.array_distinct(F.array(*due_in.values())))
-    located = slicing.locate(placed, {due_in[lag]: position for lag, position in due.items()})
-    copies = located.withColumn("_slice", F.explode(targets))
-
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    within_slice = Window.partitionBy(*keys, "_slice", "_spread").orderBy("_position")
-    per_slice, carried, local, results = [], [], {}, {}
+    lags, lag, position = _lags(measures), F.col("_lag"), F.col("_position")
+    on_cut, origin = is_on_cut(), F.spark_partition_id()
+    is_first_copy_here = position + F.get(F.lit(lags), F.col("_lag_no") - 1) <= at_slice_start("_cuts")
+    shard = F.when(position.isNull(), origin).when(on_cut, origin % at_slice_start("_shards")).otherwise(0)
+    may_count, values = position.isNotNull() & ~on_cut, []
     for name, measure in measures.items():
-        counted = F.when(F.col(due_in[measure.lag or 0]) == here, measure.value)
-        per_slice.append(measure.aggregate(counted).alias(name))
-        local[name] = measure.aggregate(F.when(~on_cut, counted)).over(_frame(within_slice, measure.lag))
-        total, carry = measure.aggregate(name), F.col(f"_carried_{name}")
-        if measure.lag is None:
-            so_far = total.over(_frame(slices, None))
-            results[name] = measure.combine(carry, F.when(here == UNSLICED, F.col(name)))
-        else:
-            so_far = F.when(on_cut, total.over(slices)).otherwise(total.over(earlier_slices))
-            results[name] = measure.combine(carry, F.col(name))
-        carried.append(so_far.alias(f"_carried_{name}"))
-
-    slice_totals = copies.where(here != UNSLICED).groupBy(*keys, "_slice").agg(*per_slice)
-    carries = pinned(slice_totals.select(*keys, "_slice", *carried))
-    # Rows on a cut all tie, so the carried total is their whole answer and they may lie anywhere.
-    # Their input partition spreads them, and stays the same when a task is retried.
-    windowed = (
-        copies.where((here == home) | ~on_cut)
-        .withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
-        .withColumns(local)
-        .where(here == home)
+        not_carried = F.col("_cuts").isNull() if measure.lag is None else lag <= measure.lag
+        values.append(F.when(may_count & not_carried, measure.value).alias(name))
+    return (
+        _copies(slicing.attach(placed), slicing, lags)
+        .where((lag == 0) | (is_first_copy_here & ~on_cut))
+        .select(*placed.columns, "_slice", shard.alias("_shard"), (lag == 0).alias("_home"), *values)
+    )
+
+
+def _carries(placed: DataFrame, slicing: Slicing, measures: Measures, same: Sequence[str]) -> DataFrame:
+    """A carry row for every shard of every slice, and for each value that the ``same`` columns take there."""
+    keys, lag = [*slicing.keys, *same], F.col("_lag")
+    shard_count = F.when(is_on_cut(), at_slice_start("_shards")).otherwise(1)
+    falling_due = (
+        measure.aggregate(F.when(lag == (measure.lag or 0), measure.value)).alias(name)
+        for name, measure in measures.items()
+    )
+    own_slices = Window.partitionBy(*keys)
+    return (
+        _copies(slicing.attach(placed, only_hot=True), slicing, _lags(measures))
+        .where(F.col("_position").isNotNull())
+        .groupBy(*keys, "_slice", shard_count.alias("_shard_count"))
+        .agg(*falling_due)
+        .withColumns({name: measure.over_slices(name, own_slices) for name, measure in measures.items()})
+        .select(*keys, "_slice", F.explode(F.sequence(F.lit(0), F.col("_shard_count") - 1)).alias("_shard"), *measures)
     )
-    return join_null_safe(windowed, F.broadcast(carries), [*keys, "_slice"]).withColumns(results)

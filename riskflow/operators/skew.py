@@ -1,48 +1,44 @@
 """Finding keys that are too large for one task, and cutting them into slices.
 
 A sample of bounded size decides only how work is divided; results never depend on it. Everything
-collected or broadcast here has at most a few entries per slice, and there are never more than about
+collected or broadcast here has one entry per slice, and there are never more than about
 ``MAX_SLICES`` slices, whatever the size of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.functions.arithmetic import ceil_div, indicator
+from riskflow.functions.arithmetic import floor_div, indicator
 from riskflow.functions.draws import DEFAULT_SEED
+from riskflow.operators.reshape import evaluated_once
 
 MIN_SLICE_ROWS_SETTING = "spark.riskflow.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 25_000
 LARGE_SLICE_ROWS = 5_000_000
 MAX_SLICES = 100_000
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
-
-UNSLICED = -2
+# A key is hot when it fills at least this many slices.
+HOT_SLICES = 2
 
 
 def _sample(rows: DataFrame) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows per slice, or None when all rows fit into one slice."""
+    """About ``SAMPLES_PER_SLICE`` rows per slice, or None when there are too few rows for a hot key."""
     settings = rows.sparkSession.conf
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     total = rows.count()
-    if total <= smallest:
+    if total < HOT_SLICES * smallest:
         return None
     even_share = total / (SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
     slice_rows = max(smallest, min(even_share, LARGE_SLICE_ROWS), total / MAX_SLICES)
     return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=DEFAULT_SEED)
 
 
-def pinned(per_slice: DataFrame) -> DataFrame:
-    """Compute a table with a bounded number of rows per slice now, and keep it in the plan."""
-    return per_slice.sparkSession.createDataFrame(per_slice.toArrow(), per_slice.schema)
-
-
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which a null key matches a null key."""
     aliases = {key: f"_matched_{key}" for key in keys}
@@ -51,91 +47,81 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill more than one slice, with their number of ``_slices``; None without any."""
+    """The hot keys with the number of ``_slices`` that each fills; None without any."""
     sample = _sample(rows.select(*keys))
     if sample is None:
         return None
-    sizes = sample.groupBy(*keys).agg(ceil_div(F.count("*"), SAMPLES_PER_SLICE).alias("_slices"))
-    hot = sizes.where(F.col("_slices") > 1).toArrow()
+    sizes = sample.groupBy(*keys).agg(floor_div(F.count("*"), SAMPLES_PER_SLICE).alias("_slices"))
+    hot = sizes.where(F.col("_slices") >= HOT_SLICES).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
-def apply_by_key_size(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, bool], DataFrame]
-) -> DataFrame:
-    """Run several windowed ``steps(rows, may_be_hot)`` that all partition by at least ``keys``.
+def with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Add the ``_slice`` that holds a position, by binary search in the sorted array column ``_cuts``.
 
-    Ordinary keys are shuffled once and every step reuses that partitioning. Only the rows of hot
-    keys pay for being sliced and shuffled again at each step.
+    Slices are numbered from 0. An even slice lies between two cuts, and an odd slice is a cut point
+    itself. A row whose ``_cuts`` is null is in slice 0.
     """
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return steps(rows.repartition(*keys), False)
-    ordinary = join_null_safe(rows, hot, keys, "left_anti").repartition(*keys)
-    return steps(ordinary, False).unionByName(steps(join_null_safe(rows, hot, keys, "left_semi"), True))
+    # The number of cuts below the position is found bit by bit, from the highest down.
+    passed = F.col("_passed")
+    searched = rows.withColumns({"_sought": position, "_passed": F.lit(0)})
+    for power in reversed(range(most_cuts.bit_length())):
+        reached = F.get("_cuts", passed.bitwiseOR(2**power - 1)) < F.col("_sought")
+        searched = searched.withColumn("_passed", F.when(reached, passed.bitwiseOR(2**power)).otherwise(passed))
+    number = F.shiftleft(passed, 1).bitwiseOR(indicator(F.get("_cuts", passed) == F.col("_sought")))
+    return evaluated_once(searched, {"_slice": number}).drop("_sought", "_passed")
+
+
+def is_on_cut() -> Column:
+    """Whether a row's ``_slice`` is a cut point, where all rows have the same position."""
+    return F.col("_slice").bitwiseAND(1) == 1
+
+
+def at_slice_start(per_cut: str) -> Column:
+    """The entry of an array column that belongs to the cut at which a row's ``_slice`` starts; null for slice 0."""
+    return F.get(per_cut, F.shiftright(F.col("_slice") - 1, 1))
 
 
 @dataclass(frozen=True)
 class Slicing:
     """Cut points along each hot key's order.
 
-    Slices are numbered from 0 in that order. An even slice lies between two cuts. An odd slice is a
-    cut point itself, so a flood of rows at one position never shares a slice with other rows. All
-    rows of an ordinary key are in the even slice ``UNSLICED``.
+    A *flood*, more rows at one position than fit a slice, always becomes a cut, so it never shares
+    a slice with other rows.
     """
 
     keys: Sequence[str]
-    cuts: DataFrame
+    table: DataFrame
     most_cuts: int
     has_floods: bool
 
-    def locate(self, rows: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
-        """Add, under each name, the number of the slice that holds the position."""
-        return locate_among_cuts(
-            join_null_safe(rows, F.broadcast(self.cuts), self.keys), "_cuts", self.most_cuts, positions
-        ).drop("_cuts")
-
-
-def locate_among_cuts(
-    rows: DataFrame, cuts: str, most_cuts: int, positions: Mapping[str, Column]
-) -> DataFrame:
-    """Number positions as ``Slicing`` does, by binary search in the sorted array column ``cuts``."""
-    rows = rows.withColumns(dict.fromkeys(positions, F.lit(0)))
-    for power in reversed(range(most_cuts.bit_length())):
-        step = 1 << power
-        rows = rows.withColumns(
-            {
-                name: F.col(name) + step * indicator(F.get(cuts, F.col(name) + (step - 1)) < position)
-                for name, position in positions.items()
-            }
-        )
-    return rows.withColumns(
-        {
-            name: F.when(F.col(cuts).isNull(), UNSLICED).otherwise(
-                2 * F.col(name) + indicator(F.get(cuts, F.col(name)) == position)
-            )
-            for name, position in positions.items()
-        }
-    )
+    def attach(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
+        """Add a hot key's ``_cuts`` and, per cut, the number of ``_shards`` that its rows need; else nulls."""
+        return join_null_safe(rows, F.broadcast(self.table), self.keys, "inner" if only_hot else "left")
 
 
 def find_slicing(rows: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> Slicing | None:
-    """Cuts that balance the given non-null positions of each hot key; None if no key is hot."""
-    sample = _sample(rows.select(*keys, F.array(*positions).alias("_points")))
+    """Cuts that balance the given positions of each hot key, nulls aside; None if no key is hot."""
+    sample = _sample(rows)
     if sample is None:
         return None
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_point"))
-    cuts = (
-        sample.select(*keys, F.explode("_points").alias("_point"))
+    in_order = F.sort_array(F.collect_list(F.struct("_point", "_picks")))
+    hot = (
+        sample.select(*keys, F.explode(F.array(*positions)).alias("_point"))
+        .where(F.col("_point").isNotNull())
         .withColumn("_place", place)
         .where(F.col("_place") % (SAMPLES_PER_SLICE * len(positions)) == 0)
+        .groupBy(*keys, "_point")
+        .agg(F.count("*").cast("int").alias("_picks"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_point")).alias("_cuts"), F.count("*").alias("_picked"))
-        .withColumn("_distinct", F.size("_cuts"))
+        .agg(in_order.alias("_found"), F.sum("_picks").alias("_slices"))
+        .where(F.col("_slices") >= HOT_SLICES)
+        .select(*keys, F.col("_found._point").alias("_cuts"), F.col("_found._picks").alias("_shards"))
     )
-    found = cuts.toArrow()
-    if not found.num_rows:
+    found = hot.toArrow()
+    shards = found["_shards"].to_pylist()
+    if not shards:
         return None
-    picked, distinct = found["_picked"].to_numpy(), found["_distinct"].to_numpy()
-    table = rows.sparkSession.createDataFrame(found, cuts.schema).select(*keys, "_cuts")
-    return Slicing(keys, table, most_cuts=int(distinct.max()), has_floods=bool((picked > distinct).any()))
+    table = rows.sparkSession.createDataFrame(found, hot.schema)
+    return Slicing(keys, table, most_cuts=max(map(len, shards)), has_floods=max(map(max, shards)) > 1)

@@ -1,4 +1,4 @@
-"""Repeatable splits and samples. The same rows give the same result in any order or layout."""
+"""Repeatable splits and samples. Unless noted, the same rows give the same result in any order or layout."""
 
 from __future__ import annotations
 
@@ -26,9 +26,21 @@ def hash_split(rows: DataFrame, key: str, weights: Mapping[str, float], salt: st
     return rows.withColumn("split_name", weighted_choice(portable_draw(F.coalesce(key, F.lit("")), salt), weights))
 
 
-def random_split(rows: DataFrame, weights: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a ``split_name`` with the given chances, in one pass. Equal rows stay together."""
-    return rows.withColumn("split_name", weighted_choice(seeded_draw(rows.columns, seed), weights))
+def random_split(
+    rows: DataFrame, weights: Mapping[str, float], seed: int = DEFAULT_SEED, by_content: bool = True
+) -> DataFrame:
+    """Add a ``split_name`` with the given chances, without any extra pass.
+
+    Drawn ``by_content``, equal rows stay together. Otherwise every row gets a draw of its own, which
+    repeats only as long as the table is stored and divided in the same way.
+    """
+    drawn = rows.withColumn("_draw", seeded_draw(rows.columns, seed) if by_content else F.rand(seed))
+    return drawn.select(*rows.columns, weighted_choice(F.col("_draw"), weights).alias("split_name"))
+
+
+def in_split(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with the given ``split_name``."""
+    return rows.where(F.col("split_name") == name)
 
 
 def share_of(size: Column, share: float, round_with: Callable[[Column, int], Column] = floor_div) -> Column:
@@ -113,19 +125,6 @@ def stratified_split(
     return deal(rows, strata, cuts, seed).select(*rows.columns, name.alias("split_name"))
 
 
-def hold_out(
-    rows: DataFrame,
-    strata: Sequence[str],
-    share: float,
-    round_with: Callable[[Column, int], Column] = floor_div,
-    seed: int = DEFAULT_SEED,
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that are kept, and exactly a share of every stratum that is held out."""
-    split = stratified_split(rows, strata, {"held": share}, "kept", round_with, seed)
-    kept, held = (split.where(F.col("split_name") == name).drop("split_name") for name in ("kept", "held"))
-    return kept, held
-
-
 def stratified_folds(rows: DataFrame, strata: Sequence[str], folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a ``fold`` from 1, evenly within every stratum. Lower folds take the remainder."""
 

@@ -13,6 +13,7 @@ from riskflow.functions.times import DAY, HOUR, WEEK, calendar_columns
 from riskflow.operators.behaviour import (
     with_amount_ratios,
     with_distinct_so_far,
+    with_known_fraud_rate,
     with_previous_gap,
     with_prior_activity,
     with_prior_uses,
@@ -50,8 +51,10 @@ def feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None
     required = ["user_id", "merchant_id", TIME, AMOUNT]
     payments = read_transactions(spark, data_dir, "transaction_id", *required, LABEL).dropna(subset=required)
     calendar = calendar_columns("tx_hour", "tx_dayofweek", "tx_month")
-    at_merchant = with_velocity(payments, "merchant_id", {"24h": DAY}, include_now=False, prefix="merchant_")
-    features = with_user_history(at_merchant).withColumns(calendar).select(
+    described = with_velocity(
+        with_user_history(payments), "merchant_id", {"24h": DAY}, include_now=False, prefix="merchant_", source=payments
+    )
+    features = described.withColumns(calendar).select(
         *payments.columns,
         *calendar,
         "user_count_24h",
@@ -115,6 +118,12 @@ def shared_device_and_ip_features(spark: SparkSession, data_dir: str) -> DataFra
     return with_distinct_so_far(payments, "user_id", keys).drop("user_id")
 
 
+def merchant_known_fraud_rate(spark: SparkSession, data_dir: str, label_delay_days: int = 7) -> DataFrame:
+    """Give each payment its merchant's fraud rate, from the payments old enough for their outcome to be known."""
+    payments = read_transactions(spark, data_dir, "transaction_id", "merchant_id", TIME, LABEL)
+    return with_known_fraud_rate(payments, "merchant_id", label_delay_days * DAY).drop(LABEL)
+
+
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of users that shared devices link, directly or through other users."""
     groups = linked_groups(read_transactions(spark, data_dir), "user_id", "device_id")
@@ -153,7 +162,7 @@ def join_entity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(amount_totals(payments, [f"{entity}_id"]).select(f"{entity}_id", count, mean))
 
     users, merchants = map_concurrently(spark, summarize, _ENTITIES)
-    return lookup(lookup(payments, users, ["user_id"]), merchants, ["merchant_id"])
+    return lookup(lookup(payments, users, ["user_id"]), merchants, ["merchant_id"], source=payments)
 
 
 def join_prior_week_history(
@@ -169,4 +178,4 @@ def join_prior_week_history(
 
     users, merchants = map_concurrently(spark, history, _ENTITIES)
     dated = with_date(payments.select("transaction_id", "user_id", "merchant_id", TIME))
-    return lookup(lookup(dated, users, ["user_id", DATE]), merchants, ["merchant_id", DATE]).drop(DATE)
+    return lookup(lookup(dated, users, ["user_id", DATE]), merchants, ["merchant_id", DATE], source=dated).drop(DATE)

@@ -6,26 +6,33 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskflow.functions.times import calendar_columns
+from riskflow.operators.behaviour import with_travel_speed
+from riskflow.operators.encoding import with_interactions
 from riskflow.operators.enrichment import (
     with_latest_report,
     with_location_features,
     with_profiles,
     with_recent_browsing,
 )
+from riskflow.operators.joins import lookup
+from riskflow.operators.reshape import spread_out
 from riskflow.sources.devices import parse_device_reports
 from riskflow.sources.files import read_table, read_transactions
-from riskflow.sources.schemas import TIME
+from riskflow.sources.schemas import AMOUNT, TIME
 from riskflow.workspace import materialize
 
 
+def _with_locations(spark: SparkSession, data_dir: str, payments: DataFrame) -> DataFrame:
+    profiles, merchants = (read_table(spark, data_dir, name) for name in ("user_profiles", "merchants"))
+    return with_location_features(with_profiles(payments, profiles, merchants))
+
+
 def enrich_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add customer and merchant attributes, the account's age, and how far from home the payment was."""
     copied = ["transaction_id", "user_id", "merchant_id", TIME]
     payments = read_transactions(spark, data_dir, *copied, "location_country")
-    enriched = with_profiles(
-        payments, read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "merchants")
-    )
-    return with_location_features(enriched).select(
+    return _with_locations(spark, data_dir, payments).select(
         *copied,
         "customer_segment",
         "home_country",
@@ -37,10 +44,29 @@ def enrich_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def interaction_features(spark: SparkSession, data_dir: str, night_ends_at: int = 6) -> DataFrame:
+    """Combine each amount with the circumstances that make it suspicious: night, abroad, far away, a new account."""
+    copied = ["transaction_id", "user_id", "merchant_id", TIME, AMOUNT]
+    payments = read_transactions(spark, data_dir, *copied, "location_country")
+    is_night = calendar_columns("tx_hour")["tx_hour"] < night_ends_at
+    located = _with_locations(spark, data_dir, payments).withColumn("is_night", is_night)
+    products = {"amount_at_night": "is_night", "amount_abroad": "is_abroad", "amount_km": "distance_km"}
+    ratios = {"amount_per_account_day": "account_age_days"}
+    return with_interactions(located, AMOUNT, products, ratios).select(*copied, *products, *ratios)
+
+
+def travel_speed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the distance and speed from the user's previous merchant, so that impossible journeys stand out."""
+    payments = read_transactions(spark, data_dir, "transaction_id", "user_id", "merchant_id", TIME)
+    places = read_table(spark, data_dir, "merchants").select("merchant_id", "latitude", "longitude")
+    located = lookup(payments, places, ["merchant_id"])
+    return with_travel_speed(located, "user_id", ["transaction_id", "merchant_id"]).drop("latitude", "longitude")
+
+
 def enrich_with_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each payment the latest report that its device had sent by then."""
     fields = ["os_name", "is_emulator"]
-    parsed = parse_device_reports(read_table(spark, data_dir, "device_reports"))
+    parsed = parse_device_reports(spread_out(read_table(spark, data_dir, "device_reports")))
     reports = materialize(parsed.select("device_id", "report_id", "reported_at", *fields))
     return with_latest_report(read_transactions(spark, data_dir, "transaction_id", "device_id", TIME), reports, fields)
 

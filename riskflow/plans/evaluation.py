@@ -12,7 +12,7 @@ from riskflow.functions.times import calendar_columns, utc_date
 from riskflow.operators.cleaning import keep_greatest
 from riskflow.operators.confusion import OUTCOMES, class_report, quality_by_segment, threshold_grid, top_risk
 from riskflow.operators.curves import approx_areas, best_recall_within, evaluate, threshold_table
-from riskflow.operators.monitoring import daily_quality, drift
+from riskflow.operators.monitoring import calibration, daily_quality, drift
 from riskflow.plans.periods import CUTOFF, split_at
 from riskflow.sources.files import read_table, read_transactions, reopen, save
 from riskflow.sources.schemas import AMOUNT, CATEGORIES
@@ -54,6 +54,11 @@ def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_areas(read_table(spark, data_dir, "score_log"), PER_MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Compare each model's scores with the fraud rates they turn out to have; class weights inflate scores."""
+    return calibration(read_table(spark, data_dir, "score_log"), PER_MODEL, bins)
+
+
 def daily_top_risk(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """List each model's riskiest transactions of every day for review."""
     log = read_table(spark, data_dir, "score_log").withColumn("score_date", utc_date("scored_at"))

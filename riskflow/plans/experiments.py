@@ -11,23 +11,24 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.concurrency import map_concurrently
+from riskflow.concurrency import map_concurrently, run_concurrently
 from riskflow.functions.arithmetic import ceil_div
 from riskflow.functions.times import calendar_columns
 from riskflow.models.boosting import DEFAULT_TREES, TrainingSet, TreeSettings, train
+from riskflow.models.cells import count_cells, random_lot
 from riskflow.models.preprocessing import STANDARD_FEATURES
+from riskflow.models.quality import measure
 from riskflow.models.tuning import (
     cross_validate,
     first_best,
-    fit_candidates,
     fit_with_early_stopping,
-    measure,
     settings_grid,
+    validate_candidates,
 )
-from riskflow.operators.rebalancing import ClassCounts, oversample, undersample
+from riskflow.operators.rebalancing import ClassCounts, class_counts, oversample, undersample
 from riskflow.operators.reshape import report_table
 from riskflow.operators.selection import most_correlated
-from riskflow.operators.splitting import deal, hold_out, stratified_folds
+from riskflow.operators.splitting import deal, in_split, stratified_folds, stratified_split
 from riskflow.plans.periods import CUTOFF, split_at
 from riskflow.plans.sampling import OTHERS_PER_FRAUD
 from riskflow.plans.training import MODEL_COLUMNS, TEST_SHARE, usable
@@ -40,6 +41,10 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_transactions(spark, data_dir, *MODEL_COLUMNS))
 
 
+def _cells_before_and_after(examples: DataFrame, cutoff: date) -> list[DataFrame]:
+    return map_concurrently(examples.sparkSession, count_cells, split_at(examples, cutoff))
+
+
 def cross_validated_search(
     spark: SparkSession,
     data_dir: str,
@@ -50,14 +55,14 @@ def cross_validated_search(
     learning_rates: Sequence[float] = (0.1, 0.3),
 ) -> DataFrame:
     """Tune tree depth and learning rate by cross-validation, then refit the best on all rows and save it."""
-    examples = _examples(spark, data_dir)
+    cells = count_cells(stratified_folds(_examples(spark, data_dir), [LABEL], folds), by=["fold"])
     candidates = settings_grid(
         tree_count=[tree_count], max_depth=sorted(max_depths), learning_rate=sorted(learning_rates)
     )
-    qualities = cross_validate(stratified_folds(examples, [LABEL], folds), folds, candidates)
+    qualities = cross_validate(cells, folds, candidates)
     means = [fmean(quality.tuning_score for quality in by_fold) for by_fold in qualities]
     best = candidates[first_best(means)]
-    train(examples, settings=best).save(f"{job_folder(spark, output_dir)}/model")
+    train(cells, settings=best).save(f"{job_folder(spark, output_dir)}/model")
     report = [
         {
             **asdict(candidate),
@@ -89,17 +94,16 @@ def holdout_search(
     max_depth: int = 4,
 ) -> DataFrame:
     """Tune the number of trees and the row and column subsampling on one split, and save the best model."""
-    kept, validation = hold_out(_examples(spark, data_dir), [LABEL], TEST_SHARE)
-    training = TrainingSet.prepare(kept, merge_rows=min(row_shares) == 1)
+    split = stratified_split(_examples(spark, data_dir), [LABEL], {"validation": TEST_SHARE})
+    cells = count_cells(split, by=["split_name", random_lot(split)])
+    training = TrainingSet.from_cells(in_split(cells, "train"))
     candidates = settings_grid(
         max_depth=[max_depth],
         tree_count=sorted(tree_counts),
         row_share=sorted(row_shares),
         column_share=sorted(column_shares),
     )
-    models = fit_candidates(training, candidates)
-    measured = measure([training.score_candidates(models, validation)], ["candidate"])
-    qualities = [measured[(index,)] for index in range(len(candidates))]
+    models, qualities = validate_candidates(training, in_split(cells, "validation"), candidates)
     best = first_best([quality.tuning_score for quality in qualities])
     models[best].save(f"{job_folder(spark, output_dir)}/model")
     report = [
@@ -130,18 +134,17 @@ def train_with_early_stopping(
     patience: int = 5,
 ) -> DataFrame:
     """Add trees while the precision-recall area on later payments improves, and save the best model."""
-    earlier, validation = split_at(_examples(spark, data_dir), cutoff)
-    training = TrainingSet.prepare(earlier)
+    earlier, validation = _cells_before_and_after(_examples(spark, data_dir), cutoff)
+    training = TrainingSet.from_cells(earlier)
     model, scores = fit_with_early_stopping(training, validation, TreeSettings(tree_count=max_trees), patience)
     model.save(f"{job_folder(spark, output_dir)}/model")
-    sizes = {"train_rows": training.counts.rows, "validation_rows": validation.count()}
+    sizes = {"train_rows": training.counts.rows, "validation_rows": class_counts(validation).rows}
     report = [
         {"round_no": index + 1, **sizes, "validation_auprc": score, "is_best": index == first_best(scores)}
         for index, score in enumerate(scores + [None] * (max_trees - len(scores)))
     ]
-    return report_table(
-        spark, report, "round_no int, train_rows bigint, validation_rows bigint, validation_auprc double, is_best boolean"
-    )
+    columns = "round_no int, train_rows bigint, validation_rows bigint, validation_auprc double, is_best boolean"
+    return report_table(spark, report, columns)
 
 
 def select_features_by_correlation(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -186,16 +189,18 @@ def compare_imbalance_strategies(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, settings: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:
     """Compare class weights, undersampling and oversampling with doing nothing, on one untouched test set."""
-    pool, test = split_at(_examples(spark, data_dir), cutoff)
+    examples = _examples(spark, data_dir)
+    pool_rows, _ = split_at(examples, cutoff)
+    pool, test = _cells_before_and_after(examples, cutoff)
     strategies = {
         "none": lambda: pool,
         "weighted": lambda: pool,
-        "undersampled": lambda: undersample(pool, OTHERS_PER_FRAUD, seed=settings.seed),
-        "oversampled": lambda: oversample(pool, OTHERS_PER_FRAUD),
+        "undersampled": lambda: count_cells(undersample(pool_rows, OTHERS_PER_FRAUD, seed=settings.seed)),
+        "oversampled": lambda: count_cells(oversample(pool, OTHERS_PER_FRAUD)),
     }
 
     def trial(strategy: str) -> tuple[ClassCounts, DataFrame]:
-        training = TrainingSet.prepare(strategies[strategy]())
+        training = TrainingSet.from_cells(strategies[strategy](), settings=settings)
         return training.counts, training.fit(replace(settings, weigh_classes=strategy == "weighted")).score(test)
 
     results = _trial_results(map_concurrently(spark, trial, strategies))
@@ -218,13 +223,17 @@ def sample_size_tradeoff(
 
     Each sample contains the smaller ones. The fits run one after another, so their times compare.
     """
-    pool, test = split_at(_examples(spark, data_dir), cutoff)
+    pool, later = split_at(_examples(spark, data_dir), cutoff)
     ascending = sorted(percents)
     dealt = deal(pool, [LABEL], lambda size: [ceil_div(size * percent, 100) for percent in ascending], settings.seed)
+    cells, test = run_concurrently(spark, lambda: count_cells(dealt, by=["part"]), lambda: count_cells(later))
+
+    def sample(index: int) -> TrainingSet:
+        return TrainingSet.from_rows(cells.where(F.col("part") <= index), settings=settings)
+
     trials, timings = [], []
-    for index, percent in enumerate(ascending):
+    for percent, training in zip(ascending, map_concurrently(spark, sample, range(len(ascending)))):
         started = time.perf_counter()
-        training = TrainingSet.prepare(dealt.where(F.col("part") <= index))
         model = training.fit(settings)
         timings.append({"sample_percent": percent, "training_seconds": time.perf_counter() - started})
         trials.append((training.counts, model.score(test)))

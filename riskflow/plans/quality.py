@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.concurrency import run_concurrently
 from riskflow.functions.arithmetic import floor_div, round_to_bits
 from riskflow.functions.times import arrived_within, calendar_columns
 from riskflow.operators.cleaning import (
@@ -37,8 +39,11 @@ def clean_transactions_job(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = job_folder(spark, output_dir)
     complete, incomplete = split_incomplete(read_transactions(spark, data_dir), REQUIRED)
-    save(incomplete, f"{folder}/quarantine")
-    latest = materialize(keep_greatest(complete, ["transaction_id"], ["ingested_at"]))
+    latest, _ = run_concurrently(
+        spark,
+        lambda: materialize(keep_greatest(complete, ["transaction_id"], ["ingested_at"])),
+        lambda: save(incomplete, f"{folder}/quarantine"),
+    )
     filled = fill_categories(latest, CATEGORIES).withColumn(LABEL, F.when(is_labelled(), F.col(LABEL)))
     flagged = with_outlier_side(filled).select(*filled.columns, F.col("side").isNotNull().alias("is_outlier"))
     return publish_by_date(flagged, f"{folder}/clean").drop(DATE)
@@ -60,6 +65,12 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(read_transactions(spark, data_dir), rules)
 
 
+def drop_incomplete_rows(spark: SparkSession, data_dir: str, required: Sequence[str] = REQUIRED) -> DataFrame:
+    """Keep only the payments that have every required value; empty text counts as missing."""
+    complete, _ = split_incomplete(read_transactions(spark, data_dir), required)
+    return complete
+
+
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing amounts with the exact median and missing categories with 'missing', keeping every row."""
     was_missing = F.col(AMOUNT).isNull().alias("amount_was_missing")
@@ -86,7 +97,7 @@ def multivariate_outlier_scores(spark: SparkSession, data_dir: str, review_share
     """
     payments = read_transactions(spark, data_dir, "transaction_id", TIME, AMOUNT, "location_country", "device_type")
     dimensions = {
-        "amount": round_to_bits(F.col(AMOUNT), 1),
+        "amount": round_to_bits(AMOUNT, 1),
         "time": floor_div(calendar_columns("tx_hour")["tx_hour"], 3),
         "place": F.col("location_country"),
         "device": F.col("device_type"),

@@ -9,7 +9,7 @@ from riskflow.functions.draws import DEFAULT_SEED, portable_draw, weighted_choic
 from riskflow.functions.times import calendar_columns
 from riskflow.operators.cleaning import is_labelled
 from riskflow.operators.rebalancing import oversample, synthesize, undersample, with_class_weights
-from riskflow.operators.splitting import hash_split, stratified_sample, stratified_split
+from riskflow.operators.splitting import hash_split, random_split, stratified_sample, stratified_split
 from riskflow.sources.files import publish, read_transactions
 from riskflow.sources.schemas import AMOUNT, LABEL, TIME
 from riskflow.workspace import job_folder
@@ -29,6 +29,17 @@ def user_hash_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return hash_split(payments, "user_id", {"train": 0.8, "test": 0.2}, salt=f":{seed}")
 
 
+def random_train_test_split(
+    spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Split payments 80/20 at random in one pass, keeping all deliveries of a payment on the same side.
+
+    A redelivered payment on both sides would let a model be tested on a row it was trained on.
+    """
+    payments = read_transactions(spark, data_dir, "transaction_id", "user_id", TIME, AMOUNT, LABEL)
+    return random_split(payments, {"train": 1 - test_share, "test": test_share}, seed)
+
+
 def stratified_three_way_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

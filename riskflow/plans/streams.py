@@ -1,19 +1,21 @@
 """Streaming jobs. Each processes what has arrived, stops, and returns its output table.
 
-Started again with the same ``output_dir``, a job goes on where it was without losing or doubling rows.
+Started again with the same ``output_dir``, a job goes on where it was and takes in the files that
+have appeared since, without losing or doubling rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskflow.concurrency import run_concurrently
 from riskflow.functions.times import DAY, HOUR, period_start, utc_date
-from riskflow.models.boosting import FraudModel
+from riskflow.models.boosting import DEFAULT_TREES, FraudModel, TreeSettings
 from riskflow.operators.confusion import class_quality
 from riskflow.operators.enrichment import with_profiles
 from riskflow.operators.monitoring import HOURLY_COUNTS, hourly_counts
@@ -21,21 +23,37 @@ from riskflow.operators.sketches import approx_quantiles
 from riskflow.operators.summaries import COMBINE_TOTALS, amount_sum, amount_totals
 from riskflow.plans.periods import CUTOFF, split_at
 from riskflow.plans.training import MODEL_COLUMNS, train_serving_model
-from riskflow.sources.feeds import accepted, parse_feed, rejected
+from riskflow.sources.feeds import accepted, parse_feed, rejected, without_accepted_text
 from riskflow.sources.files import read_table, read_transactions, reopen, save, with_date
 from riskflow.sources.merged_table import MergedTable
-from riskflow.sources.schemas import AMOUNT, DATE, JSON_FEED, TIME
+from riskflow.sources.schemas import AMOUNT, DATE, JSON_FEED, TIME, TRANSACTIONS
 from riskflow.streaming.sinks import append_to, drain, for_each_batch, save_batch
-from riskflow.streaming.sources import replay, stream_table
+from riskflow.streaming.sources import ArrivalQueue, stream_table
 from riskflow.streaming.stateful import PriorVelocity, deduplicate, sliding_totals, split_timely
-from riskflow.workspace import Location, job_folder, materialize
+from riskflow.workspace import Location, job_folder, materialized
 
 
-def _replay_timely(payments: DataFrame, folder: str, sink: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Stream payments in arrival order: timely ones into ``sink``, the others into ``untimely``."""
-    for stream in replay(payments, "ingested_at", f"{folder}/replay"):
-        timely, untimely = split_timely(stream)
-        drain(sink(timely), append_to(untimely, f"{folder}/untimely"))
+def _run_in_arrival_order(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    columns: Sequence[str],
+    sink: Callable[[DataFrame], DataStreamWriter],
+) -> None:
+    """Stream the named columns of new, timely payments into ``sink``. All others go, whole, to ``untimely``."""
+    # Only a backlog that is taken whole can be put in order.
+    backlogs = stream_table(spark, data_dir, "card_transactions", max_bytes=None)
+    queue = ArrivalQueue(spark, f"{folder}/queue", backlogs.select(*columns).schema)
+
+    def sort_out(backlog: DataFrame, number: int) -> None:
+        timely, untimely = split_timely(backlog)
+        run_concurrently(
+            spark, lambda: queue.add(timely, number), lambda: save_batch(untimely, f"{folder}/untimely", number)
+        )
+
+    drain(for_each_batch(backlogs, f"{folder}/queue", sort_out))
+    for stream in queue.landings():
+        drain(sink(stream))
 
 
 def _with_window_date(windows: DataFrame) -> DataFrame:
@@ -43,7 +61,11 @@ def _with_window_date(windows: DataFrame) -> DataFrame:
 
 
 def stream_scoring_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    settings: TreeSettings = DEFAULT_TREES,
 ) -> DataFrame:
     """Score the payments from a day on in micro-batches, with a model trained on the earlier ones.
 
@@ -52,32 +74,58 @@ def stream_scoring_job(
     folder = job_folder(spark, output_dir)
     model = Location(spark, folder) / "model"
     if not model.is_finished():
-        train_serving_model(spark, data_dir, folder, cutoff)
+        train_serving_model(spark, data_dir, folder, cutoff, settings)
         model.mark_finished()
+    return stream_with_saved_model(spark, data_dir, folder, model.path, cutoff)
+
+
+def stream_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Score arriving payments from a day on with a saved model, and append them to ``predictions``."""
     _, later = split_at(stream_table(spark, data_dir, "card_transactions").select(*MODEL_COLUMNS), cutoff)
-    predictions = FraudModel.load(model.path).score(later)
-    drain(append_to(predictions, f"{folder}/predictions"))
-    return reopen(spark, f"{folder}/predictions", predictions.schema)
+    predictions = FraudModel.load(model_dir).score(later)
+    drain(append_to(predictions, f"{output_dir}/predictions"))
+    return reopen(spark, f"{output_dir}/predictions", predictions.schema)
 
 
 def stream_ingest_json_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate arriving JSON lines, append them to a date-partitioned table, and quarantine malformed ones."""
     folder = job_folder(spark, output_dir)
-    parsed = parse_feed(stream_table(spark, data_dir, "json_feed_lines"), "json", JSON_FEED)
-    payments = with_date(accepted(parsed).drop("file_name", "received_at"))
-    drain(
-        append_to(payments, f"{folder}/transactions", partition_by=[DATE]),
-        append_to(rejected(parsed, JSON_FEED), f"{folder}/quarantine"),
-    )
-    return reopen(spark, f"{folder}/transactions", payments.schema)
+    path = f"{folder}/transactions"
+    lines = stream_table(spark, data_dir, "json_feed_lines")
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return without_accepted_text(parse_feed(rows, "json", JSON_FEED))
+
+    def payments(parsed: DataFrame) -> DataFrame:
+        return with_date(accepted(parsed).drop("file_name", "received_at"))
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        with materialized(parse(batch)) as parsed:
+            run_concurrently(
+                spark,
+                lambda: save_batch(payments(parsed), path, batch_id, partition_by=[DATE]),
+                lambda: save_batch(rejected(parsed, JSON_FEED), f"{folder}/quarantine", batch_id),
+            )
+
+    drain(for_each_batch(lines, path, ingest))
+    return reopen(spark, path, payments(parse(lines)).schema)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeated deliveries from the payment stream, remembering each record for one day only."""
     folder = job_folder(spark, output_dir)
-    payments = read_transactions(spark, data_dir)
-    _replay_timely(payments, folder, lambda timely: append_to(deduplicate(timely), f"{folder}/records"))
-    return reopen(spark, f"{folder}/records", deduplicate(payments).schema)
+    path = f"{folder}/records"
+
+    def append(records: DataFrame, batch_id: int) -> None:
+        save_batch(records, path, batch_id)
+
+    def sink(timely: DataFrame) -> DataStreamWriter:
+        return for_each_batch(deduplicate(timely), path, append, "update")
+
+    _run_in_arrival_order(spark, data_dir, folder, TRANSACTIONS.names, sink)
+    return reopen(spark, path, deduplicate(read_transactions(spark, data_dir)).schema)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,9 +135,13 @@ def stream_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = N
     large to broadcast.
     """
     path = f"{job_folder(spark, output_dir)}/enriched"
-    profiles = read_table(spark, data_dir, "user_profiles").select("user_id", "customer_segment", "home_country", "signup_date")
+    profiles = read_table(spark, data_dir, "user_profiles").select(
+        "user_id", "customer_segment", "home_country", "signup_date"
+    )
     merchants = read_table(spark, data_dir, "merchants").select("merchant_id", "merchant_name", "merchant_category")
-    payments = stream_table(spark, data_dir, "card_transactions").select("transaction_id", "user_id", "merchant_id", TIME, AMOUNT)
+    payments = stream_table(spark, data_dir, "card_transactions").select(
+        "transaction_id", "user_id", "merchant_id", TIME, AMOUNT
+    )
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         save_batch(with_profiles(batch, profiles, merchants), path, batch_id)
@@ -126,39 +178,41 @@ def stream_merchant_sliding_velocity(
     Every micro-batch upserts the windows it changed, so the table includes those that are still open.
     """
     folder = job_folder(spark, output_dir)
-    path = f"{folder}/merchant_windows"
-    payments = read_transactions(spark, data_dir)
+    path, columns = f"{folder}/merchant_windows", ["merchant_id", TIME, AMOUNT]
 
     def windows(rows: DataFrame) -> DataFrame:
         return _with_window_date(sliding_totals(rows, "merchant_id", HOUR, timedelta(minutes=slide_minutes)))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         # The state store only commits a batch that was read, even one the table already has.
-        table.replace(str(batch_id), materialize(changed), ["merchant_id", "window_start"])
+        with materialized(batch) as changed:
+            table.replace(str(batch_id), changed, ["merchant_id", "window_start"])
+
+    def sink(timely: DataFrame) -> DataStreamWriter:
+        return for_each_batch(windows(timely), path, upsert, "update")
 
-    table = MergedTable(spark, path, windows(payments).schema, "window_date")
-    _replay_timely(payments, folder, lambda timely: for_each_batch(windows(timely), path, upsert, "update"))
+    table = MergedTable(spark, path, windows(read_transactions(spark, data_dir, *columns)).schema, "window_date")
+    _run_in_arrival_order(spark, data_dir, folder, columns, sink)
     return table.read().drop("window_date")
 
 
 def stream_prior_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute each payment's exact 24-hour user history despite out-of-order arrival, with bounded state."""
     folder = job_folder(spark, output_dir)
-    path = f"{folder}/velocity"
-    payments = read_transactions(spark, data_dir)
+    path, columns = f"{folder}/velocity", ["transaction_id", "user_id", TIME, AMOUNT, "ingested_at"]
+    velocity = PriorVelocity(spark, path, read_transactions(spark, data_dir, *columns).schema, "user_id", {"24h": DAY})
 
-    def of_users(rows: DataFrame) -> DataFrame:
-        return rows.select("transaction_id", "user_id", TIME, AMOUNT, "ingested_at").dropna(subset=["user_id"])
+    def sink(timely: DataFrame) -> DataStreamWriter:
+        return for_each_batch(timely.dropna(subset=["user_id"]), path, velocity.process)
 
-    velocity = PriorVelocity(spark, path, of_users(payments).schema, "user_id", {"24h": DAY})
-    _replay_timely(payments, folder, lambda timely: for_each_batch(of_users(timely), path, velocity.process))
+    _run_in_arrival_order(spark, data_dir, folder, columns, sink)
     return velocity.read().drop("ingested_at")
 
 
 def stream_performance_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's hourly alert counts and detection quality current from the stream of predictions."""
     path = f"{job_folder(spark, output_dir)}/hourly_quality"
-    log = stream_table(spark, data_dir, "score_log")
+    log = stream_table(spark, data_dir, "score_log").drop("transaction_id")
 
     def hourly(rows: DataFrame) -> DataFrame:
         return _with_window_date(hourly_counts(rows, ["model_version"]))

@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.concurrency import map_concurrently, run_concurrently
-from riskflow.functions.arithmetic import round_div
+from riskflow.functions.arithmetic import count_true, round_div
 from riskflow.functions.times import WEEK, utc_midnight
 from riskflow.models.boosting import DEFAULT_TREES, FraudModel, TrainingSet, TreeSettings, train
+from riskflow.models.cells import count_cells
 from riskflow.models.incremental import DailyLearner
-from riskflow.models.preprocessing import FeatureSpec
-from riskflow.models.tuning import Quality, measure
+from riskflow.models.preprocessing import FeatureSpec, slot_sources
+from riskflow.models.quality import Quality, measure
+from riskflow.operators.behaviour import USER_HISTORY, with_user_history
 from riskflow.operators.cleaning import is_labelled
 from riskflow.operators.confusion import class_quality
+from riskflow.operators.rebalancing import ClassCounts
 from riskflow.operators.reshape import report_table
-from riskflow.operators.splitting import hold_out
+from riskflow.operators.splitting import in_split, random_split, stratified_split
 from riskflow.plans.periods import CUTOFF, WEEK_STARTS, split_at
 from riskflow.sources.feeds import load_feed
 from riskflow.sources.files import publish, read_table, read_transactions
@@ -45,23 +48,28 @@ def usable(payments: DataFrame) -> DataFrame:
     return payments.where(F.col(TIME).isNotNull() & F.col(AMOUNT).isNotNull() & is_labelled())
 
 
-def _test_and_save(model: FraudModel, test: DataFrame, path: str) -> Quality:
-    qualities, _ = run_concurrently(test.sparkSession, lambda: measure([model.score(test)], []), lambda: model.save(path))
-    return qualities[()]
-
-
 def train_and_evaluate_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:
     """Train the class-weighted fraud classifier on 80% of the payments and test it on the others.
 
-    Preprocessing is fitted on the training rows only and saved with the trees as ``model``, in place
-    of any earlier one. The training time is logged.
+    The table is read once. Preprocessing is fitted on the training rows only. It is saved on its own
+    as ``preprocessing`` and with the trees as ``model``, in place of earlier ones. The training time
+    is logged.
     """
-    payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS))
-    kept, test = hold_out(payments, [LABEL], TEST_SHARE, round_div)
-    training = TrainingSet.prepare(kept)
-    quality = _test_and_save(training.fit(settings), test, f"{job_folder(spark, output_dir)}/model")
+    folder = job_folder(spark, output_dir)
+    payments = usable(read_transactions(spark, data_dir))
+    split = random_split(payments, {"train": 1 - TEST_SHARE, "test": TEST_SHARE}, settings.seed, by_content=False)
+    cells = count_cells(split, by=["split_name"])
+    training = TrainingSet.from_cells(in_split(cells, "train"), settings=settings)
+    model = training.fit(settings)
+    predictions = model.score(in_split(cells, "test"))
+
+    def save_both() -> None:
+        model.save(f"{folder}/model")
+        model.preprocessing.write().overwrite().save(f"{folder}/preprocessing")
+
+    quality, _ = run_concurrently(spark, lambda: measure([predictions], [])[()], save_both)
     report = {
         "usable_rows": training.counts.rows + quality.rows,
         "usable_frauds": training.counts.frauds + quality.frauds,
@@ -82,20 +90,33 @@ def train_and_evaluate_job(
 def csv_baseline_model_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:
-    """Train the baseline model (amount, merchant, country) on the CSV feed and report on each class."""
+    """Train the baseline model (amount, merchant, country) on the CSV feed and report on each class.
+
+    A fifth of each class is held out. Malformed lines go to ``quarantine``, the model to ``model``.
+    """
     folder = job_folder(spark, output_dir)
     feed = load_feed(read_table(spark, data_dir, "csv_feed_lines"), "csv", CSV_FEED, f"{folder}/quarantine")
     payments = feed.where(is_labelled()).select("line_id", AMOUNT, *BASELINE_FEATURES.categorical, LABEL)
-    kept, test = hold_out(payments, [LABEL], TEST_SHARE, round_div)
-    training = TrainingSet.prepare(kept, BASELINE_FEATURES)
-    quality = _test_and_save(training.fit(settings), test, f"{folder}/model")
+    split = stratified_split(payments, [LABEL], {"test": TEST_SHARE}, round_with=round_div, seed=settings.seed)
+    cells, features = run_concurrently(
+        spark,
+        lambda: count_cells(split, BASELINE_FEATURES, by=["split_name"]),
+        lambda: BASELINE_FEATURES.with_medians_of(in_split(split, "train")),
+    )
+    training = TrainingSet.from_cells(in_split(cells, "train"), features, settings)
+    model = training.fit(settings)
+    predictions = model.score(in_split(cells, "test"))
+    quality, _ = run_concurrently(spark, lambda: measure([predictions], [])[()], lambda: model.save(f"{folder}/model"))
+    return _report_per_class(spark, training.counts, quality)
+
 
+def _report_per_class(spark: SparkSession, trained: ClassCounts, quality: Quality) -> DataFrame:
     classes = [
-        {LABEL: 0, "train_rows": training.counts.others, "correct": quality.tn, "wrong": quality.fn, "missed": quality.fp},
-        {LABEL: 1, "train_rows": training.counts.frauds, "correct": quality.tp, "wrong": quality.fp, "missed": quality.fn},
+        {LABEL: 0, "train_rows": trained.others, "correct": quality.tn, "wrong": quality.fn, "missed": quality.fp},
+        {LABEL: 1, "train_rows": trained.frauds, "correct": quality.tp, "wrong": quality.fp, "missed": quality.fn},
     ]
-    counts = report_table(spark, classes, "is_fraud int, train_rows bigint, correct bigint, wrong bigint, missed bigint")
-    return counts.select(
+    columns = "is_fraud int, train_rows bigint, correct bigint, wrong bigint, missed bigint"
+    return report_table(spark, classes, columns).select(
         LABEL,
         "train_rows",
         (F.col("correct") + F.col("missed")).alias("support"),
@@ -118,17 +139,27 @@ def train_serving_model(
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Score the payments from a day on with a saved model, fitting nothing, and write ``predictions``."""
-    _, later = split_at(read_transactions(spark, data_dir, *MODEL_COLUMNS), cutoff)
-    return publish(FraudModel.load(model_dir).score(later), f"{output_dir}/predictions")
+    """Score the payments from a day on with a saved model, fitting nothing, and write ``predictions``.
+
+    Any job's model will do. For one that was trained on users' histories, those are computed first.
+    """
+    model, payments = FraudModel.load(model_dir), read_transactions(spark, data_dir)
+    if set(USER_HISTORY) & set(slot_sources(model.preprocessing)):
+        payments = with_user_history(payments)
+    _, later = split_at(payments, cutoff)
+    return publish(model.score(later).select(*MODEL_COLUMNS, SCORE, "prediction"), f"{output_dir}/predictions")
 
 
 def batch_scoring_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    settings: TreeSettings = DEFAULT_TREES,
 ) -> DataFrame:
     """Train and save a model on earlier payments, then score all later ones with the saved copy."""
     folder = job_folder(spark, output_dir)
-    train_serving_model(spark, data_dir, folder, cutoff)
+    train_serving_model(spark, data_dir, folder, cutoff, settings)
     return score_with_saved_model(spark, data_dir, folder, f"{folder}/model", cutoff)
 
 
@@ -141,29 +172,32 @@ def weekly_retraining(
 ) -> DataFrame:
     """Retrain at the start of each week on everything known by then, and score that week with the result.
 
-    Each week's model is saved under its own version. A rerun loads the versions that were finished.
+    Each week's model is saved under its own version, and a rerun loads the versions that were
+    finished. However many weeks are left to train, they share one scan of the table.
     """
-    versions = Location(spark, job_folder(spark, output_dir)) / "models"
+    models = Location(spark, job_folder(spark, output_dir)) / "models"
+    versions = {start: models / f"week_start={start}" for start in sorted(week_starts)}
+    pending = [start for start, version in versions.items() if not (version / "training.json").exists()]
     payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS, "ingested_at"))
+    # A payment is known once it has both happened and arrived.
+    weeks_missed = count_true(F.greatest(TIME, "ingested_at") >= utc_midnight(start) for start in pending)
+    cells = count_cells(payments, by=[weeks_missed.alias("weeks_missed")]) if pending else None
+
+    def train_week(start: date) -> FraudModel:
+        training = TrainingSet.from_cells(cells.where(F.col("weeks_missed") <= pending.index(start)), settings=settings)
+        model = training.fit(settings)
+        model.save((versions[start] / "model").path)
+        (versions[start] / "training.json").write_json({"train_rows": training.counts.rows, **asdict(settings)})
+        return model
 
     def score_week(start: date) -> DataFrame:
-        earlier, later = split_at(payments, start)
-        version = versions / f"week_start={start}"
-        model_dir, record = (version / "model").path, version / "training.json"
-        if record.exists():
-            model = FraudModel.load(model_dir)
-        else:
-            training = TrainingSet.prepare(earlier.where(F.col("ingested_at") < utc_midnight(start)))
-            model = training.fit(settings)
-            model.save(model_dir)
-            record.write_json({"train_rows": training.counts.rows, **asdict(settings)})
-        week, _ = split_at(later, start + WEEK)
-        train_rows = F.lit(record.read_json()["train_rows"]).cast("bigint").alias("train_rows")
-        return model.score(week).select(
-            F.lit(start).alias("week_start"), "transaction_id", TIME, AMOUNT, LABEL, train_rows, SCORE
-        )
-
-    return reduce(DataFrame.unionByName, map_concurrently(spark, score_week, week_starts))
+        model = train_week(start) if start in pending else FraudModel.load((versions[start] / "model").path)
+        week = payments.where((F.col(TIME) >= utc_midnight(start)) & (F.col(TIME) < utc_midnight(start + WEEK)))
+        train_rows = F.lit((versions[start] / "training.json").read_json()["train_rows"]).cast("bigint")
+        scored = model.score(week).withColumns({"week_start": F.lit(start), "train_rows": train_rows})
+        return scored.select("week_start", "transaction_id", TIME, AMOUNT, LABEL, "train_rows", SCORE)
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, score_week, versions))
 
 
 def incremental_model_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -26,9 +26,9 @@ def parse_device_reports(reports: DataFrame) -> DataFrame:
     """
     document = parse_document(F.col("payload"), ["os", "screen", "language", "emulator", "plugins"])
     payload = only_object(F.col("_document"))
-    system = nested_members(member(payload, "os"), ["name", "version"])
-    screen = nested_members(member(payload, "screen"), ["width", "height"])
-    return evaluated_once(reports, {"_document": document}).select(
+    nested = nested_members([member(payload, "os"), member(payload, "screen")], ["name", "version", "width", "height"])
+    system, screen = F.get("_nested", 0), F.get("_nested", 1)
+    return evaluated_once(evaluated_once(reports, {"_document": document}), {"_nested": nested}).select(
         *(name for name in reports.columns if name != "payload"),
         payload.isNotNull().alias("parsed"),
         as_string(member(system, "name")).alias("os_name"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskflow.functions.times import utc_date
+from riskflow.operators.reshape import no_rows
 from riskflow.sources.schemas import DATE, TABLES, TIME, enforce_schema
-from riskflow.workspace import materialize
+from riskflow.workspace import Location, materialize
 
 _SELF_DESCRIBING = ("parquet", "orc", "avro")
 # Spark ships the Avro reader and writer, but only an extra package registers their short name.
@@ -90,10 +91,11 @@ def save(
     )
 
 
-def reopen(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a table that was written with a known schema; it may have no rows and so no files."""
-    reader = spark.read.format(_PROVIDERS.get(file_format, file_format))
-    return reader.schema(schema).load(path).select(*schema.names)
+def reopen(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet table that was written with a known schema; it may have no rows and so no files or folder."""
+    if not Location(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
@@ -115,4 +117,5 @@ def load_date_range(
     spark: SparkSession, path: str, schema: StructType, first: date, last: date, file_format: str = "parquet"
 ) -> DataFrame:
     """The days from ``first`` to ``last`` of a date-partitioned table. No other day's files are opened."""
-    return reopen(spark, path, schema, file_format).where(F.col(DATE).between(first, last))
+    reader = spark.read.format(_PROVIDERS.get(file_format, file_format)).schema(schema)
+    return reader.load(path).where(F.col(DATE).between(first, last))

@@ -8,8 +8,7 @@ table itself is ordinary Parquet that any reader can open. There must be one wri
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +16,28 @@ from pyspark.sql.types import StructType
 
 from riskflow.operators.cleaning import keep_greatest
 from riskflow.operators.reshape import no_rows
-from riskflow.sources.files import reopen, save
+from riskflow.sources.files import publish, reopen, save
 from riskflow.sources.schemas import DATE
-from riskflow.workspace import Location, materialize
+from riskflow.workspace import Location, materialized
 
-Dates = list[date | None]
+# Dates as ISO text; None is the partition of the rows that have no date.
+Dates = set[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MergedTable:
+    """The table at ``path``. Each way to merge takes the name of its ``load``, by which a rerun is recognised."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = DATE):
         self.spark = spark
         self.schema = schema
         self.date_column = date_column
         self._root = Location(spark, path)
         self._staged = self._root / "_staged"
-        self._finished_loads = self._root / "_loads"
+        self._note = self._staged / "_note.json"
 
     def read(self) -> DataFrame:
-        if not self._root.exists():
-            return no_rows(self.spark, self.schema)
         return reopen(self.spark, self._root.path, self.schema)
 
     def accumulate(
@@ -45,76 +45,98 @@ class MergedTable:
     ) -> None:
         """Fold a load's partial aggregates into the stored ones, each column by its own function."""
 
-        def merge() -> tuple[DataFrame, Dates]:
-            added = materialize(partial)
-            dates = self._dates(added)
-            both = self._on(dates).unionByName(added)
-            totals = (function(name).alias(name) for name, function in combine.items())
-            return both.groupBy(*keys, self.date_column).agg(*totals), dates
+        def merge() -> None:
+            with materialized(partial) as added:
+                dates = self._dates(added)
+                both = self._on(dates, self.read()).unionByName(added)
+                totals = (function(name).alias(name) for name, function in combine.items())
+                self._rewrite(load, both.groupBy(*keys, self.date_column).agg(*totals), dates)
 
-        self._apply(load, merge)
+        self._apply(load, partial, merge)
 
     def replace(self, load: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows in place of the stored ones that have the same keys on the same date."""
 
-        def merge() -> tuple[DataFrame, Dates]:
+        def merge() -> None:
             dates = self._dates(rows)
-            return self._on(dates).join(rows, [*keys, self.date_column], "left_anti").unionByName(rows), dates
+            kept = self._on(dates, self.read()).join(rows, [*keys, self.date_column], "left_anti")
+            self._rewrite(load, kept.unionByName(rows), dates)
 
-        self._apply(load, merge)
+        self._apply(load, rows, merge)
 
     def upsert(self, load: str, rows: DataFrame, key: str, version: str) -> None:
         """Keep one row per key across all dates: the latest ``version``, then the greatest row."""
-
-        def merge() -> tuple[DataFrame, Dates]:
-            offered = materialize(keep_greatest(rows.select(*self.schema.names), [key], [version]))
-            # Only the key column of the whole table is read to find where the rivals are stored.
-            rival_dates = self._dates(self.read().join(offered, key, "left_semi"))
-            precedence = F.struct(F.col(version).alias("_version"), *self.schema.names)
-            rivals = self._on(rival_dates).select(key, precedence.alias("_rival"))
-            contests = offered.join(rivals, key, "left")
-            winners = materialize(
-                contests.where(F.col("_rival").isNull() | (precedence > F.col("_rival"))).select(
-                    *self.schema.names,
-                    F.coalesce("_rival", precedence)[self.date_column].alias("_vacated"),
-                )
+        offered, day = rows.select(*self.schema.names), self.date_column
+
+        def merge() -> None:
+            # Of the whole table only the key column is read, to find where the load's rivals are stored.
+            rivals = self.read().join(offered.select(key).distinct(), key, "left_semi")
+            stored = self._on(self._dates(rivals.select(day).union(offered.select(day))), self.read())
+            contest = stored.withColumn("_stored", F.lit(True)).union(offered.withColumn("_stored", F.lit(False)))
+            stored_on = F.max(F.when(F.col("_stored"), F.array(day))).alias("_stored_on")
+            staged = publish(keep_greatest(contest, [key], [version], [stored_on]), self._staged.path)
+
+            # A new winner changes its own date, and the one that its rival was stored on.
+            concerned = F.concat(F.array(day), F.coalesce("_stored_on", F.array()))
+            effects = (
+                staged.select("_stored", F.posexplode(concerned).alias("_place", "_date"))
+                .groupBy(F.col("_date").cast("string"))
+                .agg(F.bool_or(~F.col("_stored")).alias("changed"), F.bool_or(F.col("_place") == 0).alias("occupied"))
+                .where("changed")
+                .collect()
             )
-            touched = winners.select(F.explode(F.array(self.date_column, "_vacated")).alias(self.date_column))
-            dates = self._dates(touched)
-            kept = self._on(dates).join(winners, key, "left_anti")
-            return kept.unionByName(winners.drop("_vacated")), dates
+            changed = {effect[0] for effect in effects}
+            emptied = {effect[0] for effect in effects if not effect.occupied}
+            self._commit(load, changed - emptied, emptied)
 
-        self._apply(load, merge)
+        self._apply(load, keep_greatest(offered, [key], [version]), merge)
 
-    def _apply(self, load: str, merge: Callable[[], tuple[DataFrame, Dates]]) -> None:
-        self._publish_staged()
-        if (self._finished_loads / load).exists():
+    def _apply(self, load: str, on_its_own: DataFrame, merge: Callable[[], None]) -> None:
+        """Start the table from the load ``on_its_own``, or else merge the load unless that has been done."""
+        if not self._root.exists():
+            draft = self._root.draft()
+            save(on_its_own.select(*self.schema.names), draft.path, partition_by=[self.date_column])
+            _receipt(draft, load).touch()
+            draft.move_to(self._root)
             return
-        content, dates = merge()
-        save(content.select(*self.schema.names), self._staged.path)
-        emptied = set(dates) - set(self._dates(reopen(self.spark, self._staged.path, self.schema)))
-        note = {"load": load, "emptied": [str(day or _NULL_PARTITION) for day in emptied]}
-        (self._staged / "_note.json").write_json(note)
+        self._publish_staged()
+        if not _receipt(self._root, load).exists():
+            merge()
+
+    def _rewrite(self, load: str, content: DataFrame, dates: Dates) -> None:
+        if dates:
+            save(content, self._staged.path)
+            self._commit(load, dates, emptied=set())
+
+    def _commit(self, load: str, rewritten: Dates, emptied: Dates) -> None:
+        """From the moment the note exists the load counts, whoever gets to publish it."""
+        self._note.write_json({"load": load, "rewritten": list(rewritten), "emptied": list(emptied)})
         self._publish_staged()
 
     def _publish_staged(self) -> None:
         """Copy a completely staged load into the table, unless that has been done already."""
-        if not (self._staged / "_note.json").exists():
+        if not self._note.exists():
             return
-        note = (self._staged / "_note.json").read_json()
-        receipt = self._finished_loads / note["load"]
+        note = self._note.read_json()
+        receipt = _receipt(self._root, note["load"])
         if receipt.exists():
             return
-        staged = reopen(self.spark, self._staged.path, self.schema)
-        save(staged, self._root.path, partition_by=[self.date_column], keep_other_partitions=True)
+        content = self._on(note["rewritten"], reopen(self.spark, self._staged.path, self.schema))
+        save(content, self._root.path, partition_by=[self.date_column], keep_other_partitions=True)
         for day in note["emptied"]:
-            save(no_rows(self.spark, self.schema).drop(self.date_column), (self._root / f"{self.date_column}={day}").path)
+            partition = self._root / f"{self.date_column}={day or _NULL_PARTITION}"
+            save(no_rows(self.spark, self.schema).drop(self.date_column), partition.path)
         receipt.touch()
 
     def _dates(self, rows: DataFrame) -> Dates:
-        return [row[0] for row in rows.select(self.date_column).distinct().collect()]
+        days = rows.select(self.date_column).distinct()
+        return {row[0] for row in days.select(F.col(self.date_column).cast("string")).collect()}
 
-    def _on(self, dates: Dates) -> DataFrame:
+    def _on(self, dates: Iterable[str | None], rows: DataFrame) -> DataFrame:
         day = F.col(self.date_column)
-        wanted = day.isin([known for known in dates if known is not None])
-        return self.read().where(wanted | day.isNull() if None in dates else wanted)
+        wanted = day.isin([F.lit(text).cast("date") for text in dates if text is not None])
+        return rows.where(wanted | day.isNull() if None in dates else wanted)
+
+
+def _receipt(table: Location, load: str) -> Location:
+    return table / "_loads" / load

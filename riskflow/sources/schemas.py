@@ -22,6 +22,8 @@ AMOUNT = "transaction_amount"
 LABEL = "is_fraud"
 SCORE = "probability"
 DATE = "tx_date"
+# Where this column is present, a row stands for that many equal rows.
+COPIES = "copies"
 CATEGORIES = ("merchant_id", "location_country", "device_type")
 
 _TEXT, _INSTANT, _NUMBER, _INT, _LONG = StringType(), TimestampType(), DoubleType(), IntegerType(), LongType()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskflow.sources.files import save
@@ -32,9 +33,13 @@ def for_each_batch(
     return _writer(stream, path).outputMode(mode).foreachBatch(handle)
 
 
-def save_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add one micro-batch's rows to a table. Saving the same batch again replaces them."""
-    save(rows, f"{path}/batch={batch_id}")
+def save_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Add one micro-batch's rows to a table, in folders of their own. Saving the batch again replaces them."""
+    if partition_by:
+        numbered = rows.withColumn("batch", F.lit(batch_id))
+        save(numbered, path, partition_by=[*partition_by, "batch"], keep_other_partitions=True)
+    else:
+        save(rows, f"{path}/batch={batch_id}")
 
 
 def drain(*writers: DataStreamWriter) -> None:

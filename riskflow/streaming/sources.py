@@ -5,46 +5,70 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskflow.functions.arithmetic import floor_div
 from riskflow.sources.files import read_table, save, table_path
 from riskflow.workspace import Location
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
-MIN_REPLAY_LOADS = 3
-ROWS_PER_REPLAY_LOAD = 1_000_000_000
+BATCH_ROWS_SETTING = "spark.riskflow.orderedBatchRows"
+BATCH_ROWS_PER_STATE_PARTITION = 100_000
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a declared table's files where they lie, for consumers to whom order does not matter."""
-    declared = read_table(spark, data_dir, name).schema
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """Follow a declared table's files as they appear, taking at most ``max_bytes`` of them per micro-batch."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # As a glob, the path may name a single file as well as a folder.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(declared).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def replay(rows: DataFrame, arrival: str, folder: str) -> Iterator[DataFrame]:
-    """Feed stored rows to a stream in the order they arrived, to backfill a consumer with a watermark.
+class ArrivalQueue:
+    """Hands rows to a stream in the order they arrived, as a consumer with a watermark needs them.
 
-    A file stream follows file times, not row times. So the rows are laid out once as loads that
-    cover consecutive periods of arrival, and the stream is yielded after each load has landed; the
-    caller drains it before asking for the next. A stopped replay goes on where it was.
+    A file stream follows file times, not row times, so in a backlog the watermark would run past
+    rows that are still to come. The queue lays a backlog out as *loads* that cover consecutive
+    periods of arrival, each as large as one micro-batch should be, and lets them land one by one.
     """
-    spark = rows.sparkSession
-    waiting, landed = Location(spark, folder) / "waiting", Location(spark, folder) / "landed"
-    if not waiting.is_finished():
-        instant = F.unix_micros(arrival)
-        first, last, size = (value or 0 for value in rows.agg(F.min(instant), F.max(instant), F.count("*")).first())
-        loads = max(MIN_REPLAY_LOADS, math.ceil(size / ROWS_PER_REPLAY_LOAD))
-        load = floor_div(instant - first, (last - first) // loads + 1)
-        save(rows.withColumn("load", F.lpad(load.cast("string"), 9, "0")), waiting.path, partition_by=["load"])
-
-    stream = spark.readStream.schema(rows.schema).parquet(f"{landed.path}/*")
-    names = [name for name in waiting.names() if name.startswith("load=")]
-    if landed.exists() or not names:
-        yield stream
-    for name in names:
-        (waiting / name).move_to(landed / name.removeprefix("load="))
-        yield stream
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, arrival: str = "ingested_at"):
+        self.spark, self.schema, self.arrival = spark, schema, arrival
+        self._waiting, self._landed = Location(spark, folder) / "waiting", Location(spark, folder) / "landed"
+
+    def add(self, rows: DataFrame, backlog_no: int) -> None:
+        """Queue rows that arrived after those of all lower numbers. Adding a waiting backlog again replaces it."""
+        timed = rows.withColumn("_instant", F.unix_micros(self.arrival).cast("double"))
+        loads = math.ceil(rows.count() / self._batch_rows())
+        if loads > 1:
+            edges = timed.approxQuantile("_instant", [load / loads for load in range(1, loads)], 0.1 / loads)
+            splits = [-math.inf, *sorted(set(edges)), math.inf]
+            numbered = Bucketizer(splits=splits, inputCol="_instant", outputCol="load").transform(timed)
+        else:
+            numbered = timed.withColumn("load", F.lit(0))
+        laid_out = numbered.select(*self.schema.names, F.col("load").cast("int"))
+        save(laid_out, (self._waiting / str(backlog_no)).path, partition_by=["load"], rebalance=loads > 1)
+
+    def landings(self) -> Iterator[DataFrame]:
+        """Land each waiting load in turn and yield the stream, which the caller must drain before going on.
+
+        After a stop, the stream is first yielded as it stands, in case a load had landed unprocessed.
+        """
+        stream = self.spark.readStream.schema(self.schema).parquet(f"{self._landed.path}/*")
+        if self._landed.exists():
+            yield stream
+        for backlog in sorted(self._waiting.names(), key=int):
+            folder = self._waiting / backlog
+            loads = (name.removeprefix("load=") for name in folder.names() if name.startswith("load="))
+            for load in sorted(loads, key=int):
+                (folder / f"load={load}").move_to(self._landed / f"{backlog}-{load}")
+                yield stream
+
+    def _batch_rows(self) -> int:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(self.spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_STATE_PARTITION * partitions)))

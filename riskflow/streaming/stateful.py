@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskflow.concurrency import run_concurrently
 from riskflow.functions.times import DAY, arrived_within, micros
 from riskflow.operators.behaviour import with_velocity
 from riskflow.operators.reshape import no_rows
@@ -20,7 +21,7 @@ from riskflow.operators.summaries import amount_sum, amount_totals
 from riskflow.sources.files import reopen, save
 from riskflow.sources.schemas import TIME
 from riskflow.streaming.sinks import save_batch
-from riskflow.workspace import Location, materialize
+from riskflow.workspace import Location, materialized
 
 ALLOWED_LATENESS = DAY
 
@@ -41,8 +42,15 @@ def split_timely(stream: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> t
 
 
 def deduplicate(timely: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """Pass each record once, without its arrival time. It is forgotten when no timely copy can follow."""
-    return _watermarked(timely.drop("ingested_at"), lateness).dropDuplicates()
+    """Pass each record once, without its arrival time, in update mode. It is forgotten when no copy can be timely.
+
+    ``dropDuplicates`` would send every copy of a record to one task. As an aggregation, each task
+    merges its copies before the shuffle. A record is new while it has been seen in one micro-batch
+    only, and micro-batches are told apart by their timestamp, which a repeated batch keeps.
+    """
+    records = _watermarked(timely.drop("ingested_at"), lateness)
+    sightings = records.withColumn("_batch", F.current_timestamp()).groupBy(*records.columns)
+    return sightings.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def sliding_totals(
@@ -50,9 +58,9 @@ def sliding_totals(
 ) -> DataFrame:
     """Each non-null key's ``tx_count`` and ``amount_sum`` per window. Closed windows leave the state."""
     window = F.window(TIME, _interval(length), _interval(slide))
-    return amount_totals(_watermarked(timely.dropna(subset=[key]), lateness), [key, window]).select(
-        key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tx_count", amount_sum()
-    )
+    totals = amount_totals(_watermarked(timely.dropna(subset=[key]), lateness), [key, window])
+    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    return totals.select(key, *bounds, "tx_count", amount_sum())
 
 
 class PriorVelocity:
@@ -84,18 +92,22 @@ class PriorVelocity:
         return self._folder / f"buffer_{batch_id % 2}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. Processing the same batch again gives the same output and buffer."""
         rows = batch.withColumn("settled", F.lit(False))
         if batch_id:
             buffered = reopen(batch.sparkSession, self._buffer(batch_id - 1).path, self._buffer_schema)
             rows = rows.unionByName(buffered.select(*rows.columns))
-        measured = materialize(with_velocity(rows, self.key, self.spans, include_now=False, prefix="prior_"))
-
-        latest_arrival = measured.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0
-        horizon, instant = latest_arrival - micros(self.lateness), F.unix_micros(TIME)
-        newly_settled = measured.where(~F.col("settled") & (instant <= horizon)).drop("settled")
-        save_batch(newly_settled, (self._folder / "settled").path, batch_id)
-        still_needed = measured.where(instant >= horizon - micros(max(self.spans.values())))
-        save(still_needed.withColumn("settled", instant <= horizon), self._buffer(batch_id).path)
+
+        with materialized(with_velocity(rows, self.key, self.spans, include_now=False, prefix="prior_")) as measured:
+            latest_arrival = measured.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0
+            horizon, instant = latest_arrival - micros(self.lateness), F.unix_micros(TIME)
+            newly_settled = measured.where(~F.col("settled") & (instant <= horizon)).drop("settled")
+            still_needed = measured.where(instant >= horizon - micros(max(self.spans.values())))
+            run_concurrently(
+                self.spark,
+                lambda: save_batch(newly_settled, (self._folder / "settled").path, batch_id),
+                lambda: save(still_needed.withColumn("settled", instant <= horizon), self._buffer(batch_id).path),
+            )
         (self._buffer(batch_id) / "_batch.json").write_json(batch_id)
 
     def read(self) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
 
+    def draft(self) -> Location:
+        """A new place beside this one, to write to in full before moving the result here."""
+        return Location(self.spark, f"{self.path.rstrip('/')}.{uuid.uuid4().hex}.draft")
+
     def move_to(self, target: Location) -> None:
         self._files.mkdirs(target._hadoop_path.getParent())
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
@@ -52,7 +58,7 @@ class Location:
 
     def write_json(self, content: Any) -> None:
         """Create a small JSON file that readers see either whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft = self.draft()
         stream = self._files.create(draft._hadoop_path)
         try:
             stream.write(json.dumps(content).encode())
@@ -86,14 +92,35 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/riskflow/output-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint, which keeps the rows' partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _write_scratch(rows: DataFrame) -> tuple[Location, DataFrame]:
+    spark = rows.sparkSession
+    table = Location(spark, f"{shared_folder(spark)}/riskflow/scratch-{uuid.uuid4().hex}")
+    rows.write.parquet(table.path)
+    return table, spark.read.schema(rows.schema).parquet(table.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new scratch table and read that table back.
 
     This cuts the lineage like a checkpoint, and also lets later passes prune columns and lets the
     planner see the true size. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    table = Location(spark, f"{shared_folder(spark)}/riskflow/scratch-{uuid.uuid4().hex}")
-    rows.write.parquet(table.path)
+    table, stored = _write_scratch(rows)
     table._files.deleteOnExit(table._hadoop_path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed after the block, so a long-running stream leaves none behind."""
+    table, stored = _write_scratch(rows)
+    try:
+        yield stored
+    finally:
+        table._files.delete(table._hadoop_path, True)

@@ -64,7 +64,7 @@ def test_ratio_is_null_unless_the_denominator_is_positive(spark):
 
 def test_rounding_to_bits_keeps_small_integers_and_sign(spark):
     rows = frame(spark, "x double", [(0.0,), (23.0,), (33.0,), (33.01,), (-100.5,), (0.3,), (None,)])
-    found = [row[0] for row in rows.select(round_to_bits(F.col("x"), 5)).collect()]
+    found = [row[0] for row in rows.select(round_to_bits("x", 5)).collect()]
     assert found == [0.0, 23.0, 32.0, 34.0, -100.0, 0.296875, None]
 
 

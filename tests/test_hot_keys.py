@@ -16,8 +16,8 @@ from riskflow.operators.joins import as_of_join, lookup
 from riskflow.operators.linking import linked_groups
 from riskflow.operators.ordered import over_recent_rows, with_rank
 from riskflow.operators.quantiles import equal_count_edges, exact_quantiles
-from riskflow.operators.running import RunningMax, RunningSum, with_running
-from riskflow.operators.skew import UNSLICED, find_slicing
+from riskflow.operators.running import RemainingMax, RunningMax, RunningSum, with_running
+from riskflow.operators.skew import find_slicing, with_slice
 from tests.comparison import assert_same_rows
 from tests.datasets import NOON, frame, payment, payments_frame
 
@@ -48,18 +48,33 @@ def _largest_partition_share(rows: DataFrame, kept: str) -> float:
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_running_measures_equal_brute_force(spark, at_any_size, seed):
-    events = _skewed_events(seed)
-    lags = [0, 1, 17, -9, 500, None]
-    measures = {f"sum_{index}": RunningSum(F.col("value"), lag) for index, lag in enumerate(lags)}
-    measures |= {f"max_{index}": RunningMax(F.col("value"), lag) for index, lag in enumerate(lags)}
+    events = [*_skewed_events(seed), *((-number, "hot", None, 1000) for number in range(1, 100))]
+    lags = [0, 1, 17, 500, None]
+    measures = {f"sum_{lag}": RunningSum(F.col("value"), lag) for lag in lags}
+    measures |= {f"max_{lag}": RunningMax(F.col("value"), lag) for lag in lags}
+    measures |= {f"remaining_{lag}": RemainingMax(F.col("value") - F.col("position"), lag) for lag in (0, 9)}
+    measures["alike"] = RunningSum(F.lit(1), 1, same=("value",))
     found = with_running(_events_frame(spark, events), ["key"], F.col("position"), measures).collect()
 
-    assert sorted(row.id for row in found) == list(range(len(events)))
+    assert sorted(row.id for row in found) == sorted(event[0] for event in events)
     for row in found:
-        peers = [(at, value) for _, key, at, value in events if key == row.key and value is not None]
-        for index, lag in enumerate(lags):
-            values = [value for at, value in peers if lag is None or at <= row.position - lag]
-            assert (row[f"sum_{index}"], row[f"max_{index}"]) == (sum(values), max(values, default=None))
+        if row.position is None:
+            assert {row[name] for name in measures} == {None}
+            continue
+        peers = [(at, value) for _, key, at, value in events if key == row.key and at is not None]
+        assert row.alike == sum(at < row.position and value == row.value for at, value in peers)
+        peers = [(at, value) for at, value in peers if value is not None]
+        for lag in lags:
+            due = [value for at, value in peers if lag is None or at + lag <= row.position]
+            assert (row[f"sum_{lag}"], row[f"max_{lag}"]) == (sum(due), max(due, default=None))
+        for lag in (0, 9):
+            remaining = [value - at for at, value in peers if at + lag > row.position]
+            assert row[f"remaining_{lag}"] == max(remaining, default=None)
+
+
+def test_a_negative_lag_is_refused(spark):
+    with pytest.raises(ValueError, match="negative"):
+        RunningSum(F.lit(1), -9)
 
 
 def test_prior_activity_equals_brute_force(spark, at_any_size):
@@ -83,9 +98,11 @@ def test_prior_activity_equals_brute_force(spark, at_any_size):
         user, now = row["user_id"], row["tx_timestamp"]
         expected = (None,) * 4
         if user and now:
-            past = [p for p in payments if p["user_id"] == user and p["tx_timestamp"] and now - span <= p["tx_timestamp"] < now]
+            own = [p for p in payments if p["user_id"] == user and p["tx_timestamp"]]
+            past = [p for p in own if now - span <= p["tx_timestamp"] < now]
+            merchants = {p["merchant_id"] for p in past} - {None}
             amounts = [p["transaction_amount"] for p in past if p["transaction_amount"] is not None]
-            expected = (len(past), sum(amounts), len({p["merchant_id"] for p in past} - {None}), max(amounts, default=None))
+            expected = (len(past), sum(amounts), len(merchants), max(amounts, default=None))
         assert found[row["transaction_id"]] == expected
 
 
@@ -104,7 +121,8 @@ def test_ranks_and_recent_rows_equal_one_plain_window(spark, as_if_huge):
     events = _events_frame(spark, _skewed_events(4)).select("key", "position")
 
     def columns(window):
-        return {"before": F.lag("position", 3).over(window), "recent": F.sum("position").over(window.rowsBetween(-70, 0))}
+        recent = F.sum("position").over(window.rowsBetween(-70, 0))
+        return {"before": F.lag("position", 3).over(window), "recent": recent}
 
     plain = Window.partitionBy("key").orderBy("position")
     assert_same_rows(over_recent_rows(events, ["key"], ["position"], 70, columns), events.withColumns(columns(plain)))
@@ -128,8 +146,8 @@ def test_as_of_join_takes_the_latest_version_and_ignores_nulls(spark, at_any_siz
 
     assert len(joined) == len(events)
     for row in joined:
-        usable = [] if None in (row.key, row.position) else [v for v in versions if v[0] == row.key and v[1] is not None]
-        assert row.version == max((v for v in usable if v[1] <= row.position), default=[None])[-1]
+        comparable = [v for v in versions if v[0] == row.key and None not in (row.key, row.position, v[1])]
+        assert row.version == max((v for v in comparable if v[1] <= row.position), default=[None])[-1]
 
 
 def test_exact_quantiles_equal_numpy(spark, at_any_size):
@@ -154,9 +172,10 @@ def test_a_long_chain_and_a_hub_are_each_one_group(spark):
 
 def test_only_hot_keys_are_sliced_and_into_even_parts(spark, as_if_huge):
     rows = spark.range(64_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
-    sliced = find_slicing(rows, ["key"], [F.col("id")]).locate(rows, {"slice": F.col("id")})
-    sizes = dict(sliced.groupBy("slice").count().collect())
-    assert sizes.pop(UNSLICED) == 32_000
+    slicing = find_slicing(rows, ["key"], [F.col("id")])
+    sliced = with_slice(slicing.attach(rows), F.col("id"), slicing.most_cuts)
+    sizes = dict(sliced.groupBy(F.when(F.col("_cuts").isNotNull(), F.col("_slice"))).count().collect())
+    assert sizes.pop(None) == 32_000
     assert max(sizes.values()) < 4_000
 
 

@@ -54,7 +54,8 @@ def test_a_score_on_a_grid_threshold_is_flagged_but_one_on_the_decision_threshol
 
 
 def test_top_risk_counts_an_id_once_and_orders_ties_as_text(spark):
-    scores = frame(spark, "id string, probability double", [("9", 0.7), ("10", 0.7), ("10", 0.2), ("8", 0.1), (None, 1.0)])
+    logged = [("9", 0.7), ("10", 0.7), ("10", 0.2), ("8", 0.1), (None, 1.0)]
+    scores = frame(spark, "id string, probability double", logged)
     assert list(map(tuple, top_risk(scores, [], "id", 2).collect())) == [(1, "10", 0.7), (2, "9", 0.7)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import asdict, replace
 from datetime import timedelta
 
 import numpy as np
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from riskflow.functions.times import calendar_columns
 from riskflow.models import incremental, preprocessing
 from riskflow.models.boosting import FraudModel, TrainingSet, TreeSettings, train
+from riskflow.models.cells import count_cells
 from riskflow.models.incremental import DailyLearner
-from riskflow.models.preprocessing import FeatureSpec, fit_preprocessing
-from riskflow.models.tuning import fit_with_early_stopping, settings_grid
+from riskflow.models.preprocessing import FeatureSpec, fit_preprocessing, slot_sources
+from riskflow.models.quality import measure
+from riskflow.models.tuning import fit_candidates, fit_with_early_stopping, settings_grid
 from tests.brute_force import precision_recall_area, roc_area
 from tests.comparison import assert_same_rows
 from tests.datasets import payment, payments_frame
@@ -77,15 +80,19 @@ def test_preprocessing_equals_the_stock_indexer_encoder_and_scaler(planted):
 
 def test_empty_null_and_unseen_categories_and_constant_numbers(spark):
     countries = ["", "", "\U0001f600", "Ａ", None]
-    fitted = fit_preprocessing(payments_frame(spark, [payment(location_country=c, device_type=None) for c in countries]))
+    earlier = payments_frame(spark, [payment(location_country=c, device_type=None) for c in countries])
+    fitted = fit_preprocessing(earlier)
     later = payments_frame(spark, [payment(5, location_country=c) for c in ["", "Ａ", "\U0001f600", None, "new"]])
     assert [vector[:3] for vector in _vectors(fitted, later)] == [[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
     assert {tuple(vector[3:]) for vector in _vectors(fitted, later)} == {(0, 0, 0)}
 
 
 def test_imputing_and_centring(spark):
-    spec = FeatureSpec(("merchant_id",), calendar=(), median_imputed=("transaction_amount",), null_is_category=True, centre=True)
-    rows = payments_frame(spark, [payment(transaction_amount=amount, merchant_id=None) for amount in (1.0, 2.0, 9.0, None)])
+    spec = FeatureSpec(
+        ("merchant_id",), calendar=(), median_imputed=("transaction_amount",), null_is_category=True, centre=True
+    )
+    amounts = 1.0, 2.0, 9.0, None
+    rows = payments_frame(spark, [payment(transaction_amount=amount, merchant_id=None) for amount in amounts])
     filled = np.array([1, 2, 9, 2])
     expected = [[1, value] for value in (filled - filled.mean()) / filled.std(ddof=1)]
     np.testing.assert_allclose(_vectors(fit_preprocessing(rows, spec), rows), expected)
@@ -109,16 +116,43 @@ def test_the_model_finds_a_planted_rule(model, unseen):
 def test_a_label_that_is_noise_scores_near_chance(spark):
     pick = random.Random(3)
     rows = [row | {"is_fraud": int(pick.random() < 0.2)} for row in _planted(3)]
-    scored = train(payments_frame(spark, rows[:1500]), settings=FEW_TREES).score(payments_frame(spark, rows[1500:])).toPandas()
+    model = train(payments_frame(spark, rows[:1500]), settings=FEW_TREES)
+    scored = model.score(payments_frame(spark, rows[1500:])).toPandas()
     assert roc_area(scored.is_fraud, scored.probability) == pytest.approx(0.5, abs=0.06)
 
 
 def test_trees_grown_on_cells_equal_trees_grown_on_rows(model, planted):
-    unmerged = TrainingSet.prepare(planted, merge_rows=False)
-    assert TrainingSet.prepare(planted).cells.count() < unmerged.cells.count()
+    unmerged = TrainingSet.from_cells(planted)
+    assert TrainingSet.from_rows(planted).vectors.count() < unmerged.vectors.count() == planted.count()
     assert_same_rows(unmerged.fit(FEW_TREES).score(planted), model.score(planted))
 
 
+def test_metrics_over_cells_equal_metrics_over_rows(model, planted):
+    in_cents = F.col("transaction_amount") + F.col("transaction_id").cast("int") % 100 / 100
+    rows = planted.withColumn("transaction_amount", F.when(F.col("transaction_id") != "7", in_cents))
+    of_cells, of_rows = (measure([model.score(table)], [])[()] for table in (count_cells(rows), rows))
+    assert asdict(of_cells) == pytest.approx(asdict(of_rows)) and of_rows.rows == planted.count()
+
+
+def test_leaving_out_categories_too_rare_for_a_leaf_changes_no_score(planted):
+    rarely_own = F.when(F.col("transaction_id").cast("int") % 20 == 0, F.col("transaction_id"))
+    rows = planted.withColumn("location_country", F.coalesce(rarely_own, "location_country"))
+    narrow = TrainingSet.from_rows(rows, settings=FEW_TREES)
+    wide = TrainingSet.from_rows(rows, settings=replace(FEW_TREES, min_leaf_share=0))
+    assert len(slot_sources(narrow.preprocessing)) < 30 < 150 < len(slot_sources(wide.preprocessing))
+    assert_same_rows(narrow.fit(FEW_TREES).score(rows), wide.fit(FEW_TREES).score(rows))
+
+
+def test_a_shortened_model_equals_one_trained_with_fewer_trees(planted, unseen, tmp_path):
+    few, many = settings_grid(replace(FEW_TREES, row_share=0.7, column_share=0.7), tree_count=[2, 4])
+    training = TrainingSet.from_rows(planted, settings=few)
+    shortened, _ = fit_candidates(training, [few, many])
+    shortened.save(str(tmp_path))
+    loaded = FraudModel.load(str(tmp_path))
+    assert (loaded.trees.getNumTrees, loaded.trees.getMaxIter(), loaded.trees.getMaxDepth()) == (2, 2, 3)
+    assert_same_rows(loaded.score(unseen), training.fit(few).score(unseen))
+
+
 def test_the_model_does_not_depend_on_how_rows_are_stored(model, planted, unseen):
     assert_same_rows(train(planted.repartition(7), settings=FEW_TREES).score(unseen), model.score(unseen))
 
@@ -126,7 +160,8 @@ def test_the_model_does_not_depend_on_how_rows_are_stored(model, planted, unseen
 def test_a_saved_model_scores_alike_and_loads_as_a_plain_pipeline(model, unseen, tmp_path):
     model.save(str(tmp_path))
     assert_same_rows(FraudModel.load(str(tmp_path)).score(unseen), model.score(unseen))
-    assert {"rawPrediction", "probability", "prediction"} <= set(PipelineModel.load(str(tmp_path)).transform(unseen).columns)
+    plainly_scored = PipelineModel.load(str(tmp_path)).transform(unseen)
+    assert {"rawPrediction", "probability", "prediction"} <= set(plainly_scored.columns)
 
 
 @pytest.mark.parametrize(("kept", "prediction"), [("false", 0), ("is_fraud = 0", 0), ("is_fraud = 1", 1)])
@@ -137,7 +172,8 @@ def test_training_without_a_class_still_gives_probabilities(spark, planted, kept
 
 
 def test_early_stopping_returns_the_model_of_the_best_round(planted, unseen):
-    model, scores = fit_with_early_stopping(TrainingSet.prepare(planted), unseen, TreeSettings(40, max_depth=1), patience=2)
+    stumps = TreeSettings(tree_count=40, max_depth=1)
+    model, scores = fit_with_early_stopping(TrainingSet.from_rows(planted), count_cells(unseen), stumps, patience=2)
     best = int(np.argmax(scores)) + 1
     assert 1 < best == model.trees.getNumTrees and len(scores) == best + 2
     scored = model.score(unseen).toPandas()

@@ -47,7 +47,10 @@ def test_csv_fields_are_split_like_the_standard_library_does(spark):
     assert len(parsed) == len(lines)
     for row in parsed:
         expected = [field or None for field in next(csv.reader([row.raw_line]))]
-        assert ([row.x, row.y, row.z], row.reason) == (expected, None) if len(expected) == 3 else row.reason == "field_count"
+        if len(expected) == 3:
+            assert ([row.x, row.y, row.z], row.reason) == (expected, None)
+        else:
+            assert row.reason == "field_count"
 
 
 def test_a_csv_line_is_blamed_for_the_first_rule_it_breaks(spark):
@@ -128,7 +131,8 @@ def test_an_unknown_feed_format_is_refused(spark):
 def test_a_mistyped_device_member_is_null_in_its_own_column_only(spark):
     payloads = [
         '{"os": {"name": "A\\u2122", "version": 13.1}, "screen": {"width": "360", "height": 780}, "plugins": [[], 1]}',
-        '{"os": "{\\"name\\": \\"A\\"}", "screen": [{"width": 1}], "emulator": "true", "plugins": "[]", "language": ""}',
+        '{"os": "{\\"name\\": \\"A\\"}", "screen": [{"width": 1}], '
+        '"emulator": "true", "plugins": "[]", "language": ""}',
         '{"emulator": true',
         None,
     ]
@@ -156,7 +160,8 @@ def _read_response(body: str | None) -> tuple:
     except (ExpatError, ValueError):
         return unusable
     decision, latency, message = (
-        "".join(map(content, children(root, name)[-1:])).strip() or None for name in ("decision", "latency_ms", "message")
+        "".join(map(content, children(root, name)[-1:])).strip() or None
+        for name in ("decision", "latency_ms", "message")
     )
     if latency and not (re.fullmatch(r"[+-]?\d+", latency) and -(2**31) <= int(latency) < 2**31):
         return unusable
@@ -203,6 +208,7 @@ def test_xml_job_parses_every_response_and_quarantines_the_unusable(spark, awkwa
     bodies = dict(zip(stored.response_id, stored.xml_body))
     responses = ingest_xml_responses(spark, awkward_dir, str(tmp_path))
 
-    assert {row[0]: tuple(row[1:]) for row in responses.collect()} == {key: _read_response(b) for key, b in bodies.items()}
+    expected = {key: _read_response(body) for key, body in bodies.items()}
+    assert {row[0]: tuple(row[1:]) for row in responses.collect()} == expected
     quarantined = dict(spark.read.parquet(str(tmp_path / "quarantine")).select("response_id", "xml_body").collect())
     assert quarantined == {row[0]: bodies[row[0]] for row in responses.where(~F.col("well_formed")).collect()}

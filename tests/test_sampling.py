@@ -31,7 +31,8 @@ def test_three_way_split_is_exact_complete_and_even_over_time(spark, awkward_dir
 
     for _, rows in split.toArrow().to_pandas().groupby("is_fraud"):
         fifth, days = len(rows) // 5, _per_day(rows)
-        assert dict(rows.split_name.value_counts()) == {"test": fifth, "validation": fifth, "train": len(rows) - 2 * fifth}
+        sizes = dict(rows.split_name.value_counts())
+        assert sizes == {"test": fifth, "validation": fifth, "train": len(rows) - 2 * fifth}
         for _, part in rows.groupby("split_name"):
             deviation = _per_day(part).sub(days * len(part) / len(rows), fill_value=0).abs()
             assert (deviation <= 3 * np.sqrt(days) + 1).all()
@@ -52,6 +53,20 @@ def test_choices_do_not_depend_on_order_or_layout(spark, tiny_dir, choose):
     assert_same_rows(choose(rows), choose(rows.repartition(5, "merchant_id").sortWithinPartitions("ip_address")))
 
 
+def test_the_random_split_is_complete_and_keeps_redeliveries_together(spark, data_dir):
+    split = sampling.random_train_test_split(spark, data_dir)
+    assert_same_rows(split.drop("split_name"), read_transactions(spark, data_dir, *split.columns[:-1]))
+    rows = split.toArrow().to_pandas()
+    assert (rows.split_name == "test").mean() == pytest.approx(0.2, abs=0.015)
+    assert rows.duplicated().sum() == rows.drop(columns="split_name").duplicated().sum() > 0
+
+
+def test_drawing_per_row_splits_even_a_flood_of_copies(spark):
+    copies = spark.range(10_000).select(F.lit("same").alias("id"))
+    split = random_split(copies, {"train": 0.8, "test": 0.2}, by_content=False)
+    assert split.where("split_name = 'test'").count() == pytest.approx(2000, abs=200)
+
+
 def test_lower_folds_take_the_remainder(spark):
     rows = frame(spark, "label int, id int", [(0, n) for n in range(11)] + [(1, 0), (None, 0), (None, 0)])
     sizes = stratified_folds(rows, ["label"], 3).groupBy("label", "fold").count().collect()
@@ -96,7 +111,8 @@ def test_many_copies_are_made_in_chunks(spark, monkeypatch):
 @pytest.mark.parametrize(("count", "hours", "days"), [(4, 24, 7), (150, 24, 7), (900, 3, 1)])
 def test_neighbours_equal_brute_force(spark, at_any_size, count, hours, days):
     pick = random.Random(count)
-    points = sorted({(round(pick.lognormvariate(3, 1), 1), pick.randrange(hours), pick.randrange(days)) for _ in range(count)})
+    amounts = (round(pick.lognormvariate(3, 1), 1) for _ in range(count))
+    points = sorted({(amount, pick.randrange(hours), pick.randrange(days)) for amount in amounts})
     found = nearest_neighbours(frame(spark, "amount double, hour int, day int", points), "amount", ["hour", "day"], 5)
     units = np.where((deviations := np.std(points, axis=0, ddof=1)) > 0, deviations, 1)
 
@@ -112,7 +128,8 @@ def test_neighbours_equal_brute_force(spark, at_any_size, count, hours, days):
 
 def test_synthetic_frauds_lie_between_real_neighbours(spark, data_dir):
     frauds = read_pandas(data_dir).query("is_fraud == 1").dropna(subset=["tx_timestamp", "transaction_amount"])
-    points = set(zip(frauds.transaction_amount, frauds.tx_timestamp.dt.hour, (frauds.tx_timestamp.dt.weekday + 1) % 7 + 1))
+    times = frauds.tx_timestamp.dt
+    points = set(zip(frauds.transaction_amount, times.hour, (times.weekday + 1) % 7 + 1))
     rows = sampling.synthesize_minority(spark, data_dir).collect()
 
     assert sorted(row[:4] for row in rows) == sorted((*point, copy) for point in points for copy in (1, 2))

@@ -11,7 +11,8 @@ from riskflow.plans import sql_statement
 from tests.comparison import assert_matches_sql
 
 JOBS = jobs()
-STATED = sorted(entry.name.removesuffix(".sql") for entry in (files("riskflow.plans") / "sql").iterdir() if entry.is_file())
+STATEMENT_FILES = [entry for entry in (files("riskflow.plans") / "sql").iterdir() if entry.is_file()]
+STATED = sorted(entry.name.removesuffix(".sql") for entry in STATEMENT_FILES)
 
 # These jobs switch to another plan when a key is hot or a table is too large to broadcast.
 SENSITIVE_TO_SIZE = [
@@ -27,6 +28,7 @@ SENSITIVE_TO_SIZE = [
     "join_prior_week_history",
     "linked_user_groups",
     "merchant_amount_outliers",
+    "merchant_known_fraud_rate",
     "previous_transaction_gap",
     "prior_use_counts",
     "rolling_user_average",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from riskflow.sources.database import read_database_table
 from riskflow.sources.files import load, load_with_quarantine, read_transactions, save, with_date
 from riskflow.sources.merged_table import MergedTable
 from riskflow.sources.schemas import CSV_FEED, SchemaMismatch
-from riskflow.workspace import materialize, shared_folder
+from riskflow.workspace import materialize, materialized, shared_folder
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import frame, payment, payments_frame
 
@@ -37,10 +38,13 @@ def _data_files(folder: Path) -> set[Path]:
 def test_typed_files_are_ingested_unchanged(spark, tiny_dir, tmp_path, file_format):
     payments = read_transactions(spark, tiny_dir)
     save(payments, str(tmp_path / "source"), file_format)
-    assert_same_rows(ingest_typed_files(spark, str(tmp_path / "source"), str(tmp_path), file_format), with_date(payments))
+    ingested = ingest_typed_files(spark, str(tmp_path / "source"), str(tmp_path), file_format)
+    assert_same_rows(ingested, with_date(payments))
 
 
-@pytest.mark.parametrize(("file_format", "options"), [("csv", {"header": True}), ("json", {}), ("xml", {"rowTag": "row"})])
+@pytest.mark.parametrize(
+    ("file_format", "options"), [("csv", {"header": True}), ("json", {}), ("xml", {"rowTag": "row"})]
+)
 def test_text_formats_round_trip_with_a_declared_or_an_inferred_schema(spark, tmp_path, file_format, options):
     rows = frame(spark, "amount double, country string", [(1.5, "Canadá"), (None, "a, b"), (-2.0, None)])
     save(rows, str(tmp_path), file_format, **options)
@@ -100,7 +104,8 @@ def test_a_database_table_is_read_whole_however_it_is_divided(spark, connections
 def test_cleaning_accounts_for_every_row_and_is_idempotent(spark, tiny_dir, tmp_path):
     clean = clean_transactions_job(spark, tiny_dir, str(tmp_path / "first"))
     incomplete = read_transactions(spark, tiny_dir).where(
-        "NOT coalesce(transaction_id <> '' AND user_id <> '', false) OR tx_timestamp IS NULL OR transaction_amount IS NULL"
+        "NOT coalesce(transaction_id <> '' AND user_id <> '', false) "
+        "OR tx_timestamp IS NULL OR transaction_amount IS NULL"
     )
     quarantine = spark.read.parquet(str(tmp_path / "first" / "quarantine"))
     assert_same_rows(quarantine.where("reason LIKE 'missing %'").drop("reason"), incomplete)
@@ -118,7 +123,7 @@ def test_rerunning_a_monitoring_day_replaces_that_day_only(spark, tiny_dir, tmp_
 
 
 def test_a_correction_moves_a_row_and_leaves_other_dates_alone(spark, tmp_path):
-    first = [payment(0, transaction_id="moves"), payment(24, transaction_id="stays"), payment(None, transaction_id="dated")]
+    first = [payment(hours, transaction_id=name) for hours, name in ((0, "moves"), (24, "stays"), (None, "dated"))]
     second = [
         payment(48, transaction_id="moves", user_id=None),
         payment(48, transaction_id="dated"),
@@ -164,6 +169,31 @@ def test_a_load_that_stopped_midway_counts_once(spark, tmp_path, monkeypatch, wr
     assert_same_rows(table.read(), counts.withColumn("total", F.col("total") * 2))
 
 
+def test_a_first_load_that_stopped_midway_leaves_no_table(spark, tmp_path, monkeypatch):
+    counts = frame(spark, "key string, total bigint, tx_date date", [("a", 1, date(2025, 1, 1))])
+    table = MergedTable(spark, str(tmp_path / "table"), counts.schema)
+
+    def save_then_stop(*arguments, **options):
+        save(*arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merged_table, "save", save_then_stop)
+        table.accumulate("first", counts, ["key"], {"total": F.sum})
+    assert table.read().isEmpty()
+    for _ in range(2):
+        table.accumulate("first", counts, ["key"], {"total": F.sum})
+    assert_same_rows(table.read(), counts)
+
+
+def test_a_table_made_for_one_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as table:
+        assert table.count() == 3
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_intermediate_tables_live_in_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None)
     folder = shared_folder(spark)

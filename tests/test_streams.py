@@ -15,7 +15,7 @@ from riskflow.plans import sql_statement, streams
 from riskflow.plans.training import score_with_saved_model
 from riskflow.sources.files import read_table, read_transactions
 from riskflow.streaming import sinks
-from riskflow.streaming.sources import stream_table
+from riskflow.streaming.sources import BATCH_ROWS_SETTING, stream_table
 from tests.brute_force import assert_quantiles_within
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import add_file, payment, payments_frame, read_pandas
@@ -50,6 +50,14 @@ def _run_despite_a_crash(job, spark, folder: Path):
         return job(spark, str(folder), str(folder / "output"))
 
 
+@pytest.fixture(autouse=True)
+def small_ordered_batches(spark):
+    """Make even the few payments above take several micro-batches."""
+    spark.conf.set(BATCH_ROWS_SETTING, str(len(TIMELY) // 3))
+    yield
+    spark.conf.unset(BATCH_ROWS_SETTING)
+
+
 @pytest.fixture
 def crash_after_second_batch(monkeypatch):
     """Fail once after batch 1 has been handled but before Spark has recorded that, so that it is repeated."""
@@ -82,15 +90,17 @@ def test_a_repeated_batch_counts_once(spark, tiny_dir, tmp_path, crash_after_sec
     assert_matches_sql(result, sql_statement(job.__name__), tiny_dir)
 
 
-def test_every_json_line_ends_in_exactly_one_output(spark, tiny_dir, tmp_path):
+def test_every_json_line_ends_in_exactly_one_output(spark, tiny_dir, tmp_path, crash_after_second_batch):
     accepted = _run_as_files_arrive(streams.stream_ingest_json_feed, spark, tiny_dir, "json_feed_lines", tmp_path)
     assert_matches_sql(accepted, sql_statement("stream_ingest_json_feed"), tiny_dir)
-    others = read_table(spark, tiny_dir, "json_feed_lines").where("raw_line <> ''").join(accepted, "line_id", "left_anti")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "output" / "quarantine")).drop("reason"), others)
+    lines = read_table(spark, tiny_dir, "json_feed_lines").where("raw_line <> ''")
+    quarantine = spark.read.parquet(str(tmp_path / "output" / "quarantine")).drop("reason", "batch")
+    assert_same_rows(quarantine, lines.join(accepted, "line_id", "left_anti"))
 
 
 def test_daily_quantiles_survive_restarts(spark, awkward_dir, tmp_path, crash_after_second_batch):
-    rows = _run_as_files_arrive(streams.stream_amount_quantiles, spark, awkward_dir, "card_transactions", tmp_path).collect()
+    quantiles = _run_as_files_arrive(streams.stream_amount_quantiles, spark, awkward_dir, "card_transactions", tmp_path)
+    rows = quantiles.collect()
     table = read_pandas(awkward_dir).dropna(subset=["tx_timestamp", "transaction_amount"])
     days = table.groupby(table.tx_timestamp.dt.date).transaction_amount
     assert {row.tx_date: row.value_count for row in rows} == dict(days.size())
@@ -100,25 +110,36 @@ def test_daily_quantiles_survive_restarts(spark, awkward_dir, tmp_path, crash_af
 
 def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, tiny_dir, tmp_path):
     streamed = _run_as_files_arrive(streams.stream_scoring_job, spark, tiny_dir, "card_transactions", tmp_path)
-    assert_same_rows(streamed, score_with_saved_model(spark, tiny_dir, str(tmp_path), str(tmp_path / "output" / "model")))
+    model_dir = str(tmp_path / "output" / "model")
+    assert_same_rows(streamed, score_with_saved_model(spark, tiny_dir, str(tmp_path), model_dir))
 
 
 def test_enrichment_also_works_as_a_stream_static_join(spark, tiny_dir, tmp_path):
     static = read_table(spark, tiny_dir, "user_profiles"), read_table(spark, tiny_dir, "merchants")
     stream = with_profiles(stream_table(spark, tiny_dir, "card_transactions"), *static)
     sinks.drain(sinks.append_to(stream, str(tmp_path / "table")))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), with_profiles(read_transactions(spark, tiny_dir), *static))
+    as_a_batch = with_profiles(read_transactions(spark, tiny_dir), *static)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), as_a_batch)
 
 
-def test_deduplication_keeps_rows_at_the_limit_of_lateness_and_forgets_old_ones(spark, tmp_path):
+def test_deduplication_keeps_the_latest_timely_rows_and_forgets_old_ones(spark, tmp_path, crash_after_second_batch):
     data_dir = add_file(tmp_path, "card_transactions", TIMELY + UNTIMELY)
-    records = streams.stream_deduplicate(spark, data_dir, str(tmp_path / "output"))
+    records = _run_despite_a_crash(streams.stream_deduplicate, spark, tmp_path)
     assert_matches_sql(records, sql_statement("stream_deduplicate"), data_dir)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "output" / "untimely")), payments_frame(spark, UNTIMELY))
+    untimely = spark.read.parquet(str(tmp_path / "output" / "untimely")).drop("batch")
+    assert_same_rows(untimely, payments_frame(spark, UNTIMELY))
     assert spark.read.format("statestore").load(str(tmp_path / "output" / "records_progress")).count() <= 10
     assert_same_rows(streams.stream_deduplicate(spark, data_dir, str(tmp_path / "output")), records)
 
 
+def test_a_later_run_remembers_records_and_takes_in_new_files(spark, tmp_path):
+    first, other = payment(0), payment(1, transaction_id="other")
+    for arrivals in ([first, first], [payment(0, late_by=DAY), other]):
+        data_dir = add_file(tmp_path, "card_transactions", arrivals)
+        records = streams.stream_deduplicate(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(records, payments_frame(spark, [first, other]).drop("ingested_at"))
+
+
 def test_sliding_windows_include_open_ones_and_release_closed_ones(spark, tmp_path, crash_after_second_batch):
     data_dir = add_file(tmp_path, "card_transactions", TIMELY + UNTIMELY)
     windows = _run_despite_a_crash(streams.stream_merchant_sliding_velocity, spark, tmp_path)

@@ -8,6 +8,7 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from riskflow import cli
 from riskflow.models.boosting import FraudModel, TrainingSet
@@ -26,13 +27,13 @@ def examples(data_dir) -> pd.DataFrame:
 
 @pytest.fixture
 def forbid_training(monkeypatch):
-    return lambda: monkeypatch.setattr(TrainingSet, "prepare", lambda *_: pytest.fail("a model was trained again"))
+    return lambda: monkeypatch.setattr(TrainingSet, "fit", lambda *_: pytest.fail("a model was trained again"))
 
 
 def test_the_main_job_runs_from_the_command_line(spark, data_dir, examples, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "riskflow"):
-        options = ["--input", data_dir, "--output", str(tmp_path), "--tree-count", "6", "--save-to", str(tmp_path / "report")]
-        cli.main(["train_and_evaluate_job", *options])
+        folders = ["--input", data_dir, "--output", str(tmp_path), "--save-to", str(tmp_path / "report")]
+        cli.main(["train_and_evaluate_job", *folders, "--tree-count", "6"])
     (row,) = spark.read.parquet(str(tmp_path / "report")).collect()
 
     assert (row.usable_rows, row.usable_frauds) == (len(examples), examples.is_fraud.sum())
@@ -41,11 +42,14 @@ def test_the_main_job_runs_from_the_command_line(spark, data_dir, examples, tmp_
     assert row.pos_weight == (row.train_rows - row.train_frauds) / row.train_frauds
     assert row.auroc > 0.75 and row.auprc > 0.05
     assert FraudModel.load(str(tmp_path / "model")).trees.getNumTrees == 6
+    assert PipelineModel.load(str(tmp_path / "preprocessing")).stages[-1].getOutputCol() == "features"
     assert "Trained 6 trees" in caplog.text
 
 
 def test_the_csv_baseline_holds_out_a_fifth_of_each_class(spark, data_dir, tmp_path):
-    sizes = with_shared_sql("SELECT count(*) FROM parsed_csv_lines WHERE reason IS NULL AND is_fraud IN (0, 1) GROUP BY is_fraud")
+    sizes = with_shared_sql(
+        "SELECT count(*) FROM parsed_csv_lines WHERE reason IS NULL AND is_fraud IN (0, 1) GROUP BY is_fraud"
+    )
     rows = training.csv_baseline_model_job(spark, data_dir, str(tmp_path)).collect()
     for row, size in zip(rows, sorted(run_sql(sizes, data_dir)[0].to_pylist(), reverse=True), strict=True):
         assert (row.support, row.train_rows) == (round(size / 5), size - round(size / 5))
@@ -163,12 +167,14 @@ def test_the_full_run_resumes_after_its_last_finished_stage(spark, data_dir, tmp
         patch.setattr(end_to_end, "evaluate_stage", stop)
         end_to_end.raw_to_tuned_model_job(spark, data_dir, str(tmp_path))
     forbid_training()
-    report = {row.split_name: row for row in end_to_end.raw_to_tuned_model_job(spark, data_dir, str(tmp_path)).collect()}
+    resumed = end_to_end.raw_to_tuned_model_job(spark, data_dir, str(tmp_path))
+    report = {row.split_name: row for row in resumed.collect()}
 
     identity = "transaction_id, user_id, tx_timestamp, transaction_amount, is_fraud"
     sizes = with_shared_sql(f"""
         SELECT count(*) FILTER (is_fraud = 0) AS non_frauds, count(*) FILTER (is_fraud = 1) AS frauds
-        FROM (SELECT {identity} FROM card_transactions UNION SELECT {identity} FROM parsed_csv_lines WHERE reason IS NULL)
+        FROM (SELECT {identity} FROM card_transactions
+              UNION SELECT {identity} FROM parsed_csv_lines WHERE reason IS NULL)
         WHERE COLUMNS(*) IS NOT NULL
     """)
     others, frauds = run_sql(sizes, data_dir).to_pylist()[0].values()
@@ -176,3 +182,6 @@ def test_the_full_run_resumes_after_its_last_finished_stage(spark, data_dir, tmp
     for name in ("validation", "test"):
         assert (report[name].row_count, report[name].fraud_count) == (others // 5 + frauds // 5, frauds // 5)
     assert report["test"].auroc > 0.75 and report["test"].max_depth in (3, 6)
+
+    scored = training.score_with_saved_model(spark, data_dir, str(tmp_path), str(tmp_path / "model")).toPandas()
+    assert roc_area(scored.is_fraud, scored.probability) > 0.75
