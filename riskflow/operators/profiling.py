@@ -17,7 +17,14 @@ from riskflow.sources.schemas import AMOUNT, TIME
 
 
 def preview(rows: DataFrame, newest_by: str, count: int = 5) -> DataFrame:
-    """The newest rows with their ``row_no``. Ties go to the greater row, so the view is repeatable."""
+    """The newest rows with their ``row_no``. Ties go to the greater row, so the view is repeatable.
+
+    One column is scanned to find how new a row must be, and only the parts of the table that hold
+    such rows are read in full.
+    """
+    newest = rows.select(F.unix_micros(newest_by).alias("_at")).dropna().orderBy(F.desc("_at")).take(count)
+    if len(newest) == count > 0:
+        rows = rows.where(F.col(newest_by) >= F.timestamp_micros(F.lit(newest[-1]["_at"])))
     order = [F.desc(name) for name in (newest_by, *rows.columns)]
     return top_rows(rows, order, count, "row_no").select("row_no", *rows.columns)
 

@@ -1,4 +1,4 @@
-"""Small changes of shape that several operators need."""
+"""Small changes of shape and layout that several operators need."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from riskflow.sources.schemas import COPIES
 
 COPIES_PER_CHUNK = 10_000
+MIN_CLUSTERING_PARTITIONS = 200
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -31,6 +32,19 @@ def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def clustered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle rows for a partitioned write: small values share a task, and a huge one is shared by many.
+
+    The shuffle starts from many partitions, so that a few dozen dates do not collide before Spark
+    packs the partitions into tasks of even size.
+    """
+    return rows.hint("rebalance", max(shuffle_partitions(rows.sparkSession), MIN_CLUSTERING_PARTITIONS), *columns)
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal stored rows over all cores before costly per-row work, if they lie in too few pieces for that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.arithmetic import floor_div, indicator
 from riskflow.functions.draws import DEFAULT_SEED
-from riskflow.operators.reshape import evaluated_once
+from riskflow.operators.reshape import evaluated_once, shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.riskflow.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 50_000
 LARGE_SLICE_ROWS = 5_000_000
 MAX_SLICES = 100_000
 SLICES_PER_PARTITION = 8
@@ -29,12 +29,12 @@ HOT_SLICES = 2
 
 def _sample(rows: DataFrame) -> DataFrame | None:
     """About ``SAMPLES_PER_SLICE`` rows per slice, or None when there are too few rows for a hot key."""
-    settings = rows.sparkSession.conf
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    spark = rows.sparkSession
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     total = rows.count()
     if total < HOT_SLICES * smallest:
         return None
-    even_share = total / (SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    even_share = total / (SLICES_PER_PARTITION * shuffle_partitions(spark))
     slice_rows = max(smallest, min(even_share, LARGE_SLICE_ROWS), total / MAX_SLICES)
     return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=DEFAULT_SEED)
 

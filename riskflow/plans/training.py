@@ -23,7 +23,7 @@ from riskflow.operators.cleaning import is_labelled
 from riskflow.operators.confusion import class_quality
 from riskflow.operators.rebalancing import ClassCounts
 from riskflow.operators.reshape import report_table
-from riskflow.operators.splitting import in_split, random_split, stratified_split
+from riskflow.operators.splitting import in_split, stratified_split
 from riskflow.plans.periods import CUTOFF, WEEK_STARTS, split_at
 from riskflow.sources.feeds import load_feed
 from riskflow.sources.files import publish, read_table, read_transactions
@@ -53,13 +53,12 @@ def train_and_evaluate_job(
 ) -> DataFrame:
     """Train the class-weighted fraud classifier on 80% of the payments and test it on the others.
 
-    The table is read once. Preprocessing is fitted on the training rows only. It is saved on its own
-    as ``preprocessing`` and with the trees as ``model``, in place of earlier ones. The training time
-    is logged.
+    Preprocessing is fitted on the training rows only. It is saved on its own as ``preprocessing`` and
+    with the trees as ``model``, in place of earlier ones. The training time is logged.
     """
     folder = job_folder(spark, output_dir)
-    payments = usable(read_transactions(spark, data_dir))
-    split = random_split(payments, {"train": 1 - TEST_SHARE, "test": TEST_SHARE}, settings.seed, by_content=False)
+    payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS))
+    split = stratified_split(payments, [LABEL], {"test": TEST_SHARE}, round_with=round_div, seed=settings.seed)
     cells = count_cells(split, by=["split_name"])
     training = TrainingSet.from_cells(in_split(cells, "train"), settings=settings)
     model = training.fit(settings)

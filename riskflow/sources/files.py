@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskflow.functions.times import utc_date
-from riskflow.operators.reshape import no_rows
+from riskflow.operators.reshape import clustered_by, no_rows
 from riskflow.sources.schemas import DATE, TABLES, TIME, enforce_schema
 from riskflow.workspace import Location, materialize
 
@@ -79,9 +79,9 @@ def save(
 
     With ``keep_other_partitions`` only the partitions that ``rows`` touches are replaced. ``rebalance``
     shuffles first, so that a small partition becomes one file and a huge one is shared by many
-    tasks; a table of just a few partitions does not need it.
+    tasks; rows that are clustered already, or have just a few partitions, do not need it.
     """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
+    arranged = clustered_by(rows, partition_by) if partition_by and rebalance else rows
     (
         arranged.write.format(_PROVIDERS.get(file_format, file_format))
         .mode("overwrite")

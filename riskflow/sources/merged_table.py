@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskflow.operators.cleaning import keep_greatest
-from riskflow.operators.reshape import no_rows
-from riskflow.sources.files import publish, reopen, save
+from riskflow.operators.reshape import clustered_by, no_rows
+from riskflow.sources.files import reopen, save
 from riskflow.sources.schemas import DATE
 from riskflow.workspace import Location, materialized
 
@@ -47,10 +47,10 @@ class MergedTable:
 
         def merge() -> None:
             with materialized(partial) as added:
-                dates = self._dates(added)
-                both = self._on(dates, self.read()).unionByName(added)
+                both = self._on(self._dates(added)).unionByName(added)
                 totals = (function(name).alias(name) for name, function in combine.items())
-                self._rewrite(load, both.groupBy(*keys, self.date_column).agg(*totals), dates)
+                self._stage(clustered_by(both.groupBy(*keys, self.date_column).agg(*totals), [self.date_column]))
+            self._commit(load)
 
         self._apply(load, partial, merge)
 
@@ -58,36 +58,37 @@ class MergedTable:
         """Insert rows in place of the stored ones that have the same keys on the same date."""
 
         def merge() -> None:
-            dates = self._dates(rows)
-            kept = self._on(dates, self.read()).join(rows, [*keys, self.date_column], "left_anti")
-            self._rewrite(load, kept.unionByName(rows), dates)
+            if dates := self._dates(rows):
+                kept = self._on(dates).join(rows, [*keys, self.date_column], "left_anti")
+                self._stage(clustered_by(kept.unionByName(rows), [self.date_column]))
+                self._commit(load)
 
         self._apply(load, rows, merge)
 
     def upsert(self, load: str, rows: DataFrame, key: str, version: str) -> None:
-        """Keep one row per key across all dates: the latest ``version``, then the greatest row."""
+        """Keep one row per key across all dates: the latest ``version``, then the greatest row.
+
+        Of the whole table only the key column is read. The keys that a load contests are usually few
+        enough for Spark to broadcast, and then no whole stored row is shuffled except theirs.
+        """
         offered, day = rows.select(*self.schema.names), self.date_column
 
+        def new_winners(contested: DataFrame) -> DataFrame:
+            rivals = self._on(self._dates(contested)).join(contested, key, "left_semi")
+            contest = rivals.withColumn("_stored", F.lit(True)).union(offered.withColumn("_stored", F.lit(False)))
+            return keep_greatest(contest, [key], [version]).where(~F.col("_stored")).drop("_stored")
+
         def merge() -> None:
-            # Of the whole table only the key column is read, to find where the load's rivals are stored.
-            rivals = self.read().join(offered.select(key).distinct(), key, "left_semi")
-            stored = self._on(self._dates(rivals.select(day).union(offered.select(day))), self.read())
-            contest = stored.withColumn("_stored", F.lit(True)).union(offered.withColumn("_stored", F.lit(False)))
-            stored_on = F.max(F.when(F.col("_stored"), F.array(day))).alias("_stored_on")
-            staged = publish(keep_greatest(contest, [key], [version], [stored_on]), self._staged.path)
-
-            # A new winner changes its own date, and the one that its rival was stored on.
-            concerned = F.concat(F.array(day), F.coalesce("_stored_on", F.array()))
-            effects = (
-                staged.select("_stored", F.posexplode(concerned).alias("_place", "_date"))
-                .groupBy(F.col("_date").cast("string"))
-                .agg(F.bool_or(~F.col("_stored")).alias("changed"), F.bool_or(F.col("_place") == 0).alias("occupied"))
-                .where("changed")
-                .collect()
-            )
-            changed = {effect[0] for effect in effects}
-            emptied = {effect[0] for effect in effects if not effect.occupied}
-            self._commit(load, changed - emptied, emptied)
+            stored_keys = self.read().select(key, day)
+            with (
+                materialized(stored_keys.join(offered.select(key).distinct(), key, "left_semi")) as contested,
+                materialized(new_winners(contested)) as winners,
+                materialized(contested.join(winners, key, "left_semi")) as displaced,
+            ):
+                dates = self._dates(winners.select(day).union(displaced.select(day)))
+                kept = self._on(dates).join(displaced, key, "left_anti")
+                staged = self._stage(kept.unionByName(clustered_by(winners, [day])))
+                self._commit(load, emptied=dates - self._dates(staged))
 
         self._apply(load, keep_greatest(offered, [key], [version]), merge)
 
@@ -103,14 +104,14 @@ class MergedTable:
         if not _receipt(self._root, load).exists():
             merge()
 
-    def _rewrite(self, load: str, content: DataFrame, dates: Dates) -> None:
-        if dates:
-            save(content, self._staged.path)
-            self._commit(load, dates, emptied=set())
+    def _stage(self, content: DataFrame) -> DataFrame:
+        """Store the whole new content of the changed dates, which must be clustered by date already."""
+        save(content, self._staged.path)
+        return reopen(self.spark, self._staged.path, self.schema)
 
-    def _commit(self, load: str, rewritten: Dates, emptied: Dates) -> None:
-        """From the moment the note exists the load counts, whoever gets to publish it."""
-        self._note.write_json({"load": load, "rewritten": list(rewritten), "emptied": list(emptied)})
+    def _commit(self, load: str, emptied: Iterable[str | None] = ()) -> None:
+        """From the moment the note exists the staged load counts, whichever run gets to publish it."""
+        self._note.write_json({"load": load, "emptied": list(emptied)})
         self._publish_staged()
 
     def _publish_staged(self) -> None:
@@ -121,8 +122,8 @@ class MergedTable:
         receipt = _receipt(self._root, note["load"])
         if receipt.exists():
             return
-        content = self._on(note["rewritten"], reopen(self.spark, self._staged.path, self.schema))
-        save(content, self._root.path, partition_by=[self.date_column], keep_other_partitions=True)
+        staged = reopen(self.spark, self._staged.path, self.schema)
+        save(staged, self._root.path, partition_by=[self.date_column], keep_other_partitions=True, rebalance=False)
         for day in note["emptied"]:
             partition = self._root / f"{self.date_column}={day or _NULL_PARTITION}"
             save(no_rows(self.spark, self.schema).drop(self.date_column), partition.path)
@@ -132,10 +133,11 @@ class MergedTable:
         days = rows.select(self.date_column).distinct()
         return {row[0] for row in days.select(F.col(self.date_column).cast("string")).collect()}
 
-    def _on(self, dates: Iterable[str | None], rows: DataFrame) -> DataFrame:
+    def _on(self, dates: Dates) -> DataFrame:
+        """The stored rows of some dates; no other date's files are opened."""
         day = F.col(self.date_column)
         wanted = day.isin([F.lit(text).cast("date") for text in dates if text is not None])
-        return rows.where(wanted | day.isNull() if None in dates else wanted)
+        return self.read().where(wanted | day.isNull() if None in dates else wanted)
 
 
 def _receipt(table: Location, load: str) -> Location:

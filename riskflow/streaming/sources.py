@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskflow.functions.arithmetic import floor_div
+from riskflow.operators.reshape import shuffle_partitions
 from riskflow.sources.files import read_table, save, table_path
 from riskflow.workspace import Location
 
@@ -43,16 +44,16 @@ class ArrivalQueue:
 
     def add(self, rows: DataFrame, backlog_no: int) -> None:
         """Queue rows that arrived after those of all lower numbers. Adding a waiting backlog again replaces it."""
-        timed = rows.withColumn("_instant", F.unix_micros(self.arrival).cast("double"))
-        loads = math.ceil(rows.count() / self._batch_rows())
+        files_per_load = shuffle_partitions(self.spark)
+        batch_rows = int(self.spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_STATE_PARTITION * files_per_load)))
+        loads, load = math.ceil(rows.count() / batch_rows), F.lit(0)
         if loads > 1:
-            edges = timed.approxQuantile("_instant", [load / loads for load in range(1, loads)], 0.1 / loads)
-            splits = [-math.inf, *sorted(set(edges)), math.inf]
-            numbered = Bucketizer(splits=splits, inputCol="_instant", outputCol="load").transform(timed)
-        else:
-            numbered = timed.withColumn("load", F.lit(0))
-        laid_out = numbered.select(*self.schema.names, F.col("load").cast("int"))
-        save(laid_out, (self._waiting / str(backlog_no)).path, partition_by=["load"], rebalance=loads > 1)
+            # The input partition breaks ties, so that even a flood of rows from one instant is divided.
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = rows.repartitionByRange(loads * files_per_load, self.arrival, "_origin")
+            load = floor_div(F.spark_partition_id(), files_per_load)
+        laid_out = rows.select(*self.schema.names, load.alias("load"))
+        save(laid_out, (self._waiting / str(backlog_no)).path, partition_by=["load"], rebalance=False)
 
     def landings(self) -> Iterator[DataFrame]:
         """Land each waiting load in turn and yield the stream, which the caller must drain before going on.
@@ -68,7 +69,3 @@ class ArrivalQueue:
             for load in sorted(loads, key=int):
                 (folder / f"load={load}").move_to(self._landed / f"{backlog}-{load}")
                 yield stream
-
-    def _batch_rows(self) -> int:
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return int(self.spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_STATE_PARTITION * partitions)))

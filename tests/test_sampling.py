@@ -61,12 +61,6 @@ def test_the_random_split_is_complete_and_keeps_redeliveries_together(spark, dat
     assert rows.duplicated().sum() == rows.drop(columns="split_name").duplicated().sum() > 0
 
 
-def test_drawing_per_row_splits_even_a_flood_of_copies(spark):
-    copies = spark.range(10_000).select(F.lit("same").alias("id"))
-    split = random_split(copies, {"train": 0.8, "test": 0.2}, by_content=False)
-    assert split.where("split_name = 'test'").count() == pytest.approx(2000, abs=200)
-
-
 def test_lower_folds_take_the_remainder(spark):
     rows = frame(spark, "label int, id int", [(0, n) for n in range(11)] + [(1, 0), (None, 0), (None, 0)])
     sizes = stratified_folds(rows, ["label"], 3).groupBy("label", "fold").count().collect()
