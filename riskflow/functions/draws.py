@@ -32,8 +32,5 @@ def weighted_choice(draw: Column, weights: Mapping[str, float]) -> Column:
     exact = [Decimal(str(weight)) for weight in weights.values()]
     if not exact or min(exact) < 0 or sum(exact) == 0:
         raise ValueError("weights must be non-negative and not all zero")
-    ends = [float(end / sum(exact)) for end in accumulate(exact)]
-    choice = F
-    for name, end in zip(weights, ends):
-        choice = choice.when(draw < end, name)
-    return choice
+    *inner_ends, _ = (float(end / sum(exact)) for end in accumulate(exact))
+    return F.get(F.lit(list(weights)), sum(((draw >= end).cast("int") for end in inner_ends), F.lit(0)))

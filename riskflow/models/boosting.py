@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 SMALL_TASKS = 8
 SMALL_TASK_CELLS = 25_000
 LARGE_TASK_CELLS = 250_000
+# A smaller gain is rounding noise, on which even a node of one class could be split.
+SMALLEST_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -136,16 +138,8 @@ class TrainingSet:
         counts, rare = ClassCounts(*classes), settings.min_leaf_share / 2
         deserves_slot = (frauds > rare * counts.frauds) | (others > rare * counts.others)
         preprocessing = fit_preprocessing(cells, replace(spec, bits=CELL_BITS), deserves_slot)
-
-        cells = cells.withColumn(COPIES, copies_of(cells))
-        if not size:
-            # With nothing to learn from, one featureless row per class gives a model that says 0.5.
-            undecided = cells.sparkSession.range(2).select(F.col("id").alias(LABEL), F.lit(1).alias(COPIES))
-            cells = cells.unionByName(undecided, allowMissingColumns=True)
-        # A layout that follows from the cells alone makes the trees independent of how rows were stored.
-        tasks = max(min(size // SMALL_TASK_CELLS + 1, SMALL_TASKS), math.ceil(size / LARGE_TASK_CELLS))
-        arranged = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
-        return cls(preprocessing, checkpoint(preprocessing.transform(arranged).select(FEATURES, LABEL, COPIES)), counts)
+        vectors = preprocessing.transform(_laid_out(cells, size)).select(FEATURES, LABEL, COPIES)
+        return cls(preprocessing, checkpoint(vectors), counts)
 
     def fit(self, settings: TreeSettings = DEFAULT_TREES) -> FraudModel:
         """Grow the trees, and log how long that took."""
@@ -161,6 +155,7 @@ class TrainingSet:
             subsamplingRate=settings.row_share,
             featureSubsetStrategy="all" if settings.column_share == 1 else str(settings.column_share),
             minWeightFractionPerNode=settings.min_leaf_share,
+            minInfoGain=SMALLEST_GAIN,
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
@@ -179,6 +174,22 @@ class TrainingSet:
         return scored.select(*rows.columns, F.posexplode(F.array(*names)).alias("candidate", SCORE))
 
 
+def _laid_out(cells: DataFrame, size: int) -> DataFrame:
+    """At least the two cells that Spark's trees need, in a layout that follows from the cells alone.
+
+    That makes the trees independent of how the rows were stored.
+    """
+    cells = cells.withColumn(COPIES, copies_of(cells))
+    if size == 0:
+        # With nothing to learn from, one featureless cell per class gives a model that says 0.5.
+        undecided = cells.sparkSession.range(2).select(F.col("id").alias(LABEL), F.lit(1).alias(COPIES))
+        cells = cells.unionByName(undecided, allowMissingColumns=True)
+    elif size == 1:
+        cells = cells.union(cells)
+    tasks = max(min(size // SMALL_TASK_CELLS + 1, SMALL_TASKS), math.ceil(size / LARGE_TASK_CELLS))
+    return cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+
+
 def train(rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES) -> FraudModel:
     """Fit preprocessing and trees on rows whose label is 0 or 1."""
     return TrainingSet.from_rows(rows, spec, settings).fit(settings)

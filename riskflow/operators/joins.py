@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.operators.reshape import estimated_bytes
 from riskflow.operators.running import RunningMax, with_running
 from riskflow.operators.skew import hot_keys, join_null_safe
 
@@ -14,7 +15,7 @@ from riskflow.operators.skew import hot_keys, join_null_safe
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup(

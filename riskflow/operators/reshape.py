@@ -15,6 +15,8 @@ from riskflow.sources.schemas import COPIES
 
 COPIES_PER_CHUNK = 10_000
 MIN_CLUSTERING_PARTITIONS = 200
+# Below these sizes a shuffle costs more than it gains; above them a table spans several Parquet row groups.
+WORTH_SPREADING_BYTES = range(2**20, 2**27)
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -45,10 +47,16 @@ def clustered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", max(shuffle_partitions(rows.sparkSession), MIN_CLUSTERING_PARTITIONS), *columns)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size. For a stored table it follows from the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal stored rows over all cores before costly per-row work, if they lie in too few pieces for that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    """Before costly per-row work, deal a table over all cores if it is so small that it may be read in one piece."""
+    if rows.isStreaming or estimated_bytes(rows) not in WORTH_SPREADING_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def stacked(label: str, records: Mapping[Any, Mapping[str, Column]]) -> Column:

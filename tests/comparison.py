@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan, with the filters and columns of each scan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Rows by their exact columns first, so that rounding noise cannot pair the wrong ones."""
     exact, rounded = {}, {}

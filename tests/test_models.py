@@ -164,10 +164,14 @@ def test_a_saved_model_scores_alike_and_loads_as_a_plain_pipeline(model, unseen,
     assert {"rawPrediction", "probability", "prediction"} <= set(plainly_scored.columns)
 
 
-@pytest.mark.parametrize(("kept", "prediction"), [("false", 0), ("is_fraud = 0", 0), ("is_fraud = 1", 1)])
+@pytest.mark.parametrize(
+    ("kept", "prediction"), [("false", 0), ("transaction_id = '0'", 0), ("is_fraud = 0", 0), ("is_fraud = 1", 1)]
+)
 def test_training_without_a_class_still_gives_probabilities(spark, planted, kept, prediction):
     odd = payments_frame(spark, [payment(None, transaction_amount=None, location_country=None)])
-    (row,) = train(planted.where(kept), settings=FEW_TREES).score(odd).collect()
+    model = train(planted.where(kept), settings=FEW_TREES)
+    (row,) = model.score(odd).collect()
+    assert not any(model.importances().values())
     assert 0 <= row.probability <= 1 and row.prediction == prediction
 
 

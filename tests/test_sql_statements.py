@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 import pytest
 
 from riskflow.cli import jobs
 from riskflow.plans import sql_statement
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 JOBS = jobs()
 STATEMENT_FILES = [entry for entry in (files("riskflow.plans") / "sql").iterdir() if entry.is_file()]
@@ -56,7 +57,9 @@ DEFINED_WITHOUT_ROWS = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_with_nulls_copies_and_hot_keys(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), sql_statement(name), awkward_dir)
+    result = JOBS[name](spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sql_statement(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
