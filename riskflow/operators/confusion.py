@@ -116,13 +116,3 @@ def quality_by_segment(predictions: DataFrame, by: Sequence[str], segments: Data
         .agg(*(F.sum(name).alias(name) for name in OUTCOMES))
         .withColumns({**class_quality(), "fpr": ratio_or_zero(F.col("fp"), F.col("fp") + F.col("tn"))})
     )
-
-
-def top_risk(predictions: DataFrame, by: Sequence[str], key: str, count: int) -> DataFrame:
-    """Each group's ``count`` highest-scored keys with their ``risk_rank``; a key counts with its best score.
-
-    Spark applies the rank limit inside every task before the shuffle, so no group is sorted whole.
-    """
-    best = predictions.dropna(subset=[key, SCORE]).groupBy(*by, key).agg(F.max(SCORE).alias(SCORE))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(SCORE), key))
-    return best.select(*by, rank.alias("risk_rank"), key, SCORE).where(F.col("risk_rank") <= count)

@@ -50,10 +50,10 @@ def with_class_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def undersample(rows: DataFrame, others_per_fraud: int, label: str = LABEL, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep every fraud and, at random, exactly ``others_per_fraud`` other rows for each, if there are that many."""
-    frauds = rows.where(F.col(label) == 1)
-    wanted = F.lit(others_per_fraud * frauds.count())
-    others = deal(rows.where(F.col(label) == 0), [label], lambda size: [wanted], seed)
-    return frauds.unionByName(others.where(F.col("part") == 0).select(*rows.columns))
+    is_fraud = F.col(label) == 1
+    others_wanted = others_per_fraud * rows.where(is_fraud).count()
+    dealt = deal(rows, [label], lambda size: [F.when(is_fraud, size).otherwise(others_wanted)], seed)
+    return dealt.where(F.col("part") == 0).select(*rows.columns)
 
 
 def oversample(rows: DataFrame, others_per_fraud: int, label: str = LABEL) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.times import calendar_columns, utc_date
 from riskflow.operators.cleaning import keep_greatest
-from riskflow.operators.confusion import OUTCOMES, class_report, quality_by_segment, threshold_grid, top_risk
+from riskflow.operators.confusion import OUTCOMES, class_report, quality_by_segment, threshold_grid
 from riskflow.operators.curves import approx_areas, best_recall_within, evaluate, threshold_table
 from riskflow.operators.monitoring import calibration, daily_quality, drift
+from riskflow.operators.ranking import top_risk
 from riskflow.plans.periods import CUTOFF, split_at
 from riskflow.sources.files import read_table, read_transactions, reopen, save
 from riskflow.sources.schemas import AMOUNT, CATEGORIES

@@ -48,6 +48,12 @@ def usable(payments: DataFrame) -> DataFrame:
     return payments.where(F.col(TIME).isNotNull() & F.col(AMOUNT).isNotNull() & is_labelled())
 
 
+def _test_and_save(model: FraudModel, test: DataFrame, path: str) -> Quality:
+    predictions = model.score(test)
+    qualities, _ = run_concurrently(test.sparkSession, lambda: measure([predictions], []), lambda: model.save(path))
+    return qualities[()]
+
+
 def train_and_evaluate_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:
@@ -61,14 +67,12 @@ def train_and_evaluate_job(
     split = stratified_split(payments, [LABEL], {"test": TEST_SHARE}, round_with=round_div, seed=settings.seed)
     cells = count_cells(split, by=["split_name"])
     training = TrainingSet.from_cells(in_split(cells, "train"), settings=settings)
-    model = training.fit(settings)
-    predictions = model.score(in_split(cells, "test"))
-
-    def save_both() -> None:
-        model.save(f"{folder}/model")
-        model.preprocessing.write().overwrite().save(f"{folder}/preprocessing")
-
-    quality, _ = run_concurrently(spark, lambda: measure([predictions], [])[()], save_both)
+    model, _ = run_concurrently(
+        spark,
+        lambda: training.fit(settings),
+        lambda: training.preprocessing.write().overwrite().save(f"{folder}/preprocessing"),
+    )
+    quality = _test_and_save(model, in_split(cells, "test"), f"{folder}/model")
     report = {
         "usable_rows": training.counts.rows + quality.rows,
         "usable_frauds": training.counts.frauds + quality.frauds,
@@ -103,9 +107,7 @@ def csv_baseline_model_job(
         lambda: BASELINE_FEATURES.with_medians_of(in_split(split, "train")),
     )
     training = TrainingSet.from_cells(in_split(cells, "train"), features, settings)
-    model = training.fit(settings)
-    predictions = model.score(in_split(cells, "test"))
-    quality, _ = run_concurrently(spark, lambda: measure([predictions], [])[()], lambda: model.save(f"{folder}/model"))
+    quality = _test_and_save(training.fit(settings), in_split(cells, "test"), f"{folder}/model")
     return _report_per_class(spark, training.counts, quality)
 
 
@@ -178,9 +180,7 @@ def weekly_retraining(
     versions = {start: models / f"week_start={start}" for start in sorted(week_starts)}
     pending = [start for start, version in versions.items() if not (version / "training.json").exists()]
     payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS, "ingested_at"))
-    # A payment is known once it has both happened and arrived.
-    weeks_missed = count_true(F.greatest(TIME, "ingested_at") >= utc_midnight(start) for start in pending)
-    cells = count_cells(payments, by=[weeks_missed.alias("weeks_missed")]) if pending else None
+    cells = _cells_by_weeks_missed(payments, pending) if pending else None
 
     def train_week(start: date) -> FraudModel:
         training = TrainingSet.from_cells(cells.where(F.col("weeks_missed") <= pending.index(start)), settings=settings)
@@ -199,6 +199,13 @@ def weekly_retraining(
     return reduce(DataFrame.unionByName, map_concurrently(spark, score_week, versions))
 
 
+def _cells_by_weeks_missed(payments: DataFrame, starts: Sequence[date]) -> DataFrame:
+    """Cells by ``weeks_missed``: how many of the ascending starts came before a payment had happened and arrived."""
+    earlier, _ = split_at(payments, starts[-1])
+    missed = count_true(F.greatest(TIME, "ingested_at") >= utc_midnight(start) for start in starts)
+    return count_cells(earlier, by=[missed.alias("weeks_missed")])
+
+
 def incremental_model_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update a fraud model from each day's arrivals, scoring every day with what was learned before it."""
     payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS, "ingested_at"))

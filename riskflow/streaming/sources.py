@@ -16,7 +16,7 @@ from riskflow.workspace import Location
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 BATCH_ROWS_SETTING = "spark.riskflow.orderedBatchRows"
-BATCH_ROWS_PER_STATE_PARTITION = 100_000
+BATCH_ROWS_PER_STATE_PARTITION = 500_000
 
 
 def stream_table(

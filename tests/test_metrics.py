@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from riskflow.operators.confusion import confusion, threshold_grid, top_risk
+from riskflow.operators.confusion import confusion, threshold_grid
 from riskflow.operators.curves import approx_areas, best_recall_within, evaluate
+from riskflow.operators.ranking import top_risk
 from riskflow.plans.evaluation import approx_curve_areas, evaluate_scores_job
 from tests.brute_force import precision_recall_area, roc_area
 from tests.datasets import frame
