@@ -115,7 +115,7 @@ class TrainingSet:
     def from_rows(
         cls, rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES
     ) -> TrainingSet:
-        """Count rows whose label is 0 or 1 into cells, and encode those."""
+        """Count rows whose label is 0 or 1 into cells, and encode those. Cells that were kept apart are merged."""
         by = [random_lot(rows)] if settings.row_share < 1 else []
         cells, filled = run_concurrently(
             rows.sparkSession, lambda: count_cells(rows, spec, by), lambda: spec.with_medians_of(rows)

@@ -58,7 +58,7 @@ def cross_validate(
     finest = min(candidates, key=lambda candidate: candidate.min_leaf_share)
 
     def validate_on(fold: int) -> list[Quality]:
-        training = TrainingSet.from_cells(cells.where(F.col("fold") != fold), spec, finest)
+        training = TrainingSet.from_rows(cells.where(F.col("fold") != fold), spec, finest)
         return validate_candidates(training, cells.where(F.col("fold") == fold), candidates)[1]
 
     return list(zip(*map_concurrently(cells.sparkSession, validate_on, range(1, folds + 1))))

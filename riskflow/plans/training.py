@@ -183,7 +183,7 @@ def weekly_retraining(
     cells = _cells_by_weeks_missed(payments, pending) if pending else None
 
     def train_week(start: date) -> FraudModel:
-        training = TrainingSet.from_cells(cells.where(F.col("weeks_missed") <= pending.index(start)), settings=settings)
+        training = TrainingSet.from_rows(cells.where(F.col("weeks_missed") <= pending.index(start)), settings=settings)
         model = training.fit(settings)
         model.save((versions[start] / "model").path)
         (versions[start] / "training.json").write_json({"train_rows": training.counts.rows, **asdict(settings)})
