@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def to_cents(amount: str) -> Column:
+    """An amount column in whole cents."""
     return F.rint(F.col(amount) * 100).cast("bigint")
 
 

@@ -95,6 +95,7 @@ class FraudModel:
         return replace(self, trees=GBTClassificationModel._from_java(shorter.copy(settings)))
 
     def save(self, path: str) -> None:
+        """Write preprocessing and trees as one unit, in place of any earlier one."""
         PipelineModel([*self.preprocessing.stages, self.trees]).write().overwrite().save(path)
 
     @classmethod

@@ -36,6 +36,7 @@ def split_incomplete(rows: DataFrame, required: Sequence[str]) -> tuple[DataFram
 
 
 def fill_categories(rows: DataFrame, columns: Sequence[str], value: str = MISSING_CATEGORY) -> DataFrame:
+    """Replace nulls by a constant. Empty text is a value and stays."""
     return rows.fillna(value, subset=list(columns))
 
 

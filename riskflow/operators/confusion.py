@@ -26,6 +26,7 @@ def judged(predictions: DataFrame) -> DataFrame:
 
 
 def is_alert(threshold: float = DECISION_THRESHOLD) -> Column:
+    """Whether a score counts as fraud: strictly above the threshold. Null without a score."""
     return F.col(SCORE) > threshold
 
 

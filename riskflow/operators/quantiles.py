@@ -46,6 +46,7 @@ def exact_quantiles(
 
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
+    """The median of the non-null values, the mean of the middle two for an even number; None without any."""
     return exact_quantiles(rows, F.col(column), {"median": 0.5}).first()["median"]
 
 

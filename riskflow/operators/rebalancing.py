@@ -22,6 +22,8 @@ from riskflow.workspace import materialize
 
 @dataclass(frozen=True)
 class ClassCounts:
+    """How many rows there are of each class."""
+
     frauds: int = 0
     others: int = 0
 
@@ -40,6 +42,7 @@ def class_counts(rows: DataFrame, label: str = LABEL) -> ClassCounts:
 
 
 def class_weight(counts: ClassCounts, label: str = LABEL) -> Column:
+    """A row's weight: the fraud weight for a fraud, otherwise 1."""
     return F.when(F.col(label) == 1, counts.fraud_weight).otherwise(1.0)
 
 

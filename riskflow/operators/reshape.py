@@ -100,4 +100,5 @@ def report_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], colu
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with the given schema."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

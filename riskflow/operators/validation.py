@@ -20,6 +20,7 @@ class Unique:
     column: str
 
     def judge(self, value_counts: DataFrame) -> DataFrame:
+        """Add whether the rows that hold each value pass."""
         return value_counts.withColumn("passes", F.col(self.column).isNotNull() & (F.col("count") == 1))
 
 

@@ -32,7 +32,7 @@ def user_hash_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 def random_train_test_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split payments 80/20 at random in one pass, keeping all deliveries of a payment on the same side.
+    """Split payments 80/20 at random in one pass, keeping unchanged redeliveries on the same side.
 
     A redelivered payment on both sides would let a model be tested on a row it was trained on.
     """

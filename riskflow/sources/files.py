@@ -110,6 +110,7 @@ def with_date(rows: DataFrame) -> DataFrame:
 
 
 def publish_by_date(rows: DataFrame, path: str) -> DataFrame:
+    """``publish`` with a ``tx_date`` column added, by which the table is partitioned."""
     return publish(with_date(rows), path, [DATE])
 
 

@@ -38,6 +38,7 @@ class MergedTable:
         self._note = self._staged / "_note.json"
 
     def read(self) -> DataFrame:
+        """The stored rows; none before the first load."""
         return reopen(self.spark, self._root.path, self.schema)
 
     def accumulate(

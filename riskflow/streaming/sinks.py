@@ -20,10 +20,9 @@ def _writer(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{path}_progress")
 
 
-def append_to(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table whose commit log shows every row exactly once."""
-    writer = _writer(stream, path).format("parquet").option("path", path)
-    return writer.partitionBy(*partition_by) if partition_by else writer
+    return _writer(stream, path).format("parquet").option("path", path)
 
 
 def for_each_batch(

@@ -52,6 +52,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.{uuid.uuid4().hex}.draft")
 
     def move_to(self, target: Location) -> None:
+        """Rename to a target that does not exist yet."""
         self._files.mkdirs(target._hadoop_path.getParent())
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ from riskflow.operators.ordered import over_recent_rows, with_rank
 from riskflow.operators.quantiles import equal_count_edges, exact_quantiles
 from riskflow.operators.running import RemainingMax, RunningMax, RunningSum, with_running
 from riskflow.operators.skew import find_slicing, with_slice
-from tests.comparison import assert_same_rows
+from riskflow.plans import behaviour, sql_statement
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import NOON, frame, payment, payments_frame
 
 
@@ -191,3 +193,24 @@ def test_no_task_receives_a_whole_hot_key(spark, as_if_huge, flooded):
         lookup(rows, frame(spark, "key bigint, added int", [(0, 1)]), ["key"]),
     ]
     assert max(_largest_partition_share(result, "added") for result in results) < 0.45
+
+
+def _lose_executor_data(spark) -> None:
+    """Drop every shuffle output and cached block, as losing all executors would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@pytest.mark.parametrize("job", [behaviour.shared_device_and_ip_features, behaviour.rolling_user_average])
+def test_a_result_stays_whole_when_its_shuffles_are_lost_halfway(spark, awkward_dir, as_if_huge, job):
+    result = job(spark, awkward_dir)
+    rows = result.toLocalIterator()
+    before_the_loss = list(islice(rows, 10_000))
+    _lose_executor_data(spark)
+    after_the_loss = list(rows)
+
+    assert len(after_the_loss) > 10_000
+    whole = spark.createDataFrame(before_the_loss + after_the_loss, result.schema)
+    assert_matches_sql(whole, sql_statement(job.__name__), awkward_dir)
