@@ -47,7 +47,8 @@ def count_true(conditions: Iterable[Column]) -> Column:
 def round_to_bits_sql(value: str, bits: int) -> str:
     """``round_to_bits`` of an SQL expression, the form in which a saved model carries it."""
     step = f"pow(2D, floor(log2(abs({value}))) - {bits - 1})"
-    return f"CASE WHEN {value} = 0 THEN 0D ELSE ceil({value} / {step} - 0.5D) * {step} END"
+    # Zero has no logarithm and so no step; like null, it falls through.
+    return f"coalesce(ceil({value} / {step} - 0.5D) * {step}, abs({value}))"
 
 
 def round_to_bits(column: str, bits: int) -> Column:

@@ -58,15 +58,24 @@ def _bucket_sizes(drawn: DataFrame, strata: Sequence[str]) -> DataFrame:
     )
 
 
-def _are_clumped(buckets: DataFrame, strata: Sequence[str]) -> bool:
-    """Whether so many rows of a stratum are equal that drawing them together would bias the result.
+def _clumped_strata(buckets: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """The strata in which so many rows are equal that drawing them together would bias the result.
 
     The pairs of rows that share a bucket, beyond those expected by chance, estimate the equal pairs.
     """
     size, total = F.col("_size").cast("double"), F.col("stratum_rows").cast("double")
     sharing = buckets.groupBy(*strata, "stratum_rows").agg(F.sum(size * (size - 1)).alias("_pairs"))
     equal_pairs = F.col("_pairs") - total * (total - 1) / DRAW_BUCKETS
-    return not sharing.where(equal_pairs > _EQUAL_PAIRS_PER_ROW * total + _EQUAL_PAIRS_ALLOWANCE).isEmpty()
+    return sharing.where(equal_pairs > _EQUAL_PAIRS_PER_ROW * total + _EQUAL_PAIRS_ALLOWANCE).select(*strata)
+
+
+def _redraw_copies(drawn: DataFrame, clumped: DataFrame, seed: int) -> DataFrame:
+    """Number the equal rows of the clumped strata, to give each its own draw. Other strata stay as they are."""
+    columns = drawn.drop("_draw", "_bucket").columns
+    marked = lookup(drawn, clumped.withColumn("_clumped", F.lit(True)), clumped.columns, null_is_key=True)
+    numbered = with_rank(marked.where("_clumped"), columns, ["_draw"], "_copy_no").select(*columns, "_copy_no")
+    redrawn = _with_draws(materialize(numbered), seed).drop("_copy_no")
+    return marked.where(F.col("_clumped").isNull()).drop("_clumped").unionByName(redrawn)
 
 
 def deal(
@@ -79,17 +88,19 @@ def deal(
 
     Rows fall into buckets by their draw, and the buckets' sizes settle the part of every bucket that
     no cut runs through. Only the rows of the few other buckets are sorted; the rest never move. A
-    table full of copies is the exception: its copies are numbered first, to give each its own draw.
+    stratum full of copies is the exception: its copies are numbered first, to give each its own draw.
     """
+    if not strata:
+        raise ValueError("name at least one column to stratify by; a constant one will do")
 
     def part_at(place: Column) -> Column:
         return count_true(F.col("_before") + place > cut for cut in cuts(F.col("stratum_rows")))
 
     drawn = _with_draws(rows, seed)
     buckets = _bucket_sizes(drawn, strata)
-    if _are_clumped(buckets, strata):
-        numbered = with_rank(drawn, rows.columns, ["_draw"], "_copy_no").drop("_draw", "_bucket")
-        drawn = _with_draws(materialize(numbered), seed)
+    clumped = _clumped_strata(buckets, strata)
+    if not clumped.isEmpty():
+        drawn = _redraw_copies(drawn, clumped, seed)
         buckets = _bucket_sizes(drawn, strata)
 
     keys = [*strata, "_bucket"]

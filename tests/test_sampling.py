@@ -61,6 +61,17 @@ def test_the_random_split_is_complete_and_keeps_redeliveries_together(spark, dat
     assert rows.duplicated().sum() == rows.drop(columns="split_name").duplicated().sum() > 0
 
 
+def test_copies_are_drawn_one_by_one_without_disturbing_other_strata(spark):
+    distinct = [("plain", number) for number in range(500)]
+    flooded = [(None, min(number, 500)) for number in range(1000)]
+    alone, together = (
+        stratified_split(frame(spark, "stratum string, id int", rows), ["stratum"], {"test": 0.2})
+        for rows in (distinct, distinct + flooded)
+    )
+    assert_same_rows(together.where("stratum = 'plain'"), alone)
+    assert together.where("id = 500 AND split_name = 'test'").count() == pytest.approx(100, abs=25)
+
+
 def test_lower_folds_take_the_remainder(spark):
     rows = frame(spark, "label int, id int", [(0, n) for n in range(11)] + [(1, 0), (None, 0), (None, 0)])
     sizes = stratified_folds(rows, ["label"], 3).groupBy("label", "fold").count().collect()
