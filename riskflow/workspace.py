@@ -99,28 +99,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_scratch(rows: DataFrame) -> tuple[Location, DataFrame]:
+def _write_scratch(rows: DataFrame, compression: str | None = None) -> tuple[Location, DataFrame]:
     spark = rows.sparkSession
     table = Location(spark, f"{shared_folder(spark)}/riskflow/scratch-{uuid.uuid4().hex}")
-    rows.write.parquet(table.path)
+    rows.write.parquet(table.path, compression=compression)
     return table, spark.read.schema(rows.schema).parquet(table.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new scratch table and read that table back.
 
     This cuts the lineage like a checkpoint, and also lets later passes prune columns and lets the
     planner see the true size. The table is removed when the application ends.
     """
-    table, stored = _write_scratch(rows)
+    table, stored = _write_scratch(rows, compression)
     table._files.deleteOnExit(table._hadoop_path)
     return stored
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed after the block, so a long-running stream leaves none behind."""
-    table, stored = _write_scratch(rows)
+    table, stored = _write_scratch(rows, compression)
     try:
         yield stored
     finally:
