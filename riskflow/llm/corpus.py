@@ -11,14 +11,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskflow.llm.arrays import CHUNK_BYTES, chunks
 from riskflow.operators.joins import lookup
-from riskflow.operators.reshape import spread_out
+from riskflow.operators.reshape import evaluated_once, spread_out
+from riskflow.sources.files import load, table_path
 from riskflow.workspace import materialize
 
 KEY = ["doc_key", "text_key"]
@@ -34,6 +35,10 @@ MAX_FILTER_KEYS = 24 * MAX_FILTER_WORDS
 Computation = Callable[[pa.Array], Sequence]
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    return load(spark, table_path(data_dir, name))
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
@@ -105,23 +110,46 @@ def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Data
     return probed.where(possible).drop("_word", "_bits"), probed.where(~possible).drop("_word", "_bits")
 
 
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join a stored table that has at most one row per key. Hot keys are salted, and most misses not shuffled."""
+    joined = lookup(screen(rows, table, keys)[0], table.withColumn("_found", F.lit(True)), keys, source=rows)
+    return joined.where("_found").drop("_found")
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row even where ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """``KEY`` and the whole ``row`` as one struct, where no column of the caller's can clash with another."""
     return docs.select(*document_key(), F.struct("*").alias("row"))
 
 
-def revise(docs: DataFrame, findings: DataFrame, changes: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
-    """All rows and columns of ``docs``, with the columns replaced or added that ``changes`` gives for a text.
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``KEY`` is not in a stored table. Most are not shuffled."""
+    touched, untouched = screen(boxed(docs), unwanted, KEY)
+    return touched.join(unwanted, KEY, "left_anti").unionByName(untouched).select("row.*")
+
+
+def revise(
+    docs: DataFrame,
+    findings: DataFrame,
+    changes: Callable[[Column], Mapping[str, Column]],
+    keep: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """All columns of ``docs``, with those replaced or added that ``changes`` gives for a text.
 
-    ``findings`` is a stored table with at most one row per ``KEY``. The changes may use its columns,
-    which are null for other documents. The texts of those documents are not shuffled.
+    ``keep`` may choose rows by their new text. Both may use the columns of ``findings``, a stored
+    table with at most one row per ``KEY``. For other documents these are null, and the text is not shuffled.
     """
     touched, untouched = screen(boxed(docs), findings, KEY)
     joined = touched.join(findings, KEY, "left").unionByName(untouched, allowMissingColumns=True)
     row = F.col("row")
     for name, value in changes(F.col("row.text")).items():
         row = row.withField(name, value)
-    return joined.select(F.inline(F.array(row)))
+    revised = evaluated_once(joined, {"revised": row})
+    return (revised if keep is None else revised.where(keep(F.col("revised.text")))).select("revised.*")
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:

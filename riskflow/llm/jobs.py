@@ -7,16 +7,23 @@ folder that the variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.llm import byte_bpe
+from riskflow.llm.corpus import read_corpus_table
+from riskflow.llm.embeddings import near_duplicate_vectors
 from riskflow.llm.language import fit_dictionaries, identify_language
+from riskflow.llm.lines import delete_repeated_runs
+from riskflow.llm.minhash import near_duplicate_classes
 from riskflow.llm.packing import assign_sequences, cut_into_pieces
+from riskflow.llm.personal_data import BASE_KINDS, DISCOVERED, find_personal_data
 from riskflow.llm.quality import judge_quality
 from riskflow.llm.token_store import read_token_store, write_token_store
 from riskflow.llm.tokens import tokenizer_path
-from riskflow.sources.files import load, table_path
+from riskflow.llm.toxicity import fit_toxicity, score_toxicity
 from riskflow.workspace import job_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -24,10 +31,6 @@ STORE_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return load(spark, table_path(data_dir, name))
-
-
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a document's id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -39,7 +42,7 @@ def _leading(rows: DataFrame, *names: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by rules that are calibrated per language."""
-    judged = judge_quality(_read(spark, data_dir), _read(spark, data_dir, "labels"))
+    judged = judge_quality(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return _leading(judged, "doc_id", *measures, "base_failed", "kept")
 
@@ -47,7 +50,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and return digests of the ids and the bytes."""
     rank_file = tokenizer_path(MULTILINGUAL_RANKS, tokenizer_dir)
-    return byte_bpe.encode(_read(spark, data_dir), rank_file, also_decode=True).select(
+    return byte_bpe.encode(read_corpus_table(spark, data_dir), rank_file, also_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -61,13 +64,13 @@ def token_store_round_trip(
 ) -> DataFrame:
     """Write all documents to an entropy-coded token store, and list what decoding its files gives."""
     path = f"{job_folder(spark, output_dir)}/tokens"
-    write_token_store(_read(spark, data_dir), tokenizer_path(STORE_TOKENIZER, tokenizer_dir), path)
+    write_token_store(read_corpus_table(spark, data_dir), tokenizer_path(STORE_TOKENIZER, tokenizer_dir), path)
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    pieces = cut_into_pieces(_read(spark, data_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    pieces = cut_into_pieces(read_corpus_table(spark, data_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
     return assign_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -76,7 +79,50 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``lang_pred`` is the best guess even where the margin is narrow; ``language`` is ``und`` there.
     """
-    docs, held_out = _read(spark, data_dir), _in_fold(1, 3)
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, 3)
     identified = identify_language(docs, fit_dictionaries(docs.where(~held_out)))
     named = identified.withColumnRenamed("closest", "lang_pred").withColumn("held_out", held_out)
     return _leading(named, "doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents and score all of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, 5)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    scored = score_toxicity(docs, model).withColumns({"held_out": held_out, "predicted": predicted})
+    return _leading(scored, "doc_id", "held_out", "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% alike, and keep the first of each group."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the equally labelled vectors whose cosine is at least 0.98, and keep the first of each group."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of three lines or fifty words that occurred earlier."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    cleaned = delete_repeated_runs(docs, report_as="deleted_lines")
+    return cleaned.withColumn("n_deleted_lines", F.size("deleted_lines").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's personal data by kind, and list all spans as ``kind:start:end``."""
+
+    def where(is_wanted: Callable[[Column], Column]) -> Column:
+        return F.filter("spans", lambda span: is_wanted(span["kind"]))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(where(F.lit(kind.name).eqNullSafe)).cast("long").alias(f"n_{kind.name}") for kind in BASE_KINDS),
+        F.sha2(listed(where(lambda kind: kind != DISCOVERED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -24,6 +25,11 @@ UNDETERMINED = "und"
 EXCERPT_BYTES = 128
 
 
+def _folded(texts: pa.Array) -> list[bytes]:
+    """In lower case, so that a text in capitals does not go to whichever dictionary happens to hold some."""
+    return pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
+
+
 def _dictionary(texts: Iterable[bytes], size: int) -> bytes:
     """Distinct excerpts drawn from all over the texts, so that no single document shapes the dictionary."""
     excerpts = {text[start : start + EXCERPT_BYTES] for text in texts for start in range(0, len(text), EXCERPT_BYTES)}
@@ -48,8 +54,8 @@ def fit_dictionaries(
         raise ValueError(f"the examples have more than {max_languages} languages")
     sample = sample_texts(examples, labels, max_rows, max_bytes)
     texts = defaultdict(list)
-    for language, text in zip(sample["label"].to_pylist(), sample["text"].to_pylist()):
-        texts[language].append(text.encode())
+    for language, text in zip(sample["label"].to_pylist(), _folded(sample["text"])):
+        texts[language].append(text)
     return {language: _dictionary(texts[language], dictionary_bytes) for language in sorted(texts)}
 
 
@@ -65,7 +71,7 @@ def identify_language(
     min_margin: float = 0.01,
     min_margin_bytes: int = 2,
     frame_bytes: int = 2**13,
-    level: int = 3,
+    level: int = 5,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``closest`` language, and its ``language``: the closest, or ``und`` if ``rejected``.
 
@@ -88,7 +94,7 @@ def identify_language(
         def compressed_sizes(texts: pa.Array) -> Sequence:
             frames = [
                 [text[start : start + frame_bytes] for start in range(0, len(text), frame_bytes)]
-                for text in texts.cast(pa.large_binary()).to_pylist()
+                for text in _folded(texts)
             ]
             sizes = np.empty((len(texts), len(compressors)), np.int64)
             for column, compressor in enumerate(compressors):
