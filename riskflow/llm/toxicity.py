@@ -34,7 +34,7 @@ SCORING_CHUNK_BYTES = 2**21
 PAD = -1
 # A passage with this much evidence scores 0.5.
 TOXIC_EVIDENCE = 6.0
-# How often a text that is scored right is still trained on, compared with one scored wholly wrong.
+# How often a clean text that is scored right is still trained on, compared with one scored wholly wrong.
 MIN_URGENCY = 0.05
 
 _PUNCTUATION_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
@@ -57,6 +57,7 @@ class ToxicitySettings:
     passes: int = 4
     steps_per_pass: int = 30
     batch: int = 32
+    dropout: float = 0.3
     learning_rate: float = 0.02
     seed: int = 42
 
@@ -147,11 +148,19 @@ class Passages:
         worst = np.lexsort((-totals, self._text))[self.offsets[:-1][np.diff(self.offsets) > 0]]
         return worst, sigmoid(totals[worst] - TOXIC_EVIDENCE)
 
-    def gradients(self, weights: Weights, passages: np.ndarray, labels: np.ndarray) -> Weights:
-        """The gradients of the mean cross-entropy of some passages."""
+    def gradients(
+        self, weights: Weights, passages: np.ndarray, labels: np.ndarray, dropout: float, random: np.random.Generator
+    ) -> Weights:
+        """The gradients of the mean cross-entropy of some passages, with a share of their features hidden.
+
+        A known word that has lost some features resembles an unseen spelling of it.
+        """
         passage, place = np.nonzero(self._is_member[passages])
         ids = self.windows[:, passages[passage] + place]
         word_rows, gram_rows, gram_owners = self._features.of(ids.ravel())
+        word_rows[random.random(len(word_rows)) < dropout] = -1
+        shown = random.random(len(gram_rows)) >= dropout
+        gram_rows, gram_owners = gram_rows[shown], gram_owners[shown]
         inputs = _embed(weights, word_rows, gram_rows, gram_owners)
         reading = Reading(weights, inputs.reshape(*ids.shape, -1).swapaxes(1, 2), ids != PAD)
         errors = sigmoid(np.bincount(passage, _evidence(reading.logits)) - TOXIC_EVIDENCE) - labels
@@ -225,7 +234,8 @@ def _untrained_network(words: Words, labels: np.ndarray, settings: ToxicitySetti
 def fit_network(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit on texts labelled 0 or 1.
 
-    Each pass reads all texts to find their worst passages, and then learns mostly from those it got wrong.
+    Each pass reads all texts to find their worst passages. Clean ones are then drawn mostly where the
+    network erred. Toxic ones are drawn evenly, since those it misses are often just labelled wrongly.
     """
     words = Words(texts)
     targets = labels[np.diff(words.offsets) > 0]
@@ -238,11 +248,12 @@ def fit_network(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings
     rates = np.linspace(settings.learning_rate, 0, settings.passes * settings.steps_per_pass, endpoint=False)
     for rates_of_pass in np.split(rates, settings.passes):
         worst, scores = passages.worst(model.weights)
-        urgency = np.abs(scores - targets) + MIN_URGENCY
+        urgency = np.where(targets == 0, scores + MIN_URGENCY, 1)
         urgency /= np.bincount(targets, urgency)[targets]
         for rate in rates_of_pass.tolist():
             drawn = random.choice(len(targets), settings.batch, p=urgency / urgency.sum())
-            optimiser.step(passages.gradients(model.weights, worst[drawn], targets[drawn]), rate)
+            gradients = passages.gradients(model.weights, worst[drawn], targets[drawn], settings.dropout, random)
+            optimiser.step(gradients, rate)
     return model
 
 

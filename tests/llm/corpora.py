@@ -7,8 +7,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from riskflow.operators.reshape import report_table
 
@@ -73,3 +75,11 @@ def components(size: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
 def assert_other_columns_untouched(result: DataFrame, docs: DataFrame) -> None:
     assert result.dtypes == docs.dtypes
     assert set(bag(result, *CLASHING, "`odd.name`")) == {("theirs",) * (len(CLASHING) + 1)}
+
+
+def library_ids(tokenizer_file: str, rows: Iterable[tuple]) -> list[tuple[int | None, bytes]]:
+    """Each row's id, and its text's tokens and the end id as little-endian 32-bit integers."""
+    library = Tokenizer.from_file(tokenizer_file)
+    library.encode_special_tokens = True
+    encoded = ((doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows)
+    return [(doc_id, np.array([*ids, 1], "<u4").tobytes()) for doc_id, ids in encoded]
