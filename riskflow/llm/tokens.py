@@ -19,11 +19,6 @@ TOKEN_CHUNK_BYTES = 4 * 2**20
 CACHE_BYTES = 32 * 2**20
 CALL_BYTES = 2**13
 
-_BYTES = np.arange(256)
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_ENDS_WORD = (_BYTES < 0x80) & ~_IS_LETTER
-# White space beyond ASCII starts with one of these four bytes in UTF-8.
-_STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _PROBE = "It's 12345 o'clock,  and we'll go.\n\nOn a_b9 (Straße) \u00a0x\t y:\r\n e\u0301 of the 日本語 END!! "
 
 
@@ -59,9 +54,12 @@ class PieceCache:
 def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut after ASCII words and before the space that leads a word: the pieces, and each text's offsets among them."""
     flat, offsets = unpack(texts)
-    before, after = flat[:-1], flat[1:]
+    is_letter = (flat | 0x20) - ord("a") < 26
+    # White space beyond ASCII starts with the byte C2, E1, E2 or E3 in UTF-8.
+    is_visible = (flat > 0x20) & (flat != 0xC2) & ((flat < 0xE1) | (flat > 0xE3))
     is_cut = np.zeros(len(flat) + 1, bool)
-    is_cut[1:-1] = (_IS_LETTER[before] & _ENDS_WORD[after]) | ((before == 0x20) & _STARTS_VISIBLE[after])
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (flat[1:] < 0x80)
+    is_cut[:-2] |= (flat[:-1] == 0x20) & is_visible[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pack(flat, cuts), np.searchsorted(cuts, offsets)
