@@ -1,8 +1,9 @@
 """Typed columns from the authorisation service's XML responses.
 
-This is the library's only per-row Python. ``from_xml`` cannot decide whether a body is usable: it
-ignores the root's name and whatever follows the root, matches names in any case, and loses the text
-before a comment. The standard library's parser, fed with Arrow batches, is strict and also faster.
+``from_xml`` cannot decide whether a body is usable: it ignores the root's name and whatever follows
+the root, matches names in any case, and loses the text before a comment. So it gets only the bodies
+that have the service's ordinary shape, which proves them usable. The few others go to the standard
+library's strict parser.
 """
 
 from __future__ import annotations
@@ -11,15 +12,63 @@ import re
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from riskflow.operators.reshape import evaluated_once
 from riskflow.sources.schemas import GATEWAY_RESPONSE
 
+_SPACE = r"[ \t\r\n]*+"
+# Printable ASCII, letters, the named entities and references to Latin-1 letters.
+_TEXT = r"(?:[\x20-\x7E&&[^<&\]]]|\p{L}|&(?:amp|lt|gt|quot|apos|#19[2-9]|#2[0-4][0-9]|#25[0-5]);)*+"
+_ORDINARY = _SPACE.join(
+    [
+        r'\A(?:<\?xml version="1\.0"(?: encoding="UTF-8")?\?>)?',
+        r'<response(?: transaction_id="[\w.-]++")?>',
+        rf"(?:<decision>{_TEXT}</decision>)?",
+        r"(?:<latency_ms>[0-9]{1,9}</latency_ms>)?",
+        rf'(?:<checks>(?:{_SPACE}<check name="[\w.-]++">{_TEXT}</check>)++{_SPACE}</checks>)?',
+        rf"(?:<message>{_TEXT}</message>)?",
+        r"</response>",
+        r"\z",
+    ]
+)
+_DOCUMENT = """_transaction_id string, decision string, latency_ms int, message string,
+    checks struct<check array<struct<_name string, _VALUE string>>>"""
+
+
+def is_ordinary() -> Column:
+    """Whether ``xml_body`` can be parsed without leaving the JVM."""
+    return F.coalesce(F.col("xml_body").rlike(_ORDINARY), F.lit(False))
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the declared fields of each ``xml_body``; they are null if it is unusable."""
+    return _parse_ordinary(responses.where(is_ordinary())).union(_parse_unusual(responses.where(~is_ordinary())))
+
+
+def _parse_ordinary(responses: DataFrame) -> DataFrame:
+    document = F.col("_document")
+    checks = F.coalesce(document["checks"]["check"], F.array())
+
+    def text(name: str) -> Column:
+        return F.nullif(F.trim(document[name]), F.lit(""))
+
+    fields = {
+        "well_formed": F.lit(True),
+        "transaction_id": text("_transaction_id"),
+        "decision": text("decision"),
+        "latency_ms": document["latency_ms"],
+        "message": text("message"),
+        "check_count": F.size(checks),
+        "failed_checks": F.filter(checks, lambda check: F.trim(check["_VALUE"]) == "fail")["_name"],
+    }
+    parsed = evaluated_once(responses, {"_document": F.from_xml("xml_body", _DOCUMENT)})
+    return parsed.withColumns(fields).drop("_document")
+
+
+def _parse_unusual(responses: DataFrame) -> DataFrame:
     record_type = to_arrow_type(GATEWAY_RESPONSE)
 
     # Local functions travel with the task, so the executors do not need this package.

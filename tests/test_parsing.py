@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from riskflow.plans.ingestion import ingest_xml_responses
 from riskflow.sources.devices import parse_device_reports
 from riskflow.sources.feeds import json_conformance, parse_feed
-from riskflow.sources.gateway import parse_responses
+from riskflow.sources.gateway import is_ordinary, parse_responses
 from riskflow.sources.schemas import CSV_FEED, JSON_FEED
 from tests.datasets import frame, read_pandas
 
@@ -203,6 +203,21 @@ def test_damaged_and_unusual_responses_agree_with_their_dom_tree(spark):
         assert tuple(row[1:]) == _read_response(row.xml_body), row.xml_body
 
 
+def test_ordinary_responses_stay_in_the_jvm_and_agree_with_their_dom_tree(spark):
+    body = (
+        '<?xml version="1.0" encoding="UTF-8"?>\n<response transaction_id="07">\n <decision> Declined </decision>'
+        '<latency_ms>084</latency_ms><checks> <check name="address"> fail</check><check name="code"></check></checks>'
+        "<message>r&#233;essayer &amp; é &lt; </message></response>\n"
+    )
+    bodies = [body, "<response></response>", *_damaged(body, [*'<>&" x1\t\xa0', "]]>"], 2500)]
+    parsed = parse_responses(frame(spark, "xml_body string", [(text,) for text in bodies]))
+    rows = parsed.withColumn("is_ordinary", is_ordinary()).collect()
+    assert len(rows) == len(bodies) and sum(row.is_ordinary for row in rows) > 50
+    assert all(row.is_ordinary for row in rows if row.xml_body == body)
+    for row in rows:
+        assert tuple(row[1:-1]) == _read_response(row.xml_body), row.xml_body
+
+
 def test_xml_job_parses_every_response_and_quarantines_the_unusable(spark, awkward_dir, tmp_path):
     stored = read_pandas(awkward_dir, "gateway_responses")
     bodies = dict(zip(stored.response_id, stored.xml_body))
