@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -95,10 +96,8 @@ def with_running(
     if slicing is None:
         partition, arranged = [*keys, "_shard"], _unsliced(placed, measures)
     else:
-        partition, arranged = [*keys, "_slice", "_shard"], _sliced(placed, slicing, measures)
-        for same in dict.fromkeys(measure.same for measure in measures.values()):
-            alike = {name: measure for name, measure in measures.items() if measure.same == same}
-            arranged = arranged.unionByName(_carries(scanned, slicing, alike, same), allowMissingColumns=True)
+        partition, carries = [*keys, "_slice", "_shard"], _carries(scanned, slicing, measures)
+        arranged = _sliced(placed, slicing, measures).unionByName(carries, allowMissingColumns=True)
     if any(measure.same for measure in measures.values()):
         arranged = arranged.repartition(*partition)
 
@@ -154,20 +153,30 @@ def _sliced(placed: DataFrame, slicing: Slicing, measures: Measures) -> DataFram
     )
 
 
-def _carries(placed: DataFrame, slicing: Slicing, measures: Measures, same: Sequence[str]) -> DataFrame:
-    """A carry row for every shard of every slice, and for each value that the ``same`` columns take there."""
-    keys, lag = [*slicing.keys, *same], F.col("_lag")
-    shard_count = F.when(is_on_cut(), at_slice_start("_shards")).otherwise(1)
-    falling_due = (
-        measure.aggregate(F.when(lag == (measure.lag or 0), measure.value)).alias(name)
-        for name, measure in measures.items()
-    )
-    own_slices = Window.partitionBy(*keys)
+def _carries(placed: DataFrame, slicing: Slicing, measures: Measures) -> DataFrame:
+    """A carry row for every shard of every slice, and for each value that a measure's ``same`` columns take there.
+
+    Each set of ``same`` columns is a ``_grouping`` with carry rows of its own. All come from one scan.
+    """
+    groupings, grouping = list(dict.fromkeys(measure.same for measure in measures.values())), F.col("_grouping")
+    shared = {
+        name: F.when(grouping.isin([index for index, same in enumerate(groupings) if name in same]), F.col(name))
+        for name in chain(*groupings)
+    }
+    shard_count = F.when(is_on_cut(), at_slice_start("_shards")).otherwise(1).alias("_shard_count")
+
+    def falling_due(measure: Running) -> Column:
+        counts_here = (F.col("_lag") == (measure.lag or 0)) & (grouping == groupings.index(measure.same))
+        return measure.aggregate(F.when(counts_here, measure.value))
+
+    keys = [*slicing.keys, *shared]
+    own_slices = Window.partitionBy(*keys, grouping)
     return (
         _copies(slicing.attach(placed, only_hot=True), slicing, _lags(measures))
         .where(F.col("_position").isNotNull())
-        .groupBy(*keys, "_slice", shard_count.alias("_shard_count"))
-        .agg(*falling_due)
+        .withColumn("_grouping", F.explode(F.lit(list(range(len(groupings))))))
+        .groupBy(*slicing.keys, *(value.alias(name) for name, value in shared.items()), grouping, "_slice", shard_count)
+        .agg(*(falling_due(measure).alias(name) for name, measure in measures.items()))
         .withColumns({name: measure.over_slices(name, own_slices) for name, measure in measures.items()})
         .select(*keys, "_slice", F.explode(F.sequence(F.lit(0), F.col("_shard_count") - 1)).alias("_shard"), *measures)
     )
