@@ -10,6 +10,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import date
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,21 @@ Job = Callable[..., DataFrame | None]
 _SHORT_OPTIONS = {"data_dir": ["--input"], "source_dir": ["--input"], "output_dir": ["--output"]}
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session first."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
 def jobs() -> dict[str, Job]:
-    """The public functions of the job modules that take a session first."""
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and next(iter(inspect.signature(function).parameters)) == "spark":
-                found[name] = function
-    return dict(sorted(found.items()))
+    """The jobs of all modules in ``riskflow.plans``."""
+    names = (f"{plans.__name__}.{entry.name}" for entry in pkgutil.iter_modules(plans.__path__))
+    return dict(sorted(job for name in names for job in jobs_in(importlib.import_module(name)).items()))
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
@@ -53,10 +59,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskflow", description="Card-payment risk analytics on Spark.")
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskflow", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -83,9 +89,9 @@ def _arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
     """Run one job. The cluster, memory and other settings come from ``spark-submit``."""
-    options = _parser().parse_args(argv)
+    options = _parser(offered or jobs()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"riskflow {options.job.__name__}").getOrCreate()

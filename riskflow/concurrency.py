@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,10 +19,10 @@ CONCURRENT_ACTIONS_SETTING = "spark.riskflow.concurrentActions"
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply ``action`` to every item, several at a time, under the caller's job group and tags."""
+    """Apply ``action`` to every item, several at a time, under the caller's job group, tags and scratch scope."""
     workers = int(spark.conf.get(CONCURRENT_ACTIONS_SETTING, "4"))
     with ThreadPoolExecutor(workers) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
 
 

@@ -44,26 +44,32 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum(map(indicator, conditions), F.lit(0))
 
 
-def round_to_bits_sql(value: str, bits: int) -> str:
-    """``round_to_bits`` of an SQL expression, the form in which a saved model carries it."""
-    step = f"pow(2D, floor(log2(abs({value}))) - {bits - 1})"
-    # Zero has no logarithm and so no step; like null, it falls through.
-    return f"coalesce(ceil({value} / {step} - 0.5D) * {step}, abs({value}))"
-
-
 def round_to_bits(column: str, bits: int) -> Column:
     """The nearest number with ``bits`` significant binary digits; halfway cases go down.
 
     This puts values on a grid that is finer near zero and needs no pass over the data.
     """
-    return F.expr(round_to_bits_sql(f"`{column}`", bits))
+    size = F.abs(column)
+    step = F.pow(F.lit(2.0), F.floor(F.log2(size)) - (bits - 1))
+    # Zero has no logarithm and so no step; like null, it falls through.
+    return F.coalesce(F.ceil(F.col(column) / step - 0.5) * step, size)
+
+
+def varies(column: str | Column) -> Column:
+    """Aggregate: whether the values differ. A variance cannot tell, as merging partial ones leaves rounding noise."""
+    return F.min(column) < F.max(column)
+
+
+def sample_deviation(column: str | Column) -> Column:
+    """Aggregate: the sample standard deviation; exactly 0 for equal values, and null for fewer than two."""
+    return F.stddev_samp(column) * indicator(varies(column))
 
 
 def correlation(first: str, second: str) -> Column:
     """Aggregate: the Pearson coefficient of two complete columns, null if either is constant."""
     spread = F.sqrt(F.var_pop(first) * F.var_pop(second))
     together = F.var_pop(first) if first == second else F.covar_pop(*sorted((first, second)))
-    return ratio(together, spread)
+    return F.when(varies(first) & varies(second), ratio(together, spread))
 
 
 def great_circle_km(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> Column:

@@ -7,7 +7,7 @@ import math
 import time
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 
 from riskflow.concurrency import run_concurrently
 from riskflow.functions.draws import DEFAULT_SEED
-from riskflow.models.cells import CELL_BITS, count_cells, random_lot
 from riskflow.models.preprocessing import FEATURES, STANDARD_FEATURES, FeatureSpec, fit_preprocessing, slot_sources
-from riskflow.operators.confusion import class_size, is_alert
-from riskflow.operators.rebalancing import ClassCounts, class_weight
-from riskflow.operators.reshape import copies_of
-from riskflow.sources.schemas import COPIES, LABEL, SCORE
-from riskflow.workspace import checkpoint
+from riskflow.operators.confusion import is_alert
+from riskflow.operators.history import KnownHistory
+from riskflow.operators.rebalancing import ClassCounts, class_counts, class_weight
+from riskflow.operators.reshape import with_copy_numbers
+from riskflow.operators.splitting import deal
+from riskflow.sources.schemas import LABEL, SCORE
+from riskflow.workspace import Location, checkpoint
 
 logger = logging.getLogger(__name__)
 
-# A pass over few cells is split into up to SMALL_TASKS small tasks, and a pass over many into large ones.
+# A pass over few rows is split into up to SMALL_TASKS small tasks, and a pass over many into large ones.
 SMALL_TASKS = 8
-SMALL_TASK_CELLS = 25_000
-LARGE_TASK_CELLS = 250_000
+SMALL_TASK_ROWS = 25_000
+LARGE_TASK_VALUES = 8_000_000
+UNTRAINED_MARK = "_UNTRAINED"
+_HISTORY_FILE = "history.json"
 # A smaller gain is rounding noise, on which even a node of one class could be split.
 SMALLEST_GAIN = 1e-12
 
@@ -42,6 +45,10 @@ class TreeSettings:
     ``row_share`` of the input is drawn for each tree and ``column_share`` of the features for each
     split. A leaf must hold ``min_leaf_share`` of the total weight. With ``weigh_classes`` the frauds
     together weigh as much as all other rows.
+
+    Boosting passes over its input once per tree level, so the trees see at most ``max_training_rows``
+    labelled rows (0: no bound). Beyond that, each class is sampled, the rarer one last, and reweighted
+    to its true size. Class counts, preprocessing, evaluation and scoring always cover all rows.
     """
 
     tree_count: int = 20
@@ -49,9 +56,10 @@ class TreeSettings:
     learning_rate: float = 0.3
     row_share: float = 1.0
     column_share: float = 1.0
-    min_leaf_share: float = 0.005
+    min_leaf_share: float = 0.0
     max_bins: int = 64
     weigh_classes: bool = True
+    max_training_rows: int = 10_000_000
     seed: int = DEFAULT_SEED
 
 
@@ -65,10 +73,20 @@ def _with_probability(encoded: DataFrame, trees: GBTClassificationModel, name: s
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Fitted preprocessing and the trees trained on its output. Saved as one Spark ``PipelineModel``."""
+    """Fitted preprocessing and the trees trained on its output. Saved as one Spark ``PipelineModel``.
+
+    A model with a ``history`` expects the columns which that adds. It is saved along, so that every
+    scoring path derives them exactly as training did.
+    """
 
     preprocessing: PipelineModel
     trees: GBTClassificationModel
+    history: KnownHistory | None = None
+
+    @property
+    def is_trained(self) -> bool:
+        """Whether any tree splits. Otherwise every payment gets the same score."""
+        return self.trees.totalNumNodes > self.trees.getNumTrees
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the fraud ``probability`` and the 0/1 ``prediction`` to a table or a stream."""
@@ -95,18 +113,28 @@ class FraudModel:
         return replace(self, trees=GBTClassificationModel._from_java(shorter.copy(settings)))
 
     def save(self, path: str) -> None:
-        """Write preprocessing and trees as one unit, in place of any earlier one."""
+        """Write the model as one unit in place of any earlier one, with ``UNTRAINED_MARK`` if it learnt nothing."""
         PipelineModel([*self.preprocessing.stages, self.trees]).write().overwrite().save(path)
+        folder = Location(SparkSession.active(), path)
+        if self.history is not None:
+            (folder / _HISTORY_FILE).write_json(asdict(self.history))
+        if not self.is_trained:
+            (folder / UNTRAINED_MARK).touch()
 
     @classmethod
     def load(cls, path: str) -> FraudModel:
         *preprocessing, trees = PipelineModel.load(path).stages
-        return cls(PipelineModel(preprocessing), trees)
+        definition = Location(SparkSession.active(), path) / _HISTORY_FILE
+        history = KnownHistory(**definition.read_json()) if definition.exists() else None
+        model = cls(PipelineModel(preprocessing), trees, history)
+        if not model.is_trained:
+            logger.warning("The model at %s is untrained and scores every payment alike", path)
+        return model
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled cells, encoded once so that any number of models can be fitted on them."""
+    """Labelled rows, encoded once so that any number of models can be fitted on them."""
 
     preprocessing: PipelineModel
     vectors: DataFrame
@@ -116,36 +144,26 @@ class TrainingSet:
     def from_rows(
         cls, rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES
     ) -> TrainingSet:
-        """Count rows whose label is 0 or 1 into cells, and encode those. Cells that were kept apart are merged."""
-        by = [random_lot(rows)] if settings.row_share < 1 else []
-        cells, filled = run_concurrently(
-            rows.sparkSession, lambda: count_cells(rows, spec, by), lambda: spec.with_medians_of(rows)
-        )
-        return cls.from_cells(cells, filled, settings)
+        """Fit the preprocessing on all rows, whose label must be 0 or 1, and encode those that the trees will see.
 
-    @classmethod
-    def from_cells(
-        cls, cells: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES
-    ) -> TrainingSet:
-        """Fit the preprocessing on cells and encode them.
-
-        A category that is far too rare in both classes to fill a leaf can never be split on. It gets
-        no slot, which leaves the trees as they are and bounds the vector however many categories occur.
+        Their layout follows from the rows alone, so the trees do not depend on how the table is stored.
         """
-        if spec.median_imputed:
-            raise ValueError("medians must come from the rows; use FeatureSpec.with_medians_of")
-        frauds, others = class_size(cells, 1), class_size(cells, 0)
-        size, *classes = cells.agg(F.count("*"), frauds, others).first()
-        counts, rare = ClassCounts(*classes), settings.min_leaf_share / 2
-        deserves_slot = (frauds > rare * counts.frauds) | (others > rare * counts.others)
-        preprocessing = fit_preprocessing(cells, replace(spec, bits=CELL_BITS), deserves_slot)
-        vectors = preprocessing.transform(_laid_out(cells, size)).select(FEATURES, LABEL, COPIES)
+        examples = with_copy_numbers(rows.select(*spec.inputs, LABEL), "_copy")
+        counts, preprocessing = run_concurrently(
+            rows.sparkSession, lambda: class_counts(examples), lambda: fit_preprocessing(examples, spec)
+        )
+        size = min(counts.rows, settings.max_training_rows or counts.rows)
+        chosen = _weighted_sample(examples, counts, size, settings.seed) if size > 1 else _placeholders(examples)
+        values = size * len(slot_sources(preprocessing))
+        tasks = max(min(size // SMALL_TASK_ROWS + 1, SMALL_TASKS), math.ceil(values / LARGE_TASK_VALUES))
+        laid_out = chosen.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
+        vectors = preprocessing.transform(laid_out).select(FEATURES, LABEL, "weight")
         return cls(preprocessing, checkpoint(vectors), counts)
 
     def fit(self, settings: TreeSettings = DEFAULT_TREES) -> FraudModel:
         """Grow the trees, and log how long that took."""
         weighted = settings.weigh_classes and self.counts.others > 0
-        weight = F.col(COPIES) * (class_weight(self.counts) if weighted else 1.0)
+        weight = F.col("weight") * (class_weight(self.counts) if weighted else 1.0)
         classifier = GBTClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -164,7 +182,10 @@ class TrainingSet:
         trees = classifier.fit(self.vectors.withColumn("weight", weight))
         seconds = time.perf_counter() - started
         logger.info("Trained %d trees on %d rows in %.2f s", settings.tree_count, self.counts.rows, seconds)
-        return FraudModel(self.preprocessing, trees)
+        model = FraudModel(self.preprocessing, trees)
+        if not model.is_trained:
+            logger.warning("The model is untrained: no split was found in %s", self.counts)
+        return model
 
     def score_candidates(self, models: Sequence[FraudModel], rows: DataFrame) -> DataFrame:
         """Score rows with several models fitted on this set, in one scan; ``candidate`` is a model's index."""
@@ -175,22 +196,22 @@ class TrainingSet:
         return scored.select(*rows.columns, F.posexplode(F.array(*names)).alias("candidate", SCORE))
 
 
-def _laid_out(cells: DataFrame, size: int) -> DataFrame:
-    """At least the two cells that Spark's trees need, in a layout that follows from the cells alone.
+def _weighted_sample(examples: DataFrame, counts: ClassCounts, size: int, seed: int) -> DataFrame:
+    """Exactly ``size`` rows, each with the ``weight`` of those it stands for. A class gets half, or all it has."""
+    if size == counts.rows:
+        return examples.withColumn("weight", F.lit(1.0))
+    frauds = min(counts.frauds, max(size // 2, size - counts.others))
+    wanted = F.when(F.col(LABEL) == 1, frauds).otherwise(size - frauds)
+    drawn = deal(examples, [LABEL], lambda _: [wanted], seed).where(F.col("part") == 0)
+    return drawn.select(*examples.columns, (F.col("stratum_rows") / wanted).alias("weight"))
 
-    That makes the trees independent of how the rows were stored.
-    """
-    cells = cells.withColumn(COPIES, copies_of(cells))
-    if size == 0:
-        # With nothing to learn from, one featureless cell per class gives a model that says 0.5.
-        undecided = cells.sparkSession.range(2).select(F.col("id").alias(LABEL), F.lit(1).alias(COPIES))
-        cells = cells.unionByName(undecided, allowMissingColumns=True)
-    elif size == 1:
-        cells = cells.union(cells)
-    tasks = max(min(size // SMALL_TASK_CELLS + 1, SMALL_TASKS), math.ceil(size / LARGE_TASK_CELLS))
-    return cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+
+def _placeholders(examples: DataFrame) -> DataFrame:
+    """Spark cannot build a model from fewer than two rows. One featureless row per class gives one that says 0.5."""
+    undecided = examples.sparkSession.range(2).select(F.col("id").alias(LABEL), F.lit(1.0).alias("weight"))
+    return examples.limit(0).unionByName(undecided, allowMissingColumns=True)
 
 
 def train(rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, settings: TreeSettings = DEFAULT_TREES) -> FraudModel:
-    """Fit preprocessing and trees on rows whose label is 0 or 1."""
+    """Fit preprocessing and trees on rows whose label is 0 or 1. With nothing to learn, the model is untrained."""
     return TrainingSet.from_rows(rows, spec, settings).fit(settings)

@@ -6,6 +6,7 @@ so an update is an addition, new categories need no dictionary, and the size is
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -90,15 +91,16 @@ class DailyLearner:
         earlier = [name for name in self._models.names() if name.endswith(".json") and name < str(day)]
         return CountModel.load(self._models / earlier[-1]) if earlier else CountModel()
 
-    def catch_up(self, rows: DataFrame) -> DataFrame:
-        """Take in the labelled rows of every day of arrival not yet handled, and return all predictions.
+    def catch_up(self, rows: DataFrame, grown_days: Iterable[date] = ()) -> DataFrame:
+        """Take in the labelled rows of every day of arrival that is not settled, and return all predictions.
 
-        A day is handled once, so its rows must be complete. Each load is scored by the model saved
+        The newest day handled may have been incomplete, so it is done again from the model before it.
+        So is everything from the first of ``grown_days`` on. Each load is scored by the model saved
         before it. However many loads are waiting, up to ``LOADS_PER_PASS`` of them share the same scans.
         """
         waiting = rows.withColumn("load_date", utc_date("ingested_at"))
         if handled := self._scored_through.names():
-            waiting = waiting.where(_arrived_since(date.fromisoformat(handled[-1]) + DAY))
+            waiting = waiting.where(_arrived_since(min([date.fromisoformat(handled[-1]), *grown_days])))
         all_days = sorted(row[0] for row in waiting.select("load_date").distinct().collect())
         for start in range(0, len(all_days), LOADS_PER_PASS):
             days = all_days[start : start + LOADS_PER_PASS]
@@ -109,17 +111,21 @@ class DailyLearner:
         return reopen(self.spark, self._predictions.path, self._score(waiting, {}).schema)
 
     def _learn(self, arrivals: DataFrame, days: list[date]) -> dict[date, CountModel]:
-        """Save the model after each day, unless it is there already, and return the one before each."""
+        """Save the model after each day and return the one before each.
+
+        A model is named by its day and its number of rows, so one that has seen more of a day sorts later.
+        """
         slots = F.explode(F.array(*_slots(), F.lit(SLOTS))).alias("slot")
         # At most days x 2 x (SLOTS + 1) counts come back, however large the loads are.
         evidence = arrivals.select("load_date", LABEL, slots).groupBy("load_date", LABEL, "slot").count().toArrow()
         dates, *columns = (column.to_numpy() for column in evidence.columns)
         before, model = {}, self.model_before(days[0])
         for day in days:
-            before[day], file = model, self._models / f"{day}.json"
+            before[day] = model
+            model = model.updated(*(column[dates == np.datetime64(day)] for column in columns))
+            file = self._models / f"{day}_{model.rows_learned:020d}.json"
             if not file.exists():
-                model.updated(*(column[dates == np.datetime64(day)] for column in columns)).save(file)
-            model = CountModel.load(file)
+                model.save(file)
         return before
 
     def _score(self, arrivals: DataFrame, models: dict[date, CountModel]) -> DataFrame:

@@ -10,30 +10,30 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.arithmetic import round_to_bits_sql
+from riskflow.functions.arithmetic import sample_deviation
 from riskflow.functions.times import calendar_sql
 from riskflow.operators.cleaning import MISSING_CATEGORY
 from riskflow.operators.quantiles import exact_median
-from riskflow.operators.reshape import copies_of
-from riskflow.sources.schemas import AMOUNT, COPIES, TIME
+from riskflow.sources.schemas import AMOUNT, TIME
 
 FEATURES = "features"
-MAX_ONE_HOT_SLOTS = 100_000
+HASHED = "hashed"
 
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """What goes into the vector: one-hot ``categorical`` blocks, then ``numeric``, then ``calendar``.
+    """What goes into the vector: one-hot ``categorical`` blocks, ``numeric``, ``calendar``, then ``hashed``.
 
-    An unseen category is all zeros; so is a null one, unless ``null_is_category`` makes it 'missing'.
+    Every category seen in training gets a slot, and more than ``max_one_hot_slots`` are an error. An
+    unseen category is all zeros; so is a null one, unless ``null_is_category`` makes it 'missing'.
+    ``hashed`` columns need no dictionary: their values share ``hash_width`` slots.
 
     A null number becomes its entry in ``fill_values``, or the median if its column is in
-    ``median_imputed``, or else the mean. With ``bits``, the numeric columns are then rounded to that
-    many significant binary digits. All numbers are finally divided by their sample standard
+    ``median_imputed``, or else the mean. All numbers are then divided by their sample standard
     deviation, after removing the mean if ``centre`` is set.
     """
 
@@ -44,7 +44,14 @@ class FeatureSpec:
     fill_values: Mapping[str, float | None] = field(default_factory=dict)
     null_is_category: bool = False
     centre: bool = False
-    bits: int | None = None
+    hashed: tuple[str, ...] = ()
+    hash_width: int = 256
+    max_one_hot_slots: int = 100_000
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns that a row needs."""
+        return self.categorical + self.numeric + ((TIME,) if self.calendar else ()) + self.hashed
 
     @property
     def numbers(self) -> tuple[str, ...]:
@@ -58,15 +65,13 @@ class FeatureSpec:
     def category_sql(self) -> dict[str, str]:
         """Each category's label. Spark ML refuses empty text as a slot name, so all get a leading '='."""
         fallback = f"'{MISSING_CATEGORY}'" if self.null_is_category else "NULL"
-        return {name: f"concat('=', coalesce(`{name}`, {fallback}))" for name in self.categorical}
+        return {name: f"concat('=', coalesce(string(`{name}`), {fallback}))" for name in self.categorical}
 
     def number_sql(self) -> dict[str, str]:
         """Each number as it is before scaling."""
         numbers = {name: f"double(`{name}`)" for name in self.numeric}
         for name, value in self.fill_values.items():
             numbers[name] = f"coalesce({numbers[name]}, {_sql_number(value)})"
-        if self.bits is not None:
-            numbers = {name: round_to_bits_sql(sql, self.bits) for name, sql in numbers.items()}
         return numbers | {name: f"double({calendar_sql(TIME)[name]})" for name in self.calendar}
 
 
@@ -82,16 +87,13 @@ def sql_stage(columns: Mapping[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *{added} FROM __THIS__")
 
 
-def fit_preprocessing(
-    rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, deserves_slot: Column | None = None
-) -> PipelineModel:
+def fit_preprocessing(rows: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> PipelineModel:
     """Fit the pipeline that adds the calendar columns, ``<category>_index`` columns and ``features``.
 
-    Categories are numbered by falling frequency, ties by code point. ``deserves_slot`` is an
-    aggregate condition on a category's rows; one that fails it is encoded like an unseen category.
+    Categories are numbered by falling frequency, ties by code point.
     """
     spec = spec.with_medians_of(rows)
-    vocabularies, moments = _fit_statistics(rows, spec, F.lit(True) if deserves_slot is None else deserves_slot)
+    vocabularies, moments = _fit_statistics(rows, spec)
 
     added = {name: calendar_sql(TIME)[name] for name in spec.calendar}
     for name, sql in spec.category_sql().items():
@@ -104,14 +106,20 @@ def fit_preprocessing(
 
     encoded = {name: vocabulary for name, vocabulary in vocabularies.items() if vocabulary}
     blocks = [f"{name}_onehot" for name in encoded] + [f"{name}_scaled" for name in spec.numbers]
-    one_hot = _one_hot_stages(prepare.transform(rows), encoded) if encoded else []
-    return PipelineModel([prepare, *one_hot, VectorAssembler(inputCols=blocks, outputCol=FEATURES)])
+    stages = [prepare, *(_one_hot_stages(prepare.transform(rows), encoded) if encoded else [])]
+    if spec.hashed:
+        blocks.append(f"{HASHED}_slots")
+        ids = list(spec.hashed)
+        hasher = FeatureHasher(numFeatures=spec.hash_width, inputCols=ids, categoricalCols=ids)
+        stages.append(hasher.setOutputCol(blocks[-1]))
+    return PipelineModel([*stages, VectorAssembler(inputCols=blocks, outputCol=FEATURES)])
 
 
 def slot_sources(preprocessing: PipelineModel) -> list[str]:
-    """For each slot of the feature vector, the name of the column it comes from."""
+    """For each slot of the feature vector, the name of the column it comes from, or ``HASHED``."""
     indexers = (stage for stage in preprocessing.stages if isinstance(stage, StringIndexerModel))
     widths = {indexer.getInputCol().removesuffix("_label"): len(indexer.labels) for indexer in indexers}
+    widths |= {HASHED: stage.getNumFeatures() for stage in preprocessing.stages if isinstance(stage, FeatureHasher)}
     sources = (block.rpartition("_")[0] for block in preprocessing.stages[-1].getInputCols())
     return [name for name in sources for _ in range(widths.get(name, 1))]
 
@@ -120,17 +128,7 @@ def _sql_number(value: float | None) -> str:
     return f"double('{value or 0.0!r}')"
 
 
-def _mean_and_deviation(rows: DataFrame, value: Column) -> Column:
-    """Aggregate: the mean and the sample standard deviation, counting each row's ``copies``."""
-    if COPIES not in rows.columns:
-        return F.struct(F.avg(value), F.stddev_samp(value))
-    copies = F.when(value.isNotNull(), F.col(COPIES))
-    count, total = F.sum(copies), F.sum(copies * value)
-    variance = F.try_divide(F.sum(copies * value * value) - total * total / count, count - 1)
-    return F.struct(total / count, F.when((F.min(value) < F.max(value)) & (variance > 0), F.sqrt(variance)))
-
-
-def _fit_statistics(rows: DataFrame, spec: FeatureSpec, deserves_slot: Column) -> tuple[Vocabularies, Moments]:
+def _fit_statistics(rows: DataFrame, spec: FeatureSpec) -> tuple[Vocabularies, Moments]:
     """In one scan: each category's labels by falling frequency, and each number's mean and deviation."""
     values = rows.withColumns({name: F.expr(sql) for name, sql in (spec.category_sql() | spec.number_sql()).items()})
     if spec.categorical:
@@ -139,13 +137,12 @@ def _fit_statistics(rows: DataFrame, spec: FeatureSpec, deserves_slot: Column) -
     else:
         is_overall, groups = F.lit(True), values.groupBy()
     statistics = groups.agg(
-        F.sum(copies_of(rows)).alias("_rows"),
+        F.count("*").alias("_rows"),
         is_overall.alias("_overall"),
-        (is_overall | deserves_slot).alias("_wanted"),
-        *(_mean_and_deviation(rows, F.col(name)).alias(name) for name in spec.numbers),
+        *(F.struct(F.avg(name), sample_deviation(name)).alias(name) for name in spec.numbers),
     )
-    found = statistics.where("_wanted").take(MAX_ONE_HOT_SLOTS + 1)
-    if len(found) > MAX_ONE_HOT_SLOTS:
+    found = statistics.take(spec.max_one_hot_slots + 2)
+    if sum(not row["_overall"] for row in found) > spec.max_one_hot_slots:
         raise ValueError(f"{list(spec.categorical)} have too many values to one-hot encode; hash them instead")
 
     vocabularies = {

@@ -10,8 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from riskflow.operators.curves import evaluate
-from riskflow.operators.reshape import copies_of
-from riskflow.sources.schemas import COPIES, LABEL, SCORE
+from riskflow.sources.schemas import LABEL, SCORE
 
 
 @dataclass(frozen=True)
@@ -44,11 +43,11 @@ class Quality:
 
 
 def measure(predictions: Iterable[DataFrame], by: Sequence[str]) -> dict[tuple, Quality]:
-    """The quality of each group of scored rows or cells, keyed by its values of ``by``.
+    """The quality of each group of scored rows, keyed by its values of ``by``.
 
     The groups must be few, such as candidates or folds. One without rows has the default quality.
     """
-    alike = (rows.select(*by, SCORE, LABEL, copies_of(rows).alias(COPIES)) for rows in predictions)
+    alike = (rows.select(*by, SCORE, LABEL) for rows in predictions)
     qualities = defaultdict(Quality)
     for row in evaluate(reduce(DataFrame.unionByName, alike), by).dropna(subset=["tp"]).collect():
         qualities[tuple(row[name] for name in by)] = Quality(*(row[field.name] for field in fields(Quality)))

@@ -16,8 +16,7 @@ from riskflow.concurrency import map_concurrently
 from riskflow.models.boosting import DEFAULT_TREES, FraudModel, TrainingSet, TreeSettings
 from riskflow.models.preprocessing import FEATURES, STANDARD_FEATURES, FeatureSpec
 from riskflow.models.quality import Quality, measure
-from riskflow.operators.reshape import copies_of
-from riskflow.sources.schemas import COPIES, LABEL, SCORE
+from riskflow.sources.schemas import LABEL, SCORE
 
 
 def settings_grid(base: TreeSettings = DEFAULT_TREES, **choices: Sequence[float]) -> list[TreeSettings]:
@@ -45,23 +44,22 @@ def fit_candidates(training: TrainingSet, candidates: Sequence[TreeSettings]) ->
 def validate_candidates(
     training: TrainingSet, validation: DataFrame, candidates: Sequence[TreeSettings]
 ) -> tuple[list[FraudModel], list[Quality]]:
-    """Each candidate's model, and its quality on the validation rows or cells."""
+    """Each candidate's model, and its quality on the validation rows."""
     models = fit_candidates(training, candidates)
     qualities = measure([training.score_candidates(models, validation)], ["candidate"])
     return models, [qualities[(index,)] for index in range(len(models))]
 
 
 def cross_validate(
-    cells: DataFrame, folds: int, candidates: Sequence[TreeSettings], spec: FeatureSpec = STANDARD_FEATURES
+    rows: DataFrame, folds: int, candidates: Sequence[TreeSettings], spec: FeatureSpec = STANDARD_FEATURES
 ) -> list[tuple[Quality, ...]]:
-    """Each candidate's quality on each ``fold`` of the cells, with everything fitted on the other folds."""
-    finest = min(candidates, key=lambda candidate: candidate.min_leaf_share)
+    """Each candidate's quality on each ``fold`` of stored rows, with everything fitted on the other folds."""
 
     def validate_on(fold: int) -> list[Quality]:
-        training = TrainingSet.from_rows(cells.where(F.col("fold") != fold), spec, finest)
-        return validate_candidates(training, cells.where(F.col("fold") == fold), candidates)[1]
+        training = TrainingSet.from_rows(rows.where(F.col("fold") != fold), spec, candidates[0])
+        return validate_candidates(training, rows.where(F.col("fold") == fold), candidates)[1]
 
-    return list(zip(*map_concurrently(cells.sparkSession, validate_on, range(1, folds + 1))))
+    return list(zip(*map_concurrently(rows.sparkSession, validate_on, range(1, folds + 1))))
 
 
 def fit_with_early_stopping(
@@ -70,33 +68,26 @@ def fit_with_early_stopping(
     """Add trees until ``patience`` rounds bring no better validation score, or ``tree_count`` is reached.
 
     Returns the model as of the best round and the score of every round up to the stop. Spark cannot
-    add trees to a finished model, so it is regrown to three times the size while the score still
-    improves. A larger model starts with the same trees, and only its new rounds are evaluated.
+    add trees to a finished model, so all are grown in one fit on the bounded training rows. The
+    validation rows, which are not bounded, are scored only for rounds that are certain to be reached.
     """
-    scores: list[float] = []
-
-    def stopped() -> bool:
-        out_of_patience = bool(scores) and len(scores) > first_best(scores) + patience
-        return out_of_patience or len(scores) == settings.tree_count
-
-    while not stopped():
-        size = min(settings.tree_count, max(1, 2 * patience, 3 * len(scores)))
-        model = training.fit(replace(settings, tree_count=size))
-        qualities = measure([_scores_by_round(model, validation, len(scores) + 1)], ["round_no"])
-        while len(scores) < size and not stopped():
-            scores.append(qualities[(len(scores) + 1,)].tuning_score)
+    model, scores = training.fit(settings), []
+    while len(scores) < (reached := min(first_best(scores or [0]) + 1 + patience, settings.tree_count)):
+        rounds = range(len(scores) + 1, reached + 1)
+        qualities = measure([_scores_by_round(model.first_trees(reached), validation, rounds.start)], ["round_no"])
+        scores += [qualities[(round_no,)].tuning_score for round_no in rounds]
     return model.first_trees(first_best(scores) + 1), scores
 
 
 def _scores_by_round(model: FraudModel, rows: DataFrame, first_round: int) -> DataFrame:
     """The probabilities that the model's first trees give, for each ``round_no`` from ``first_round`` on."""
-    scored = model.preprocessing.transform(rows).select(FEATURES, LABEL, copies_of(rows).alias(COPIES))
+    scored = model.preprocessing.transform(rows).select(FEATURES, LABEL)
     steps = []
     for index, (tree, weight) in enumerate(zip(model.trees.trees, model.trees.treeWeights)):
         scored = tree.transform(scored).withColumnRenamed("prediction", f"_tree_{index}")
         steps.append(F.col(f"_tree_{index}") * weight)
     margins = F.array(*list(accumulate(steps))[first_round - 1 :])
     probability = 1 / (1 + F.exp(-2 * F.col("_margin")))
-    return scored.select(LABEL, COPIES, F.posexplode(margins).alias("_offset", "_margin")).select(
-        LABEL, COPIES, (F.col("_offset") + first_round).alias("round_no"), probability.alias(SCORE)
+    return scored.select(LABEL, F.posexplode(margins).alias("_offset", "_margin")).select(
+        LABEL, (F.col("_offset") + first_round).alias("round_no"), probability.alias(SCORE)
     )

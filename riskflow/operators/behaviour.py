@@ -33,7 +33,7 @@ from riskflow.operators.running import RunningSum, with_running
 from riskflow.sources.schemas import AMOUNT, LABEL, TIME
 from riskflow.workspace import materialize
 
-USER_HISTORY = ("user_count_24h", "user_sum_24h", "amount_ratio", "merchant_share")
+AIRLINER_KMH = 1000.0
 
 
 def with_velocity(
@@ -106,7 +106,7 @@ def with_amount_ratios(rows: DataFrame, key: str, time: str = TIME, amount: str
 
 
 def with_user_history(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Add ``USER_HISTORY``, the model features that describe a user's strictly earlier payments.
+    """Add features that describe a user's strictly earlier payments.
 
     ``user_count_24h`` and ``user_sum_24h`` cover the last day. ``amount_ratio`` compares the amount
     with the user's earlier mean, and ``merchant_share`` is the part of the user's earlier payments
@@ -172,21 +172,28 @@ def with_previous_gap(
     return over_recent_rows(rows, [key], [time, *tie_breakers], 1, columns)
 
 
-def with_travel_speed(rows: DataFrame, key: str, tie_breakers: Sequence[str] = (), time: str = TIME) -> DataFrame:
-    """Add ``travel_km`` from the ``latitude`` and ``longitude`` of the key's previous row, and ``travel_kmh``.
+def with_travel_speed(
+    rows: DataFrame, key: str, tie_breakers: Sequence[str] = (), time: str = TIME, max_kmh: float = AIRLINER_KMH
+) -> DataFrame:
+    """Add ``travel_km`` from the key's last ``latitude`` and ``longitude``, ``travel_kmh`` and ``is_impossible``.
 
-    Both are null if either place is unknown. The speed is also null if no time has passed.
+    A journey is impossible if it needs more than ``max_kmh``, as any distance in no time does; the
+    speed is null then. All three are null for a row without a place or without an earlier place.
     """
+    is_located = all_present([key, time, "latitude", "longitude"])
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         origin = {f"_from_{name}": F.lag(name).over(window) for name in ("latitude", "longitude")}
         return {"_hours": _micros_since_previous(key, time, window) / micros(HOUR), **origin}
 
-    hours = F.col("_hours")
-    distance = F.when(hours.isNotNull(), great_circle_km("_from_latitude", "_from_longitude", "latitude", "longitude"))
-    return over_recent_rows(rows, [key], [time, *tie_breakers], 1, columns).select(
-        *rows.columns, distance.alias("travel_km"), ratio(distance, hours).alias("travel_kmh")
+    hours, distance = F.col("_hours"), great_circle_km("_from_latitude", "_from_longitude", "latitude", "longitude")
+    journeys = over_recent_rows(rows.where(is_located), [key], [time, *tie_breakers], 1, columns).select(
+        *rows.columns,
+        distance.alias("travel_km"),
+        ratio(distance, hours).alias("travel_kmh"),
+        (distance > hours * max_kmh).alias("is_impossible"),
     )
+    return journeys.unionByName(rows.where(~is_located), allowMissingColumns=True)
 
 
 def with_known_fraud_rate(rows: DataFrame, key: str, label_delay: timedelta, time: str = TIME) -> DataFrame:

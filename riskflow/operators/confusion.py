@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.arithmetic import count_true, ratio_or_zero
 from riskflow.operators.cleaning import is_labelled
-from riskflow.operators.reshape import copies_of, stacked
+from riskflow.operators.reshape import stacked
 from riskflow.sources.schemas import LABEL, SCORE
 
 DECISION_THRESHOLD = 0.5
@@ -37,14 +37,9 @@ def count_outcomes(flagged: Column) -> list[Column]:
     return [F.count_if(case).alias(name) for name, case in zip(OUTCOMES, cases)]
 
 
-def class_size(rows: DataFrame, outcome: int, label: str = LABEL) -> Column:
-    """Aggregate: the number of rows with an outcome, counting each row's ``copies``."""
-    return F.coalesce(F.sum(F.when(F.col(label) == outcome, copies_of(rows))), F.lit(0))
-
-
-def count_classes(rows: DataFrame) -> list[Column]:
+def count_classes(label: str = LABEL) -> list[Column]:
     """Aggregates: the numbers of ``frauds`` and ``others``."""
-    return [class_size(rows, 1).alias("frauds"), class_size(rows, 0).alias("others")]
+    return [F.count_if(F.col(label) == 1).alias("frauds"), F.count_if(F.col(label) == 0).alias("others")]
 
 
 def sum_outcomes(flagged: Column) -> list[Column]:
@@ -95,7 +90,7 @@ def threshold_grid(predictions: DataFrame, by: Sequence[str], percents: Sequence
     """
     ascending = sorted(set(percents))
     band = count_true(F.col(SCORE) >= percent / 100 for percent in ascending)
-    bands = judged(predictions).groupBy(*by, band.alias("_band")).agg(*count_classes(predictions))
+    bands = judged(predictions).groupBy(*by, band.alias("_band")).agg(*count_classes())
     best_first = Window.partitionBy(*by).orderBy(F.desc("f1"), F.desc("threshold_percent"))
     return (
         bands.select("*", F.posexplode(F.lit(ascending)).alias("_index", "threshold_percent"))

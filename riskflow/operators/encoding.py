@@ -8,7 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.arithmetic import ratio, ratio_or_zero
+from riskflow.functions.arithmetic import ratio, ratio_or_zero, sample_deviation
 from riskflow.operators.ordered import with_rank
 from riskflow.operators.reshape import report_table, stacked
 from riskflow.workspace import materialize
@@ -38,7 +38,7 @@ def _rescaled(column: str, origin: float | None, unit: float | None, flat: float
 
 def standardize(rows: DataFrame, columns: Mapping[str, str], centre: bool = True) -> DataFrame:
     """Add, under each name, a column divided by its sample deviation; 0 for a column that does not vary."""
-    fitted = rows.agg(*(F.struct(F.avg(column), F.stddev_samp(column)) for column in columns.values())).first()
+    fitted = rows.agg(*(F.struct(F.avg(column), sample_deviation(column)) for column in columns.values())).first()
     return rows.withColumns(
         {
             name: _rescaled(column, mean if centre else 0.0, deviation, flat=0.0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.operators.joins import lookup
-from riskflow.workspace import materialize
+from riskflow.workspace import materialize, materialized
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def component_roots(links: DataFrame, first: str, second: str) -> DataFrame:
     downward = pairs.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("target"))
     edges = materialize(downward.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))).distinct())
+        with materialized(_large_star(edges)) as halfway:
+            edges = materialize(_small_star(halfway).distinct())
     return edges.withColumnRenamed("target", "root")
 
 

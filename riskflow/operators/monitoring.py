@@ -32,34 +32,35 @@ def _score_bin(bins: int) -> Column:
     return F.least(F.floor(F.col(SCORE) * bins), F.lit(bins - 1)).cast("int")
 
 
-def daily_quality(log: DataFrame, by: Sequence[str], baseline_days: int = 7) -> DataFrame:
-    """Alert rate, detection quality and ``score_psi`` per group and UTC ``score_date``.
-
-    A day's scores are compared with those of the group's first ``baseline_days`` calendar days.
-    """
+def daily_counts(log: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and UTC ``score_date``: the scored rows, their alert rate and outcomes, and their ``bin_rows``."""
     score_bin = _score_bin(STABILITY_BINS)
-    bins = [f"_bin_{index}" for index in range(STABILITY_BINS)]
-    days = (
+    return (
         log.dropna(subset=[SCORE])
         .groupBy(*by, utc_date("scored_at").alias("score_date"))
         .agg(
             F.count("*").alias("scored_rows"),
             F.avg(is_alert().cast("int")).alias("alert_rate"),
             *count_outcomes(is_alert()),
-            *(F.count_if(score_bin == index).alias(name) for index, name in enumerate(bins)),
+            F.array(*(F.count_if(score_bin == index) for index in range(STABILITY_BINS))).alias("bin_rows"),
         )
     )
-    all_days = Window.partitionBy(*by)
-    aged = days.withColumn("_age", F.datediff("score_date", F.min("score_date").over(all_days)))
 
-    def in_baseline(count: str) -> Column:
-        return F.sum(F.when(F.col("_age") < baseline_days, F.col(count))).over(all_days)
 
-    psi = sum(
-        stability_term(F.col(name) / F.col("scored_rows"), in_baseline(name) / in_baseline("scored_rows"))
-        for name in bins
-    )
-    return aged.withColumns({**class_quality(), "score_psi": psi}).drop("_age", *bins)
+def daily_quality(counts: DataFrame, by: Sequence[str], baseline_days: int = 7) -> DataFrame:
+    """Add detection quality and ``score_psi`` to ``daily_counts``.
+
+    A day's scores are compared with those of the group's first ``baseline_days`` calendar days.
+    """
+    all_days, scored = Window.partitionBy(*by), F.col("scored_rows")
+    aged = counts.withColumn("_age", F.datediff("score_date", F.min("score_date").over(all_days)))
+
+    def in_baseline(count: Column) -> Column:
+        return F.sum(F.when(F.col("_age") < baseline_days, count)).over(all_days)
+
+    bins = (F.col("bin_rows")[index] for index in range(STABILITY_BINS))
+    psi = sum(stability_term(rows / scored, in_baseline(rows) / in_baseline(scored)) for rows in bins)
+    return aged.withColumns({**class_quality(), "score_psi": psi}).drop("_age")
 
 
 def calibration(predictions: DataFrame, by: Sequence[str], bins: int = STABILITY_BINS) -> DataFrame:

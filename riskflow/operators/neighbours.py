@@ -14,30 +14,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from riskflow.functions.arithmetic import sample_deviation
 from riskflow.operators.joins import as_of_join
 from riskflow.operators.ordered import over_recent_rows
 from riskflow.workspace import materialize
 
-MAX_LINES = 10_000
+DEFAULT_MAX_LINES = 10_000
 
 
 def _squared_distance(first: Column, second: Column, units: Mapping[str, float]) -> Column:
     return sum((((first[name] - second[name]) / unit) ** 2 for name, unit in units.items() if unit), F.lit(0.0))
 
 
-def nearest_neighbours(points: DataFrame, continuous: str, discrete: Sequence[str], k: int) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, continuous: str, discrete: Sequence[str], k: int, max_lines: int = DEFAULT_MAX_LINES
+) -> DataFrame:
     """Each distinct ``point`` with the array of its ``k`` nearest other points, ``neighbours``.
 
     Distance is Euclidean, with every coordinate in units of its sample standard deviation and
     constant coordinates ignored. The discrete coordinates are integers of a small range, such as an
-    hour. ``points`` is read more than once, so it should be a stored table.
+    hour; more than ``max_lines`` combinations of them are an error. ``points`` is read more than once,
+    so it should be a stored table.
     """
     names = [continuous, *discrete]
-    extents = points.agg(*(F.struct(F.stddev_samp(name), F.min(name), F.max(name)) for name in names)).first()
+    extents = points.agg(*(F.struct(sample_deviation(name), F.min(name), F.max(name)) for name in names)).first()
     units = {name: extent[0] for name, extent in zip(names, extents)}
     ranges = {name: (extent[1] or 0, extent[2] or 0) for name, extent in zip(discrete, extents[1:])}
-    if math.prod(last - first + 1 for first, last in ranges.values()) > MAX_LINES:
-        raise ValueError(f"the discrete coordinates {list(discrete)} span more than {MAX_LINES} combinations")
+    if math.prod(last - first + 1 for first, last in ranges.values()) > max_lines:
+        raise ValueError(f"the discrete coordinates {list(discrete)} span more than {max_lines} combinations")
 
     def stretch(line: WindowSpec) -> dict[str, Column]:
         """Each point closes a stretch of 2k + 1, which serves the positions from its middle point on."""
@@ -66,7 +70,7 @@ def nearest_neighbours(points: DataFrame, continuous: str, discrete: Sequence[st
         visits = visits.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
         visits = visits.where(_squared_distance(point, F.struct(*fixed), fixed) <= F.col("_radius"))
     away = visits.where(F.struct(*discrete) != point.dropFields(continuous)).drop("_radius")
-    # A point has at most k candidates from each of at most MAX_LINES lines.
+    # A point has at most k candidates from each of at most max_lines lines.
     candidates = F.sort_array(F.flatten(F.collect_list("_nearest")))
     return (
         at_home.unionByName(nearest_on_lines(away))

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.arithmetic import correlation
+from riskflow.functions.arithmetic import correlation, sample_deviation
 from riskflow.functions.money import from_cents, total_cents
 from riskflow.functions.times import HOUR, micros, micros_between, period_number
 from riskflow.operators.quantiles import QUARTILES, exact_quantiles
@@ -43,7 +43,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         name: {
             "value_count": F.count(value),
             "mean_value": F.avg(value),
-            "std_value": F.stddev_samp(value),
+            "std_value": sample_deviation(value),
             "min_value": F.min(value),
             "max_value": F.max(value),
         }

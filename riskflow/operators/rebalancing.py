@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.draws import DEFAULT_SEED, seeded_draw
-from riskflow.operators.confusion import class_size
-from riskflow.operators.neighbours import nearest_neighbours
+from riskflow.operators.confusion import count_classes
+from riskflow.operators.neighbours import DEFAULT_MAX_LINES, nearest_neighbours
 from riskflow.operators.reshape import repeat_rows
 from riskflow.operators.splitting import deal
 from riskflow.sources.schemas import LABEL
@@ -38,7 +38,7 @@ class ClassCounts:
 
 
 def class_counts(rows: DataFrame, label: str = LABEL) -> ClassCounts:
-    return ClassCounts(*rows.agg(class_size(rows, 1, label), class_size(rows, 0, label)).first())
+    return ClassCounts(*rows.agg(*count_classes(label)).first())
 
 
 def class_weight(counts: ClassCounts, label: str = LABEL) -> Column:
@@ -74,6 +74,7 @@ def synthesize(
     per_point: int,
     neighbours: int = 5,
     seed: int = DEFAULT_SEED,
+    max_lines: int = DEFAULT_MAX_LINES,
 ) -> DataFrame:
     """SMOTE (Chawla et al., 2002): new points between each distinct example and its near neighbours.
 
@@ -82,7 +83,7 @@ def synthesize(
     """
     names = [continuous, *discrete]
     points = materialize(examples.select(*names).dropna().distinct())
-    near = nearest_neighbours(points, continuous, discrete, neighbours).where(F.size("neighbours") > 0)
+    near = nearest_neighbours(points, continuous, discrete, neighbours, max_lines).where(F.size("neighbours") > 0)
 
     def draw(purpose: str) -> Column:
         return seeded_draw([F.lit(purpose), "point", "copy_no"], seed)

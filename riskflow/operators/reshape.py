@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskflow.sources.schemas import COPIES
+from riskflow.workspace import materialize
 
 COPIES_PER_CHUNK = 10_000
 MIN_CLUSTERING_PARTITIONS = 200
@@ -19,11 +19,6 @@ MIN_CLUSTERING_PARTITIONS = 200
 WORTH_SPREADING_BYTES = range(2**20, 2**27)
 
 
-def copies_of(rows: DataFrame) -> Column:
-    """How many rows each row stands for: its ``copies`` if the table has that column, otherwise 1."""
-    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
-
-
 def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns in a way that keeps later filters from evaluating them again.
 
@@ -93,6 +88,23 @@ def repeat_rows(rows: DataFrame, times: int, number: str) -> DataFrame:
     return chunks.select(*rows.columns, F.explode(F.sequence("_first", last)).alias(number))
 
 
+def with_copy_numbers(rows: DataFrame, number: str) -> DataFrame:
+    """Number equal rows from 1, which makes every row distinct whatever the table's order or layout.
+
+    Copies are counted before the shuffle, and a flood of them is restored in chunks by many tasks.
+    """
+    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    copies, first = F.col("_copies"), F.col("_first")
+    later_chunks = (
+        counted.where(copies > COPIES_PER_CHUNK)
+        .withColumn("_first", F.explode(F.sequence(F.lit(COPIES_PER_CHUNK + 1), copies, F.lit(COPIES_PER_CHUNK))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
+    )
+    numbers = F.sequence(first, F.least(first + (COPIES_PER_CHUNK - 1), copies))
+    chunks = counted.withColumn("_first", F.lit(1)).unionByName(later_chunks)
+    return chunks.select(*rows.columns, F.explode(numbers).alias(number))
+
+
 def report_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
     """A few Python records as a DataFrame with the given DDL columns; other keys are ignored."""
     schema = StructType.fromDDL(columns)

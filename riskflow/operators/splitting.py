@@ -13,12 +13,10 @@ from riskflow.functions.arithmetic import ceil_div, count_true, floor_div
 from riskflow.functions.draws import DEFAULT_SEED, portable_draw, seeded_draw, weighted_choice
 from riskflow.operators.joins import lookup
 from riskflow.operators.ordered import with_rank
+from riskflow.operators.reshape import with_copy_numbers
 from riskflow.workspace import materialize
 
 DRAW_BUCKETS = 1024
-# Equal pairs at this rate raise the variance of a split by as much, which is still harmless.
-_EQUAL_PAIRS_PER_ROW = 0.3
-_EQUAL_PAIRS_ALLOWANCE = 20
 
 
 def hash_split(rows: DataFrame, key: str, weights: Mapping[str, float], salt: str) -> DataFrame:
@@ -43,7 +41,8 @@ def share_of(size: Column, share: float, round_with: Callable[[Column, int], Col
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    drawn = rows.withColumn("_draw", seeded_draw(rows.columns, seed))
+    numbered = with_copy_numbers(rows, "_copy_no")
+    drawn = numbered.select(*rows.columns, seeded_draw(numbered.columns, seed).alias("_draw"))
     return drawn.withColumn("_bucket", F.floor(F.col("_draw") * DRAW_BUCKETS))
 
 
@@ -58,26 +57,6 @@ def _bucket_sizes(drawn: DataFrame, strata: Sequence[str]) -> DataFrame:
     )
 
 
-def _clumped_strata(buckets: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """The strata in which so many rows are equal that drawing them together would bias the result.
-
-    The pairs of rows that share a bucket, beyond those expected by chance, estimate the equal pairs.
-    """
-    size, total = F.col("_size").cast("double"), F.col("stratum_rows").cast("double")
-    sharing = buckets.groupBy(*strata, "stratum_rows").agg(F.sum(size * (size - 1)).alias("_pairs"))
-    equal_pairs = F.col("_pairs") - total * (total - 1) / DRAW_BUCKETS
-    return sharing.where(equal_pairs > _EQUAL_PAIRS_PER_ROW * total + _EQUAL_PAIRS_ALLOWANCE).select(*strata)
-
-
-def _redraw_copies(drawn: DataFrame, clumped: DataFrame, seed: int) -> DataFrame:
-    """Number the equal rows of the clumped strata, to give each its own draw. Other strata stay as they are."""
-    columns = drawn.drop("_draw", "_bucket").columns
-    marked = lookup(drawn, clumped.withColumn("_clumped", F.lit(True)), clumped.columns, null_is_key=True)
-    numbered = with_rank(marked.where("_clumped"), columns, ["_draw"], "_copy_no").select(*columns, "_copy_no")
-    redrawn = _with_draws(materialize(numbered), seed).drop("_copy_no")
-    return marked.where(F.col("_clumped").isNull()).drop("_clumped").unionByName(redrawn)
-
-
 def deal(
     rows: DataFrame, strata: Sequence[str], cuts: Callable[[Column], Sequence[Column]], seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -86,9 +65,9 @@ def deal(
     ``cuts`` turns a stratum's size into ascending counts. Each row gets its ``stratum_rows`` and its
     ``part``, the number of cuts that lie before it.
 
-    Rows fall into buckets by their draw, and the buckets' sizes settle the part of every bucket that
-    no cut runs through. Only the rows of the few other buckets are sorted; the rest never move. A
-    stratum full of copies is the exception: its copies are numbered first, to give each its own draw.
+    ``rows`` is computed once, and each copy of a row gets a draw of its own. Rows fall into buckets by
+    their draw, and the buckets' sizes settle the part of every bucket that no cut runs through. Only
+    the rows of the few other buckets are sorted.
     """
     if not strata:
         raise ValueError("name at least one column to stratify by; a constant one will do")
@@ -98,11 +77,6 @@ def deal(
 
     drawn = _with_draws(rows, seed)
     buckets = _bucket_sizes(drawn, strata)
-    clumped = _clumped_strata(buckets, strata)
-    if not clumped.isEmpty():
-        drawn = _redraw_copies(drawn, clumped, seed)
-        buckets = _bucket_sizes(drawn, strata)
-
     keys = [*strata, "_bucket"]
     first, last = part_at(F.lit(1)), part_at(F.col("_size"))
     placed = lookup(drawn, buckets.withColumn("part", F.when(first == last, first)), keys, null_is_key=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.concurrency import map_concurrently
-from riskflow.functions.times import DAY, HOUR, WEEK, calendar_columns
+from riskflow.functions.times import DAY, HOUR, WEEK, calendar_columns, utc_date
 from riskflow.operators.behaviour import (
     with_amount_ratios,
     with_distinct_so_far,
@@ -34,10 +34,10 @@ from riskflow.operators.summaries import (
     preceding_days,
 )
 from riskflow.plans.periods import LOAD_STARTS, loads_by_arrival
-from riskflow.sources.files import publish, publish_by_date, read_transactions, with_date
-from riskflow.sources.merged_table import MergedTable
+from riskflow.sources.arrivals import new_arrival_days
+from riskflow.sources.files import publish, publish_by_date, read_transactions, reopen, replace_partitions, with_date
 from riskflow.sources.schemas import AMOUNT, DATE, LABEL, TIME
-from riskflow.workspace import job_folder, materialize
+from riskflow.workspace import job_folder, materialize, materialized
 
 _ENTITIES = ("user", "merchant")
 _USER_PAYMENT = ("transaction_id", "user_id", TIME, AMOUNT)
@@ -144,13 +144,23 @@ def user_summary(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def refresh_merchant_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_starts: Sequence[date] = LOAD_STARTS
 ) -> DataFrame:
-    """Keep a daily summary per merchant current load by load, adding late payments to their own day."""
-    payments = read_transactions(spark, data_dir)
-    path = f"{job_folder(spark, output_dir)}/merchant_daily"
-    summary = MergedTable(spark, path, daily_summary(payments, "merchant_id").schema)
-    for name, arrivals in loads_by_arrival(payments, load_starts).items():
-        summary.accumulate(name, daily_summary(arrivals, "merchant_id"), ["merchant_id"], COMBINE_TOTALS)
-    return summary.read().select("merchant_id", DATE, "tx_count", amount_sum(), amount_avg(), "amount_max")
+    """Keep a daily summary per merchant current load by load, adding late payments to their own day.
+
+    What each day of arrival contributes is stored on its own. A day that has gained rows since the
+    last run has its contribution replaced, so no row counts twice, however runs and loads are cut.
+    """
+    folder = job_folder(spark, output_dir)
+    keys, totals = ["merchant_id", DATE], [combine(name).alias(name) for name, combine in COMBINE_TOTALS.items()]
+    with new_arrival_days(spark, data_dir, f"{folder}/consumed") as days:
+        payments = with_date(read_transactions(spark, data_dir)).dropna(subset=keys)
+        for arrivals in loads_by_arrival(payments, days, load_starts):
+            with materialized(amount_totals(arrivals, [*keys, utc_date("ingested_at").alias("load_date")])) as added:
+                replace_partitions(added, f"{folder}/contributions", "load_date")
+                changed = F.col(DATE).isin([row[0] for row in added.select(DATE).distinct().collect()])
+            contributions = reopen(spark, f"{folder}/contributions", added.schema).where(changed)
+            replace_partitions(contributions.groupBy(*keys).agg(*totals), f"{folder}/merchant_daily", DATE)
+    summary = reopen(spark, f"{folder}/merchant_daily", amount_totals(payments, keys).schema)
+    return summary.select(*keys, "tx_count", amount_sum(), amount_avg(), "amount_max")
 
 
 def join_entity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def interaction_features(spark: SparkSession, data_dir: str, night_ends_at: int
 
 
 def travel_speed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distance and speed from the user's previous merchant, so that impossible journeys stand out."""
+    """Give the distance and speed from the user's last known place, and flag the journeys that are impossible."""
     payments = read_transactions(spark, data_dir, "transaction_id", "user_id", "merchant_id", TIME)
     places = read_table(spark, data_dir, "merchants").select("merchant_id", "latitude", "longitude")
     located = lookup(payments, places, ["merchant_id"])

@@ -8,16 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions.times import calendar_columns, utc_date
+from riskflow.functions.times import DAY, calendar_columns, utc_date
 from riskflow.operators.cleaning import keep_greatest
 from riskflow.operators.confusion import OUTCOMES, class_report, quality_by_segment, threshold_grid
 from riskflow.operators.curves import approx_areas, best_recall_within, evaluate, threshold_table
-from riskflow.operators.monitoring import calibration, daily_quality, drift
+from riskflow.operators.monitoring import calibration, daily_counts, daily_quality, drift
 from riskflow.operators.ranking import top_risk
 from riskflow.plans.periods import CUTOFF, split_at
-from riskflow.sources.files import read_table, read_transactions, reopen, save
+from riskflow.sources.files import on_days, read_period, read_table, read_transactions, reopen, replace_partitions
 from riskflow.sources.schemas import AMOUNT, CATEGORIES
-from riskflow.workspace import job_folder
+from riskflow.workspace import Location, job_folder
 
 PER_MODEL = ("model_version",)
 
@@ -75,17 +75,30 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_monitoring_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[date] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date] = (),
+    with_bins: bool = False,
 ) -> DataFrame:
     """Write each model's daily detection quality and the population stability of its scores.
 
-    With ``days``, only those days are written. Rerunning a day replaces its rows and no others.
+    The first run covers the whole log. The table keeps each day's histogram, ``bin_rows``, so a later
+    run for some ``days`` reads only their part of the log, takes the baseline from the table, and
+    replaces those days' rows and no others.
     """
-    path = f"{job_folder(spark, output_dir)}/monitoring"
-    report = daily_quality(read_table(spark, data_dir, "score_log"), PER_MODEL)
-    wanted = report.where(F.col("score_date").isin(*days)) if days else report
-    save(wanted, path, partition_by=["score_date"], keep_other_partitions=True)
-    return reopen(spark, path, report.schema)
+    table = Location(spark, job_folder(spark, output_dir)) / "monitoring"
+    if days and table.exists():
+        is_wanted = F.col("score_date").isin(*days)
+        log = read_period(spark, data_dir, min(days), max(days) + DAY, "score_log").where(on_days("scored_at", days))
+        counts = daily_counts(log, PER_MODEL)
+        other_days = reopen(spark, table.path, counts.schema).where(~is_wanted)
+        report = daily_quality(counts.unionByName(other_days), PER_MODEL).where(is_wanted)
+    else:
+        report = daily_quality(daily_counts(read_table(spark, data_dir, "score_log"), PER_MODEL), PER_MODEL)
+    replace_partitions(report, table.path, "score_date")
+    stored = reopen(spark, table.path, report.schema)
+    return stored if with_bins else stored.drop("bin_rows")
 
 
 def feature_drift(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -11,11 +11,10 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.concurrency import map_concurrently, run_concurrently
+from riskflow.concurrency import map_concurrently
 from riskflow.functions.arithmetic import ceil_div
 from riskflow.functions.times import calendar_columns
 from riskflow.models.boosting import DEFAULT_TREES, TrainingSet, TreeSettings, train
-from riskflow.models.cells import count_cells, random_lot
 from riskflow.models.preprocessing import STANDARD_FEATURES
 from riskflow.models.quality import measure
 from riskflow.models.tuning import (
@@ -29,20 +28,21 @@ from riskflow.operators.rebalancing import ClassCounts, class_counts, oversample
 from riskflow.operators.reshape import report_table
 from riskflow.operators.selection import most_correlated
 from riskflow.operators.splitting import deal, in_split, stratified_folds, stratified_split
-from riskflow.plans.periods import CUTOFF, split_at
+from riskflow.plans.periods import CUTOFF
 from riskflow.plans.sampling import OTHERS_PER_FRAUD
 from riskflow.plans.training import MODEL_COLUMNS, TEST_SHARE, usable
-from riskflow.sources.files import read_transactions
+from riskflow.sources.files import read_period, read_transactions
 from riskflow.sources.schemas import CATEGORIES, LABEL
-from riskflow.workspace import job_folder
+from riskflow.workspace import job_folder, materialize
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_transactions(spark, data_dir, *MODEL_COLUMNS))
 
 
-def _cells_before_and_after(examples: DataFrame, cutoff: date) -> list[DataFrame]:
-    return map_concurrently(examples.sparkSession, count_cells, split_at(examples, cutoff))
+def _before_and_after(spark: SparkSession, data_dir: str, cutoff: date) -> list[DataFrame]:
+    periods = read_period(spark, data_dir, end=cutoff), read_period(spark, data_dir, start=cutoff)
+    return [usable(payments).select(*MODEL_COLUMNS) for payments in periods]
 
 
 def cross_validated_search(
@@ -55,14 +55,14 @@ def cross_validated_search(
     learning_rates: Sequence[float] = (0.1, 0.3),
 ) -> DataFrame:
     """Tune tree depth and learning rate by cross-validation, then refit the best on all rows and save it."""
-    cells = count_cells(stratified_folds(_examples(spark, data_dir), [LABEL], folds), by=["fold"])
+    dealt = materialize(stratified_folds(_examples(spark, data_dir), [LABEL], folds))
     candidates = settings_grid(
         tree_count=[tree_count], max_depth=sorted(max_depths), learning_rate=sorted(learning_rates)
     )
-    qualities = cross_validate(cells, folds, candidates)
+    qualities = cross_validate(dealt, folds, candidates)
     means = [fmean(quality.tuning_score for quality in by_fold) for by_fold in qualities]
     best = candidates[first_best(means)]
-    train(cells, settings=best).save(f"{job_folder(spark, output_dir)}/model")
+    train(dealt, settings=best).save(f"{job_folder(spark, output_dir)}/model")
     report = [
         {
             **asdict(candidate),
@@ -94,16 +94,15 @@ def holdout_search(
     max_depth: int = 4,
 ) -> DataFrame:
     """Tune the number of trees and the row and column subsampling on one split, and save the best model."""
-    split = stratified_split(_examples(spark, data_dir), [LABEL], {"validation": TEST_SHARE})
-    cells = count_cells(split, by=["split_name", random_lot(split)])
-    training = TrainingSet.from_cells(in_split(cells, "train"))
+    split = materialize(stratified_split(_examples(spark, data_dir), [LABEL], {"validation": TEST_SHARE}))
+    training = TrainingSet.from_rows(in_split(split, "train"))
     candidates = settings_grid(
         max_depth=[max_depth],
         tree_count=sorted(tree_counts),
         row_share=sorted(row_shares),
         column_share=sorted(column_shares),
     )
-    models, qualities = validate_candidates(training, in_split(cells, "validation"), candidates)
+    models, qualities = validate_candidates(training, in_split(split, "validation"), candidates)
     best = first_best([quality.tuning_score for quality in qualities])
     models[best].save(f"{job_folder(spark, output_dir)}/model")
     report = [
@@ -134,8 +133,8 @@ def train_with_early_stopping(
     patience: int = 5,
 ) -> DataFrame:
     """Add trees while the precision-recall area on later payments improves, and save the best model."""
-    earlier, validation = _cells_before_and_after(_examples(spark, data_dir), cutoff)
-    training = TrainingSet.from_cells(earlier)
+    earlier, validation = _before_and_after(spark, data_dir, cutoff)
+    training = TrainingSet.from_rows(earlier)
     model, scores = fit_with_early_stopping(training, validation, TreeSettings(tree_count=max_trees), patience)
     model.save(f"{job_folder(spark, output_dir)}/model")
     sizes = {"train_rows": training.counts.rows, "validation_rows": class_counts(validation).rows}
@@ -189,18 +188,16 @@ def compare_imbalance_strategies(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, settings: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:
     """Compare class weights, undersampling and oversampling with doing nothing, on one untouched test set."""
-    examples = _examples(spark, data_dir)
-    pool_rows, _ = split_at(examples, cutoff)
-    pool, test = _cells_before_and_after(examples, cutoff)
+    pool, test = _before_and_after(spark, data_dir, cutoff)
     strategies = {
         "none": lambda: pool,
         "weighted": lambda: pool,
-        "undersampled": lambda: count_cells(undersample(pool_rows, OTHERS_PER_FRAUD, seed=settings.seed)),
-        "oversampled": lambda: count_cells(oversample(pool, OTHERS_PER_FRAUD)),
+        "undersampled": lambda: undersample(pool, OTHERS_PER_FRAUD, seed=settings.seed),
+        "oversampled": lambda: oversample(pool, OTHERS_PER_FRAUD),
     }
 
     def trial(strategy: str) -> tuple[ClassCounts, DataFrame]:
-        training = TrainingSet.from_cells(strategies[strategy](), settings=settings)
+        training = TrainingSet.from_rows(strategies[strategy](), settings=settings)
         return training.counts, training.fit(replace(settings, weigh_classes=strategy == "weighted")).score(test)
 
     results = _trial_results(map_concurrently(spark, trial, strategies))
@@ -221,19 +218,22 @@ def sample_size_tradeoff(
 ) -> DataFrame:
     """Measure what training on a stratified sample loses in quality and saves in time.
 
-    Each sample contains the smaller ones. The fits run one after another, so their times compare.
+    Each sample contains the smaller ones and is used whole, whatever ``max_training_rows`` says. Its
+    time covers preprocessing and fit. The samples run one after another, so their times compare.
     """
-    pool, later = split_at(_examples(spark, data_dir), cutoff)
+    pool, test = _before_and_after(spark, data_dir, cutoff)
     ascending = sorted(percents)
-    dealt = deal(pool, [LABEL], lambda size: [ceil_div(size * percent, 100) for percent in ascending], settings.seed)
-    cells, test = run_concurrently(spark, lambda: count_cells(dealt, by=["part"]), lambda: count_cells(later))
-
-    def sample(index: int) -> TrainingSet:
-        return TrainingSet.from_rows(cells.where(F.col("part") <= index), settings=settings)
+    dealt = materialize(
+        deal(pool, [LABEL], lambda size: [ceil_div(size * percent, 100) for percent in ascending], settings.seed)
+    )
+    # A first, tiny fit pays for compiling the trainer's code, which would else count against the first sample.
+    train(dealt.where(F.col("part") == 0), settings=replace(settings, tree_count=2))
 
     trials, timings = [], []
-    for percent, training in zip(ascending, map_concurrently(spark, sample, range(len(ascending)))):
+    for index, percent in enumerate(ascending):
         started = time.perf_counter()
+        sample = dealt.where(F.col("part") <= index)
+        training = TrainingSet.from_rows(sample, settings=replace(settings, max_training_rows=0))
         model = training.fit(settings)
         timings.append({"sample_percent": percent, "training_seconds": time.perf_counter() - started})
         trials.append((training.counts, model.score(test)))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.times import utc_midnight
+from riskflow.sources.files import on_days
 from riskflow.sources.schemas import TIME
 
 # Payments before this day train models and form baselines; later ones are scored and compared.
 CUTOFF = date(2025, 4, 9)
+# The day on which the first model version goes into production.
+FIRST_RELEASE = date(2025, 4, 2)
 # The days of arrival on which a new load begins.
 LOAD_STARTS = (date(2025, 4, 2), date(2025, 4, 9))
 # The Mondays on which the model is retrained.
@@ -25,11 +29,7 @@ def split_at(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col(TIME) < utc_midnight(cutoff)), rows.where(F.col(TIME) >= utc_midnight(cutoff))
 
 
-def loads_by_arrival(rows: DataFrame, starts: Sequence[date]) -> dict[str, DataFrame]:
-    """The rows that arrived before, between and after the given UTC days, each under its load's name."""
-    loads = {}
-    for start, end in pairwise([None, *sorted(starts), None]):
-        load = rows if start is None else rows.where(F.col("ingested_at") >= utc_midnight(start))
-        load = load if end is None else load.where(F.col("ingested_at") < utc_midnight(end))
-        loads[f"{start or 'first'}_to_{end or 'last'}"] = load
-    return loads
+def loads_by_arrival(rows: DataFrame, days: Sequence[date], starts: Sequence[date]) -> list[DataFrame]:
+    """The rows that arrived on the given UTC days, as loads in order. A new load begins at each of ``starts``."""
+    loads = groupby(sorted(days), key=lambda day: bisect_right(sorted(starts), day))
+    return [rows.where(on_days("ingested_at", load_days)) for _, load_days in loads]

@@ -1,7 +1,11 @@
 """Streaming jobs. Each processes what has arrived, stops, and returns its output table.
 
 Started again with the same ``output_dir``, a job goes on where it was and takes in the files that
-have appeared since, without losing or doubling rows.
+have appeared since, without losing or doubling rows. With ``trigger_seconds`` it keeps running
+instead and looks for new files at that interval.
+
+Jobs that need rows in order of arrival sort whatever backlog they find. Where the files themselves
+are known to be in that order, ``files_in_order`` has them take a bounded number at a time.
 """
 
 from __future__ import annotations
@@ -9,26 +13,29 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from riskflow.concurrency import run_concurrently
-from riskflow.functions.times import DAY, HOUR, period_start, utc_date
+from riskflow.functions.times import DAY, HOUR, period_start, utc_date, utc_midnight
 from riskflow.models.boosting import DEFAULT_TREES, FraudModel, TreeSettings
 from riskflow.operators.confusion import class_quality
 from riskflow.operators.enrichment import with_profiles
 from riskflow.operators.monitoring import HOURLY_COUNTS, hourly_counts
+from riskflow.operators.reshape import no_rows
 from riskflow.operators.sketches import approx_quantiles
 from riskflow.operators.summaries import COMBINE_TOTALS, amount_sum, amount_totals
-from riskflow.plans.periods import CUTOFF, split_at
+from riskflow.plans.periods import CUTOFF
 from riskflow.plans.training import MODEL_COLUMNS, train_serving_model
 from riskflow.sources.feeds import accepted, parse_feed, rejected, without_accepted_text
 from riskflow.sources.files import read_table, read_transactions, reopen, save, with_date
 from riskflow.sources.merged_table import MergedTable
-from riskflow.sources.schemas import AMOUNT, DATE, JSON_FEED, TIME, TRANSACTIONS
-from riskflow.streaming.sinks import append_to, drain, for_each_batch, save_batch
-from riskflow.streaming.sources import ArrivalQueue, stream_table
+from riskflow.sources.schemas import AMOUNT, DATE, JSON_FEED, SCORE, TIME, TRANSACTIONS
+from riskflow.streaming.history import StoredHistory
+from riskflow.streaming.sinks import append_to, for_each_batch, run_stream, save_batch
+from riskflow.streaming.sources import MAX_BYTES_PER_BATCH, ArrivalQueue, stream_table
 from riskflow.streaming.stateful import PriorVelocity, deduplicate, sliding_totals, split_timely
 from riskflow.workspace import Location, job_folder, materialized
 
@@ -39,21 +46,59 @@ def _run_in_arrival_order(
     folder: str,
     columns: Sequence[str],
     sink: Callable[[DataFrame], DataStreamWriter],
+    trigger_seconds: float | None,
+    files_in_order: bool = False,
+    timely_only: bool = True,
 ) -> None:
-    """Stream the named columns of new, timely payments into ``sink``. All others go, whole, to ``untimely``."""
-    # Only a backlog that is taken whole can be put in order.
-    backlogs = stream_table(spark, data_dir, "card_transactions", max_bytes=None)
+    """Stream the named columns of new payments into ``sink``. Those that are not timely go, whole, to ``untimely``."""
+    backlogs = stream_table(spark, data_dir, "card_transactions", MAX_BYTES_PER_BATCH if files_in_order else None)
     queue = ArrivalQueue(spark, f"{folder}/queue", backlogs.select(*columns).schema)
 
-    def sort_out(backlog: DataFrame, number: int) -> None:
-        timely, untimely = split_timely(backlog)
-        run_concurrently(
-            spark, lambda: queue.add(timely, number), lambda: save_batch(untimely, f"{folder}/untimely", number)
-        )
+    def hand_over(backlog: DataFrame, number: int) -> None:
+        if timely_only:
+            timely, untimely = split_timely(backlog, queue.latest_arrival_before(number))
+            run_concurrently(
+                spark, lambda: queue.add(timely, number), lambda: save_batch(untimely, f"{folder}/untimely", number)
+            )
+        else:
+            queue.add(backlog, number)
+        for stream in queue.landings(number):
+            run_stream(sink(stream))
 
-    drain(for_each_batch(backlogs, f"{folder}/queue", sort_out))
-    for stream in queue.landings():
-        drain(sink(stream))
+    run_stream(for_each_batch(backlogs, f"{folder}/queue", hand_over), trigger_seconds)
+
+
+def score_stream(
+    model: FraudModel,
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    is_wanted: Column,
+    columns: Sequence[str],
+    trigger_seconds: float | None = None,
+) -> DataFrame:
+    """Score the wanted payments as they arrive and append the named columns to ``predictions``.
+
+    For a model with a history, all payments are recorded in order of arrival, wanted or not.
+    """
+    path, payments = f"{folder}/predictions", stream_table(spark, data_dir, "card_transactions")
+    if model.history is None:
+        predictions = model.score(payments.where(is_wanted)).select(*columns)
+        run_stream(append_to(predictions, path), trigger_seconds)
+        return reopen(spark, path, predictions.schema)
+
+    stored = StoredHistory(model.history, f"{folder}/history")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        stored.add(batch, batch_id)
+        save_batch(model.score(stored.describe(batch.where(is_wanted), batch_id)).select(*columns), path, batch_id)
+
+    def sink(ordered: DataFrame) -> DataStreamWriter:
+        return for_each_batch(ordered, path, score)
+
+    _run_in_arrival_order(spark, data_dir, folder, payments.columns, sink, trigger_seconds, timely_only=False)
+    described = no_rows(spark, StructType([*payments.schema, *model.history.schema]))
+    return reopen(spark, path, model.score(described).select(*columns).schema)
 
 
 def _with_window_date(windows: DataFrame) -> DataFrame:
@@ -66,6 +111,7 @@ def stream_scoring_job(
     output_dir: str | None = None,
     cutoff: date = CUTOFF,
     settings: TreeSettings = DEFAULT_TREES,
+    trigger_seconds: float | None = None,
 ) -> DataFrame:
     """Score the payments from a day on in micro-batches, with a model trained on the earlier ones.
 
@@ -76,20 +122,25 @@ def stream_scoring_job(
     if not model.is_finished():
         train_serving_model(spark, data_dir, folder, cutoff, settings)
         model.mark_finished()
-    return stream_with_saved_model(spark, data_dir, folder, model.path, cutoff)
+    return stream_with_saved_model(spark, data_dir, folder, model.path, cutoff, trigger_seconds)
 
 
 def stream_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    model_dir: str,
+    cutoff: date = CUTOFF,
+    trigger_seconds: float | None = None,
 ) -> DataFrame:
     """Score arriving payments from a day on with a saved model, and append them to ``predictions``."""
-    _, later = split_at(stream_table(spark, data_dir, "card_transactions").select(*MODEL_COLUMNS), cutoff)
-    predictions = FraudModel.load(model_dir).score(later)
-    drain(append_to(predictions, f"{output_dir}/predictions"))
-    return reopen(spark, f"{output_dir}/predictions", predictions.schema)
+    is_later, columns = F.col(TIME) >= utc_midnight(cutoff), [*MODEL_COLUMNS, SCORE, "prediction"]
+    return score_stream(FraudModel.load(model_dir), spark, data_dir, output_dir, is_later, columns, trigger_seconds)
 
 
-def stream_ingest_json_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_json_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_seconds: float | None = None
+) -> DataFrame:
     """Validate arriving JSON lines, append them to a date-partitioned table, and quarantine malformed ones."""
     folder = job_folder(spark, output_dir)
     path = f"{folder}/transactions"
@@ -109,11 +160,17 @@ def stream_ingest_json_feed(spark: SparkSession, data_dir: str, output_dir: str
                 lambda: save_batch(rejected(parsed, JSON_FEED), f"{folder}/quarantine", batch_id),
             )
 
-    drain(for_each_batch(lines, path, ingest))
+    run_stream(for_each_batch(lines, path, ingest), trigger_seconds)
     return reopen(spark, path, payments(parse(lines)).schema)
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_deduplicate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger_seconds: float | None = None,
+    files_in_order: bool = False,
+) -> DataFrame:
     """Drop repeated deliveries from the payment stream, remembering each record for one day only."""
     folder = job_folder(spark, output_dir)
     path = f"{folder}/records"
@@ -124,11 +181,13 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | Non
     def sink(timely: DataFrame) -> DataStreamWriter:
         return for_each_batch(deduplicate(timely), path, append, "update")
 
-    _run_in_arrival_order(spark, data_dir, folder, TRANSACTIONS.names, sink)
+    _run_in_arrival_order(spark, data_dir, folder, TRANSACTIONS.names, sink, trigger_seconds, files_in_order)
     return reopen(spark, path, deduplicate(read_transactions(spark, data_dir)).schema)
 
 
-def stream_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_enrich(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_seconds: float | None = None
+) -> DataFrame:
     """Add customer and merchant attributes to payments as they stream in.
 
     Each micro-batch is joined as a table, so hot users are spread even when the profiles are too
@@ -146,11 +205,13 @@ def stream_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = N
     def enrich(batch: DataFrame, batch_id: int) -> None:
         save_batch(with_profiles(batch, profiles, merchants), path, batch_id)
 
-    drain(for_each_batch(payments, path, enrich))
+    run_stream(for_each_batch(payments, path, enrich), trigger_seconds)
     return reopen(spark, path, with_profiles(payments, profiles, merchants).schema)
 
 
-def stream_user_hourly_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_user_hourly_velocity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_seconds: float | None = None
+) -> DataFrame:
     """Keep each user's hourly count and sum current, correcting past hours however late a payment comes.
 
     The stored table is the only state, so nothing accumulates in the executors' memory.
@@ -166,12 +227,17 @@ def stream_user_hourly_velocity(spark: SparkSession, data_dir: str, output_dir:
         table.accumulate(str(batch_id), hourly(batch), ["user_id", "window_start"], COMBINE_TOTALS)
 
     table = MergedTable(spark, path, hourly(payments).schema, "window_date")
-    drain(for_each_batch(payments, path, add))
+    run_stream(for_each_batch(payments, path, add), trigger_seconds)
     return table.read().select("user_id", "window_start", "tx_count", amount_sum())
 
 
 def stream_merchant_sliding_velocity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, slide_minutes: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    slide_minutes: int = 15,
+    trigger_seconds: float | None = None,
+    files_in_order: bool = False,
 ) -> DataFrame:
     """Track each merchant's count and sum over sliding one-hour windows, with bounded state.
 
@@ -192,11 +258,17 @@ def stream_merchant_sliding_velocity(
         return for_each_batch(windows(timely), path, upsert, "update")
 
     table = MergedTable(spark, path, windows(read_transactions(spark, data_dir, *columns)).schema, "window_date")
-    _run_in_arrival_order(spark, data_dir, folder, columns, sink)
+    _run_in_arrival_order(spark, data_dir, folder, columns, sink, trigger_seconds, files_in_order)
     return table.read().drop("window_date")
 
 
-def stream_prior_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_prior_velocity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger_seconds: float | None = None,
+    files_in_order: bool = False,
+) -> DataFrame:
     """Compute each payment's exact 24-hour user history despite out-of-order arrival, with bounded state."""
     folder = job_folder(spark, output_dir)
     path, columns = f"{folder}/velocity", ["transaction_id", "user_id", TIME, AMOUNT, "ingested_at"]
@@ -205,11 +277,13 @@ def stream_prior_velocity(spark: SparkSession, data_dir: str, output_dir: str |
     def sink(timely: DataFrame) -> DataStreamWriter:
         return for_each_batch(timely.dropna(subset=["user_id"]), path, velocity.process)
 
-    _run_in_arrival_order(spark, data_dir, folder, columns, sink)
+    _run_in_arrival_order(spark, data_dir, folder, columns, sink, trigger_seconds, files_in_order)
     return velocity.read().drop("ingested_at")
 
 
-def stream_performance_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_performance_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_seconds: float | None = None
+) -> DataFrame:
     """Keep each model's hourly alert counts and detection quality current from the stream of predictions."""
     path = f"{job_folder(spark, output_dir)}/hourly_quality"
     log = stream_table(spark, data_dir, "score_log").drop("transaction_id")
@@ -222,16 +296,20 @@ def stream_performance_monitor(spark: SparkSession, data_dir: str, output_dir: s
         table.accumulate(str(batch_id), hourly(batch), ["model_version", "window_start"], sums)
 
     table = MergedTable(spark, path, hourly(log).schema, "window_date")
-    drain(for_each_batch(log, path, add))
+    run_stream(for_each_batch(log, path, add), trigger_seconds)
     return table.read().drop("window_date").withColumns(class_quality())
 
 
 def stream_amount_quantiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rank_error: float = 0.005
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank_error: float = 0.005,
+    trigger_seconds: float | None = None,
 ) -> DataFrame:
     """Track daily amount quantiles with one bounded sketch per day, publishing them after each micro-batch."""
     path = f"{job_folder(spark, output_dir)}/daily_quantiles"
     payments = with_date(stream_table(spark, data_dir, "card_transactions").select(TIME, AMOUNT).dropna())
     quantiles = approx_quantiles(payments, AMOUNT, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, [DATE], rank_error)
-    drain(for_each_batch(quantiles, path, lambda days, _: save(days, path), "complete"))
+    run_stream(for_each_batch(quantiles, path, lambda days, _: save(days, path), "complete"), trigger_seconds)
     return reopen(spark, path, quantiles.schema)

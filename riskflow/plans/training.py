@@ -11,24 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.concurrency import map_concurrently, run_concurrently
-from riskflow.functions.arithmetic import count_true, round_div
+from riskflow.functions.arithmetic import round_div
 from riskflow.functions.times import WEEK, utc_midnight
 from riskflow.models.boosting import DEFAULT_TREES, FraudModel, TrainingSet, TreeSettings, train
-from riskflow.models.cells import count_cells
 from riskflow.models.incremental import DailyLearner
-from riskflow.models.preprocessing import FeatureSpec, slot_sources
+from riskflow.models.preprocessing import STANDARD_FEATURES, FeatureSpec
 from riskflow.models.quality import Quality, measure
-from riskflow.operators.behaviour import USER_HISTORY, with_user_history
 from riskflow.operators.cleaning import is_labelled
 from riskflow.operators.confusion import class_quality
 from riskflow.operators.rebalancing import ClassCounts
 from riskflow.operators.reshape import report_table
 from riskflow.operators.splitting import in_split, stratified_split
-from riskflow.plans.periods import CUTOFF, WEEK_STARTS, split_at
+from riskflow.plans.periods import CUTOFF, WEEK_STARTS
+from riskflow.sources.arrivals import new_arrival_days
 from riskflow.sources.feeds import load_feed
-from riskflow.sources.files import publish, read_table, read_transactions
+from riskflow.sources.files import publish, read_period, read_table, read_transactions
 from riskflow.sources.schemas import AMOUNT, CSV_FEED, LABEL, SCORE, TIME
-from riskflow.workspace import Location, job_folder
+from riskflow.workspace import Location, job_folder, materialize
 
 MODEL_COLUMNS = ("transaction_id", TIME, AMOUNT, "location_country", "device_type", LABEL)
 TEST_SHARE = 0.2
@@ -63,16 +62,17 @@ def train_and_evaluate_job(
     with the trees as ``model``, in place of earlier ones. The training time is logged.
     """
     folder = job_folder(spark, output_dir)
-    payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS))
-    split = stratified_split(payments, [LABEL], {"test": TEST_SHARE}, round_with=round_div, seed=settings.seed)
-    cells = count_cells(split, by=["split_name"])
-    training = TrainingSet.from_cells(in_split(cells, "train"), settings=settings)
+    payments = usable(read_transactions(spark, data_dir, *STANDARD_FEATURES.inputs, LABEL))
+    split_name = F.when(F.rand(settings.seed) < TEST_SHARE, "test").otherwise("train")
+    # The draw is stored, so that a row stays on its side in every later pass and after a retry.
+    split = materialize(payments.withColumn("split_name", split_name))
+    training = TrainingSet.from_rows(in_split(split, "train"), settings=settings)
     model, _ = run_concurrently(
         spark,
         lambda: training.fit(settings),
         lambda: training.preprocessing.write().overwrite().save(f"{folder}/preprocessing"),
     )
-    quality = _test_and_save(model, in_split(cells, "test"), f"{folder}/model")
+    quality = _test_and_save(model, in_split(split, "test"), f"{folder}/model")
     report = {
         "usable_rows": training.counts.rows + quality.rows,
         "usable_frauds": training.counts.frauds + quality.frauds,
@@ -100,14 +100,11 @@ def csv_baseline_model_job(
     folder = job_folder(spark, output_dir)
     feed = load_feed(read_table(spark, data_dir, "csv_feed_lines"), "csv", CSV_FEED, f"{folder}/quarantine")
     payments = feed.where(is_labelled()).select("line_id", AMOUNT, *BASELINE_FEATURES.categorical, LABEL)
-    split = stratified_split(payments, [LABEL], {"test": TEST_SHARE}, round_with=round_div, seed=settings.seed)
-    cells, features = run_concurrently(
-        spark,
-        lambda: count_cells(split, BASELINE_FEATURES, by=["split_name"]),
-        lambda: BASELINE_FEATURES.with_medians_of(in_split(split, "train")),
+    split = materialize(
+        stratified_split(payments, [LABEL], {"test": TEST_SHARE}, round_with=round_div, seed=settings.seed)
     )
-    training = TrainingSet.from_cells(in_split(cells, "train"), features, settings)
-    quality = _test_and_save(training.fit(settings), in_split(cells, "test"), f"{folder}/model")
+    training = TrainingSet.from_rows(in_split(split, "train"), BASELINE_FEATURES, settings)
+    quality = _test_and_save(training.fit(settings), in_split(split, "test"), f"{folder}/model")
     return _report_per_class(spark, training.counts, quality)
 
 
@@ -133,8 +130,7 @@ def train_serving_model(
     spark: SparkSession, data_dir: str, output_dir: str, cutoff: date = CUTOFF, settings: TreeSettings = DEFAULT_TREES
 ) -> None:
     """Train on the payments before a day and save the result as ``model``, ready for the scoring jobs."""
-    earlier, _ = split_at(usable(read_transactions(spark, data_dir, *MODEL_COLUMNS)), cutoff)
-    train(earlier, SERVING_FEATURES, settings).save(f"{output_dir}/model")
+    train(usable(read_period(spark, data_dir, end=cutoff)), SERVING_FEATURES, settings).save(f"{output_dir}/model")
 
 
 def score_with_saved_model(
@@ -142,12 +138,11 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score the payments from a day on with a saved model, fitting nothing, and write ``predictions``.
 
-    Any job's model will do. For one that was trained on users' histories, those are computed first.
+    For a model that was trained on users' histories, those are derived first, as its definition says.
     """
-    model, payments = FraudModel.load(model_dir), read_transactions(spark, data_dir)
-    if set(USER_HISTORY) & set(slot_sources(model.preprocessing)):
-        payments = with_user_history(payments)
-    _, later = split_at(payments, cutoff)
+    model, later = FraudModel.load(model_dir), read_period(spark, data_dir, start=cutoff)
+    if model.history is not None:
+        later = model.history.describe(later, model.history.points(read_transactions(spark, data_dir)))
     return publish(model.score(later).select(*MODEL_COLUMNS, SCORE, "prediction"), f"{output_dir}/predictions")
 
 
@@ -174,16 +169,15 @@ def weekly_retraining(
     """Retrain at the start of each week on everything known by then, and score that week with the result.
 
     Each week's model is saved under its own version, and a rerun loads the versions that were
-    finished. However many weeks are left to train, they share one scan of the table.
+    finished.
     """
     models = Location(spark, job_folder(spark, output_dir)) / "models"
     versions = {start: models / f"week_start={start}" for start in sorted(week_starts)}
     pending = [start for start, version in versions.items() if not (version / "training.json").exists()]
-    payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS, "ingested_at"))
-    cells = _cells_by_weeks_missed(payments, pending) if pending else None
 
     def train_week(start: date) -> FraudModel:
-        training = TrainingSet.from_rows(cells.where(F.col("weeks_missed") <= pending.index(start)), settings=settings)
+        known = usable(read_period(spark, data_dir, end=start)).where(F.col("ingested_at") < utc_midnight(start))
+        training = TrainingSet.from_rows(known, settings=settings)
         model = training.fit(settings)
         model.save((versions[start] / "model").path)
         (versions[start] / "training.json").write_json({"train_rows": training.counts.rows, **asdict(settings)})
@@ -191,7 +185,7 @@ def weekly_retraining(
 
     def score_week(start: date) -> DataFrame:
         model = train_week(start) if start in pending else FraudModel.load((versions[start] / "model").path)
-        week = payments.where((F.col(TIME) >= utc_midnight(start)) & (F.col(TIME) < utc_midnight(start + WEEK)))
+        week = usable(read_period(spark, data_dir, start, start + WEEK))
         train_rows = F.lit((versions[start] / "training.json").read_json()["train_rows"]).cast("bigint")
         scored = model.score(week).withColumns({"week_start": F.lit(start), "train_rows": train_rows})
         return scored.select("week_start", "transaction_id", TIME, AMOUNT, LABEL, "train_rows", SCORE)
@@ -199,15 +193,13 @@ def weekly_retraining(
     return reduce(DataFrame.unionByName, map_concurrently(spark, score_week, versions))
 
 
-def _cells_by_weeks_missed(payments: DataFrame, starts: Sequence[date]) -> DataFrame:
-    """Cells by ``weeks_missed``: how many of the ascending starts came before a payment had happened and arrived."""
-    earlier, _ = split_at(payments, starts[-1])
-    missed = count_true(F.greatest(TIME, "ingested_at") >= utc_midnight(start) for start in starts)
-    return count_cells(earlier, by=[missed.alias("weeks_missed")])
-
-
 def incremental_model_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update a fraud model from each day's arrivals, scoring every day with what was learned before it."""
-    payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS, "ingested_at"))
-    predictions = DailyLearner(spark, job_folder(spark, output_dir)).catch_up(payments)
+    """Update a fraud model from each day's arrivals, scoring every day with what was learned before it.
+
+    A later run into the same folder goes back to the first day that has gained rows since.
+    """
+    folder = job_folder(spark, output_dir)
+    with new_arrival_days(spark, data_dir, f"{folder}/consumed") as days:
+        payments = usable(read_transactions(spark, data_dir, *MODEL_COLUMNS, "ingested_at"))
+        predictions = DailyLearner(spark, folder).catch_up(payments, days)
     return predictions.select("load_date", "transaction_id", TIME, AMOUNT, LABEL, "rows_learned", SCORE)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskflow.functions.times import utc_date
+from riskflow.functions.times import DAY, utc_date, utc_midnight
 from riskflow.operators.reshape import clustered_by, no_rows
 from riskflow.sources.schemas import DATE, TABLES, TIME, enforce_schema
 from riskflow.workspace import Location, materialize
@@ -17,6 +20,8 @@ from riskflow.workspace import Location, materialize
 _SELF_DESCRIBING = ("parquet", "orc", "avro")
 # Spark ships the Avro reader and writer, but only an extra package registers their short name.
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
+# The time of each table's rows, and the date column by which it may be partitioned.
+_DATED = {"card_transactions": (TIME, DATE), "score_log": ("scored_at", "score_date")}
 
 
 def load(
@@ -56,9 +61,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as it is stored. A partitioned one without rows has no file from which to take a schema."""
+    table = Location(spark, table_path(data_dir, name))
+    try:
+        return load(spark, table.path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA" or any(name[0] not in "_." for name in table.names()):
+            raise
+        return no_rows(spark, TABLES[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the declared tables, stored as ``<name>.parquet`` (a file or a folder) in ``data_dir``."""
-    return load(spark, table_path(data_dir, name), schema=TABLES[name])
+    return enforce_schema(_stored(spark, data_dir, name), TABLES[name], table_path(data_dir, name))
 
 
 def read_transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -66,6 +82,37 @@ def read_transactions(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return read_table(spark, data_dir, "card_transactions").select(*(columns or ["*"]))
 
 
+def on_days(time: str, days: Iterable[date]) -> Column:
+    """Whether a timestamp lies on one of the UTC days, as ranges that reach the scan."""
+    wanted = set(days)
+    starts = sorted(day for day in wanted if day - DAY not in wanted)
+    ends = sorted(day + DAY for day in wanted if day + DAY not in wanted)
+    return reduce(or_, (_within(time, start, end) for start, end in zip(starts, ends)), F.lit(False))
+
+
+def _within(column: str, start: date | None, end: date | None, as_value: Callable = utc_midnight) -> Column:
+    has_started = F.lit(True) if start is None else F.col(column) >= as_value(start)
+    return has_started if end is None else has_started & (F.col(column) < as_value(end))
+
+
+def read_period(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    name: str = "card_transactions",
+) -> DataFrame:
+    """The payments made, or predictions logged, from one UTC day to before another.
+
+    Where the table is partitioned by that date, no other day's files are opened.
+    """
+    (time, day), path = _DATED[name], table_path(data_dir, name)
+    rows = _stored(spark, data_dir, name)
+    if day in rows.columns:
+        rows = rows.where(_within(day, start, end, F.lit))
+    return enforce_schema(rows, TABLES[name], path).where(_within(time, start, end))
+
+
 def save(
     rows: DataFrame,
     path: str,
@@ -91,6 +138,16 @@ def save(
     )
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write the partitions that ``rows`` touches in place of the stored ones, and leave all others alone."""
+    save(rows, path, partition_by=[column], keep_other_partitions=True)
+
+
+def store_days(rows: DataFrame, data_dir: str, name: str = "card_transactions") -> None:
+    """Add or replace whole days of a table that ``read_period`` reads. The rows must have its date column."""
+    replace_partitions(rows, table_path(data_dir, name), _DATED[name][1])
+
+
 def reopen(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table that was written with a known schema; it may have no rows and so no files or folder."""
     if not Location(spark, path).exists():

@@ -22,8 +22,6 @@ AMOUNT = "transaction_amount"
 LABEL = "is_fraud"
 SCORE = "probability"
 DATE = "tx_date"
-# Where this column is present, a row stands for that many equal rows.
-COPIES = "copies"
 CATEGORIES = ("merchant_id", "location_country", "device_type")
 
 _TEXT, _INSTANT, _NUMBER, _INT, _LONG = StringType(), TimestampType(), DoubleType(), IntegerType(), LongType()
@@ -119,6 +117,9 @@ TABLES = {
     "score_log": _record(
         transaction_id=_TEXT, model_version=_TEXT, scored_at=_INSTANT, probability=_NUMBER, is_fraud=_INT
     ),
+    "fraud_verdicts": _record(
+        verdict_id=_LONG, transaction_id=_TEXT, known_at=_INSTANT, is_fraud=_INT, verdict_source=_TEXT
+    ),
 }
 
 

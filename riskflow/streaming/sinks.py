@@ -1,8 +1,7 @@
 """Restart-safe ends for streams.
 
-Each function returns a writer that has not been started. ``drain`` runs writers over what has
-arrived so far; a long-running service calls ``.trigger(processingTime=...).start()`` instead. A
-sink keeps its progress in ``<path>_progress``.
+``append_to`` and ``for_each_batch`` return a writer that has not been started, and ``run_stream`` runs
+it. A sink keeps its progress in ``<path>_progress``.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskflow.sources.files import save
+from riskflow.workspace import scratch_scope
 
 
 def _writer(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -28,8 +28,11 @@ def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
 def for_each_batch(
     stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """Hand each micro-batch and its number to ``handle``. After a failure it gets the same pair again."""
-    return _writer(stream, path).outputMode(mode).foreachBatch(handle)
+    """Hand each micro-batch and its number to ``handle``. After a failure it gets the same pair again.
+
+    Scratch tables made for a batch are removed after it, so a long-running stream leaves none behind.
+    """
+    return _writer(stream, path).outputMode(mode).foreachBatch(scratch_scope()(handle))
 
 
 def save_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -41,14 +44,11 @@ def save_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence
         save(rows, f"{path}/batch={batch_id}")
 
 
-def drain(*writers: DataStreamWriter) -> None:
-    """Run the writers side by side until each has processed all available input."""
-    queries = []
+def run_stream(writer: DataStreamWriter, trigger_seconds: float | None = None) -> None:
+    """Process all available input and return, or else look for more every ``trigger_seconds`` until stopped."""
+    trigger = {"availableNow": True} if trigger_seconds is None else {"processingTime": f"{trigger_seconds:f} seconds"}
+    query = writer.trigger(**trigger).start()
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

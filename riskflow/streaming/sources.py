@@ -36,36 +36,57 @@ class ArrivalQueue:
     A file stream follows file times, not row times, so in a backlog the watermark would run past
     rows that are still to come. The queue lays a backlog out as *loads* that cover consecutive
     periods of arrival, each as large as one micro-batch should be, and lets them land one by one.
+    It holds one backlog at a time, and removes each load that it has laid out once that is consumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, arrival: str = "ingested_at"):
         self.spark, self.schema, self.arrival = spark, schema, arrival
-        self._waiting, self._landed = Location(spark, folder) / "waiting", Location(spark, folder) / "landed"
+        self._folder = Location(spark, folder)
+        self._laid_out_here: int | None = None
+
+    def _waiting(self, backlog_no: int) -> Location:
+        """Two folders take turns, so a repeated backlog still finds the note of the one before it."""
+        return self._folder / f"waiting_{backlog_no % 2}"
+
+    def _note(self, backlog_no: int) -> dict:
+        note = self._waiting(backlog_no) / "_note.json"
+        return note.read_json() if note.exists() else {}
+
+    def latest_arrival_before(self, backlog_no: int) -> int | None:
+        """The high-water mark, in microseconds, of all backlogs before this one."""
+        return self._note(backlog_no - 1).get("latest_arrival")
 
     def add(self, rows: DataFrame, backlog_no: int) -> None:
-        """Queue rows that arrived after those of all lower numbers. Adding a waiting backlog again replaces it."""
+        """Queue the next backlog, unless that has been done. It is sorted only if it exceeds one micro-batch."""
+        if self._note(backlog_no).get("backlog") == backlog_no:
+            return
+        latest = F.greatest(F.max(F.unix_micros(self.arrival)), F.lit(self.latest_arrival_before(backlog_no)))
+        count, latest_arrival = rows.agg(F.count("*"), latest).first()
         files_per_load = shuffle_partitions(self.spark)
         batch_rows = int(self.spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS_PER_STATE_PARTITION * files_per_load)))
-        loads, load = math.ceil(rows.count() / batch_rows), F.lit(0)
+        loads, load = math.ceil(count / batch_rows), F.lit(0)
         if loads > 1:
             # The input partition breaks ties, so that even a flood of rows from one instant is divided.
             rows = rows.withColumn("_origin", F.spark_partition_id())
             rows = rows.repartitionByRange(loads * files_per_load, self.arrival, "_origin")
             load = floor_div(F.spark_partition_id(), files_per_load)
         laid_out = rows.select(*self.schema.names, load.alias("load"))
-        save(laid_out, (self._waiting / str(backlog_no)).path, partition_by=["load"], rebalance=False)
+        save(laid_out, self._waiting(backlog_no).path, partition_by=["load"], rebalance=False)
+        (self._waiting(backlog_no) / "_note.json").write_json({"backlog": backlog_no, "latest_arrival": latest_arrival})
+        self._laid_out_here = backlog_no
 
-    def landings(self) -> Iterator[DataFrame]:
-        """Land each waiting load in turn and yield the stream, which the caller must drain before going on.
+    def landings(self, backlog_no: int) -> Iterator[DataFrame]:
+        """Land each waiting load in turn and yield the stream, which the caller must consume before going on.
 
         After a stop, the stream is first yielded as it stands, in case a load had landed unprocessed.
         """
-        stream = self.spark.readStream.schema(self.schema).parquet(f"{self._landed.path}/*")
-        if self._landed.exists():
+        waiting, landed, is_own = self._waiting(backlog_no), self._folder / "landed", self._laid_out_here == backlog_no
+        stream = self.spark.readStream.schema(self.schema).parquet(f"{landed.path}/*")
+        if not is_own and landed.names():
+            yield stream
+        for load in sorted(int(name.removeprefix("load=")) for name in waiting.names() if name.startswith("load=")):
+            place = landed / f"{backlog_no}-{load}"
+            (waiting / f"load={load}").move_to(place)
             yield stream
-        for backlog in sorted(self._waiting.names(), key=int):
-            folder = self._waiting / backlog
-            loads = (name.removeprefix("load=") for name in folder.names() if name.startswith("load="))
-            for load in sorted(loads, key=int):
-                (folder / f"load={load}").move_to(self._landed / f"{backlog}-{load}")
-                yield stream
+            if is_own:
+                place.remove()

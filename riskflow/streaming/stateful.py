@@ -2,7 +2,7 @@
 
 State can only be bounded if lateness is. ``split_timely`` sets aside the rows that arrive too late or
 claim to come from the future. Because it runs before the watermark, a wrong clock can never push
-the watermark past rows that are still to come.
+the watermark past rows that are still to come, and the watermark never drops a row unseen.
 """
 
 from __future__ import annotations
@@ -35,10 +35,18 @@ def _watermarked(timely: DataFrame, lateness: timedelta) -> DataFrame:
     return timely.withWatermark(TIME, _interval(lateness + timedelta(seconds=1)))
 
 
-def split_timely(stream: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> tuple[DataFrame, DataFrame]:
-    """The rows that arrived from 0 to ``lateness`` after their payment, and all others."""
-    timely = arrived_within(lateness)
-    return stream.where(timely), stream.where(~timely)
+def split_timely(
+    rows: DataFrame, latest_arrival: int | None = None, lateness: timedelta = ALLOWED_LATENESS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that the operators here can take, and all others with a ``reason``.
+
+    A row is ``untimely`` unless it arrived from 0 to ``lateness`` after its payment. It is ``overtaken``
+    if its file landed only after the stream had moved on to a ``latest_arrival``, in microseconds,
+    more than ``lateness`` after the payment.
+    """
+    is_overtaken = F.unix_micros(TIME) + micros(lateness) < F.lit(latest_arrival)
+    reason = F.when(~arrived_within(lateness), "untimely").when(is_overtaken, "overtaken")
+    return rows.where(reason.isNull()), rows.withColumn("reason", reason).dropna(subset=["reason"])
 
 
 def deduplicate(timely: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:

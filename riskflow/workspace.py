@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,10 @@ class Location:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this place. Only for what the caller itself has made in this run."""
+        self._files.delete(self._hadoop_path, True)
+
     def write_json(self, content: Any) -> None:
         """Create a small JSON file that readers see either whole or not at all."""
         draft = self.draft()
@@ -75,6 +80,9 @@ class Location:
             stream.close()
 
 
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
     context = spark.sparkContext
@@ -110,13 +118,29 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new scratch table and read that table back.
 
     This cuts the lineage like a checkpoint, and also lets later passes prune columns and lets the
-    planner see the true size. The table is removed when the application ends.
+    planner see the true size. The table is removed when the ``scratch_scope`` or the application ends.
     """
     table, stored = _write_scratch(rows, compression)
-    table._files.deleteOnExit(table._hadoop_path)
+    if (made := _scope.get()) is None:
+        table._files.deleteOnExit(table._hadoop_path)
+    else:
+        made.append(table)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, after the block, every table that ``materialize`` made inside it."""
+    made: list[Location] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in made:
+            table.remove()
+
+
 @contextmanager
 def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed after the block, so a long-running stream leaves none behind."""
@@ -124,4 +148,4 @@ def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[Da
     try:
         yield stored
     finally:
-        table._files.delete(table._hadoop_path, True)
+        table.remove()

@@ -71,6 +71,12 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough payments for a hundred frauds on either side of a cutoff."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(data_dir, tmp_path_factory.mktemp("awkward"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -14,12 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskflow.functions.times import calendar_columns
-from riskflow.models import incremental, preprocessing
-from riskflow.models.boosting import FraudModel, TrainingSet, TreeSettings, train
-from riskflow.models.cells import count_cells
+from riskflow.models import incremental
+from riskflow.models.boosting import UNTRAINED_MARK, FraudModel, TrainingSet, TreeSettings, train
 from riskflow.models.incremental import DailyLearner
-from riskflow.models.preprocessing import FeatureSpec, fit_preprocessing, slot_sources
-from riskflow.models.quality import measure
+from riskflow.models.preprocessing import FeatureSpec, fit_preprocessing
 from riskflow.models.tuning import fit_candidates, fit_with_early_stopping, settings_grid
 from tests.brute_force import precision_recall_area, roc_area
 from tests.comparison import assert_same_rows
@@ -63,7 +61,10 @@ def model(planted):
     return train(planted, settings=FEW_TREES)
 
 
-def test_preprocessing_equals_the_stock_indexer_encoder_and_scaler(planted):
+def test_a_models_preprocessing_equals_the_stock_indexer_encoder_and_scaler(planted):
+    number = F.col("transaction_id").cast("int")
+    rare_country = F.coalesce(F.when(number % 100 == 0, F.col("transaction_id")), "location_country")
+    planted = planted.withColumns({"transaction_amount": 9900 + number * 0.07, "location_country": rare_country})
     categories = ["location_country", "device_type"]
     stock = Pipeline(
         stages=[
@@ -75,7 +76,8 @@ def test_preprocessing_equals_the_stock_indexer_encoder_and_scaler(planted):
         ]
     )
     dated = planted.withColumns(calendar_columns())
-    np.testing.assert_allclose(_vectors(fit_preprocessing(planted), planted), _vectors(stock.fit(dated), dated))
+    fitted = TrainingSet.from_rows(planted, settings=TreeSettings(max_training_rows=100)).preprocessing
+    np.testing.assert_allclose(_vectors(fitted, planted), _vectors(stock.fit(dated), dated))
 
 
 def test_empty_null_and_unseen_categories_and_constant_numbers(spark):
@@ -98,10 +100,9 @@ def test_imputing_and_centring(spark):
     np.testing.assert_allclose(_vectors(fit_preprocessing(rows, spec), rows), expected)
 
 
-def test_too_many_categories_are_refused(planted, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_ONE_HOT_SLOTS", 100)
+def test_too_many_categories_are_refused(planted):
     with pytest.raises(ValueError, match="hash them instead"):
-        fit_preprocessing(planted, FeatureSpec(categorical=("transaction_id",)))
+        fit_preprocessing(planted, FeatureSpec(categorical=("transaction_id",), max_one_hot_slots=100))
 
 
 def test_the_model_finds_a_planted_rule(model, unseen):
@@ -121,26 +122,36 @@ def test_a_label_that_is_noise_scores_near_chance(spark):
     assert roc_area(scored.is_fraud, scored.probability) == pytest.approx(0.5, abs=0.06)
 
 
-def test_trees_grown_on_cells_equal_trees_grown_on_rows(model, planted):
-    unmerged = TrainingSet.from_cells(planted)
-    assert TrainingSet.from_rows(planted).vectors.count() < unmerged.vectors.count() == planted.count()
-    assert_same_rows(unmerged.fit(FEW_TREES).score(planted), model.score(planted))
+def test_a_rule_about_amounts_just_under_a_limit_is_learnt(planted):
+    amount = 9800 + F.col("transaction_id").cast("int") / 10
+    rows = planted.withColumns({"transaction_amount": amount, "is_fraud": amount.between(9980, 9999.99).cast("int")})
+    scored = train(rows, settings=FEW_TREES).score(rows).toPandas()
+    assert roc_area(scored.is_fraud, scored.probability) > 0.99
 
 
-def test_metrics_over_cells_equal_metrics_over_rows(model, planted):
-    in_cents = F.col("transaction_amount") + F.col("transaction_id").cast("int") % 100 / 100
-    rows = planted.withColumn("transaction_amount", F.when(F.col("transaction_id") != "7", in_cents))
-    of_cells, of_rows = (measure([model.score(table)], [])[()] for table in (count_cells(rows), rows))
-    assert asdict(of_cells) == pytest.approx(asdict(of_rows)) and of_rows.rows == planted.count()
-
-
-def test_leaving_out_categories_too_rare_for_a_leaf_changes_no_score(planted):
-    rarely_own = F.when(F.col("transaction_id").cast("int") % 20 == 0, F.col("transaction_id"))
-    rows = planted.withColumn("location_country", F.coalesce(rarely_own, "location_country"))
-    narrow = TrainingSet.from_rows(rows, settings=FEW_TREES)
-    wide = TrainingSet.from_rows(rows, settings=replace(FEW_TREES, min_leaf_share=0))
-    assert len(slot_sources(narrow.preprocessing)) < 30 < 150 < len(slot_sources(wide.preprocessing))
-    assert_same_rows(narrow.fit(FEW_TREES).score(rows), wide.fit(FEW_TREES).score(rows))
+@pytest.mark.parametrize(
+    "spec",
+    [FeatureSpec(categorical=("merchant_id", "device_type")), FeatureSpec(hashed=("merchant_id",))],
+    ids=["one_hot", "hashed"],
+)
+def test_a_small_merchant_is_learnt(planted, spec):
+    number = F.col("transaction_id").cast("int")
+    is_small, is_large = number < 3, (number >= 3) & (number % 2 == 0)
+    merchant = F.when(is_small, "small").when(is_large, "large").otherwise("honest")
+    is_fraud = is_small | (is_large & (F.col("device_type") == "mobile"))
+    rows = planted.withColumns({"merchant_id": merchant, "is_fraud": is_fraud.cast("int")})
+    scored = train(rows, spec, FEW_TREES).score(rows)
+    assert scored.where("prediction != is_fraud").isEmpty()
+
+
+def test_bounded_training_rows_are_drawn_per_class_and_reweighted(planted, unseen):
+    training = TrainingSet.from_rows(planted, settings=TreeSettings(max_training_rows=600))
+    classes = training.vectors.groupBy("is_fraud").agg(F.count("*"), F.sum("weight")).sort("is_fraud").collect()
+    frauds, others = training.counts.frauds, training.counts.others
+    assert training.counts.rows == 3000
+    assert list(map(tuple, classes)) == [(0, 600 - frauds, pytest.approx(others)), (1, frauds, frauds)]
+    scored = training.fit(FEW_TREES).score(unseen).toPandas()
+    assert roc_area(scored.is_fraud, scored.probability) > 0.95
 
 
 def test_a_shortened_model_equals_one_trained_with_fewer_trees(planted, unseen, tmp_path):
@@ -167,17 +178,19 @@ def test_a_saved_model_scores_alike_and_loads_as_a_plain_pipeline(model, unseen,
 @pytest.mark.parametrize(
     ("kept", "prediction"), [("false", 0), ("transaction_id = '0'", 0), ("is_fraud = 0", 0), ("is_fraud = 1", 1)]
 )
-def test_training_without_a_class_still_gives_probabilities(spark, planted, kept, prediction):
+def test_training_without_a_class_gives_probabilities_and_a_warning(spark, planted, tmp_path, caplog, kept, prediction):
     odd = payments_frame(spark, [payment(None, transaction_amount=None, location_country=None)])
     model = train(planted.where(kept), settings=FEW_TREES)
     (row,) = model.score(odd).collect()
     assert not any(model.importances().values())
     assert 0 <= row.probability <= 1 and row.prediction == prediction
+    model.save(str(tmp_path))
+    assert "untrained" in caplog.text and not model.is_trained and (tmp_path / UNTRAINED_MARK).exists()
 
 
 def test_early_stopping_returns_the_model_of_the_best_round(planted, unseen):
     stumps = TreeSettings(tree_count=40, max_depth=1)
-    model, scores = fit_with_early_stopping(TrainingSet.from_rows(planted), count_cells(unseen), stumps, patience=2)
+    model, scores = fit_with_early_stopping(TrainingSet.from_rows(planted), unseen, stumps, patience=2)
     best = int(np.argmax(scores)) + 1
     assert 1 < best == model.trees.getNumTrees and len(scores) == best + 2
     scored = model.score(unseen).toPandas()

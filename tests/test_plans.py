@@ -12,8 +12,8 @@ from riskflow.operators.behaviour import with_velocity
 from riskflow.plans import behaviour, enrichment, evaluation, exploration
 from riskflow.plans.periods import CUTOFF, split_at
 from riskflow.plans.training import usable
-from riskflow.sources.files import read_transactions
-from tests.comparison import physical_plan
+from riskflow.sources.files import on_days, read_period, read_transactions, store_days, with_date
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def _steps(plan: str, name: str) -> int:
@@ -75,3 +75,21 @@ def test_training_computes_its_rows_once(counted_payments):
     payments, times_computed = counted_payments
     train(usable(payments), settings=TreeSettings(tree_count=2))
     assert times_computed() == 1
+
+
+def test_the_carries_of_all_hot_measures_share_one_scan(spark, awkward_dir, as_if_huge):
+    assert _steps(physical_plan(behaviour.prior_use_counts(spark, awkward_dir)), "Scan parquet") == 2
+
+
+def test_a_period_of_a_partitioned_table_prunes_partitions(spark, tiny_dir, tmp_path):
+    store_days(with_date(read_transactions(spark, tiny_dir)), str(tmp_path))
+    week = read_period(spark, str(tmp_path), CUTOFF - WEEK, CUTOFF)
+    assert re.search(r"PartitionFilters: .*tx_date#\d+ >= 2025-04-02.*tx_date#\d+ < 2025-04-09", physical_plan(week))
+    assert_same_rows(week, read_period(spark, tiny_dir, CUTOFF - WEEK, CUTOFF))
+
+
+def test_a_choice_of_days_reaches_the_scan_as_ranges(spark, tiny_dir):
+    days = on_days("scored_at", [CUTOFF, CUTOFF + DAY, CUTOFF + WEEK])
+    plan = physical_plan(read_period(spark, tiny_dir, name="score_log").where(days))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert pushed.count("GreaterThanOrEqual(scored_at,") == pushed.count("LessThan(scored_at,") == 2

@@ -72,6 +72,16 @@ def test_copies_are_drawn_one_by_one_without_disturbing_other_strata(spark):
     assert together.where("id = 500 AND split_name = 'test'").count() == pytest.approx(100, abs=25)
 
 
+@pytest.mark.parametrize(("copies", "groups"), [(16, 40), (150, 4), (50_000, 1)])
+def test_any_number_of_copies_is_spread_evenly(spark, copies, groups):
+    value = F.when(F.col("id") < copies * groups, -1 - F.col("id") % groups).otherwise(F.col("id"))
+    rows = spark.range(copies * groups + 100_000).select(F.lit(0).alias("stratum"), value.alias("value"))
+    drawn = dict(stratified_sample(rows, ["stratum"], 0.1).where("value < 0").groupBy("value").count().collect())
+    counts = np.array([drawn.get(-1 - group, 0) for group in range(groups)])
+    assert (abs(counts - copies / 10) <= 5 * math.sqrt(copies / 10) + 2).all()
+    assert counts.sum() == pytest.approx(copies * groups / 10, abs=4 * math.sqrt(copies * groups / 10))
+
+
 def test_lower_folds_take_the_remainder(spark):
     rows = frame(spark, "label int, id int", [(0, n) for n in range(11)] + [(1, 0), (None, 0), (None, 0)])
     sizes = stratified_folds(rows, ["label"], 3).groupBy("label", "fold").count().collect()

@@ -35,6 +35,7 @@ SENSITIVE_TO_SIZE = [
     "rolling_user_average",
     "shared_device_and_ip_features",
     "stream_enrich",
+    "stream_outcome_matching_job",
     "threshold_curve",
     "user_merchant_frequency",
     "user_prior_velocity",
@@ -50,7 +51,9 @@ DEFINED_WITHOUT_ROWS = [
     "feature_drift",
     "hourly_arrivals",
     "preprocess_job",
+    "stream_outcome_matching_job",
     "stream_prior_velocity",
+    "training_snapshot_job",
     "validation_report",
 ]
 

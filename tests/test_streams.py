@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -117,7 +119,7 @@ def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, tiny_dir, t
 def test_enrichment_also_works_as_a_stream_static_join(spark, tiny_dir, tmp_path):
     static = read_table(spark, tiny_dir, "user_profiles"), read_table(spark, tiny_dir, "merchants")
     stream = with_profiles(stream_table(spark, tiny_dir, "card_transactions"), *static)
-    sinks.drain(sinks.append_to(stream, str(tmp_path / "table")))
+    sinks.run_stream(sinks.append_to(stream, str(tmp_path / "table")))
     as_a_batch = with_profiles(read_transactions(spark, tiny_dir), *static)
     assert_same_rows(spark.read.parquet(str(tmp_path / "table")), as_a_batch)
 
@@ -127,7 +129,7 @@ def test_deduplication_keeps_the_latest_timely_rows_and_forgets_old_ones(spark,
     records = _run_despite_a_crash(streams.stream_deduplicate, spark, tmp_path)
     assert_matches_sql(records, sql_statement("stream_deduplicate"), data_dir)
     untimely = spark.read.parquet(str(tmp_path / "output" / "untimely")).drop("batch")
-    assert_same_rows(untimely, payments_frame(spark, UNTIMELY))
+    assert_same_rows(untimely, payments_frame(spark, UNTIMELY).withColumn("reason", F.lit("untimely")))
     assert spark.read.format("statestore").load(str(tmp_path / "output" / "records_progress")).count() <= 10
     assert_same_rows(streams.stream_deduplicate(spark, data_dir, str(tmp_path / "output")), records)
 
@@ -154,3 +156,44 @@ def test_prior_velocity_counts_late_history_and_forgets_old_history(spark, tmp_p
     assert_matches_sql(velocity, sql_statement("stream_prior_velocity"), data_dir)
     for buffer in (tmp_path / "output" / "velocity").glob("buffer_*"):
         assert spark.read.parquet(str(buffer)).count() < len(TIMELY) / 4
+
+
+@pytest.mark.parametrize(
+    ("job", "payments_in"),
+    [
+        (streams.stream_deduplicate, "count(*)"),
+        (streams.stream_merchant_sliding_velocity, "sum(tx_count) / 4"),
+        (streams.stream_prior_velocity, "count(*)"),
+    ],
+)
+def test_every_row_of_a_late_file_is_used_or_set_aside(spark, tmp_path, job, payments_in):
+    for hours in ([0, 100], [50, 75.9, 76, 99]):
+        data_dir = add_file(tmp_path, "card_transactions", [payment(hour) for hour in hours])
+        result = job(spark, data_dir, str(tmp_path / "output"), files_in_order=True)
+    set_aside = spark.read.parquet(str(tmp_path / "output" / "untimely")).drop("batch")
+    overtaken = payments_frame(spark, [payment(50), payment(75.9)]).withColumn("reason", F.lit("overtaken"))
+    assert_same_rows(set_aside, overtaken)
+    assert result.selectExpr(payments_in).first()[0] == 4
+    assert not list((tmp_path / "output" / "queue").rglob("part-*"))
+
+
+def test_with_a_trigger_interval_a_job_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    data_dir, output = add_file(tmp_path, "card_transactions", [payment(0)]), tmp_path / "output"
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (output / "queue_progress" / "commits" / str(number)).exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_deduplicate, spark, data_dir, str(output), trigger_seconds=0.5)
+        try:
+            wait_for_batch(0)
+            later = payments_frame(spark, [payment(0), payment(1)]).coalesce(1)
+            later.write.mode("append").parquet(f"{data_dir}/card_transactions.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 2

@@ -20,9 +20,13 @@ from tests.datasets import read_pandas
 CUTOFF = pd.Timestamp("2025-04-09", tz="UTC")
 
 
+def _usable(data_dir: str) -> pd.DataFrame:
+    return read_pandas(data_dir).dropna(subset=["tx_timestamp", "transaction_amount"]).query("is_fraud in (0, 1)")
+
+
 @pytest.fixture(scope="module")
 def examples(data_dir) -> pd.DataFrame:
-    return read_pandas(data_dir).dropna(subset=["tx_timestamp", "transaction_amount"]).query("is_fraud in (0, 1)")
+    return _usable(data_dir)
 
 
 @pytest.fixture
@@ -37,7 +41,7 @@ def test_the_main_job_runs_from_the_command_line(spark, data_dir, examples, tmp_
     (row,) = spark.read.parquet(str(tmp_path / "report")).collect()
 
     assert (row.usable_rows, row.usable_frauds) == (len(examples), examples.is_fraud.sum())
-    assert row.train_rows == pytest.approx(0.8 * len(examples), abs=1)
+    assert row.train_rows == pytest.approx(0.8 * len(examples), abs=5 * math.sqrt(0.8 * 0.2 * len(examples)))
     assert row.train_rows + row.tp + row.fp + row.fn + row.tn == row.usable_rows
     assert row.pos_weight == (row.train_rows - row.train_frauds) / row.train_frauds
     assert row.auroc > 0.75 and row.auprc > 0.05
@@ -55,6 +59,7 @@ def test_the_csv_baseline_holds_out_a_fifth_of_each_class(spark, data_dir, tmp_p
         assert (row.support, row.train_rows) == (round(size / 5), size - round(size / 5))
         assert row.recall == row.correct / row.support
     assert sum(row.predicted for row in rows) == sum(row.support for row in rows)
+    assert rows[0].auroc == rows[1].auroc >= 0.6
     assert "merchant_id" in FraudModel.load(str(tmp_path / "model")).importances()
 
 
@@ -124,6 +129,7 @@ def test_early_stopping_reports_nothing_after_the_stop(spark, data_dir, examples
     best = report.validation_auprc.idxmax()
     assert list(report.index) == list(range(1, 31)) and list(report.index[report.is_best]) == [best]
     assert list(report.validation_auprc.dropna().index) == list(range(1, min(30, best + 5) + 1))
+    assert report.validation_auprc.max() >= 0.05
     assert set(report.validation_rows) == {(examples.tx_timestamp >= CUTOFF).sum()}
     assert FraudModel.load(str(tmp_path / "model")).trees.getNumTrees == best
 
@@ -133,6 +139,8 @@ def test_amount_and_hour_are_among_the_important_features(spark, data_dir):
     assert report.importance.sum() == pytest.approx(1) and report.importance.is_monotonic_decreasing
     assert list(report.is_selected) == [True] * 3 + [False] * 2
     assert {"transaction_amount", "tx_hour"} <= set(report.feature_name[report.is_selected])
+    rank = dict(zip(report.feature_name, report.feature_rank))
+    assert max(rank["transaction_amount"], rank["tx_hour"]) < rank["tx_dayofweek"]
 
 
 def test_imbalance_strategies_resample_the_training_rows_only(spark, data_dir, examples):
@@ -149,14 +157,15 @@ def test_imbalance_strategies_resample_the_training_rows_only(spark, data_dir, e
     assert min(row.auroc for row in rows if row.strategy != "none") > 0.75
 
 
-def test_samples_are_drawn_per_class_and_rounded_up(spark, data_dir, examples):
+def test_samples_are_drawn_per_class_and_rounded_up(spark, large_dir):
+    examples = _usable(large_dir)
     classes = examples[examples.tx_timestamp < CUTOFF].is_fraud.value_counts()
-    rows = experiments.sample_size_tradeoff(spark, data_dir).collect()
+    rows = experiments.sample_size_tradeoff(spark, large_dir).collect()
     assert [row.sample_percent for row in rows] == [10, 30, 100]
     for row in rows:
         others, frauds = (math.ceil(size * row.sample_percent / 100) for size in classes)
         assert (row.train_rows, row.train_frauds) == (others + frauds, frauds) and row.training_seconds > 0
-    assert rows[-1].auroc > 0.75
+    assert rows[-1].auroc > 0.75 and min(row.auroc for row in rows) >= 0.65
 
 
 def test_the_full_run_resumes_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch, forbid_training):
