@@ -176,7 +176,7 @@ def ids_between(start: Column | int, end: Column | int) -> Column:
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """Each row's ``doc_id`` and the bytes ``decoded`` from its ``ids``. A null list is empty; an unknown id is an error."""
+    """Each row's ``doc_id`` and the bytes ``decoded`` from its ``ids``. Null is empty; an unknown id is an error."""
     vocabulary = pa.array(read_ranks(rank_file), pa.large_binary())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:

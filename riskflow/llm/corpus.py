@@ -117,7 +117,7 @@ def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once per row even where ``use`` needs it for every element of an array."""
+    """``use(value)``, with the value computed once per row even if ``use`` needs it for each element of an array."""
     return F.transform(F.array(value), lambda once: use(once))[0]
 
 

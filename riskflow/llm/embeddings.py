@@ -44,9 +44,10 @@ _IDENTITY = ["key", "second_key"]
 
 @dataclass(frozen=True)
 class PStableSettings:
-    """``width`` is that of an interval, in distances at the threshold. A pair there is missed with ``miss_probability``.
+    """How vectors are hashed. A pair right at the ``threshold`` is missed with ``miss_probability``.
 
-    ``stray_collisions`` is how many unrelated vectors a vector may expect to meet in one table.
+    ``width`` is that of an interval, as a multiple of the distance at the threshold. ``stray_collisions``
+    is how many unrelated vectors a vector may expect to meet in one table.
     """
 
     threshold: float = 0.98
@@ -124,7 +125,8 @@ def _unit(vector: Column) -> Column:
 def _cores(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` that lies in a ``core``, with its ``copies``. Cores have negative numbers, unlike any node."""
     neighbourhoods = members.groupBy("node").agg((-1 - F.min("pivot")).alias("core"))
-    placed = materialize(neighbourhoods.join(nodes, "node").select("node", "core", "copies", _unit(F.col("vector")).alias("unit")))
+    unit = _unit(F.col("vector")).alias("unit")
+    placed = materialize(neighbourhoods.join(nodes, "node").select("node", "core", "copies", unit))
     centres = (
         placed.select("core", F.posexplode("unit").alias("axis", "value"))
         .groupBy("core", "axis")
@@ -138,7 +140,7 @@ def _cores(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _checked_links(members: DataFrame, nodes: DataFrame, settings: PStableSettings) -> DataFrame:
-    """Per batch of tiles and linked ``node``: how many ``links`` it found, and one ``other`` that it is connected with."""
+    """Per batch of tiles and linked ``node``: how many ``links`` it found, and one ``other`` that it reaches."""
 
     def check(rows: pa.RecordBatch, pairs: Pairs) -> Iterator[Sequence]:
         ids, copies, scopes = (rows[name].to_numpy() for name in ("node", "copies", "scope"))
@@ -156,11 +158,12 @@ def _checked_links(members: DataFrame, nodes: DataFrame, settings: PStableSettin
         yield ids[links > 0], ids[roots[links > 0]], links[links > 0]
 
     vectors = nodes.select("node", "buckets", "scope", "copies", "vector")
-    return materialize(compare_across_groups(members, vectors, check, "node long, other long, links long", settings.block_nodes))
+    columns = "node long, other long, links long"
+    return materialize(compare_across_groups(members, vectors, check, columns, settings.block_nodes))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: PStableSettings = PStableSettings()) -> DataFrame:
-    """Each row's ``vec_id``, its ``n_links``, its ``component_id`` (the least id that links reach) and whether it is ``kept``.
+    """Each row's ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and ``kept``.
 
     Two rows are linked when their ``label``s are equal and not null, and the cosine of their
     ``embedding``s reaches the threshold. A vector that is null, empty or zero, or holds a null or
@@ -182,10 +185,12 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: PStableSettings = PS
         .groupBy(*_IDENTITY, "scope", "vector")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     )
-    nodes = materialize(_with_buckets(distinct, embeddings.count(), settings).withColumn("node", F.monotonically_increasing_id()))
+    hashed = _with_buckets(distinct, embeddings.count(), settings)
+    nodes = materialize(hashed.withColumn("node", F.monotonically_increasing_id()))
     members = shared_buckets(nodes)
     cores = _cores(members, nodes, settings.threshold)
-    checked = _checked_links(members.join(cores, "node", "left").withColumn("group", F.coalesce("core", "node")), nodes, settings)
+    grouped = members.join(cores, "node", "left").withColumn("group", F.coalesce("core", "node"))
+    checked = _checked_links(grouped, nodes, settings)
 
     core_sizes = materialize(cores.groupBy("core").agg(F.sum("copies").alias("size")))
     implied = lookup(cores, core_sizes, ["core"]).select(

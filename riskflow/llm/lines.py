@@ -46,7 +46,7 @@ def winnow(hashes: np.ndarray, words: np.ndarray, offsets: np.ndarray, min_lines
 
 
 def _winnowed(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Each document's non-blank ``lines`` and its ``chosen`` fingerprints, which are the two halves of a 128-bit hash."""
+    """Each document's non-blank ``lines`` and ``chosen`` fingerprints. Each uses one half of a 128-bit hash."""
 
     def fingerprint(texts: pa.Array) -> Sequence:
         lines, text_lines = unnest(pc.split_pattern(texts, "\n"))
@@ -106,7 +106,8 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
 
     place, same_run = F.struct(*KEY, "first_line"), ["fingerprint", "content"]
     firsts = runs.groupBy(*same_run).agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    later = matching(runs, materialize(firsts.where("count > 1").drop("count")), same_run).where(place > F.col("earliest"))
+    repeated = materialize(firsts.where("count > 1").drop("count"))
+    later = matching(runs, repeated, same_run).where(place > F.col("earliest"))
     numbers = later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("number"))
     return materialize(numbers.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("repeated")))
 

@@ -54,7 +54,8 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
             else:
                 repeats = min(capacity // length, waiting)
                 shortest, count = Pattern(0, (), 0), waiting // repeats
-            heapq.heappush(packs, Pattern(shortest.used + repeats * length, shortest.lengths + (length,) * repeats, count))
+            lengths = shortest.lengths + (length,) * repeats
+            heapq.heappush(packs, Pattern(shortest.used + repeats * length, lengths, count))
             waiting -= repeats * count
     return sorted(packs, reverse=True)
 
@@ -149,7 +150,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Data
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, and its pieces' ``doc_ids`` and ``lengths`` in order."""
+    """One row per sequence: its ``ids`` padded to ``capacity``, and its pieces' ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

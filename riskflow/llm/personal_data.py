@@ -40,7 +40,8 @@ def _is_card(value: Column) -> Column:
     """Whether there are 13 to 19 digits and they pass the Luhn check."""
     from_right = F.split(F.reverse(_digits(value)), "").cast("array<int>")
     products = F.transform(from_right, lambda digit, place: digit * (place % 2 + 1))
-    total = F.aggregate(products, F.lit(0), lambda so_far, product: so_far + F.when(product > 9, product - 9).otherwise(product))
+    digit_sums = F.transform(products, lambda product: F.when(product > 9, product - 9).otherwise(product))
+    total = F.aggregate(digit_sums, F.lit(0), lambda so_far, term: so_far + term)
     return F.when(F.length(_digits(value)).between(13, 19), total % 10 == 0)
 
 
@@ -70,7 +71,11 @@ BASE_KINDS = (
 )
 KINDS = (
     *BASE_KINDS,
-    Kind(DISCOVERED, r"(?<![\p{L}\p{N}_.@/+-])[\p{L}_./+-]*+[\p{N}@](?:[\p{L}\p{N}_.@/+-]*[\p{L}\p{N}])?", _is_identifier),
+    Kind(
+        DISCOVERED,
+        r"(?<![\p{L}\p{N}_.@/+-])[\p{L}_./+-]*+[\p{N}@](?:[\p{L}\p{N}_.@/+-]*[\p{L}\p{N}])?",
+        _is_identifier,
+    ),
 )
 
 
@@ -206,7 +211,8 @@ def _bootstrap(docs: DataFrame, mentions: DataFrame, known: DataFrame, settings:
             .select(*pattern, (support / (F.col("instances") + 1)).alias("confidence"))
             .where(F.col("confidence") >= settings.min_confidence)
         )
-        filling = lookup(edges, trusted, pattern).dropna().groupBy("instance").agg(F.max("confidence").alias("confidence"))
+        vouched = lookup(edges, trusted, pattern).dropna()
+        filling = vouched.groupBy("instance").agg(F.max("confidence").alias("confidence"))
         found = materialize(filling.join(known, "instance", "left_anti"))
         if not found.count():
             break
@@ -250,10 +256,15 @@ def find_personal_data(
     a pattern no further support, and no rows give none. Other columns are ignored.
     """
     shown = ["start", "end", "confidence"]
-    by_kind = F.sort_array(F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ["rank", *shown]))))
-    spans = F.transform(by_kind, lambda span: F.struct(_kind_name(span["rank"]).alias("kind"), *(span[name].alias(name) for name in shown)))
+
+    def led_by(first: Column, span: Column) -> Column:
+        return F.struct(first, *(span[name].alias(name) for name in shown))
+
+    by_kind = F.sort_array(F.transform("spans", lambda span: led_by(span["rank"].alias("rank"), span)))
+    spans = F.transform(by_kind, lambda span: led_by(_kind_name(span["rank"]).alias("kind"), span))
     rows = materialize(docs.select(doc_id(), *document_key()))
-    return lookup(rows, _findings(docs, seeds, settings), KEY).select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
+    found = lookup(rows, _findings(docs, seeds, settings), KEY)
+    return found.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
 
 def redact_personal_data(
@@ -268,7 +279,8 @@ def redact_personal_data(
     # Slicing bytes costs the slice's length, where slicing a string would cost the text's.
     def redacted(utf8: Column) -> Column:
         def up_to(span: Column) -> Column:
-            start, length = span["bytes_covered"].cast("int") + 1, (span["byte_start"] - span["bytes_covered"]).cast("int")
+            start = span["bytes_covered"].cast("int") + 1
+            length = (span["byte_start"] - span["bytes_covered"]).cast("int")
             placeholder = F.format_string("[%S]", _kind_name(span["rank"]))
             return F.when(length >= 0, F.concat(F.substring(utf8, start, length).cast("string"), placeholder))
 
@@ -276,6 +288,7 @@ def redact_personal_data(
         return F.concat(F.array_join(F.transform("spans", up_to), ""), rest)
 
     def changes(text: Column) -> dict[str, Column]:
-        return {"text": F.when(F.col("spans").isNull(), text).otherwise(bound(F.make_valid_utf8(text).cast("binary"), redacted))}
+        utf8 = F.make_valid_utf8(text).cast("binary")
+        return {"text": F.when(F.col("spans").isNull(), text).otherwise(bound(utf8, redacted))}
 
     return revise(docs, _findings(docs, seeds, settings), changes)

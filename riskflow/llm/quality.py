@@ -154,7 +154,8 @@ def calibrate(
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id()).agg(F.max("quality").alias("good"))
     severity = F.array_min(F.array(*(rule.first_rejecting_level() for rule in rules))).alias("severity")
     candidates = measured.where(~F.col("base_failed")).select("doc_id", "stratum", "text_hash", severity).distinct()
-    trials = candidates.join(verdicts, "doc_id").groupBy("stratum", "severity", "text_hash").agg(F.max("good").alias("good"))
+    labelled = candidates.join(verdicts, "doc_id")
+    trials = labelled.groupBy("stratum", "severity", "text_hash").agg(F.max("good").alias("good"))
     histogram = materialize(
         trials.groupBy("stratum", "severity").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
     )

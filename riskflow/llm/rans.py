@@ -64,7 +64,8 @@ class Coder:
     def __init__(self, frequencies: np.ndarray):
         self._frequency = frequencies.astype(np.uint64)
         self._first_slot = offsets_of(frequencies)[:-1].astype(np.uint64)
-        self._id_of_slot = np.repeat(np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies))), frequencies)
+        ids = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self._id_of_slot = np.repeat(ids, frequencies)
 
     def _encode_rounds(self, rounds: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each id: the state that decodes it, the word to read after it, and whether that word is read."""

@@ -85,11 +85,12 @@ class Words:
         return tuple(map(np.concatenate, zip(*found)))
 
     def windows(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """Word ids by step and window, such that every word is in a window, and each text's offsets among the windows."""
+        """Word ids by step and window, with every word in some window, and each text's offsets among the windows."""
         lengths = np.diff(self.offsets)
         counts = np.where(lengths > 0, -(-np.maximum(lengths - size, 0) // stride) + 1, 0)
         places = np.repeat(self.offsets[:-1], counts) + stride * ranges(0, counts) + np.arange(size)[:, None]
-        return np.where(places < np.repeat(self.offsets[1:], counts), self.ids.take(places, mode="clip"), PAD), offsets_of(counts)
+        is_word = places < np.repeat(self.offsets[1:], counts)
+        return np.where(is_word, self.ids.take(places, mode="clip"), PAD), offsets_of(counts)
 
 
 class Features:
@@ -211,13 +212,13 @@ def _select(counts: np.ndarray, totals: np.ndarray, settings: ToxicitySettings)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     clean_rate, toxic_rate = counts / totals[:, None] + 1 / totals.min()
     leaning = np.where(evidence >= settings.min_evidence, np.log(toxic_rate / clean_rate) - 1, 0).clip(min=0)
-    telling = np.argsort(-evidence * leaning, kind="stable")[: min(settings.telling_features, np.count_nonzero(leaning))]
+    telling = np.argsort(-evidence * leaning, kind="stable")[: np.count_nonzero(leaning)][: settings.telling_features]
     chosen = np.union1d(telling, np.argsort(-counts.sum(axis=0), kind="stable")[: settings.common_features])
     return chosen, leaning[chosen]
 
 
 def _untrained_network(words: Words, labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """The vocabularies and first weights. Embeddings start from their feature's leaning, which few labels can estimate."""
+    """The vocabularies and first weights. An embedding starts from its feature's leaning, which needs few labels."""
     random, counts = np.random.default_rng(settings.seed), _context_counts(words, labels)
     hashes, word = words.grams()
     grams = pa.array(hashes).dictionary_encode()

@@ -62,7 +62,8 @@ def test_the_job_digests_the_librarys_ids_and_the_original_bytes(spark, tiny_dir
         ids = library.encode_ordinary(text)
         digests = (hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text))
         expected[doc_id, len(ids), *digests] += 1
-    assert bag(jobs.byte_bpe_round_trip(spark, tiny_dir), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
+    found = jobs.byte_bpe_round_trip(spark, tiny_dir)
+    assert bag(found, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
 def test_odd_rows_survive_the_round_trip(odd_docs, no_docs, rank_file):

@@ -35,4 +35,5 @@ def test_components_that_span_many_tasks(spark, monkeypatch):
     draw = random.Random(1)
     links = [(draw.randrange(150), draw.randrange(150)) for _ in range(120)]
     roots = buckets.roots_of(materialize(frame(spark, "node long, other long", links).repartition(6)))
-    assert dict(roots.collect()) == {node: min(group) for node, group in enumerate(components(150, links)) if node != min(group)}
+    least = enumerate(map(min, components(150, links)))
+    assert dict(roots.collect()) == {node: root for node, root in least if node != root}

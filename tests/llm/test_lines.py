@@ -57,7 +57,8 @@ def test_long_passages_go_short_lines_stay_and_emptied_documents_can_be_dropped(
     later = (3, f"Home\nown\n{passage}\nend")
     rows = [(1, f"Home\n{passage}"), (2, f"{passage}\n"), later, later, (None, f"{passage}\nrest"), (4, "a\n" * 30_000)]
     cleaned = delete_repeated_runs(documents(spark, rows), drop_emptied=True)
-    assert bag(cleaned, "doc_id", "text") == Counter([rows[0], *[(3, "Home\nown\nend")] * 2, (None, "rest"), (4, "a\n")])
+    expected = [rows[0], *[(3, "Home\nown\nend")] * 2, (None, "rest"), (4, "a\n")]
+    assert bag(cleaned, "doc_id", "text") == Counter(expected)
 
 
 def test_no_documents(no_docs):

@@ -42,7 +42,8 @@ def test_the_job_measures_every_text_and_rejects_mostly_junk(spark, data_dir):
     judged = jobs.quality_verdicts(spark, data_dir)
     rows = read_corpus_table(spark, data_dir).select("doc_id", "text").collect()
     assert bag(judged, "doc_id", *MEASURES[:5], "base_failed") == base_verdicts(rows)
-    labelled = judged.where("NOT base_failed AND level > 0").join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    labelled = judged.where("NOT base_failed AND level > 0").join(labels, "doc_id")
     outcomes = bag(labelled, "quality", "kept")
     assert outcomes[1, False] < 0.05 * outcomes[1, True] and outcomes[0, True] < 0.1 * outcomes[0, False]
 

@@ -75,14 +75,16 @@ def test_unseen_spellings_and_the_end_of_a_long_text_count(model):
 
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
-    scored = jobs.toxicity_scores(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id").toPandas()
+    labels = read_corpus_table(spark, data_dir, "labels")
+    scored = jobs.toxicity_scores(spark, data_dir).join(labels, "doc_id").toPandas()
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     unseen = scored[scored.held_out]
     assert roc_area(unseen.toxic, unseen.score) > 0.9 and (unseen.predicted == unseen.toxic).mean() > 0.93
 
 
 def test_odd_rows_stay_and_toxic_ones_go(spark, model, no_docs):
-    docs = documents(spark, [*ODD_ROWS, (5, insulting(1)), (None, insulting(2)), *[(9, insulting(3))] * 2], clashing=True)
+    toxic = [(5, insulting(1)), (None, insulting(2)), (9, insulting(3)), (9, insulting(3))]
+    docs = documents(spark, [*ODD_ROWS, *toxic], clashing=True)
     kept = drop_toxic(docs, model)
     assert bag(kept, "doc_id", "text") == Counter(ODD_ROWS)
     assert_other_columns_untouched(kept, docs)
