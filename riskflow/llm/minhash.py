@@ -8,6 +8,9 @@ rule out have their texts fetched and their whole shingle sets compared.
 Groups of copies cost linear work. Equal sets become one node. Every node is then tried against its
 buckets' pivots only, which already connects nearly everything, and a second pass tries all pairs
 that share a bucket but are still apart. So no link between colliding documents is lost.
+
+Pairs never become rows. Every node lives in a *cell* of bounded size with its likely partners, and
+a node that has candidates in a cell *visits* it once, however many they are.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.arrays import as_matrix, chunks, matrix_rows, mix, offsets_of, ranges, split_words
@@ -40,6 +46,8 @@ from riskflow.workspace import materialize
 SKETCH_CHUNK_BYTES = 2**19
 # A candidate is dropped only if its sketch is this many standard deviations from a linked pair's.
 SKETCH_DEVIATIONS = 4.5
+# What a node counts for in a cell besides its shingles, so that a cell of tiny texts is bounded too.
+NODE_SHINGLES = 128
 
 
 @dataclass(frozen=True)
@@ -53,13 +61,13 @@ class MinHashSettings:
     band_rows: int = 5
     sketch_bits: int = 1024
     block_nodes: int = BLOCK_NODES
-    cell_shingles: int = 2**17
+    cell_shingles: int = 2**15
 
     def __post_init__(self) -> None:
         if self.bands * self.band_rows > self.samples or self.sketch_bits % 64:
             raise ValueError("the bands must fit the samples, and a sketch must be whole 64-bit words")
 
-    @property
+    @cached_property
     def max_odd_bits(self) -> int:
         """The most bits in which the sketches of a linked pair plausibly differ."""
         similarity, bits = self.threshold_percent / 100, self.sketch_bits
@@ -128,95 +136,114 @@ def _sketched(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     return compute_from(texts, "text", lambda: sketch, columns, SKETCH_CHUNK_BYTES)
 
 
-def _pivot_candidates(members: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each ``node`` with every ``other`` that is the pivot of one of its buckets and passes the sketch test."""
-    pairs = members.where("node != pivot").select("node", F.col("pivot").alias("other")).distinct()
-    others = nodes.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-    both = lookup(materialize(pairs.join(nodes.select("node", "sketch"), "node")), others, ["other"])
-    counts = F.zip_with("sketch", "other_sketch", lambda first, second: F.bit_count(first.bitwiseXOR(second)))
-    differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
-    return both.where(differing <= settings.max_odd_bits).select("node", "other")
+def _parts_needed(rows: DataFrame, by: str, cell_shingles: int) -> DataFrame:
+    """Into how many ``parts`` the nodes of each group must be dealt for a part to hold about ``cell_shingles``."""
+    needed = F.ceil(F.sum(F.col("n_shingles") + NODE_SHINGLES) / cell_shingles)
+    return rows.groupBy(by).agg(F.least(needed, F.count("*")).alias("parts"))
 
 
-def _remaining_candidates(members: DataFrame, nodes: DataFrame, roots: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """All pairs that share a bucket, are not connected yet, and pass the sketch test."""
+def _own_part(purpose: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(purpose), "node"), F.col("parts"))
 
-    def sift(rows: pa.RecordBatch, pairs: Pairs) -> Iterator[Sequence]:
-        ids, sketches = rows["node"].to_numpy(), as_matrix(rows["sketch"])
-        for left, right in pairs:
-            close = odd_bits(sketches[left], sketches[right]) <= settings.max_odd_bits
-            if close.any():
-                ends = ids[left[close]], ids[right[close]]
-                yield np.maximum(*ends), np.minimum(*ends)
 
-    grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    sketches = nodes.select("node", "buckets", "sketch")
-    return compare_across_groups(grouped, sketches, sift, "node long, other long", settings.block_nodes)
+def _residents(members: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The nodes that share any bucket, each in a ``cell`` with others that have the same least pivot."""
+    anchors = members.groupBy("node").agg(F.min("pivot").alias("anchor"))
+    anchored = materialize(anchors.join(nodes, "node").select("anchor", "node", "first.*", "n_shingles", "buckets", "sketch"))
+    dealt = lookup(anchored, _parts_needed(anchored, "anchor", settings.cell_shingles), ["anchor"])
+    return materialize(dealt.withColumn("cell", F.xxhash64("anchor", _own_part("cell"))).drop("parts"))
 
 
-def _visits(candidates: DataFrame, nodes: DataFrame, cell_shingles: int) -> DataFrame:
-    """Plan the exact checks so that a text travels once per cell and not once per pair.
-
-    Each candidate's ``node`` is a host in one cell of about ``cell_shingles``, beside nodes with the
-    same least partner. Its ``other`` visits that cell with the list of ``hosts`` to meet there.
-    """
-    sources = nodes.select("node", "n_shingles", *(F.col("first")[name].alias(name) for name in KEY))
-    anchored = materialize(candidates.groupBy("node").agg(F.min("other").alias("anchor")).join(sources, "node"))
-    sizes = anchored.groupBy("anchor").agg(F.ceil(F.sum("n_shingles") / cell_shingles).alias("cells"))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("cells")))
-    hosts = lookup(anchored, sizes, ["anchor"]).select(cell.alias("cell"), "node", *KEY)
-    guests = (
-        candidates.join(hosts, "node")
-        .groupBy("cell", "other")
-        .agg(F.collect_list("node").alias("hosts"))
-        .withColumnRenamed("other", "node")
-        .join(sources.drop("n_shingles"), "node")
-    )
-    return materialize(guests.unionByName(hosts, allowMissingColumns=True))
-
-
-def _are_similar(first: np.ndarray, second: np.ndarray, threshold_percent: int) -> bool:
-    shared = len(np.intersect1d(first, second, assume_unique=True))
-    return 100 * shared >= threshold_percent * (len(first) + len(second) - shared)
+def _pivot_visits(members: DataFrame, residents: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each pivot, as a ``node``, with every ``cell`` in which a member of its buckets passes the sketch test."""
+    pairs = members.where("node != pivot").select("node", "pivot").distinct().join(residents, "node")
+    pivots = residents.select(F.col("node").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
+    both = lookup(pairs.select("pivot", "cell", "sketch"), pivots, ["pivot"], source=members)
+    counts = F.zip_with("sketch", "pivot_sketch", lambda first, second: F.bit_count(first.bitwiseXOR(second)))
+    differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+    return both.where(differing <= settings.max_odd_bits).select(F.col("pivot").alias("node"), "cell")
 
 
-def _leader(leaders: dict[int, int], node: int) -> int:
-    """The node that stands for a node's set in a union-find forest."""
-    path = [node]
-    while path[-1] in leaders:
-        path.append(leaders[path[-1]])
-    leaders.update(dict.fromkeys(path[:-1], path[-1]))
-    return path[-1]
+def _remaining_visits(members: DataFrame, residents: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The visits that cover all pairs that share a bucket but not a ``group``, and pass the sketch test."""
 
+    def sift(rows: pa.RecordBatch, pairs: Pairs) -> Iterator[Sequence]:
+        sketches = as_matrix(rows["sketch"])
+        cells, cell_of = np.unique(rows["cell"], return_inverse=True)
+        _, group_of, group_sizes = np.unique(rows["group"], return_inverse=True, return_counts=True)
+        visits = np.empty(0, np.int64)
+        for left, right in pairs:
+            close = odd_bits(sketches[left], sketches[right]) <= settings.max_odd_bits
+            left, right = left[close], right[close]
+            guest = np.where(group_sizes[group_of[left]] <= group_sizes[group_of[right]], left, right)
+            visits = np.append(visits, np.unique(guest * len(cells) + cell_of[left + right - guest]))
+        guest, cell = np.divmod(np.unique(visits), len(cells))
+        yield rows["node"].take(guest), cells[cell]
+
+    grouped = members.join(residents.select("node", "group"), "node")
+    sketched = residents.select("node", "cell", "buckets", "sketch")
+    return compare_across_groups(grouped, sketched, sift, "node long, cell long", settings.block_nodes)
+
+
+class _Cell:
+    """The residents of one cell, as ``group``, ``sketch`` and ``shingles``, ready to meet visitors."""
+
+    def __init__(self, hosts: Sequence[tuple[int, np.ndarray, np.ndarray]], settings: MinHashSettings):
+        groups, sketches, self._sets = zip(*hosts)
+        self._groups, self._sketches, self._settings = np.array(groups), np.stack(sketches), settings
+        self._sizes, self._all_shingles = np.array([len(own) for own in self._sets]), np.sort(np.concatenate(self._sets))
+        self._merged_into: dict[int, int] = {}
+
+    def _is_similar(self, shared: np.ndarray | int, hosts: np.ndarray, size: int) -> np.ndarray:
+        return 100 * shared >= self._settings.threshold_percent * (size + self._sizes[hosts] - shared)
+
+    def meet(self, group: int, sketch: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+        """One link for each other group in which the visitor has a partner, as the whole sets confirm."""
+        while group in self._merged_into:
+            group = self._merged_into[group]
+        close = np.flatnonzero((self._groups != group) & (odd_bits(self._sketches, sketch) <= self._settings.max_odd_bits))
+        # No single host shares more with the visitor than all of them do together.
+        in_any = np.count_nonzero(self._all_shingles.take(np.searchsorted(self._all_shingles, shingles), mode="clip") == shingles)
+        for host in close[self._is_similar(np.minimum(in_any, self._sizes[close]), close, len(shingles))]:
+            if (other := int(self._groups[host])) == group:
+                continue
+            if self._is_similar(len(np.intersect1d(shingles, self._sets[host], assume_unique=True)), host, len(shingles)):
+                self._groups[self._groups == other] = self._merged_into[other] = group
+                yield other, group
+
+
+def _confirmed(visits: DataFrame, residents: DataFrame, docs: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Fetch the texts of visitors and hosts, and store the links found between groups as ``node`` and ``other``.
+
+    A cell with more visitors than fit one task is copied, and each copy gets a ``part`` of them.
+    """
 
-def _confirmed(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The candidates whose whole sets are similar enough, except those that other links already connect."""
+    def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for chunk in chunks(batches, "text"):
+            values = (chunk[name].to_pylist() for name in ("cell", "part", "is_guest", "group"))
+            yield from zip(*values, as_matrix(chunk["sketch"]), shingle_sets(chunk["text"], settings.shingle_words))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        current, sets, leaders = None, {}, {}
-        for chunk in chunks(batches, "text"):
-            links = []
-            visits = zip(*(chunk[name].to_pylist() for name in ("cell", "node", "hosts")))
-            for (cell, node, hosts), shingles in zip(visits, shingle_sets(chunk["text"], settings.shingle_words)):
-                if cell != current:
-                    current, sets, leaders = cell, {}, {}
-                if hosts is None:
-                    sets[node] = shingles
-                for host in hosts or ():
-                    ours, theirs = _leader(leaders, node), _leader(leaders, host)
-                    if ours != theirs and _are_similar(shingles, sets[host], settings.threshold_percent):
-                        leaders[theirs] = ours
-                        links.append((host, node))
-            if links:
-                yield [list(ends) for ends in zip(*links)]
-
-    candidates = materialize(candidates)
-    if candidates.count() == 0:
-        return candidates
-    visits = _visits(candidates, nodes, settings.cell_shingles)
-    texts, _ = screen(docs.select(*document_key(), whole_text()), visits, KEY)
-    cells = visits.join(texts.dropDuplicates(KEY), KEY).drop(*KEY).repartition("cell")
-    return materialize(map_batches(cells.sortWithinPartitions("cell", F.isnotnull("hosts")), confirm, "node long, other long"))
+        for _, present in groupby(arrivals(batches), key=itemgetter(0, 1)):
+            sides = groupby(present, key=itemgetter(2))
+            cell = _Cell([host[3:] for host in next(sides)[1]], settings)
+            if links := [link for _, guests in sides for guest in guests for link in cell.meet(*guest[3:])]:
+                yield np.array(links).T
+
+    visits = materialize(visits.distinct())
+    if visits.count() == 0:
+        return visits.toDF("node", "other")
+    details = ["node", "group", "sketch", "n_shingles", *KEY]
+    guests = visits.join(residents.select(*details), "node")
+    parts = materialize(_parts_needed(guests, "cell", settings.cell_shingles))
+    dealt = lookup(guests, parts, ["cell"], source=visits).withColumn("part", _own_part("visit"))
+    copied = residents.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    sides = (rows.select("cell", "part", F.lit(rows is dealt).alias("is_guest"), *details) for rows in (dealt, copied))
+    stays = materialize(DataFrame.unionByName(*sides))
+
+    texts, _ = screen(docs.select(*document_key(), whole_text()), stays, KEY)
+    meetings = lookup(stays, texts.dropDuplicates(KEY), KEY).repartition("cell", "part")
+    return materialize(map_batches(meetings.sortWithinPartitions("cell", "part", "is_guest"), confirm, "node long, other long"))
 
 
 def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -229,8 +256,10 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = shared_buckets(nodes)
-    roots = roots_of(_confirmed(_pivot_candidates(members, nodes, settings), nodes, docs, settings))
-    further = _confirmed(_remaining_candidates(members, nodes, roots, settings), nodes, docs, settings)
+    residents = _residents(members, nodes, settings).withColumn("group", F.col("node"))
+    roots = roots_of(_confirmed(_pivot_visits(members, residents, settings), residents, docs, settings))
+    residents = materialize(residents.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")))
+    further = _confirmed(_remaining_visits(members, residents, settings), residents, docs, settings)
     if further.count():
         roots = roots_of(further.unionByName(roots.withColumnRenamed("root", "other")))
 
