@@ -52,7 +52,7 @@ NODE_SHINGLES = 128
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """With the defaults, a pair right at the threshold is missed about twice in 100,000, and one at 0.8 once in 10 million."""
+    """By default a pair right at the threshold is missed about twice in 100,000, and one at 0.8 once in 8 million."""
 
     shingle_words: int = 5
     threshold_percent: int = 75
@@ -149,7 +149,8 @@ def _own_part(purpose: str) -> Column:
 def _residents(members: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The nodes that share any bucket, each in a ``cell`` with others that have the same least pivot."""
     anchors = members.groupBy("node").agg(F.min("pivot").alias("anchor"))
-    anchored = materialize(anchors.join(nodes, "node").select("anchor", "node", "first.*", "n_shingles", "buckets", "sketch"))
+    described = nodes.select("node", "first.*", "n_shingles", "buckets", "sketch")
+    anchored = materialize(anchors.join(described, "node"))
     dealt = lookup(anchored, _parts_needed(anchored, "anchor", settings.cell_shingles), ["anchor"])
     return materialize(dealt.withColumn("cell", F.xxhash64("anchor", _own_part("cell"))).drop("parts"))
 
@@ -191,7 +192,8 @@ class _Cell:
     def __init__(self, hosts: Sequence[tuple[int, np.ndarray, np.ndarray]], settings: MinHashSettings):
         groups, sketches, self._sets = zip(*hosts)
         self._groups, self._sketches, self._settings = np.array(groups), np.stack(sketches), settings
-        self._sizes, self._all_shingles = np.array([len(own) for own in self._sets]), np.sort(np.concatenate(self._sets))
+        self._sizes = np.array([len(own) for own in self._sets])
+        self._all_shingles = np.sort(np.concatenate(self._sets))
         self._merged_into: dict[int, int] = {}
 
     def _is_similar(self, shared: np.ndarray | int, hosts: np.ndarray, size: int) -> np.ndarray:
@@ -201,13 +203,16 @@ class _Cell:
         """One link for each other group in which the visitor has a partner, as the whole sets confirm."""
         while group in self._merged_into:
             group = self._merged_into[group]
-        close = np.flatnonzero((self._groups != group) & (odd_bits(self._sketches, sketch) <= self._settings.max_odd_bits))
+        is_close = odd_bits(self._sketches, sketch) <= self._settings.max_odd_bits
+        close = np.flatnonzero(is_close & (self._groups != group))
         # No single host shares more with the visitor than all of them do together.
-        in_any = np.count_nonzero(self._all_shingles.take(np.searchsorted(self._all_shingles, shingles), mode="clip") == shingles)
+        places = np.searchsorted(self._all_shingles, shingles)
+        in_any = np.count_nonzero(self._all_shingles.take(places, mode="clip") == shingles)
         for host in close[self._is_similar(np.minimum(in_any, self._sizes[close]), close, len(shingles))]:
             if (other := int(self._groups[host])) == group:
                 continue
-            if self._is_similar(len(np.intersect1d(shingles, self._sets[host], assume_unique=True)), host, len(shingles)):
+            shared = len(np.intersect1d(shingles, self._sets[host], assume_unique=True))
+            if self._is_similar(shared, host, len(shingles)):
                 self._groups[self._groups == other] = self._merged_into[other] = group
                 yield other, group
 
@@ -243,11 +248,12 @@ def _confirmed(visits: DataFrame, residents: DataFrame, docs: DataFrame, setting
 
     texts, _ = screen(docs.select(*document_key(), whole_text()), stays, KEY)
     meetings = lookup(stays, texts.dropDuplicates(KEY), KEY).repartition("cell", "part")
-    return materialize(map_batches(meetings.sortWithinPartitions("cell", "part", "is_guest"), confirm, "node long, other long"))
+    hosts_first = meetings.sortWithinPartitions("cell", "part", "is_guest")
+    return materialize(map_batches(hosts_first, confirm, "node long, other long"))
 
 
 def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """For each row: its ``doc`` and the ``first`` of its component, as structs of key and id, and its ``n_shingles``."""
+    """Each row's ``n_shingles``, and its ``doc`` and the ``first`` of its component as structs of key and id."""
     sketched = materialize(_sketched(docs, settings))
     nodes = materialize(
         sketched.where("n_shingles > 0")
@@ -269,7 +275,7 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and whether it is ``kept``.
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``kept``.
 
     Words are separated by ASCII white space, with A to Z in lower case. Documents are linked when
     the Jaccard similarity of the shingle sets of their whole texts reaches the threshold, ties
