@@ -120,7 +120,8 @@ def compare_across_groups(
             yield from compare(rows, _pairs(rows))
 
     tiles = _in_tiles(materialize(members.select("bucket", "table", "node", "group")), nodes, block_nodes)
-    return map_batches(tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block"), work, columns)
+    # A total order gives a retried task the same batches, and so the same output as the one it replaces.
+    return map_batches(tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node"), work, columns)
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskflow.llm import buckets, corpus
 from riskflow.workspace import materialize
 from tests.datasets import frame
-from tests.llm.corpora import bag, components, documents
+from tests.llm.corpora import components, documents
 
 
 def test_samples_keep_both_bounds_in_any_layout(spark):
