@@ -28,7 +28,7 @@ def new_arrival_days(spark: SparkSession, data_dir: str, ledger: str) -> Iterato
     files = listing.load(table_path(data_dir, "card_transactions")).selectExpr(
         "path", "length", "unix_micros(modificationTime) AS modified"
     )
-    # One row per file, a list that Spark's driver holds for any scan anyway.
+    # One row per file, a list that Spark holds in memory to plan any scan.
     unseen = files.join(reopen(spark, ledger, files.schema), files.columns, "left_anti")
     new = [row.asDict() for row in unseen.collect()]
     if not new:

@@ -17,7 +17,6 @@ from riskflow.plans import evaluation, labels, serving, sql_statement
 from riskflow.plans.periods import FIRST_RELEASE
 from riskflow.plans.streams import stream_with_saved_model
 from riskflow.plans.training import score_with_saved_model
-from riskflow.sources.files import read_transactions
 from tests.brute_force import roc_area
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import add_file, payment, payments_frame, read_pandas
