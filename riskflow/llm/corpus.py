@@ -99,7 +99,7 @@ def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Data
     """
     count = table.count()
     if count > MAX_FILTER_KEYS:
-        return rows, rows.limit(0)
+        return rows, rows.where(F.lit(False))
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(hashed, 6 * BITS_PER_KEY), min(count // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS))
     places = [F.shiftright(hashed, 6 * draw).bitwiseAND(63).cast("int") for draw in range(BITS_PER_KEY)]
