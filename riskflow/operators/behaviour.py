@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from riskflow.concurrency import map_concurrently
+from riskflow.concurrency import run_concurrently
 from riskflow.functions.arithmetic import great_circle_km, indicator, ratio
 from riskflow.functions.money import from_cents, mean_amount, to_cents
 from riskflow.functions.times import DAY, HOUR, micros
@@ -29,7 +29,9 @@ from riskflow.operators.frames import (
     with_frames,
 )
 from riskflow.operators.ordered import over_recent_rows
+from riskflow.operators.reshape import stacked
 from riskflow.operators.running import RunningSum, with_running
+from riskflow.operators.skew import hot_rows
 from riskflow.sources.schemas import AMOUNT, LABEL, TIME
 from riskflow.workspace import materialize
 
@@ -213,12 +215,16 @@ def with_known_fraud_rate(rows: DataFrame, key: str, label_delay: timedelta, tim
 
 def with_distinct_so_far(rows: DataFrame, item: str, keys: Mapping[str, str], time: str = TIME) -> DataFrame:
     """Add, under each name, how many distinct ``item`` values the named key column had seen by then."""
-
-    def first_sightings(key: str) -> DataFrame:
-        firsts = rows.dropna(subset=[key, item, time]).groupBy(key, item).agg(F.min(time).alias(time))
-        return materialize(firsts.select(key, time)).withColumn("_sighted", F.lit(1))
-
+    uses = rows.select(item, time, stacked("_column", {key: {"_value": F.col(key)} for key in keys.values()}))
+    firsts = uses.dropna().groupBy("_column", "_value", item).agg(F.min(time).alias(time)).drop(item)
+    sightings, hot = run_concurrently(
+        rows.sparkSession,
+        lambda: materialize(firsts),
+        lambda: hot_rows(rows.select(*keys.values(), time), list(keys.values())),
+    )
     result = rows
-    for (name, key), events in zip(keys.items(), map_concurrently(rows.sparkSession, first_sightings, keys.values())):
-        result = with_frames(result, key, time, {name: FrameSum(F.col("_sighted"), Frame())}, events, source=rows)
+    for name, key in keys.items():
+        events = sightings.where(F.col("_column") == key).select(F.col("_value").alias(key), time)
+        so_far = {name: FrameSum(F.col("_sighted"), Frame())}
+        result = with_frames(result, key, time, so_far, events.withColumn("_sighted", F.lit(1)), source=hot[key])
     return result

@@ -125,17 +125,20 @@ def with_frames(
         name, _ = requested.setdefault(repr(running), (f"_running_{len(requested)}", running))
         return F.col(name)
 
-    def with_events(table: DataFrame) -> DataFrame:
+    def with_events(table: DataFrame, added: DataFrame | None) -> DataFrame:
         own = table.withColumn("_returned", F.lit(True))
-        return own if events is None else own.unionByName(events, allowMissingColumns=True)
+        return own if added is None else own.unionByName(added, allowMissingColumns=True)
 
     results = [
         F.when(all_present(measure.frame.same), measure.build(request, time)).alias(name)
         for name, measure in measures.items()
     ]
     position = F.when(F.col(key).isNotNull(), F.unix_micros(time))
-    scanned = None if source is None else with_events(source)
-    measured = with_running(with_events(rows), [key], position, dict(requested.values()), scanned)
+    scanned = None
+    if source is not None:
+        of_its_keys = None if events is None else events.join(source.select(key).distinct(), key, "left_semi")
+        scanned = with_events(source, of_its_keys)
+    measured = with_running(with_events(rows, events), [key], position, dict(requested.values()), scanned)
     return measured.where("_returned").select(*rows.columns, *results)
 
 

@@ -88,7 +88,8 @@ def with_running(
     must be integers if there is a lag.
 
     Finding and summing up hot keys takes extra scans. Where ``rows`` is costly to compute, pass as
-    ``source`` the table that it only adds columns to, and those scans read that table instead.
+    ``source`` the table that it only adds columns to, and those scans read that table instead. It may
+    leave out whole keys, which are then not sliced.
     """
     placed = rows.withColumn("_position", position)
     scanned = placed if source is None else source.withColumn("_position", position)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.arithmetic import floor_div, indicator
 from riskflow.functions.draws import DEFAULT_SEED
-from riskflow.operators.reshape import evaluated_once, shuffle_partitions
+from riskflow.operators.reshape import evaluated_once, no_rows, shuffle_partitions, stacked
+from riskflow.workspace import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.riskflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -49,11 +50,33 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys with the number of ``_slices`` that each fills; None without any."""
     sample = _sample(rows.select(*keys))
-    if sample is None:
-        return None
+    return None if sample is None else _hot_in(sample, keys)
+
+
+def _hot_in(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sizes = sample.groupBy(*keys).agg(floor_div(F.count("*"), SAMPLES_PER_SLICE).alias("_slices"))
     hot = sizes.where(F.col("_slices") >= HOT_SLICES).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
+    return F.broadcast(sample.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
+
+
+def hot_rows(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """For each of some key columns of one type, all the rows of its hot values.
+
+    That is all that a window on the key needs as its ``source``. One count, one sample and one
+    scan serve all keys, and the table is not read again until the windows themselves run.
+    """
+    sample, hot = _sample(rows.select(*keys)), None
+    if sample is not None:
+        values = sample.select(stacked("_column", {key: {"_value": F.col(key)} for key in keys}))
+        hot = _hot_in(values.dropna(), ["_column", "_value"])
+    if hot is None:
+        return dict.fromkeys(keys, no_rows(rows.sparkSession, rows.schema))
+    marked, marks = rows, {key: f"_hot_{key}" for key in keys}
+    for key, mark in marks.items():
+        own = hot.where(F.col("_column") == key).select(F.col("_value").alias(key), F.lit(True).alias(mark))
+        marked = marked.join(own, key, "left")
+    stored = materialize(marked.dropna(how="all", subset=list(marks.values())))
+    return {key: stored.where(mark).select(*rows.columns) for key, mark in marks.items()}
 
 
 def with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:

@@ -23,6 +23,7 @@ from riskflow.operators.behaviour import (
 )
 from riskflow.operators.joins import lookup
 from riskflow.operators.linking import linked_groups
+from riskflow.operators.skew import hot_rows
 from riskflow.operators.summaries import (
     COMBINE_TOTALS,
     amount_avg,
@@ -51,8 +52,10 @@ def feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None
     required = ["user_id", "merchant_id", TIME, AMOUNT]
     payments = read_transactions(spark, data_dir, "transaction_id", *required, LABEL).dropna(subset=required)
     calendar = calendar_columns("tx_hour", "tx_dayofweek", "tx_month")
+    hot = hot_rows(payments.select(*required), ["user_id", "merchant_id"])
+    by_user = with_user_history(payments, source=hot["user_id"])
     described = with_velocity(
-        with_user_history(payments), "merchant_id", {"24h": DAY}, include_now=False, prefix="merchant_", source=payments
+        by_user, "merchant_id", {"24h": DAY}, include_now=False, prefix="merchant_", source=hot["merchant_id"]
     )
     features = described.withColumns(calendar).select(
         *payments.columns,

@@ -81,6 +81,17 @@ def test_the_carries_of_all_hot_measures_share_one_scan(spark, awkward_dir, as_i
     assert _steps(physical_plan(behaviour.prior_use_counts(spark, awkward_dir)), "Scan parquet") == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(behaviour.prior_use_counts, 4), (behaviour.feature_table_job, 4), (behaviour.shared_device_and_ip_features, 5)],
+)
+def test_all_hot_keys_of_a_job_share_their_scans(spark, counted_payments, as_if_huge, monkeypatch, job, scans):
+    payments, times_computed = counted_payments
+    monkeypatch.setattr(behaviour, "read_transactions", lambda _, __, *columns: payments.select(*columns))
+    job(spark, "unused").toArrow()
+    assert times_computed() <= scans
+
+
 def test_a_period_of_a_partitioned_table_prunes_partitions(spark, tiny_dir, tmp_path):
     store_days(with_date(read_transactions(spark, tiny_dir)), str(tmp_path))
     week = read_period(spark, str(tmp_path), CUTOFF - WEEK, CUTOFF)
