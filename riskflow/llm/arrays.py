@@ -6,7 +6,10 @@ Many short sequences are held as one flat array and *offsets*: sequence ``i`` is
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +62,18 @@ def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Whole rows in portions of about ``limit`` bytes of one column, which bounds a task's working memory."""
     for batch in batches:
-        for part in bounded_slices(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES, limit):
-            yield batch[part]
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
+        if len(ends):
+            portions = max(1, round(ends[-1] / limit))
+            cuts = np.unique(np.searchsorted(ends, np.linspace(0, ends[-1], portions + 1), "right"))
+            yield from (batch[start:stop] for start, stop in pairwise(cuts))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would else keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def unpack(strings: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskflow.llm.arrays import CHUNK_BYTES, chunks
+from riskflow.llm.arrays import CHUNK_BYTES, chunks, release_memory
 from riskflow.operators.joins import lookup
 from riskflow.operators.reshape import evaluated_once, spread_out
 from riskflow.sources.files import load, table_path
@@ -25,6 +25,9 @@ from riskflow.workspace import materialize
 KEY = ["doc_key", "text_key"]
 
 LAST_ID = 2**63 - 1
+# A batch exists in several copies outside the JVM's heap. This size applies where the session names none.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
 # A membership filter has at most this many 64-bit words, however many keys there are.
 MAX_FILTER_WORDS = 2**22
 KEYS_PER_FILTER_WORD = 4
@@ -70,7 +73,10 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrays in work(batches):
             yield pa.record_batch(list(arrays), schema=layout)
+        release_memory()
 
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(run, schema)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,7 +16,7 @@ from riskflow.llm.arrays import bounded_slices, concatenate_groups, offsets_of,
 from riskflow.llm.corpus import Computation, compute_from, doc_id, whole_text
 
 END_ID = 1
-TOKEN_CHUNK_BYTES = 4 * 2**20
+TOKEN_CHUNK_BYTES = 2 * 2**20
 CACHE_BYTES = 32 * 2**20
 CALL_BYTES = 2**13
 
@@ -39,12 +40,17 @@ class PieceCache:
         self._pieces = self._encoded = pa.array([], pa.large_binary())
 
     def __call__(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        if len(self._pieces) > known:
-            self._encoded = pa.concat_arrays([self._encoded, self._encode(self._pieces[known:])])
-        found = self._encoded.take(numbered.indices[known:])
+        numbered = pieces.dictionary_encode()
+        distinct, known = numbered.dictionary, len(self._pieces)
+        # The hash table is built on the chunk's pieces, which are far fewer than the remembered ones.
+        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        if len(missing := distinct.filter(places < 0)):
+            places[places < 0] = np.arange(known, known + len(missing))
+            self._pieces = pa.concat_arrays([self._pieces, missing])
+            self._encoded = pa.concat_arrays([self._encoded, self._encode(missing)])
+        found = self._encoded.take(places).take(numbered.indices)
         while len(self._pieces) and self._pieces.nbytes + self._encoded.nbytes > self._capacity:
             half = len(self._pieces) // 2
             self._pieces, self._encoded = self._pieces[:half], self._encoded[:half]

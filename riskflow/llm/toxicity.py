@@ -13,6 +13,7 @@ The model is fitted with NumPy on a bounded sample; Spark then scores every wind
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.arrays import mix, offsets_of, owners, pack, ranges, split_words, unpack
+from riskflow.llm.arrays import mix, offsets_of, owners, pack, ranges, release_memory, split_words, unpack
 from riskflow.llm.corpus import KEY, compute_from, doc_id, document_key, sample_texts, whole_text, without
 from riskflow.llm.recurrent import Adam, Reading, Weights, initial_weights, sigmoid
 from riskflow.workspace import materialize
@@ -30,7 +31,8 @@ LOG = logging.getLogger(__name__)
 
 GRAM_SIZES = (3, 4, 5, 6)
 WINDOWS_AT_ONCE = 256
-SCORING_CHUNK_BYTES = 2**21
+SCORING_CHUNK_BYTES = 2**20
+WORDS_AT_ONCE = 2**12
 PAD = -1
 # A passage with this much evidence scores 0.5.
 TOXIC_EVIDENCE = 6.0
@@ -71,18 +73,20 @@ class Words:
         numbered = words.dictionary_encode()
         self.ids, self.distinct = numbered.indices.to_numpy(), numbered.dictionary
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed character n-grams of the distinct words, with a space at either end, and whose they are."""
-        spaced = "".join(f" {word} " for word in self.distinct.to_numpy(zero_copy_only=False))
-        points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-        word = owners(offsets_of(pc.utf8_length(self.distinct).to_numpy() + 2)).astype(np.int32)
-        hashes, found = points.astype(np.uint64), []
-        for size in range(2, max(GRAM_SIZES) + 1):
-            hashes = mix(hashes[:-1]) + points[size - 1 :]
-            if size in GRAM_SIZES:
-                is_whole = word[size - 1 :] == word[: len(hashes)]
-                found.append((hashes[is_whole], word[size - 1 :][is_whole]))
-        return tuple(map(np.concatenate, zip(*found)))
+    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions: the hashed character n-grams of the distinct words, spaced at both ends, and whose they are."""
+        for first in range(0, len(self.distinct), WORDS_AT_ONCE):
+            portion = self.distinct[first : first + WORDS_AT_ONCE]
+            spaced = "".join(f" {word} " for word in portion.to_numpy(zero_copy_only=False))
+            points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+            word = first + owners(offsets_of(pc.utf8_length(portion).to_numpy() + 2))
+            hashes, found = points.astype(np.uint64), []
+            for size in range(2, max(GRAM_SIZES) + 1):
+                hashes = mix(hashes[:-1]) + points[size - 1 :]
+                if size in GRAM_SIZES:
+                    is_whole = word[size - 1 :] == word[: len(hashes)]
+                    found.append((hashes[is_whole], word[size - 1 :][is_whole]))
+            yield tuple(map(np.concatenate, zip(*found)))
 
     def windows(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """Word ids by step and window, with every word in some window, and each text's offsets among the windows."""
@@ -101,9 +105,11 @@ class Features:
 
     def __init__(self, words: Words, known_words: pa.Array, known_grams: pa.Array):
         self._word_rows = np.append(pc.index_in(words.distinct, known_words).fill_null(-1), -1)
-        hashes, word = words.grams()
-        rows = pc.index_in(hashes, known_grams).fill_null(-1).to_numpy()
-        rows, word = rows[rows >= 0], word[rows >= 0]
+        found = [np.empty((2, 0), np.int32)]
+        for hashes, word in words.grams():
+            rows = pc.index_in(hashes, known_grams).fill_null(-1).to_numpy()
+            found.append(np.array([rows[rows >= 0], word[rows >= 0]], np.int32))
+        rows, word = np.hstack(found)
         self._gram_rows = rows[np.argsort(word, kind="stable")]
         self._gram_counts = np.bincount(word, minlength=len(self._word_rows))
         self._gram_starts = offsets_of(self._gram_counts)[:-1]
@@ -202,6 +208,17 @@ def _context_counts(words: Words, labels: np.ndarray) -> np.ndarray:
     return np.bincount(words.ids[first] * 2 + label[first], minlength=2 * len(words.distinct)).reshape(-1, 2).T
 
 
+def _gram_counts(words: Words, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and by class the counts of the words that hold them."""
+
+    def totals(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        return distinct, np.array([np.bincount(numbers, row) for row in counts], np.int32)
+
+    portions = (totals(hashes, word_counts[:, word]) for hashes, word in words.grams())
+    return totals(*map(np.hstack, zip(*portions)))
+
+
 def _select(counts: np.ndarray, totals: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """The features worth an embedding, and how strongly each leans to the toxic class.
 
@@ -220,16 +237,14 @@ def _select(counts: np.ndarray, totals: np.ndarray, settings: ToxicitySettings)
 def _untrained_network(words: Words, labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """The vocabularies and first weights. An embedding starts from its feature's leaning, which needs few labels."""
     random, counts = np.random.default_rng(settings.seed), _context_counts(words, labels)
-    hashes, word = words.grams()
-    grams = pa.array(hashes).dictionary_encode()
-    gram_counts = np.stack([np.bincount(grams.indices, row[word]) for row in counts])
+    grams, gram_counts = _gram_counts(words, counts)
     chosen_words, word_leaning = _select(counts, counts.sum(axis=1), settings)
     chosen_grams, gram_leaning = _select(gram_counts, counts.sum(axis=1), settings)
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
     for name, leaning in {"words": np.append(word_leaning, 0), "grams": gram_leaning / len(GRAM_SIZES)}.items():
         noise = random.standard_normal((len(leaning), settings.embedding))
         weights[name] = (0.3 * leaning[:, None] + 0.01 * noise).astype(np.float32)
-    return ToxicityModel(settings, words.distinct.take(chosen_words), grams.dictionary.take(chosen_grams), weights)
+    return ToxicityModel(settings, words.distinct.take(chosen_words), pa.array(grams[chosen_grams]), weights)
 
 
 def fit_network(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -266,7 +281,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     sample = sample_texts(docs, verdicts, settings.max_rows, settings.max_bytes)
-    return fit_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    model = fit_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    release_memory()
+    return model
 
 
 def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:

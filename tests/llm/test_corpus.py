@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskflow.llm import buckets, corpus
+from riskflow.llm.arrays import chunks
 from riskflow.workspace import materialize
 from tests.datasets import frame
 from tests.llm.corpora import components, documents
@@ -30,6 +32,19 @@ def test_a_screen_passes_every_member(spark, monkeypatch, max_keys, most_passing
     assert 10_000 - absent.count() == possible.count() <= most_passing
 
 
+def test_tasks_get_batches_of_bounded_size(spark):
+    texts = spark.range(1000, numPartitions=1).select(F.lpad("id", 10_000, "x").alias("text"))
+    sizes = corpus.map_batches(texts, lambda batches: ([[batch.nbytes]] for batch in batches), "size long")
+    assert sizes.agg(F.max("size")).first()[0] < 1.1 * corpus.BATCH_BYTES
+
+
+@pytest.mark.parametrize("lengths", [[], [0] * 50, [10**5], [5, 10**5, 5, 10**5], [700] * 20])
+def test_chunks_hold_every_row_once(lengths):
+    texts = pa.array(["x" * length for length in lengths], pa.string())
+    found = [chunk["text"].to_pylist() for chunk in chunks([pa.record_batch({"text": texts})], "text", 2000)]
+    assert sum(found, []) == texts.to_pylist() and all(0 < len(chunk) < 12 for chunk in found)
+
+
 def test_components_that_span_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(buckets, "LINKS_PER_TASK", 20)
     draw = random.Random(1)
