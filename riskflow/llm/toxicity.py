@@ -160,13 +160,17 @@ class Passages:
     ) -> Weights:
         """The gradients of the mean cross-entropy of some passages, with a share of their features hidden.
 
-        A known word that has lost some features resembles an unseen spelling of it.
+        A known word that has lost some features resembles an unseen spelling of it. The share differs
+        between passages, so that some hold nothing else, and whole words are hidden twice as often as n-grams.
+        Some clean passages lose all their features, which teaches that an unknown language is no insult.
         """
         passage, place = np.nonzero(self._is_member[passages])
         ids = self.windows[:, passages[passage] + place]
         word_rows, gram_rows, gram_owners = self._features.of(ids.ravel())
-        word_rows[random.random(len(word_rows)) < dropout] = -1
-        shown = random.random(len(gram_rows)) >= dropout
+        is_blanked = (labels == 0) & (random.random(len(labels)) < dropout / 2)
+        rates = np.tile(np.where(is_blanked, 1, random.uniform(0, 2 * dropout, len(labels)))[passage], len(ids))
+        word_rows[random.random(len(rates)) < 2 * rates] = -1
+        shown = random.random(len(gram_rows)) >= rates[gram_owners]
         gram_rows, gram_owners = gram_rows[shown], gram_owners[shown]
         inputs = _embed(weights, word_rows, gram_rows, gram_owners)
         reading = Reading(weights, inputs.reshape(*ids.shape, -1).swapaxes(1, 2), ids != PAD)

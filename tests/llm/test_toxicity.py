@@ -37,7 +37,7 @@ def insulting(seed, length=100):
     return " ".join(words)
 
 
-TEXTS = pa.array([*(prose(seed, 100) for seed in range(100)), *map(insulting, range(100, 150))])
+TEXTS = pa.array([(prose if seed < 100 else insulting)(seed, 10 + seed % 4 * 30) for seed in range(150)])
 LABELS = np.repeat([0, 1], [100, 50])
 
 
