@@ -19,6 +19,7 @@ END_ID = 1
 TOKEN_CHUNK_BYTES = 2 * 2**20
 CACHE_BYTES = 32 * 2**20
 CALL_BYTES = 2**13
+CALL_WORDS = 256
 
 _PROBE = "It's 12345 o'clock,  and we'll go.\n\nOn a_b9 (Straße) \u00a0x\t y:\r\n e\u0301 of the 日本語 END!! "
 
@@ -57,16 +58,20 @@ class PieceCache:
         return found
 
 
-def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut after ASCII words and before the space that leads a word: the pieces, and each text's offsets among them."""
+def _cut_at_words(texts: pa.Array, spaces_lead: bool) -> tuple[pa.Array, np.ndarray]:
+    """Cut after ASCII words and before each word, or the space that leads it: the pieces, and each text's offsets."""
     flat, offsets = unpack(texts)
     is_letter = (flat | 0x20) - ord("a") < 26
     # White space beyond ASCII starts with the byte C2, E1, E2 or E3 in UTF-8.
     is_visible = (flat > 0x20) & (flat != 0xC2) & ((flat < 0xE1) | (flat > 0xE3))
     is_cut = np.zeros(len(flat) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (flat[1:] < 0x80)
-    is_cut[:-2] |= (flat[:-1] == 0x20) & is_visible[1:]
+    is_cut[slice(0, -2) if spaces_lead else slice(1, -1)] |= (flat[:-1] == 0x20) & is_visible[1:]
     is_cut[offsets] = True
+    if not spaces_lead:
+        is_lone_space = (flat == 0x20) & is_cut[:-1] & is_cut[1:]
+        offsets = offsets - np.searchsorted(np.flatnonzero(is_lone_space), offsets)
+        flat, is_cut = flat[~is_lone_space], is_cut[np.append(~is_lone_space, True)]
     cuts = np.flatnonzero(is_cut)
     return pack(flat, cuts), np.searchsorted(cuts, offsets)
 
@@ -84,8 +89,15 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._dtype = dtype
-        self._cache = PieceCache(self._encode_each)
         probe = pa.array([_PROBE])
+        # Where spaces yield no token, pieces without them are fewer and cheaper to encode.
+        self._spaces_lead = bool(self._tokenizer.encode(" ", add_special_tokens=False).ids)
+        suffix = None if self._spaces_lead else getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._cache = PieceCache(self._encode_words_together if suffix else self._encode_each)
         self.splits_words = self._encode_cut(probe).equals(self._encode_each(probe))
 
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
@@ -97,8 +109,21 @@ class TextEncoder:
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
         return pack(np.concatenate(ids), offsets_of(np.concatenate(counts)))
 
+    def _encode_words_together(self, pieces: pa.Array) -> pa.Array:
+        """Plain words go through the tokenizer as one text, without offsets; the tokens that end a word part them."""
+        texts = pieces.cast(pa.large_string())
+        is_word = np.asarray(pc.utf8_is_alpha(texts))
+        words, encoded = texts.filter(is_word), [] if is_word.all() else [self._encode_each(texts.filter(~is_word))]
+        for start in range(0, len(words), CALL_WORDS):
+            some = words[start : start + CALL_WORDS]
+            joined = " ".join(some.to_numpy(zero_copy_only=False))
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self._dtype)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            encoded.append(pack(ids, np.append(0, ends)) if len(ends) == len(some) else self._encode_each(some))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_word, kind="stable")))
+
     def _encode_cut(self, texts: pa.Array) -> pa.Array:
-        pieces, offsets = _cut_at_words(texts)
+        pieces, offsets = _cut_at_words(texts, self._spaces_lead)
         return concatenate_groups(self._cache(pieces), offsets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +144,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, dtype:
     definition = Path(tokenizer_file).read_text("utf-8")
 
     def prepare() -> Computation:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = TextEncoder(definition, dtype)
 
         def encode(texts: pa.Array) -> Sequence:
