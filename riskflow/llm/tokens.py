@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from riskflow.llm.arrays import bounded_slices, concatenate_groups, offsets_of, pack, unpack
 from riskflow.llm.corpus import Computation, compute_from, doc_id, whole_text
@@ -58,20 +60,33 @@ class PieceCache:
         return found
 
 
+def _fold_case(texts: pa.Array) -> pa.Array:
+    """Lower-case A to Z, except before a character beyond ASCII, with which a capital may combine differently."""
+    flat, offsets = unpack(texts)
+    is_capital = flat - ord("A") < 26
+    is_capital[:-1] &= flat[1:] < 0x80
+    return pack(flat | is_capital * np.uint8(0x20), offsets)
+
+
 def _cut_at_words(texts: pa.Array, spaces_lead: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut after ASCII words and before each word, or the space that leads it: the pieces, and each text's offsets."""
+    """Cut after ASCII words and before each word: the pieces, and each text's offsets among them.
+
+    Either a space leads its word, or spaces and line feeds only part the pieces and are left out.
+    """
     flat, offsets = unpack(texts)
     is_letter = (flat | 0x20) - ord("a") < 26
-    # White space beyond ASCII starts with the byte C2, E1, E2 or E3 in UTF-8.
-    is_visible = (flat > 0x20) & (flat != 0xC2) & ((flat < 0xE1) | (flat > 0xE3))
     is_cut = np.zeros(len(flat) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (flat[1:] < 0x80)
-    is_cut[slice(0, -2) if spaces_lead else slice(1, -1)] |= (flat[:-1] == 0x20) & is_visible[1:]
     is_cut[offsets] = True
-    if not spaces_lead:
-        is_lone_space = (flat == 0x20) & is_cut[:-1] & is_cut[1:]
-        offsets = offsets - np.searchsorted(np.flatnonzero(is_lone_space), offsets)
-        flat, is_cut = flat[~is_lone_space], is_cut[np.append(~is_lone_space, True)]
+    if spaces_lead:
+        # White space beyond ASCII starts with the byte C2, E1, E2 or E3 in UTF-8.
+        is_visible = (flat > 0x20) & (flat != 0xC2) & ((flat < 0xE1) | (flat > 0xE3))
+        is_cut[:-2] |= (flat[:-1] == 0x20) & is_visible[1:]
+    else:
+        is_space = (flat == 0x20) | (flat == 0x0A)
+        is_cut[1:] |= is_space
+        offsets = offsets - np.searchsorted(np.flatnonzero(is_space), offsets)
+        flat, is_cut = flat[~is_space], is_cut[np.append(~is_space, True)]
     cuts = np.flatnonzero(is_cut)
     return pack(flat, cuts), np.searchsorted(cuts, offsets)
 
@@ -89,7 +104,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._dtype = dtype
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, ascii_letters])
+        # Added tokens are looked for in the raw text, so only without any can the steps before the model be saved.
+        is_plain = all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._ignores_case = is_plain and self._encode_each(_fold_case(probe)).equals(self._encode_each(probe))
         # Where spaces yield no token, pieces without them are fewer and cheaper to encode.
         self._spaces_lead = bool(self._tokenizer.encode(" ", add_special_tokens=False).ids)
         suffix = None if self._spaces_lead else getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -97,7 +115,9 @@ class TextEncoder:
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._cache = PieceCache(self._encode_words_together if suffix else self._encode_each)
+            self._model_only = Tokenizer(self._tokenizer.model)
+            self._model_only.pre_tokenizer = CharDelimiterSplit(" ")
+        self._cache = PieceCache(self._encode_by_kind if suffix and is_plain else self._encode_each)
         self.splits_words = self._encode_cut(probe).equals(self._encode_each(probe))
 
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
@@ -109,21 +129,27 @@ class TextEncoder:
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
         return pack(np.concatenate(ids), offsets_of(np.concatenate(counts)))
 
-    def _encode_words_together(self, pieces: pa.Array) -> pa.Array:
-        """Plain words go through the tokenizer as one text, without offsets; the tokens that end a word part them."""
-        texts = pieces.cast(pa.large_string())
-        is_word = np.asarray(pc.utf8_is_alpha(texts))
-        words, encoded = texts.filter(is_word), [] if is_word.all() else [self._encode_each(texts.filter(~is_word))]
+    def _encode_together(self, words: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.Array]:
+        """Many words go through a tokenizer as one text, without offsets; the tokens that end a word part them."""
         for start in range(0, len(words), CALL_WORDS):
             some = words[start : start + CALL_WORDS]
             joined = " ".join(some.to_numpy(zero_copy_only=False))
-            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self._dtype)
+            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self._dtype)
             ends = np.flatnonzero(self._ends_word[ids]) + 1
-            encoded.append(pack(ids, np.append(0, ends)) if len(ends) == len(some) else self._encode_each(some))
-        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_word, kind="stable")))
+            yield pack(ids, np.append(0, ends)) if len(ends) == len(some) else self._encode_each(some)
+
+    def _encode_by_kind(self, pieces: pa.Array) -> pa.Array:
+        """Words are encoded together. Those of the letters a to z need neither normalising nor splitting."""
+        texts = pieces.cast(pa.large_string())
+        is_word = np.asarray(pc.utf8_is_alpha(texts))
+        is_normal = np.asarray(pc.and_(pc.ascii_is_alpha(texts), pc.ascii_is_lower(texts)))
+        encoded = [] if is_word.all() else [self._encode_each(texts.filter(~is_word))]
+        encoded += self._encode_together(texts.filter(is_word & ~is_normal), self._tokenizer)
+        encoded += self._encode_together(texts.filter(is_normal), self._model_only)
+        return pa.concat_arrays(encoded).take(np.argsort(np.lexsort((is_word, is_normal))))
 
     def _encode_cut(self, texts: pa.Array) -> pa.Array:
-        pieces, offsets = _cut_at_words(texts, self._spaces_lead)
+        pieces, offsets = _cut_at_words(_fold_case(texts) if self._ignores_case else texts, self._spaces_lead)
         return concatenate_groups(self._cache(pieces), offsets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from riskflow.llm import jobs
 from riskflow.llm.tokens import TextEncoder, tokenizer_path
@@ -35,6 +35,7 @@ def test_the_production_tokenizers_use_the_cache(both):
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.text() | TRICKY, min_size=1, max_size=4))
 @example(["a<|endoftext|> b", "", "x  \n y "])
+@example(["J\u030c j\u030c aT\u0308 I\u0307", "WE'RE We'Ll éA'S Word WORD word", "<|ENDOFTEXT|>"])
 def test_cutting_changes_no_id(both, texts):
     library, encoder = both
     assert encode(encoder, texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -44,3 +45,11 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
     library = Tokenizer.from_file(tokenizer_path(jobs.PACKING_TOKENIZER))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     assert encode(TextEncoder(library.to_str()), ["Well, then."]) == [library.encode("Well, then.").ids]
+
+
+@pytest.mark.parametrize("added", [AddedToken("quuxly"), AddedToken("Quux", normalized=False)])
+def test_words_added_to_a_vocabulary_keep_their_ids(added):
+    library = Tokenizer.from_file(tokenizer_path(jobs.STORE_TOKENIZER))
+    library.add_tokens([added])
+    text = "a quuxly Quux and a quux"
+    assert encode(TextEncoder(library.to_str()), [text]) == [library.encode(text, add_special_tokens=False).ids]
