@@ -13,7 +13,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from riskflow.concurrency import run_concurrently
 from riskflow.functions.arithmetic import great_circle_km, indicator, ratio
 from riskflow.functions.money import from_cents, mean_amount, to_cents
 from riskflow.functions.times import DAY, HOUR, micros
@@ -216,12 +215,10 @@ def with_known_fraud_rate(rows: DataFrame, key: str, label_delay: timedelta, tim
 def with_distinct_so_far(rows: DataFrame, item: str, keys: Mapping[str, str], time: str = TIME) -> DataFrame:
     """Add, under each name, how many distinct ``item`` values the named key column had seen by then."""
     uses = rows.select(item, time, stacked("_column", {key: {"_value": F.col(key)} for key in keys.values()}))
-    firsts = uses.dropna().groupBy("_column", "_value", item).agg(F.min(time).alias(time)).drop(item)
-    sightings, hot = run_concurrently(
-        rows.sparkSession,
-        lambda: materialize(firsts),
-        lambda: hot_rows(rows.select(*keys.values(), time), list(keys.values())),
-    )
+    first_use = F.min(F.when(F.col(item).isNotNull(), F.col(time))).alias(time)
+    firsts = materialize(uses.groupBy("_column", "_value", item).agg(first_use, F.count("*").alias("_uses")).drop(item))
+    total = (firsts.agg(F.sum("_uses")).first()[0] or 0) // len(set(keys.values()))
+    sightings, hot = firsts.dropna(), hot_rows(rows.select(*keys.values(), time), list(keys.values()), total)
     result = rows
     for name, key in keys.items():
         events = sightings.where(F.col("_column") == key).select(F.col("_value").alias(key), time)

@@ -28,11 +28,11 @@ SAMPLES_PER_SLICE = 32
 HOT_SLICES = 2
 
 
-def _sample(rows: DataFrame) -> DataFrame | None:
+def _sample(rows: DataFrame, total: int | None = None) -> DataFrame | None:
     """About ``SAMPLES_PER_SLICE`` rows per slice, or None when there are too few rows for a hot key."""
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total < HOT_SLICES * smallest:
         return None
     even_share = total / (SLICES_PER_PARTITION * shuffle_partitions(spark))
@@ -59,13 +59,14 @@ def _hot_in(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(sample.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
-def hot_rows(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+def hot_rows(rows: DataFrame, keys: Sequence[str], total: int | None = None) -> dict[str, DataFrame]:
     """For each of some key columns of one type, all the rows of its hot values.
 
     That is all that a window on the key needs as its ``source``. One count, one sample and one
     scan serve all keys, and the table is not read again until the windows themselves run.
+    A caller that knows the ``total`` of rows saves the count.
     """
-    sample, hot = _sample(rows.select(*keys)), None
+    sample, hot = _sample(rows.select(*keys), total), None
     if sample is not None:
         values = sample.select(stacked("_column", {key: {"_value": F.col(key)} for key in keys}))
         hot = _hot_in(values.dropna(), ["_column", "_value"])

@@ -83,7 +83,7 @@ def test_the_carries_of_all_hot_measures_share_one_scan(spark, awkward_dir, as_i
 
 @pytest.mark.parametrize(
     ("job", "scans"),
-    [(behaviour.prior_use_counts, 4), (behaviour.feature_table_job, 4), (behaviour.shared_device_and_ip_features, 5)],
+    [(behaviour.prior_use_counts, 4), (behaviour.feature_table_job, 4), (behaviour.shared_device_and_ip_features, 4)],
 )
 def test_all_hot_keys_of_a_job_share_their_scans(spark, counted_payments, as_if_huge, monkeypatch, job, scans):
     payments, times_computed = counted_payments
