@@ -8,6 +8,8 @@ the watermark past rows that are still to come, and the watermark never drops a
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,13 @@ from pyspark.sql.types import StructType
 from riskflow.concurrency import run_concurrently
 from riskflow.functions.times import DAY, arrived_within, micros
 from riskflow.operators.behaviour import with_velocity
+from riskflow.operators.joins import lookup
 from riskflow.operators.reshape import no_rows
 from riskflow.operators.summaries import amount_sum, amount_totals
 from riskflow.sources.files import reopen, save
 from riskflow.sources.schemas import TIME
 from riskflow.streaming.sinks import save_batch
-from riskflow.workspace import Location, materialized
+from riskflow.workspace import Location, materialize
 
 ALLOWED_LATENESS = DAY
 
@@ -71,13 +74,25 @@ def sliding_totals(
     return totals.select(key, *bounds, "tx_count", amount_sum())
 
 
+class _Progress(NamedTuple):
+    """After a ``batch``: up to which ``horizon`` rows are settled, and each needed buffer's latest payment time."""
+
+    batch: int
+    horizon: int
+    buffers: dict[str, int]
+
+
+_START = _Progress(-1, -(2**62), {})
+
+
 class PriorVelocity:
     """Each row's exact count and sum over its key's preceding span, on a stream that is out of order.
 
-    A row is *settled* once no timely row can still come from before it. Every micro-batch is merged
-    with a buffer of the unsettled rows and of the history they need; settled rows go to the output,
-    and older history is forgotten. The buffer is a table rather than one state value per key, so a
-    key that holds much of the traffic is still spread over the cluster.
+    A row is *settled* once no timely row can still come from before it. Every micro-batch stores
+    what later ones need of its own rows in a buffer, once, and measures only the keys that have rows
+    to settle. A buffer that no timely row can need is forgotten, and a later batch takes its folder.
+    Buffers are tables rather than one state value per key, so a key that holds much of the traffic
+    is still spread over the cluster.
     """
 
     def __init__(
@@ -89,43 +104,61 @@ class PriorVelocity:
         spans: dict[str, timedelta],
         lateness: timedelta = ALLOWED_LATENESS,
     ):
-        self.spark, self.key, self.spans, self.lateness = spark, key, spans, lateness
+        self.spark, self.schema, self.key, self.spans, self.lateness = spark, schema, key, spans, lateness
         self._folder = Location(spark, folder)
         added = ", ".join(f"prior_count_{label} bigint, prior_sum_{label} double" for label in spans)
         self._output_schema = StructType([*schema, *StructType.fromDDL(added)])
-        self._buffer_schema = StructType([*self._output_schema]).add("settled", "boolean")
-
-    def _buffer(self, batch_id: int) -> Location:
-        """Two folders take turns, so a repeated batch still finds the buffer that it started from."""
-        return self._folder / f"buffer_{batch_id % 2}"
+        self._latest = _START
+
+    def _recorded(self) -> dict[int, _Progress]:
+        """By batch, the progress that is noted beside the buffers."""
+        notes = (self._folder / name / "_batch.json" for name in self._folder.names() if name.startswith("buffer_"))
+        found = [_START, *(_Progress(**note.read_json()) for note in notes if note.exists())]
+        return {progress.batch: progress for progress in found}
+
+    def _buffered(self, spark: SparkSession, progress: _Progress) -> DataFrame:
+        rows = spark.read.schema(self.schema).parquet(*((self._folder / name).path for name in progress.buffers))
+        return rows.withColumn("_wanted", F.unix_micros(TIME) > progress.horizon)
+
+    def _measured(self, rows: DataFrame) -> DataFrame:
+        """The ``_wanted`` rows with their counts and sums. The others serve as history."""
+        measured = with_velocity(rows, self.key, self.spans, include_now=False, prefix="prior_")
+        return measured.where("_wanted").drop("_wanted")
+
+    def _newly_settled(self, batch: DataFrame, before: _Progress, horizon: int) -> DataFrame:
+        is_settled = F.unix_micros(TIME) <= horizon
+        rows = batch.where(is_settled).withColumn("_wanted", F.lit(True))
+        if before.buffers:
+            buffered = self._buffered(batch.sparkSession, before).where(is_settled)
+            due = rows.unionByName(buffered.where("_wanted"))
+            due_keys = materialize(due.select(self.key, F.lit(True).alias("_is_due")).distinct())
+            history = lookup(buffered.where("NOT _wanted"), due_keys, [self.key]).where("_is_due").drop("_is_due")
+            rows = due.unionByName(history)
+        return self._measured(rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Processing the same batch again gives the same output and buffer."""
-        rows = batch.withColumn("settled", F.lit(False))
-        if batch_id:
-            buffered = reopen(batch.sparkSession, self._buffer(batch_id - 1).path, self._buffer_schema)
-            rows = rows.unionByName(buffered.select(*rows.columns))
-
-        with materialized(with_velocity(rows, self.key, self.spans, include_now=False, prefix="prior_")) as measured:
-            latest_arrival = measured.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0
-            horizon, instant = latest_arrival - micros(self.lateness), F.unix_micros(TIME)
-            newly_settled = measured.where(~F.col("settled") & (instant <= horizon)).drop("settled")
-            still_needed = measured.where(instant >= horizon - micros(max(self.spans.values())))
-            run_concurrently(
-                self.spark,
-                lambda: save_batch(newly_settled, (self._folder / "settled").path, batch_id),
-                lambda: save(still_needed.withColumn("settled", instant <= horizon), self._buffer(batch_id).path),
-            )
-        (self._buffer(batch_id) / "_batch.json").write_json(batch_id)
+        before = self._latest if self._latest.batch == batch_id - 1 else self._recorded()[batch_id - 1]
+        instant, reached = F.unix_micros(TIME), F.unix_micros("ingested_at") - micros(self.lateness)
+        so_far = F.lit(before.horizon)
+        horizon, newest = batch.agg(F.greatest(F.max(reached), so_far), F.greatest(F.max(instant), so_far)).first()
+        oldest_needed = horizon - micros(max(self.spans.values()))
+        # The buffers that this batch starts from stay as they are, so it can be repeated.
+        own = next(name for name in map("buffer_{}".format, count()) if name not in before.buffers)
+        run_concurrently(
+            self.spark,
+            lambda: save_batch(self._newly_settled(batch, before, horizon), (self._folder / "settled").path, batch_id),
+            lambda: save(batch.where(instant >= oldest_needed), (self._folder / own).path),
+        )
+        needed = {name: latest for name, latest in before.buffers.items() if latest >= oldest_needed}
+        self._latest = _Progress(batch_id, horizon, needed | {own: newest})
+        (self._folder / own / "_batch.json").write_json(self._latest._asdict())
 
     def read(self) -> DataFrame:
         """Every row so far: the settled ones, and the others as they stand after the last batch."""
-        notes = [self._buffer(turn) / "_batch.json" for turn in (0, 1)]
-        finished = [note.read_json() for note in notes if note.exists()]
-        if not finished:
+        last = max(self._recorded().values())
+        if last is _START:
             return no_rows(self.spark, self._output_schema)
-        last = max(finished)
         batches = StructType([*self._output_schema]).add("batch", "long")
-        settled = reopen(self.spark, (self._folder / "settled").path, batches).where(F.col("batch") <= last)
-        unsettled = reopen(self.spark, self._buffer(last).path, self._buffer_schema).where(~F.col("settled"))
-        return settled.drop("batch").unionByName(unsettled.drop("settled"))
+        settled = reopen(self.spark, (self._folder / "settled").path, batches).where(F.col("batch") <= last.batch)
+        return settled.drop("batch").unionByName(self._measured(self._buffered(self.spark, last)))

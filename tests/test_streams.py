@@ -18,6 +18,7 @@ from riskflow.plans.training import score_with_saved_model
 from riskflow.sources.files import read_table, read_transactions
 from riskflow.streaming import sinks
 from riskflow.streaming.sources import BATCH_ROWS_SETTING, stream_table
+from riskflow.streaming.stateful import PriorVelocity
 from tests.brute_force import assert_quantiles_within
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import add_file, payment, payments_frame, read_pandas
@@ -158,6 +159,22 @@ def test_prior_velocity_counts_late_history_and_forgets_old_history(spark, tmp_p
         assert spark.read.parquet(str(buffer)).count() < len(TIMELY) / 4
 
 
+def test_prior_velocity_stores_each_row_once_and_reuses_expired_buffers(spark, tmp_path):
+    columns = ["transaction_id", "user_id", "tx_timestamp", "transaction_amount", "ingested_at"]
+    arrivals = [[payment(hours), payment(hours - 24, late_by=DAY)] for hours in (0, 20, 44, 100, 101)]
+    batches = [payments_frame(spark, rows).select(*columns) for rows in (*arrivals[:2], [], *arrivals[2:])]
+    folder = tmp_path / "velocity"
+    velocity = PriorVelocity(spark, str(folder), batches[0].schema, "user_id", {"24h": DAY})
+    for number, batch in enumerate(batches):
+        before = set(folder.glob("buffer_*/part-*"))
+        velocity.process(batch, number)
+        written = set(folder.glob("buffer_*/part-*")) - before
+        assert sum(pq.read_metadata(file).num_rows for file in written) == batch.count()
+    assert len(list(folder.glob("buffer_*"))) < len(batches)
+    data_dir = add_file(tmp_path, "card_transactions", [row for rows in arrivals for row in rows])
+    assert_matches_sql(velocity.read().drop("ingested_at"), sql_statement("stream_prior_velocity"), data_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "payments_in"),
     [
