@@ -53,6 +53,12 @@ def utc_date(timestamp: str) -> Column:
     return F.expr(_date_sql(timestamp))
 
 
+def utc_part_of_day(timestamp: str, hours: int) -> Column:
+    """The date and first hour of the part, ``hours`` long, of the day that holds the instant, as in 2025-04-01T06."""
+    hour = F.pmod(period_number(timestamp, HOUR), 24)
+    return F.concat(utc_date(timestamp).cast("string"), F.format_string("T%02d", hour - hour % hours))
+
+
 def period_number(timestamp: str, length: timedelta) -> Column:
     """How many whole periods lie between the epoch and the instant; negative before 1970."""
     return F.expr(_period_sql(timestamp, length))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from riskflow.concurrency import run_concurrently
-from riskflow.functions.times import DAY, HOUR, period_start, utc_date, utc_midnight
+from riskflow.functions.times import DAY, HOUR, period_start, utc_date, utc_midnight, utc_part_of_day
 from riskflow.models.boosting import DEFAULT_TREES, FraudModel, TreeSettings
 from riskflow.operators.confusion import class_quality
 from riskflow.operators.enrichment import with_profiles
@@ -210,23 +210,30 @@ def stream_enrich(
 
 
 def stream_user_hourly_velocity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_seconds: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger_seconds: float | None = None,
+    partition_hours: int = 1,
 ) -> DataFrame:
     """Keep each user's hourly count and sum current, correcting past hours however late a payment comes.
 
-    The stored table is the only state, so nothing accumulates in the executors' memory.
+    The stored table is the only state, so nothing accumulates in the executors' memory. It has a
+    partition for every ``partition_hours``, which must stay the same for one table, and a micro-batch
+    rewrites only those that it has rows for.
     """
     path = f"{job_folder(spark, output_dir)}/user_hourly"
     payments = stream_table(spark, data_dir, "card_transactions").select("user_id", TIME, AMOUNT)
 
     def hourly(rows: DataFrame) -> DataFrame:
         hour = period_start(TIME, HOUR).alias("window_start")
-        return _with_window_date(amount_totals(rows.dropna(subset=["user_id", TIME]), ["user_id", hour]))
+        totals = amount_totals(rows.dropna(subset=["user_id", TIME]), ["user_id", hour])
+        return totals.withColumn("period", utc_part_of_day("window_start", partition_hours))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         table.accumulate(str(batch_id), hourly(batch), ["user_id", "window_start"], COMBINE_TOTALS)
 
-    table = MergedTable(spark, path, hourly(payments).schema, "window_date")
+    table = MergedTable(spark, path, hourly(payments).schema, "period")
     run_stream(for_each_batch(payments, path, add), trigger_seconds)
     return table.read().select("user_id", "window_start", "tx_count", amount_sum())
 

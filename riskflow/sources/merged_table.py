@@ -27,7 +27,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MergedTable:
-    """The table at ``path``. Each way to merge takes the name of its ``load``, by which a rerun is recognised."""
+    """The table at ``path``. Each way to merge takes the name of its ``load``, by which a rerun is recognised.
+
+    Where a day is too much to rewrite, ``date_column`` may be text that names a part of a day.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = DATE):
         self.spark = spark
@@ -136,8 +139,8 @@ class MergedTable:
 
     def _on(self, dates: Dates) -> DataFrame:
         """The stored rows of some dates; no other date's files are opened."""
-        day = F.col(self.date_column)
-        wanted = day.isin([F.lit(text).cast("date") for text in dates if text is not None])
+        day, kind = F.col(self.date_column), self.schema[self.date_column].dataType
+        wanted = day.isin([F.lit(text).cast(kind) for text in dates if text is not None])
         return self.read().where(wanted | day.isNull() if None in dates else wanted)
 
 

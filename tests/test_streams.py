@@ -93,6 +93,17 @@ def test_a_repeated_batch_counts_once(spark, tiny_dir, tmp_path, crash_after_sec
     assert_matches_sql(result, sql_statement(job.__name__), tiny_dir)
 
 
+@pytest.mark.parametrize(("partition_hours", "rewritten"), [(1, "period=2025-04-01T19"), (6, "period=2025-04-01T18")])
+def test_a_late_payment_rewrites_only_its_own_hours(spark, tmp_path, partition_hours, rewritten):
+    table = tmp_path / "output" / "user_hourly"
+    for hours in ([0, 7, 8, 13], [7.5]):
+        before = set(table.glob("period=*/part-*"))
+        data_dir = add_file(tmp_path, "card_transactions", [payment(hour) for hour in hours])
+        totals = streams.stream_user_hourly_velocity(spark, data_dir, str(table.parent), None, partition_hours)
+    assert {file.parent.name for file in before ^ set(table.glob("period=*/part-*"))} == {rewritten}
+    assert [row.tx_count for row in totals.sort("window_start").collect()] == [1, 2, 1, 1]
+
+
 def test_every_json_line_ends_in_exactly_one_output(spark, tiny_dir, tmp_path, crash_after_second_batch):
     accepted = _run_as_files_arrive(streams.stream_ingest_json_feed, spark, tiny_dir, "json_feed_lines", tmp_path)
     assert_matches_sql(accepted, sql_statement("stream_ingest_json_feed"), tiny_dir)
