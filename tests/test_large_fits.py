@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from riskflow.models import histograms
 from riskflow.models.boosting import MAX_DENSE_VALUES_SETTING, FraudModel, TrainingSet, TreeSettings, train
-from riskflow.models.preprocessing import STANDARD_FEATURES
+from riskflow.models.preprocessing import HASHED, STANDARD_FEATURES, FeatureSpec
 from riskflow.plans import experiments
 from tests.datasets import payment, payments_frame
 
@@ -85,3 +85,12 @@ def test_a_large_set_of_one_class_gives_an_untrained_model(payments, without_den
 def test_cross_validation_holds_no_large_fold_densely(spark, payments_dir, without_dense_fits):
     report = experiments.cross_validated_search(spark, payments_dir, tree_count=2, max_depths=[2], learning_rates=[0.3])
     assert sum(row.fold_rows for row in report.collect()) == 2000
+
+
+def test_hashed_slots_give_the_same_trees_and_take_no_room_where_empty(payments, tmp_path):
+    spec = FeatureSpec(hashed=("merchant_id", "device_type"))
+    assert _assert_same_trees(payments, spec, FEW_TREES, tmp_path).importances()[HASHED] > 0
+    vectors = TrainingSet.from_rows(payments, spec).vectors
+    bins = histograms.Bins([[0.5]] * len(vectors.first().features))
+    blocks = histograms.binned_blocks(vectors, 2000, bins).collect()
+    assert sum(block.codes.size for block in blocks) == 2000 * len(spec.categorical + spec.numbers + spec.hashed)
