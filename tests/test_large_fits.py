@@ -13,6 +13,7 @@ from riskflow.models import histograms
 from riskflow.models.boosting import MAX_DENSE_VALUES_SETTING, FraudModel, TrainingSet, TreeSettings, train
 from riskflow.models.preprocessing import HASHED, STANDARD_FEATURES, FeatureSpec
 from riskflow.plans import experiments
+from riskflow.plans.training import BASELINE_FEATURES
 from tests.datasets import payment, payments_frame
 
 FEW_TREES = TreeSettings(tree_count=3, max_depth=3)
@@ -94,3 +95,7 @@ def test_hashed_slots_give_the_same_trees_and_take_no_room_where_empty(payments,
     bins = histograms.Bins([[0.5]] * len(vectors.first().features))
     blocks = histograms.binned_blocks(vectors, 2000, bins).collect()
     assert sum(block.codes.size for block in blocks) == 2000 * len(spec.categorical + spec.numbers + spec.hashed)
+
+
+def test_one_hot_merchants_and_centred_amounts_give_the_same_trees(payments, tmp_path):
+    assert _assert_same_trees(payments, BASELINE_FEATURES, FEW_TREES, tmp_path).importances()["merchant_id"] > 0
