@@ -8,6 +8,7 @@ import pytest
 
 from riskflow.operators import history
 from riskflow.operators.history import KnownHistory
+from riskflow.plans.end_to_end import preprocess_stage
 from riskflow.streaming import history as stored_history
 from tests.comparison import assert_same_rows
 from tests.datasets import payment, payments_frame
@@ -43,3 +44,13 @@ def test_a_late_payment_fetches_only_its_own_users_old_days(spark, tmp_path, mon
     near = stored._near(batch, batch.select("user_id"))
     assert dict(near.groupBy("user_id").count().collect()) == {"late": 3, "timely": 2}
     assert_same_rows(stored.describe(batch, 1), known.describe(batch, known.points(earlier.union(batch))))
+
+
+def test_preprocessing_expands_no_ordinary_user(spark, tmp_path, monkeypatch):
+    rows = payments_frame(spark, [payment(hour, user_id=str(hour % 2)) for hour in range(10)])
+    rows.write.parquet(str(tmp_path / "ingested"))
+    KnownHistory().points(rows).write.parquet(str(tmp_path / "history"))
+    monkeypatch.setattr(history, "_blocks", lambda *_: pytest.fail("ordinary users were expanded"))
+    preprocess_stage(spark, str(tmp_path))
+    examples = spark.read.parquet(str(tmp_path / "examples")).sort("tx_timestamp").collect()
+    assert [row.user_count_24h for row in examples] == [hour // 2 for hour in range(10)]
