@@ -12,8 +12,10 @@ from pyspark.ml.classification import GBTClassifier
 from riskflow.models import histograms
 from riskflow.models.boosting import MAX_DENSE_VALUES_SETTING, FraudModel, TrainingSet, TreeSettings, train
 from riskflow.models.preprocessing import HASHED, STANDARD_FEATURES, FeatureSpec
+from riskflow.operators import splitting
 from riskflow.plans import experiments
 from riskflow.plans.training import BASELINE_FEATURES
+from tests.comparison import assert_same_rows
 from tests.datasets import payment, payments_frame
 
 FEW_TREES = TreeSettings(tree_count=3, max_depth=3)
@@ -99,3 +101,10 @@ def test_hashed_slots_give_the_same_trees_and_take_no_room_where_empty(payments,
 
 def test_one_hot_merchants_and_centred_amounts_give_the_same_trees(payments, tmp_path):
     assert _assert_same_trees(payments, BASELINE_FEATURES, FEW_TREES, tmp_path).importances()["merchant_id"] > 0
+
+
+def test_distinct_rows_are_dealt_alike_without_numbering_them_again(payments, monkeypatch):
+    expected = splitting.deal(payments, ["is_fraud"], lambda size: [size - 100])
+    monkeypatch.setattr(splitting, "with_copy_numbers", lambda *_: pytest.fail("the rows were shuffled again"))
+    assert_same_rows(splitting.deal(payments, ["is_fraud"], lambda size: [size - 100], is_distinct=True), expected)
+    assert TrainingSet.from_rows(payments, settings=TreeSettings(max_training_rows=500)).vectors.count() == 500
