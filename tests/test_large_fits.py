@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -108,3 +109,11 @@ def test_distinct_rows_are_dealt_alike_without_numbering_them_again(payments, mo
     monkeypatch.setattr(splitting, "with_copy_numbers", lambda *_: pytest.fail("the rows were shuffled again"))
     assert_same_rows(splitting.deal(payments, ["is_fraud"], lambda size: [size - 100], is_distinct=True), expected)
     assert TrainingSet.from_rows(payments, settings=TreeSettings(max_training_rows=500)).vectors.count() == 500
+
+
+def test_strategies_on_the_same_rows_encode_them_once(spark, payments_dir, without_dense_fits, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "from_rows", encode := Mock(wraps=TrainingSet.from_rows))
+    cutoff = payment(72)["tx_timestamp"].date()
+    report = experiments.compare_imbalance_strategies(spark, payments_dir, cutoff, TreeSettings(tree_count=1))
+    recalls = {row.strategy: row.recall for row in report.collect()}
+    assert encode.call_count == 3 and len(recalls) == 4 and recalls["weighted"] > recalls["none"]
