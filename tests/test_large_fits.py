@@ -117,3 +117,9 @@ def test_strategies_on_the_same_rows_encode_them_once(spark, payments_dir, witho
     report = experiments.compare_imbalance_strategies(spark, payments_dir, cutoff, TreeSettings(tree_count=1))
     recalls = {row.strategy: row.recall for row in report.collect()}
     assert encode.call_count == 3 and len(recalls) == 4 and recalls["weighted"] > recalls["none"]
+
+
+def test_no_large_sample_is_held_densely(spark, payments_dir, without_dense_fits):
+    cutoff, settings = payment(72)["tx_timestamp"].date(), replace(FEW_TREES, max_training_rows=500)
+    (whole,) = experiments.sample_size_tradeoff(spark, payments_dir, cutoff, [100], settings).collect()
+    assert whole.train_rows + whole.test_rows == 2000 and whole.auroc > 0.6
