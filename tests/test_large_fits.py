@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from threading import Lock
 from unittest.mock import Mock
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.ml.classification import GBTClassifier
 from riskflow.models import histograms
 from riskflow.models.boosting import MAX_DENSE_VALUES_SETTING, FraudModel, TrainingSet, TreeSettings, train
 from riskflow.models.preprocessing import HASHED, STANDARD_FEATURES, FeatureSpec
+from riskflow.models.tuning import fit_candidates, settings_grid
 from riskflow.operators import splitting
 from riskflow.plans import experiments
 from riskflow.plans.training import BASELINE_FEATURES
@@ -123,3 +125,18 @@ def test_no_large_sample_is_held_densely(spark, payments_dir, without_dense_fits
     cutoff, settings = payment(72)["tx_timestamp"].date(), replace(FEW_TREES, max_training_rows=500)
     (whole,) = experiments.sample_size_tradeoff(spark, payments_dir, cutoff, [100], settings).collect()
     assert whole.train_rows + whole.test_rows == 2000 and whole.auroc > 0.6
+
+
+def test_large_fits_that_subsample_take_turns(payments, as_if_large, monkeypatch):
+    running, fit = Lock(), GBTClassifier.fit
+
+    def alone(classifier, rows):
+        assert running.acquire(blocking=False)
+        trees = fit(classifier, rows)
+        running.release()
+        return trees
+
+    monkeypatch.setattr(GBTClassifier, "fit", alone)
+    grid = settings_grid(FEW_TREES, row_share=[0.7, 1.0], column_share=[0.7, 1.0])
+    models = fit_candidates(TrainingSet.from_rows(payments), grid)
+    assert [model.trees.getSubsamplingRate() for model in models] == [0.7, 0.7, 1.0, 1.0]
