@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -53,3 +55,15 @@ def test_words_added_to_a_vocabulary_keep_their_ids(added):
     library.add_tokens([added])
     text = "a quuxly Quux and a quux"
     assert encode(TextEncoder(library.to_str()), [text]) == [library.encode(text, add_special_tokens=False).ids]
+
+
+def test_plain_words_are_merged_side_by_side_into_the_librarys_ids():
+    library, pick = Tokenizer.from_file(tokenizer_path(jobs.STORE_TOKENIZER)), random.Random(1)
+    # Made-up words, some with runs of one letter, and the vocabulary's own.
+    words = ["".join(pick.choices(letters, k=pick.randint(1, 48))) for letters in (ascii_lowercase, "ah", "o") * 2000]
+    stems = (token.removesuffix("</w>") for token in library.get_vocab())
+    text = " ".join(words + [stem for stem in stems if stem.isascii() and stem.isalpha()])
+    encoder, too_long = TextEncoder(library.to_str()), "ha" * 24 + "h"
+    assert encode(encoder, [too_long]) == [library.encode(too_long, add_special_tokens=False).ids]
+    del encoder._tokenizer
+    assert encode(encoder, [text]) == [library.encode(text, add_special_tokens=False).ids]
