@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import weakref
 from itertools import pairwise
 from string import ascii_lowercase
 
@@ -67,3 +68,10 @@ def test_plain_words_are_merged_side_by_side_into_the_librarys_ids():
     assert encode(encoder, [too_long]) == [library.encode(too_long, add_special_tokens=False).ids]
     del encoder._tokenizer
     assert encode(encoder, [text]) == [library.encode(text, add_special_tokens=False).ids]
+
+
+def test_an_encoder_is_freed_without_waiting_for_the_garbage_collector(both):
+    encoder = TextEncoder(both[0].to_str())
+    left = weakref.ref(encoder)
+    del encoder
+    assert left() is None
