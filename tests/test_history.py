@@ -6,9 +6,12 @@ from datetime import timedelta
 
 import pytest
 
+from riskflow import workspace
 from riskflow.operators import history
 from riskflow.operators.history import KnownHistory
+from riskflow.operators.splitting import stratified_split
 from riskflow.plans.end_to_end import preprocess_stage
+from riskflow.plans.sampling import HELD_OUT_SHARES
 from riskflow.streaming import history as stored_history
 from tests.comparison import assert_same_rows
 from tests.datasets import payment, payments_frame
@@ -54,3 +57,24 @@ def test_preprocessing_expands_no_ordinary_user(spark, tmp_path, monkeypatch):
     preprocess_stage(spark, str(tmp_path))
     examples = spark.read.parquet(str(tmp_path / "examples")).sort("tx_timestamp").collect()
     assert [row.user_count_24h for row in examples] == [hour // 2 for hour in range(10)]
+
+
+def test_preprocessing_splits_alike_without_a_scratch_copy_of_the_payments(spark, tmp_path):
+    rows = payments_frame(spark, [payment(hour, user_id=str(hour % 7), is_fraud=0) for hour in range(3000)])
+    rows.write.parquet(str(tmp_path / "ingested"))
+    KnownHistory().points(rows).write.parquet(str(tmp_path / "history"))
+    with workspace.scratch_scope():
+        preprocess_stage(spark, str(tmp_path))
+        assert sum(spark.read.parquet(table.path).count() for table in workspace._scope.get()) < 1500
+    expected = stratified_split(rows, ["is_fraud"], HELD_OUT_SHARES)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "examples")).select(*expected.columns), expected)
+
+
+def test_a_long_history_is_sorted_by_more_tasks(spark, monkeypatch):
+    rows = payments_frame(spark, [payment(hour, user_id=str(hour % 20)) for hour in range(100)]).coalesce(1)
+    known = KnownHistory()
+    expected = known.describe(rows, known.points(rows))
+    monkeypatch.setattr(history, "WINDOW_TASK_ROWS", 10)
+    described = known.describe(rows, known.points(rows))
+    assert described.rdd.getNumPartitions() >= 20
+    assert_same_rows(described, expected)
