@@ -83,6 +83,20 @@ def test_divided_passes_and_a_cut_lineage_grow_the_same_trees(payments, tmp_path
     _assert_same_trees(payments, STANDARD_FEATURES, replace(FEW_TREES, min_leaf_share=0.1), tmp_path)
 
 
+def test_passes_read_plain_arrays_and_total_at_most_half_of_the_rows_below_the_root(payments, tmp_path, monkeypatch):
+    totalled, total = [], histograms._histograms
+
+    def counted(blocks, *arguments):
+        assert type(blocks.first()) is tuple
+        found = total(blocks, *arguments)
+        totalled.append(found[:, 0, -1].sum())
+        return found
+
+    monkeypatch.setattr(histograms, "_histograms", counted)
+    _assert_same_trees(payments, STANDARD_FEATURES, TreeSettings(tree_count=1, max_depth=4), tmp_path)
+    assert len(totalled) == 4 and totalled[0] == 2000 and max(totalled[1:]) <= 1000
+
+
 def test_a_large_set_of_one_class_gives_an_untrained_model(payments, without_dense_fits):
     model = train(payments.where("is_fraud = 0"), settings=FEW_TREES)
     assert not model.is_trained and model.score(payments).where("prediction = 1").isEmpty()
